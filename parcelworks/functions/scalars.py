@@ -9,16 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from parcelworks.functions.sqltext import column, quoted
+from parcelworks.functions.sqltext import column, literal, quoted
 
 
 def recode(name: str, mapping: Mapping[Any, Any]) -> Column:
-    """Translate a column's values through ``mapping``; any other value becomes null."""
-    source = column(name)
-    recoded = F.lit(None)
-    for code, label in mapping.items():
-        recoded = F.when(source == code, label).otherwise(recoded)
-    return recoded
+    """Translate a column's values through a short ``mapping``; any other value becomes null."""
+    entries = ", ".join(literal(part) for entry in mapping.items() for part in entry)
+    return F.expr(f"try_element_at(map({entries}), {quoted(name)})" if mapping else "NULL")
 
 
 def exceeds(value: Column, threshold: float) -> Column:
@@ -58,33 +55,38 @@ def is_calendar_day(name: str) -> Column:
     )
 
 
-def padded_code(name: str, width: int) -> Column:
-    """A code stored as a double, as text that is right-padded with zeros to ``width``.
+def pad_right(name: str, width: int, filler: str = "0") -> Column:
+    """A text padded to ``width`` characters. Unlike ``rpad``, this never cuts a longer one."""
+    text = quoted(name)
+    return F.expr(f"rpad({text}, greatest(length({text}), {width}), {literal(filler)})")
+
 
-    The text is the shortest one that reads back as the number. It has a decimal point and no
-    exponent, and it is never cut: 60371066.461001 gives ``60371066.461001000`` at width 18.
+def decimal_text(name: str) -> Column:
+    """The shortest text that reads back as a finite double, with a point and without an exponent.
+
+    A plain cast writes 60371066.461001 as ``6.0371066461001E7``.
     """
     number = quoted(name)
-    # Up to 15 digits, a decimal that reads back as the number is the only one that does.
-    short = f"try_cast({number} AS DECIMAL(15, 7))"
-    digits = f"IF(CAST({short} AS DOUBLE) = {number}, CAST({short} AS STRING), {_positional(number)})"
-    padded = f"concat(trim(TRAILING '0' FROM {digits}), repeat('0', {width}))"
-    # Keep `width` characters or more: all significant digits, and one at least after the point.
-    return F.expr(f"regexp_extract({padded}, '^(.{{{width},}}?)(?<![.])0*$', 1)")
-
-
-def _positional(number: str) -> str:
-    """SQL that writes any finite double without an exponent, possibly with trailing zeros."""
-    attempts = [f"format_string('%.{places}e', abs({number}))" for places in (14, 15, 16)]
-    scientific = (
-        f"CASE abs({number}) WHEN CAST({attempts[0]} AS DOUBLE) THEN {attempts[0]}"
-        f" WHEN CAST({attempts[1]} AS DOUBLE) THEN {attempts[1]} ELSE {attempts[2]} END"
+    # Up to 15 digits, a decimal that reads back as the number is the only one that does. That
+    # covers codes with 8 places before the point and 7 after, and needs only integer arithmetic.
+    units = f"CAST(rint({number} * 1e7) AS BIGINT)"
+    is_short = f"{number} >= 0 AND {number} < 1e8 AND rint({number} * 1e7) / 1e7 = {number}"
+    short = (
+        f"concat({units} DIV 10000000, '.', right(string({units} DIV 1000000), 1),"
+        f" trim(TRAILING '0' FROM right(string({units} + 1000000), 6)))"
     )
-    exponent = f"CAST(substring_index({scientific}, 'e', -1) AS INT)"
-    mantissa = f"replace(substring_index({scientific}, 'e', 1), '.', '')"
-    # No double has more than 324 places on either side of the point before its digits start.
-    field = f"concat(repeat('0', 324), {mantissa}, repeat('0', 324))"
-    pointed = f"overlay({field} PLACING '.' FROM 326 + {exponent} FOR 0)"
-    unsigned = f"regexp_replace({pointed}, '^0+(?=[0-9])', '')"
-    finite = f"abs({number}) < CAST('inf' AS DOUBLE)"
-    return f"IF({finite}, concat(IF({number} < 0, '-', ''), {unsigned}), NULL)"
+    return F.expr(
+        f"CASE WHEN {is_short} THEN {short}"
+        f" WHEN abs({number}) < double('inf') THEN {_any_decimal_text(number)} END"
+    )
+
+
+def _any_decimal_text(number: str) -> str:
+    """SQL that finds the fewest digits that read back as a double, and puts the point among them."""
+    attempts = ", ".join(f"format_string('%.{places}e', abs({number}))" for places in (14, 15, 16))
+    exact = f"filter(array({attempts}), attempt -> double(attempt) = abs({number}))"
+    # No double has more than 324 zeros between its digits and the point.
+    digits = "concat(repeat('0', 324), replace(substring_index(form, 'e', 1), '.'), repeat('0', 324))"
+    pointed = f"overlay({digits} PLACING '.' FROM 326 + int(substring_index(form, 'e', -1)) FOR 0)"
+    trimmed = f"regexp_extract({pointed}, '^0*([0-9]+[.][0-9]+?)0*$', 1)"
+    return f"concat(IF({number} < 0, '-', ''), transform({exact}, form -> {trimmed})[0])"

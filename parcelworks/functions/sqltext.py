@@ -7,6 +7,7 @@ call into the JVM instead of several per arithmetic operator.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -37,6 +38,24 @@ def double_literal(value: float | None) -> str:
     return f"({float(value)!r}D)"
 
 
+def text_literal(value: str) -> str:
+    """A literal for any text. All but the plainest is written in bytes, which need no escaping."""
+    if re.fullmatch(r"[\w ,.-]*", value, re.ASCII):
+        return f"'{value}'"
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def literal(value: bool | int | float | str | None) -> str:
+    """A literal for a plain Python value."""
+    if isinstance(value, str):
+        return text_literal(value)
+    if isinstance(value, float):
+        return double_literal(value)
+    if value is None or isinstance(value, int):
+        return "NULL" if value is None else f"({value})"
+    raise TypeError(f"No SQL literal for a value of type {type(value).__name__}")
+
+
 def double_array(values: Iterable[float]) -> str:
     """A non-empty array of doubles that parses as one token and folds into one constant."""
     listing = ",".join(repr(float(value)) for value in values)

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from parcelworks.functions.sqltext import as_double, column, double_literal, quoted
+from parcelworks.functions.sqltext import as_double, column, double_array, double_literal, quoted
 from parcelworks.operators.summaries import column_statistics
+from parcelworks.operators.value_index import stack_series
 from parcelworks.sources.literal import literal_table
 
 DEFAULT_BINS = 20
@@ -29,9 +30,8 @@ class Bins:
 
     def number_of(self, name: str) -> str:
         """SQL for the bin of column ``name``, null for a missing value."""
-        value, width = as_double(name), double_literal(self.high - self.low)
-        place = f"floor(try_divide(({value} - {double_literal(self.low)}) * {self.count}, {width}))"
-        return f"IF({value} IS NULL, NULL, CAST(least({place}, {self.count - 1}) AS INT))"
+        low, width = double_literal(self.low), double_literal(self.high - self.low)
+        return _bin_number(as_double(name), low, width, self.count)
 
 
 def fit_bins(df: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS) -> dict[str, Bins]:
@@ -63,12 +63,12 @@ def histograms(df: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS)
         ],
         "_series int, column_name string, bin int, bin_low double, bin_high double",
     )
-    numbers = ", ".join(bins.number_of(name) for name, bins in fitted.items())
-    filled_bins = (
-        df.selectExpr(f"posexplode(CAST(array({numbers}) AS ARRAY<INT>)) AS (_series, bin)")
-        .groupBy("_series", "bin")
-        .count()
-    )
+    if not fitted:
+        return every_bin.selectExpr("* EXCEPT (_series)", "0L AS num_rows")
+    lows = double_array(bins.low for bins in fitted.values())
+    widths = double_array(bins.high - bins.low for bins in fitted.values())
+    number = _bin_number("_value", f"{lows}[_series]", f"{widths}[_series]", count)
+    filled_bins = stack_series(df, list(fitted)).groupBy("_series", F.expr(f"{number} AS bin")).count()
     return every_bin.join(filled_bins, ["_series", "bin"], "left").selectExpr(
         "column_name", "bin", "bin_low", "bin_high", "coalesce(count, 0) AS num_rows"
     )
@@ -120,3 +120,8 @@ def map_cells(
         .where("lat_cell IS NOT NULL AND lon_cell IS NOT NULL")
         .groupBy(*map(column, by), "lat_cell", "lon_cell")
     )
+
+
+def _bin_number(value: str, low: str, width: str, count: int) -> str:
+    place = f"floor(try_divide(({value} - {low}) * {count}, {width}))"
+    return f"IF({value} IS NULL, NULL, CAST(least({place}, {count - 1}) AS INT))"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from parcelworks.functions.sqltext import as_double, quoted
 from parcelworks.operators.reduction import reduce_blocks
-from parcelworks.operators.value_index import ValueIndex, stack_series
+from parcelworks.operators.value_index import ValueIndex
 from parcelworks.sources.literal import literal_table
 
 # A sum of squares that shrinks by more than this on centring has lost too many digits.
@@ -45,12 +45,12 @@ def approx_spearman_pairs(df: DataFrame, columns: Sequence[str], error: float =
     their standard deviation however many ties there are, which moves r by less than 2s.
     """
     values = df.selectExpr(*(f"{as_double(name)} AS {quoted(name)}" for name in columns))
-    values = values.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
-    index = ValueIndex(stack_series(values, columns))
-    ranges = index.ranges(max(1, int(index.size(0) * error / 4)))
+    values = values.dropna()
+    index = ValueIndex.of_columns(values, columns)
+    index.split_down_to(max(1, int(index.size(0) * error / 2)))
     steps = [
-        (part["low"].to_numpy(), (part["start"] + part["rows"] / 2).to_numpy())
-        for _, part in ranges.groupby("_series")
+        (buckets["low"].to_numpy(), (buckets["start"] + buckets["rows"] / 2).to_numpy())
+        for buckets in map(index.buckets, index.series())
     ]
 
     def rank_comoments(block: np.ndarray) -> np.ndarray:

@@ -9,10 +9,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.functions.scalars import recode
 from parcelworks.functions.sqltext import column, quoted
 from parcelworks.operators.columns import text_columns
 from parcelworks.session import parallelism
 
+INLINE_ROWS = 128
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 10_000
 
@@ -20,6 +22,7 @@ _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 _SIGHTINGS_OF_A_HOT_KEY = 50
 _BYTES_PER_FIELD = 16
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
@@ -80,11 +83,41 @@ def join_lookups(
     return df.selectExpr(*map(quoted, order))
 
 
+def describe_codes(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Like `join_lookups`, for lookups that give one text per integer code.
+
+    If they have `INLINE_ROWS` rows at most between them, they become constants of one projection,
+    which spares a broadcast and a join apiece. Anything else is joined.
+    """
+    names = {key: _only_description(lookup, key) for key, lookup in lookups.items()}
+    if not lookups or None in names.values():
+        return join_lookups(df, lookups)
+    entries = [
+        lookup.selectExpr(str(number), f"bigint({quoted(key)})", quoted(names[key]))
+        for number, (key, lookup) in enumerate(lookups.items())
+    ]
+    rows = reduce(DataFrame.union, entries).coalesce(1).take(INLINE_ROWS + 1)
+    if len(rows) > INLINE_ROWS:
+        return join_lookups(df, lookups)
+
+    descriptions = {}
+    for number, (key, name) in enumerate(names.items()):
+        texts = {code: text for owner, code, text in rows if owner == number and code is not None}
+        descriptions[name] = recode(key, texts).cast("string")
+    return df.withColumns(descriptions)
+
+
 def keep_matched(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``other``, where repeats collapse before the shuffle."""
     return df.join(other.select(column(key)).distinct(), key, "left_semi")
 
 
+def _only_description(lookup: DataFrame, key: str) -> str | None:
+    """The name of a lookup's text column, if that and an integer key are all it has."""
+    types, text = dict(lookup.dtypes), text_columns(lookup)
+    return text[0] if len(types) == 2 and text and types[key] in _INTEGER_TYPES else None
+
+
 def _sizes_in_bytes(tables: Sequence[DataFrame]) -> list[int]:
     """Measure flat tables in a single query."""
     if not tables:

@@ -9,10 +9,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.functions.sqltext import column, quoted
+from parcelworks.functions.sqltext import as_double, column, quoted, text_literal
 from parcelworks.operators.columns import floating_columns, remove_columns, require_columns
 from parcelworks.operators.ordering import number_rows, sort_key
 from parcelworks.sources.literal import literal_table
+from parcelworks.sources.scratch import cached
+
+_BITS_PER_WORD = 63
 
 
 @dataclass(frozen=True)
@@ -39,21 +42,80 @@ class Pruning:
     dropped: tuple[str, ...]
     min_filled: int
 
-    def is_full_enough(self, df: DataFrame) -> Column:
-        """Whether a row of ``df`` fills enough of the kept columns."""
-        return F.expr(f"{_num_missing(df, self.kept)} <= {len(self.kept) - self.min_filled}")
+    @classmethod
+    def from_counts(cls, counts: FillCounts, column_share: float, row_share: float) -> Pruning:
+        """Keep columns filled in ``column_share`` of the rows, and rows that fill ``row_share`` of those.
+
+        Both thresholds are rounded to whole numbers, halves to even.
+        """
+        if not (0 <= column_share <= 1 and 0 <= row_share <= 1):
+            raise ValueError(f"Shares must lie between 0 and 1, got {column_share} and {row_share}")
+        needed = round(column_share * counts.rows)
+        kept = tuple(name for name, filled in counts.filled.items() if filled >= needed)
+        dropped = tuple(name for name in counts.filled if name not in kept)
+        return cls(kept, dropped, round(row_share * len(kept)))
+
+    @property
+    def max_missing(self) -> int:
+        """How many of the kept columns a row may lack."""
+        return len(self.kept) - self.min_filled
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Drop the sparse columns and the sparse rows."""
-        return df.where(self.is_full_enough(df)).drop(*self.dropped)
+        full_enough = df.dropna(thresh=self.min_filled, subset=[quoted(name) for name in self.kept])
+        return full_enough.drop(*self.dropped)
+
+
+@dataclass(frozen=True)
+class GapMask:
+    """Records which of ``columns`` a row lacks, as one bit each in a hidden integer column.
+
+    A table that is stored with its mask can be counted and pruned by reading only that, even after
+    the gaps have been filled or the columns left out.
+    """
+
+    columns: tuple[str, ...]
+
+    @property
+    def mask_columns(self) -> list[str]:
+        """The names of the columns that `mark` adds, one for every 63 of ``columns``."""
+        return list(self._bits(self.columns))
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        """Add the mask."""
+        words: dict[str, list[str]] = {word: [] for word in self.mask_columns}
+        for name, is_missing in _missing_tests(df, self.columns).items():
+            word, bit = self._bit(name)
+            words[word].append(f"IF({is_missing}, {bit}L, 0L)")
+        return df.selectExpr("*", *(f"{' | '.join(bits)} AS {word}" for word, bits in words.items()))
+
+    def count_filled(self, marked: DataFrame) -> FillCounts:
+        """What `count_filled` would have given when the table was marked."""
+        counts = (f"count_if({word} & {bit}L = 0)" for word, bit in map(self._bit, self.columns))
+        rows, *filled = marked.selectExpr("count(*)", *counts).first()
+        return FillCounts(rows, dict(zip(self.columns, filled)))
+
+    def lacks_at_most(self, count: int, columns: Iterable[str]) -> Column:
+        """Whether a marked row lacked no more than ``count`` of ``columns``."""
+        lacking = [f"bit_count({word} & {bits}L)" for word, bits in self._bits(columns).items()]
+        return F.expr(f"{' + '.join(lacking) or 0} <= {count}")
+
+    def _bit(self, name: str) -> tuple[str, int]:
+        word, place = divmod(self.columns.index(name), _BITS_PER_WORD)
+        return f"_gaps{word}", 1 << place
+
+    def _bits(self, columns: Iterable[str]) -> dict[str, int]:
+        words: dict[str, int] = {}
+        for word, bit in map(self._bit, columns):
+            words[word] = words.get(word, 0) | bit
+        return words
 
 
 def count_filled(df: DataFrame, columns: Sequence[str] | None = None) -> FillCounts:
     """Count the rows, and the values in each of ``columns`` (by default all), in one pass."""
-    tests = _missing_tests(df, df.columns if columns is None else columns)
-    counts = (f"count_if(NOT {is_missing})" for is_missing in tests.values())
-    rows, *filled = df.selectExpr("count(*)", *counts).first()
-    return FillCounts(rows, dict(zip(tests, filled)))
+    values = _known_values(df, df.columns if columns is None else columns)
+    rows, *filled = df.selectExpr("count(*)", *(f"count({value})" for value in values.values())).first()
+    return FillCounts(rows, dict(zip(values, filled)))
 
 
 def missing_by_column(df: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
@@ -76,7 +138,9 @@ def missing_by_row(df: DataFrame, key: str) -> DataFrame:
     """How many values each row lacks, numbered from the emptiest. The key counts as a column."""
     counted = df.selectExpr(quoted(key), f"{_num_missing(df, df.columns)} AS num_cols_missing")
     order = [sort_key("num_cols_missing", ascending=False), sort_key(key)]
-    return number_rows(counted, order).selectExpr(
+    with cached(counted):
+        numbered = number_rows(counted, order)
+    return numbered.selectExpr(
         quoted(key),
         "num_cols_missing",
         f"100 * num_cols_missing / {len(df.columns)} AS percent_cols_missing",
@@ -86,39 +150,31 @@ def missing_by_row(df: DataFrame, key: str) -> DataFrame:
 
 def list_missing(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """For each row, how many ``columns`` there are and the sorted names of those that it lacks."""
-    tests = _missing_tests(df, sorted(columns))
-    lacks = F.expr(f"array({', '.join(tests.values())})").cast("array<boolean>")
-    names = F.lit(list(tests)).cast("array<string>")
-    return df.select(column(key), lacks.alias("_lacks")).select(
-        column(key),
-        F.lit(len(columns)).alias("num_columns"),
-        F.filter(names, lambda _, place: F.col("_lacks")[place]).alias("missing_columns"),
+    names = ", ".join(
+        f"IF({is_missing}, {text_literal(name)}, NULL)"
+        for name, is_missing in _missing_tests(df, sorted(columns)).items()
+    )
+    return df.selectExpr(
+        quoted(key),
+        f"{len(columns)} AS num_columns",
+        f"array_compact(CAST(array({names}) AS ARRAY<STRING>)) AS missing_columns",
     )
-
-
-def fit_pruning(
-    df: DataFrame, column_share: float = 0.5, row_share: float = 0.75, carry: Iterable[str] = ()
-) -> Pruning:
-    """Keep columns filled in ``column_share`` of the rows, and rows that fill ``row_share`` of those.
-
-    Both thresholds are rounded to whole numbers, halves to even. Columns in ``carry``, such as a
-    row's identifier, are neither judged nor counted.
-    """
-    if not (0 <= column_share <= 1 and 0 <= row_share <= 1):
-        raise ValueError(f"Shares must lie between 0 and 1, got {column_share} and {row_share}")
-    counts = count_filled(remove_columns(df, carry))
-    needed = round(column_share * counts.rows)
-    kept = tuple(name for name, filled in counts.filled.items() if filled >= needed)
-    dropped = tuple(name for name in counts.filled if name not in kept)
-    return Pruning(kept, dropped, round(row_share * len(kept)))
 
 
 def prune_sparse(
-    df: DataFrame, remove: Iterable[str] = (), column_share: float = 0.5, row_share: float = 0.75
+    df: DataFrame,
+    remove: Iterable[str] = (),
+    column_share: float = 0.5,
+    row_share: float = 0.75,
+    carry: Iterable[str] = (),
 ) -> DataFrame:
-    """Drop the columns in ``remove``, then the sparse columns, then the rows sparse in the rest."""
+    """Drop the columns in ``remove``, then the sparse columns, then the rows sparse in the rest.
+
+    Columns in ``carry``, such as a row's identifier, are neither judged nor counted.
+    """
     wanted = remove_columns(df, remove)
-    return fit_pruning(wanted, column_share, row_share).apply(wanted)
+    counts = count_filled(remove_columns(wanted, carry))
+    return Pruning.from_counts(counts, column_share, row_share).apply(wanted)
 
 
 def fill_missing(df: DataFrame, fills: Mapping[str, Any]) -> DataFrame:
@@ -139,15 +195,17 @@ def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"NOT {is_missing}" for is_missing in tests) or "true")
 
 
-def _missing_tests(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+def _known_values(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """SQL for each column with NaN turned into null."""
     require_columns(df, columns)
     floating = set(floating_columns(df))
-    return {
-        name: f"({quoted(name)} IS NULL" + (f" OR isnan({quoted(name)}))" if name in floating else ")")
-        for name in columns
-    }
+    return {name: as_double(name) if name in floating else quoted(name) for name in columns}
+
+
+def _missing_tests(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    return {name: f"({value} IS NULL)" for name, value in _known_values(df, columns).items()}
 
 
 def _num_missing(df: DataFrame, columns: Sequence[str]) -> str:
-    flags = [f"CAST({is_missing} AS INT)" for is_missing in _missing_tests(df, columns).values()]
-    return " + ".join(["0L", *flags])
+    flags = ", ".join(_missing_tests(df, columns).values())
+    return f"bigint(size(array_remove(array({flags}), false)))"

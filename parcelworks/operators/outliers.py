@@ -5,6 +5,7 @@ Fences keep missing values and values on the fence. Tail cuts drop both.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -62,12 +63,14 @@ class TailCut:
     @property
     def keeps(self) -> str:
         """SQL for whether a row survives the cut; null counts as no."""
-        value = as_double(self.levels.column)
-        tests = [f"{value} IS NOT NULL"]
+        value = quoted(self.levels.column)
+        # NaN sorts above infinity, so it fails either form of the upper test.
+        if self.levels.upper is None:
+            tests = [f"{value} <= {double_literal(math.inf)}"]
+        else:
+            tests = [f"{value} < {double_literal(self.upper)}"]
         if self.levels.lower is not None:
             tests.append(f"{value} > {double_literal(self.lower)}")
-        if self.levels.upper is not None:
-            tests.append(f"{value} < {double_literal(self.upper)}")
         return " AND ".join(tests)
 
 

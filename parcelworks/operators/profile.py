@@ -13,7 +13,7 @@ from parcelworks.operators.columns import numeric_columns, text_columns
 from parcelworks.operators.missing import count_filled
 from parcelworks.operators.quantiles import indexed_quantiles
 from parcelworks.operators.shape import MOMENT_TOTALS, Shape
-from parcelworks.operators.value_index import ValueIndex, stack_series
+from parcelworks.operators.value_index import ValueIndex
 from parcelworks.sources.literal import literal_table
 from parcelworks.sources.scratch import materialize
 
@@ -95,7 +95,7 @@ def _kind(data_type: DataType) -> str:
 def _describe(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, ...]]:
     if not columns:
         return {}
-    index = ValueIndex(stack_series(df, columns), MOMENT_TOTALS)
+    index = ValueIndex.of_columns(df, columns, MOMENT_TOTALS)
     shapes = [Shape.pooled(index.buckets(series)) for series in range(len(columns))]
     quartiles = indexed_quantiles(index, len(columns), (0.25, 0.5, 0.75))
     return {

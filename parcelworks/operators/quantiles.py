@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from parcelworks.operators.value_index import ValueIndex, stack_series
+from parcelworks.operators.value_index import ValueIndex
 from parcelworks.sources.literal import literal_table
 
 
@@ -34,7 +34,7 @@ def quantiles(
     """
     if not columns:
         return {}
-    index = ValueIndex(stack_series(df, columns))
+    index = ValueIndex.of_columns(df, columns)
     return dict(zip(columns, indexed_quantiles(index, len(columns), probabilities, rank_error)))
 
 

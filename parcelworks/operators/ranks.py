@@ -20,7 +20,7 @@ MIN_RANGE_ROWS = 2_000
 
 _MAX_RANGE_ROWS = 2_000_000
 _MAX_RANGES = 2**16
-_RANGES_PER_TASK = 8
+_RANGES_PER_TASK = 16
 
 
 def with_average_rank(df: DataFrame, value: str, name: str = "avg_rank") -> DataFrame:
@@ -39,7 +39,7 @@ def rank_series(values: DataFrame, weights: Mapping[str, str], centered: bool =
     stands for in that ranking. So one sort serves pre-aggregated rows, and several rankings that
     each leave out other rows. ``centered`` ranks have their mean, (n + 1) / 2, taken off.
     """
-    index = ValueIndex(values, {name: f"sum({weight})" for name, weight in weights.items()})
+    index = ValueIndex.of_series(values, {name: f"sum({weight})" for name, weight in weights.items()})
     total = sum(index.size(series) for series in index.series())
     if not total:
         return values.selectExpr("*", *(f"{double_literal(None)} AS {name}" for name in weights))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.sqltext import as_double
 from parcelworks.operators.outliers import Tails
 from parcelworks.operators.quantiles import interpolate
-from parcelworks.operators.value_index import ValueIndex, stack_series
+from parcelworks.operators.value_index import ValueIndex
 from parcelworks.sources.literal import literal_table
 
 # A common rule of thumb for "close enough to normal".
@@ -105,7 +105,7 @@ def trim_until_acceptable(df: DataFrame, tails: Sequence[Tails], max_cuts: int =
     are worked out on one `ValueIndex`. A pass is needed only to resolve the buckets that cuts
     fall into, and it resolves those of all foreseeable cuts together.
     """
-    index = ValueIndex(stack_series(df, [levels.column for levels in tails]), MOMENT_TOTALS)
+    index = ValueIndex.of_columns(df, [levels.column for levels in tails], MOMENT_TOTALS)
     while True:
         traces = [_trace(index, series, levels, max_cuts) for series, levels in enumerate(tails)]
         coarse = [(series, place) for series, (_, places) in enumerate(traces) for place in places]

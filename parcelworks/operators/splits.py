@@ -18,6 +18,7 @@ from parcelworks.functions.sqltext import quoted
 
 SPLIT = "split"
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
+DIGEST = "_digest"
 DEFAULT_SEED = 42
 
 _DIGEST_LENGTH = 32
@@ -35,40 +36,48 @@ class SplitSets(NamedTuple):
 
 def exact_split(
     df: DataFrame, key: str, seed: int = DEFAULT_SEED, validate: float = 0.2, test: float = 0.2
-) -> Column:
-    """The name of each row's set, such that the sets of ``df`` have exactly the given shares.
+) -> DataFrame:
+    """Add ``split``, such that the sets have exactly the given shares. Keys are unique, not null."""
+    return split_by_digest(df.select("*", shuffle_digest(key, seed)), validate, test)
+
+
+def shuffle_digest(key: str, seed: int = DEFAULT_SEED) -> Column:
+    """The column ``_digest`` that puts rows in a random order: the MD5 of ``<seed>:<key>``."""
+    return F.expr(f"md5(concat('{seed:d}:', CAST({quoted(key)} AS STRING))) AS {DIGEST}")
+
+
+def split_by_digest(df: DataFrame, validate: float = 0.2, test: float = 0.2) -> DataFrame:
+    """`exact_split` for a table that was stored with its `shuffle_digest`, which ``split`` replaces.
 
-    Rows are ordered by the MD5 digest of ``<seed>:<key>``, where the key is unique and not null.
     The test set takes the first rows and the validate set its share of the rest, both rounded up.
     """
     validate_share, test_share = _checked_shares(validate, test)
-    digest = f"md5(concat('{seed:d}:', CAST({quoted(key)} AS STRING)))"
-    digests = df.selectExpr(f"{digest} AS digest").where("digest IS NOT NULL")
-
-    counts = _count_prefixes(digests, [""])
+    counts = _count_prefixes(df, [""])
     rows = sum(count for _, count in counts)
     num_test = math.ceil(rows * test_share)
     num_validate = math.ceil((rows - num_test) * validate_share / (1 - test_share))
-    test_end, validate_end = _digests_at(digests, counts, [num_test, num_test + num_validate])
-    return F.expr(
-        f"CASE WHEN {digest} < '{test_end}' THEN '{TEST}'"
-        f" WHEN {digest} < '{validate_end}' THEN '{VALIDATE}' ELSE '{TRAIN}' END"
+    test_end, validate_end = _digests_at(df, counts, [num_test, num_test + num_validate])
+    name = (
+        f"CASE WHEN {DIGEST} < '{test_end}' THEN '{TEST}'"
+        f" WHEN {DIGEST} < '{validate_end}' THEN '{VALIDATE}' ELSE '{TRAIN}' END"
     )
+    return df.selectExpr(f"* EXCEPT ({DIGEST})", f"{name} AS {SPLIT}")
 
 
 def stable_split(
-    key: str, seed: int = DEFAULT_SEED, validate: float = 0.2, test: float = 0.2
-) -> Column:
-    """The name of each row's set, from its key alone.
+    df: DataFrame, key: str, seed: int = DEFAULT_SEED, validate: float = 0.2, test: float = 0.2
+) -> DataFrame:
+    """Add ``split``, from each row's key alone.
 
     The shares are met only approximately, but a row keeps its set when other rows come or go.
     """
     _checked_shares(validate, test)
     draw = f"shiftrightunsigned(xxhash64({seed:d}L, {quoted(key)}), 11) / {2**53}D"
-    return F.expr(
+    name = (
         f"CASE WHEN {draw} < {test}D THEN '{TEST}'"
         f" WHEN {draw} < {test + validate}D THEN '{VALIDATE}' ELSE '{TRAIN}' END"
     )
+    return df.selectExpr("*", f"{name} AS {SPLIT}")
 
 
 def separate_sets(df: DataFrame) -> SplitSets:
@@ -110,10 +119,9 @@ def _lengthen(prefix: str, skip: int, counts: Sequence[tuple[str, int]]) -> tupl
 
 def _count_prefixes(digests: DataFrame, within: Sequence[str]) -> list[tuple[str, int]]:
     """Sorted counts of the next digits of the digests that start with one of ``within``."""
-    known = len(within[0])
     counts = (
-        digests.where(F.substring("digest", 1, known).isin(list(within)) if known else "true")
-        .groupBy(F.substring("digest", 1, known + _DIGITS_PER_PASS))
+        digests.where(" OR ".join(f"startswith({DIGEST}, '{prefix}')" for prefix in within))
+        .groupBy(F.expr(f"substr({DIGEST}, 1, {len(within[0]) + _DIGITS_PER_PASS})"))
         .count()
     )
     return sorted(map(tuple, counts.collect()))

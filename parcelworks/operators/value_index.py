@@ -9,7 +9,8 @@ intervals, not by the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -29,31 +30,58 @@ _LEADING_BITS = (
 _BUCKETS_PER_PASS = 2**17
 _MIN_PARTS = 16
 _MAX_PARTS = 2**14
+# Values are not spread evenly, so a bucket is split this much finer than an even spread would need.
+_OVERSPLITTING = 64
 
 
-def stack_series(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The known values of ``columns`` as ``_value``, with the column's number as ``_series``."""
-    values = ", ".join(map(as_double, columns))
-    stacked = df.selectExpr(f"posexplode(array({values})) AS (_series, _value)")
+def stack_series(
+    df: DataFrame, columns: Sequence[str], wanted: Sequence[int] | None = None
+) -> DataFrame:
+    """The known values of ``columns`` as ``_value``, with the column's number as ``_series``.
+
+    Given ``wanted`` numbers, the other columns are not read.
+    """
+    numbers = range(len(columns)) if wanted is None else wanted
+    values = ", ".join(as_double(columns[number]) for number in numbers)
+    if len(numbers) == 1:
+        stacked = df.selectExpr(f"{numbers[0]} AS _series", f"{values} AS _value")
+    else:
+        stacked = df.selectExpr(f"posexplode(array({values})) AS (_place, _value)").selectExpr(
+            f"array({', '.join(map(str, numbers))})[_place] AS _series", "_value"
+        )
     return stacked.where("_value IS NOT NULL")
 
 
 class ValueIndex:
-    """Sorted, disjoint buckets with exact counts for every series of a long table.
+    """Sorted, disjoint buckets with exact counts for one or more series of values.
 
-    ``values`` has an integer ``_series`` and a non-null double ``_value``. It is read once per
-    pass, so cache it if it is costly. ``totals`` names further SQL aggregates to keep per bucket.
+    Build one with `of_columns` or `of_series`. The table is read once per pass, so cache it if it
+    is costly. ``totals`` names further SQL aggregates of ``_value`` to keep per bucket.
     """
 
-    def __init__(self, values: DataFrame, totals: Mapping[str, str] | None = None):
-        self._values = values.selectExpr("*", f"{_LEADING_BITS} AS _leading")
+    def __init__(
+        self, read: Callable[[Sequence[int] | None], DataFrame], totals: Mapping[str, str] | None
+    ):
+        self._read = read
         self._aggregates = {
             "low": "min(_value)",
             "high": "max(_value)",
             "rows": "count(*)",
             **(totals or {}),
         }
-        self._keep(self._count(self._values))
+        self._keep(self._count(self._values(None)))
+
+    @classmethod
+    def of_columns(
+        cls, df: DataFrame, columns: Sequence[str], totals: Mapping[str, str] | None = None
+    ) -> ValueIndex:
+        """Index the known values of ``columns``, which become series 0, 1 and so on."""
+        return cls(partial(stack_series, df, columns), totals)
+
+    @classmethod
+    def of_series(cls, values: DataFrame, totals: Mapping[str, str] | None = None) -> ValueIndex:
+        """Index a long table with an integer ``_series`` and a non-null double ``_value``."""
+        return cls(lambda _: values, totals)
 
     def series(self) -> list[int]:
         """The series that have values."""
@@ -77,8 +105,12 @@ class ValueIndex:
     def split(self, places: Iterable[tuple[int, int]]) -> None:
         """Split buckets, given as (series, place), into finer ones in a single pass."""
         labels = {self._by_series[series].index[place] for series, place in places}
-        parts = int(np.clip(_BUCKETS_PER_PASS // len(labels), _MIN_PARTS, _MAX_PARTS))
-        self._split(self._all.loc[sorted(labels)], parts)
+        self._split(self._all.loc[sorted(labels)], _MAX_PARTS)
+
+    def split_down_to(self, max_rows: int) -> None:
+        """Split until every bucket has at most ``max_rows`` values, or only equal ones."""
+        while not (crowded := self._all.query(f"rows > {max_rows} and low < high")).empty:
+            self._split(crowded, _OVERSPLITTING * (crowded["rows"] // max_rows + 1))
 
     def ranges(self, max_rows: int) -> pd.DataFrame:
         """Cut every series into consecutive ranges of fewer than twice ``max_rows`` values.
@@ -87,9 +119,7 @@ class ValueIndex:
         marked ``heavy``. The other columns are ``_series``, ``low``, ``start``, ``rows`` and the
         totals, which must be additive.
         """
-        while not (crowded := self._all.query(f"rows > {max_rows} and low < high")).empty:
-            self._split(crowded, int(np.clip(_BUCKETS_PER_PASS // len(crowded), _MIN_PARTS, 256)))
-
+        self.split_down_to(max_rows)
         buckets = self._all.assign(heavy=self._all["rows"] > max_rows)
         stretch = pd.DataFrame({"series": buckets["_series"], "at": buckets["start"] // max_rows})
         opens_range = buckets["heavy"] | stretch.ne(stretch.shift()).any(axis="columns")
@@ -97,28 +127,39 @@ class ValueIndex:
         first = dict.fromkeys(["_series", "low", "start", "heavy"], "first")
         return buckets.groupby(opens_range.cumsum()).agg(first | summed).reset_index(drop=True)
 
-    def _split(self, chosen: pd.DataFrame, parts: int) -> None:
+    def _split(self, chosen: pd.DataFrame, max_parts: int | pd.Series) -> None:
+        share = np.sqrt(chosen["rows"]) / np.sqrt(chosen["rows"]).sum()
+        parts = np.minimum(share * _BUCKETS_PER_PASS, max_parts).clip(lower=_MIN_PARTS).astype(int)
+        values = self._values(sorted(set(chosen["_series"])))
         windows = literal_table(
-            self._values.sparkSession,
-            chosen[["_series", "_leading", "low", "high", "rows"]].itertuples(index=False),
-            "_series int, _leading float, _low double, _high double, _rows bigint",
+            values.sparkSession,
+            zip(*(chosen[name] for name in ("_series", "_leading", "low", "high", "rows")), parts),
+            "_of int, _near float, _low double, _high double, _rows bigint, _parts int",
         )
-        inside = self._values.join(F.broadcast(windows), ["_series", "_leading"]).where(
-            "_value BETWEEN _low AND _high"
+        # A single integer key gets Spark's fastest hash table; the rest makes the match exact.
+        is_inside = (
+            "xxhash64(_series, _leading + 0F) = xxhash64(_of, _near + 0F)"
+            " AND _series - _of = 0 AND _value BETWEEN _low AND _high"
         )
         # Both ends get a part of their own, so that every split makes progress. A bucket with
         # few rows is split right down to its distinct values.
         part = (
-            f"CASE _value WHEN _low THEN -1 WHEN _high THEN {parts + 1}"
-            f" ELSE floor((_value - _low) / (_high - _low) * {parts}) END"
+            "CASE _value WHEN _low THEN -1 WHEN _high THEN _parts + 1"
+            " ELSE floor((_value - _low) / (_high - _low) * _parts) END"
         )
-        finer = self._count(inside, "_low", part, f"IF(_rows <= {parts}, _value, 0)")
+        inside = values.join(F.broadcast(windows), F.expr(is_inside))
+        finer = self._count(inside, "_low", part, "IF(_rows <= _parts, _value, 0)")
         self._keep(pd.concat([self._all.drop(chosen.index)[finer.columns], finer]))
 
+    def _values(self, series: Sequence[int] | None) -> DataFrame:
+        return self._read(series).selectExpr("*", f"{_LEADING_BITS} AS _leading")
+
     def _count(self, values: DataFrame, *keys: str) -> pd.DataFrame:
-        grouped = values.groupBy("_series", "_leading", *map(F.expr, keys))
-        counted = grouped.agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in self._aggregates.items()))
-        return counted.select("_series", "_leading", *self._aggregates).toArrow().to_pandas()
+        totals = ", ".join(f"{sql} AS `{name}`" for name, sql in self._aggregates.items())
+        counted = values.groupBy(*map(F.expr, ["_series", "_leading", *keys])).agg(
+            F.expr(f"struct({totals}) AS totals")
+        )
+        return counted.selectExpr("_series", "_leading", "totals.*").toArrow().to_pandas()
 
     def _keep(self, buckets: pd.DataFrame) -> None:
         buckets = buckets.sort_values(["_series", "low"], ignore_index=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelworks.functions.scalars import in_year
 from parcelworks.functions.sqltext import quoted
 from parcelworks.operators.columns import empty_text_to_null
-from parcelworks.operators.joins import join_lookups, join_many_to_one
+from parcelworks.operators.joins import describe_codes, join_many_to_one
 from parcelworks.operators.latest import latest_per_key
 from parcelworks.plans.rules import STUDY_YEAR, is_located
 from parcelworks.plans.tables import (
@@ -61,6 +61,11 @@ def acquire_properties(
     return acquire_from_extract(stored_extract(spark, source_dir, extract_dir, year))
 
 
+def read_acquired(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of `acquire_properties`, straight from the sources, with no extract kept."""
+    return acquire_from_sources(Sources.from_folder(spark, source_dir))
+
+
 def stored_extract(
     spark: SparkSession,
     source_dir: str,
@@ -111,7 +116,7 @@ def sales_of_year(sales: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
 
 def describe_sales(joined: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Add the lookups' descriptions to sales joined to their parcels, and put the sale last."""
-    described = join_lookups(joined, lookups)
+    described = describe_codes(joined, lookups)
     sale_columns = [SALE_ID, LOG_ERROR, SALE_DATE]
     parcel_columns = [name for name in described.columns if name not in sale_columns]
     return described.selectExpr(*map(quoted, parcel_columns + sale_columns))

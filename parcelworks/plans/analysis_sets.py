@@ -2,36 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelworks.operators.columns import numeric_columns
 from parcelworks.operators.encoding import fit_levels
-from parcelworks.operators.outliers import fit_fences, fit_tail_cuts, survives, within_fences
+from parcelworks.operators.outliers import trim_tails, trim_to_fences
 from parcelworks.operators.scaling import fit_standard
-from parcelworks.operators.splits import DEFAULT_SEED, SPLIT, SplitSets, exact_split, separate_sets
-from parcelworks.plans.preparation import read_homes
+from parcelworks.operators.splits import (
+    DEFAULT_SEED,
+    SplitSets,
+    separate_sets,
+    shuffle_digest,
+    split_by_digest,
+)
+from parcelworks.plans.preparation import HOME_COLUMNS, read_homes
 from parcelworks.plans.rules import FENCED_MEASURES, TAIL_STAGES, TRIMMED_MEASURES
 from parcelworks.plans.tables import PARCEL
-from parcelworks.sources.scratch import cached
 
 
 def trim_outliers_iqr(spark: SparkSession, source_dir: str, k: float = 1.5) -> DataFrame:
     """The homes that lie within the interquartile fences in all of eleven measures."""
-    homes = read_homes(spark, source_dir)
-    return homes.where(within_fences(fit_fences(homes, FENCED_MEASURES, k)))
+    return trim_to_fences(read_homes(spark, source_dir), FENCED_MEASURES, k)
 
 
 def trim_outliers_quantile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The homes left after cutting the tails of log error, total value and structure value in turn."""
-    homes = read_homes(spark, source_dir)
-    with cached(homes.select(*TRIMMED_MEASURES)) as measures:
-        return homes.where(survives(fit_tail_cuts(measures, TAIL_STAGES)))
+    return trim_tails(read_homes(spark, source_dir), TAIL_STAGES)
 
 
-def split_analysis_sets(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The trimmed homes, each marked as one of exactly 60% train, 20% validate and 20% test."""
-    return trim_and_split(read_homes(spark, source_dir), seed)
+def split_analysis_sets(
+    spark: SparkSession,
+    source_dir: str,
+    columns: Sequence[str] = HOME_COLUMNS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The trimmed homes, each marked as one of exactly 60% train, 20% validate and 20% test.
+
+    The three trimmed measures always come along with the ``columns`` asked for.
+    """
+    needed = dict.fromkeys([*columns, *TRIMMED_MEASURES])
+    homes = read_homes(spark, source_dir, [*needed, shuffle_digest(PARCEL, seed)])
+    return split_by_digest(trim_tails(homes, TAIL_STAGES))
 
 
 def standardize_analysis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,11 +56,11 @@ def one_hot_encode(spark: SparkSession, source_dir: str, drop_first: bool = Fals
     """For each home, the names and positions of its indicators that are 1, of all text columns."""
     homes = read_homes(spark, source_dir)
     levels = fit_levels(homes, drop_first=drop_first)
-    return levels.with_hot_lists(homes.select(PARCEL, *levels.columns)).select(
+    return levels.with_hot_lists(homes.select(PARCEL, *levels.columns)).selectExpr(
         PARCEL,
-        F.lit(levels.size).alias("num_indicators"),
+        f"{levels.size} AS num_indicators",
         "hot_names",
-        F.col("hot_positions").cast("array<int>"),
+        "CAST(hot_positions AS ARRAY<INT>) AS hot_positions",
     )
 
 
@@ -57,17 +70,11 @@ def one_hot_table(spark: SparkSession, source_dir: str, drop_first: bool = False
     return fit_levels(homes, drop_first=drop_first).with_indicators(homes)
 
 
-def read_sets(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> SplitSets:
-    """The train, validate and test homes as three tables."""
-    return separate_sets(split_analysis_sets(spark, source_dir, seed))
-
-
-def trim_and_split(homes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cut the tails and add ``split``. Finding the cuts reads only the four columns that decide."""
-    with cached(homes.select(PARCEL, *TRIMMED_MEASURES)) as measures:
-        kept = survives(fit_tail_cuts(measures, TAIL_STAGES))
-        split = exact_split(measures.where(kept), PARCEL, seed)
-    return homes.where(kept).withColumn(SPLIT, split)
+def read_sets(
+    spark: SparkSession, source_dir: str, columns: Sequence[str] = HOME_COLUMNS
+) -> SplitSets:
+    """The homes of `split_analysis_sets` as three tables: train, validate and test."""
+    return separate_sets(split_analysis_sets(spark, source_dir, columns))
 
 
 def standardize(sets: DataFrame) -> DataFrame:

@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.scalars import is_calendar_day
-from parcelworks.operators.joins import join_lookups
+from parcelworks.operators.joins import describe_codes
 from parcelworks.operators.outliers import Tails, fit_fences, fit_tail_cuts, survives, within_fences
 from parcelworks.operators.shape import shapes_of_selections, trim_until_acceptable
 from parcelworks.plans import rules
 from parcelworks.plans.acquisition import acquire_from_sources, sales_of_year
-from parcelworks.plans.preparation import read_homes, screen_homes, single_unit_candidates
+from parcelworks.plans.preparation import read_homes, screen_homes
 from parcelworks.plans.roll_profile import errors_and_measures
 from parcelworks.plans.tables import LOG_ERROR, PARCEL, SALE_DATE, STRUCTURE_VALUE, VALUE, Sources
 from parcelworks.sources.literal import literal_table
-from parcelworks.sources.scratch import cached
 
 _TAIL_REASONS = {LOG_ERROR: "logerror_tail", VALUE: "value_tail", STRUCTURE_VALUE: "structure_tail"}
 
@@ -35,13 +34,13 @@ def rejected_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compare_trim_methods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare no trimming, fences and tail cuts by the homes they keep and the shape they leave."""
-    with cached(read_homes(spark, source_dir).select(*rules.FENCED_MEASURES)) as homes:
-        methods = {
-            "none": F.lit(True),
-            "iqr": within_fences(fit_fences(homes, rules.FENCED_MEASURES)),
-            "quantile": survives(fit_tail_cuts(homes, rules.TAIL_STAGES)),
-        }
-        shapes = shapes_of_selections(homes, rules.TRIMMED_MEASURES, methods)
+    homes = read_homes(spark, source_dir, rules.FENCED_MEASURES)
+    methods = {
+        "none": F.lit(True),
+        "iqr": within_fences(fit_fences(homes, rules.FENCED_MEASURES)),
+        "quantile": survives(fit_tail_cuts(homes, rules.TAIL_STAGES)),
+    }
+    shapes = shapes_of_selections(homes, rules.TRIMMED_MEASURES, methods)
 
     rows = []
     for (method, name), shape in shapes.items():
@@ -77,9 +76,8 @@ def parcel_outcomes(sources: Sources) -> DataFrame:
 
     The checks are the very ones that wrangling and trimming apply.
     """
-    screening = screen_homes(single_unit_candidates(acquire_from_sources(sources)))
-    with cached(screening.passed().select(*rules.TRIMMED_MEASURES)) as measures:
-        cuts = fit_tail_cuts(measures, rules.TAIL_STAGES)
+    screening = screen_homes(acquire_from_sources(sources), [PARCEL, *rules.TRIMMED_MEASURES])
+    cuts = fit_tail_cuts(screening.passed(), rules.TAIL_STAGES)
     tails = {_TAIL_REASONS[cut.levels.column]: survives([cut]) for cut in cuts}
     candidates = screening.candidates.select(PARCEL, _first_failed({**screening.checks, **tails}))
 
@@ -134,10 +132,10 @@ def _roll_faults(sources: Sources) -> DataFrame:
     }
     markers = {}
     for key, lookup in sources.lookups.items():
-        markers[key] = lookup.selectExpr(key, f"true AS known_{key}")
+        markers[key] = lookup.selectExpr(key, f"'yes' AS known_{key}")
         is_unknown = f"{key} IS NOT NULL AND known_{key} IS NULL"
         faults[f"unknown_{key.removesuffix('id')}"] = F.expr(is_unknown)
-    return join_lookups(sources.roll, markers).agg(
+    return describe_codes(sources.roll, markers).agg(
         F.count("*").alias("num_checked"),
         *(F.count_if(is_faulty).alias(name) for name, is_faulty in faults.items()),
     )

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from parcelworks.operators.charts import category_distribution, map_cells, pair_density
 from parcelworks.operators.correlation import rank_by_correlation
+from parcelworks.operators.outliers import trim_tails
 from parcelworks.operators.rank_tests import RankedTarget
-from parcelworks.operators.splits import separate_sets
+from parcelworks.operators.splits import exact_split, separate_sets
 from parcelworks.operators.t_tests import group_t_tests
-from parcelworks.plans.analysis_sets import measure_columns, read_sets, standardize, trim_and_split
+from parcelworks.plans.analysis_sets import measure_columns, read_sets, standardize
 from parcelworks.plans.preparation import wrangle_properties
-from parcelworks.plans.tables import AREA, LOG_ERROR, VALUE, ZIP
+from parcelworks.plans.rules import TAIL_STAGES
+from parcelworks.plans.tables import AREA, LOG_ERROR, PARCEL, VALUE, ZIP
 from parcelworks.sources.literal import literal_table
 from parcelworks.sources.scratch import given_or_scratch
 from parcelworks.sources.stored import StoredTable
@@ -32,12 +34,13 @@ _COOLING = "airconditioningdesc"
 
 def logerror_hypothesis_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test whether log error differs by county or cooling, or moves with value, year or area."""
-    return hypothesis_tests(read_sets(spark, source_dir).train)
+    columns = ["county", _COOLING, *SUSPECTED_MEASURES]
+    return hypothesis_tests(read_sets(spark, source_dir, columns).train)
 
 
 def zip_logerror_t_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test the mean log error of every zip area against the overall mean."""
-    return zip_t_tests(read_sets(spark, source_dir).train)
+    return zip_t_tests(read_sets(spark, source_dir, [ZIP]).train)
 
 
 def correlation_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,17 +50,17 @@ def correlation_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def logerror_location_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mean and the greatest size of the log error on a grid of latitude and longitude."""
-    return location_map(read_sets(spark, source_dir).train)
+    return location_map(read_sets(spark, source_dir, ["latitude", "longitude"]).train)
 
 
 def logerror_pair_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """Binned scatter charts of log error against value, year built and area."""
-    return error_densities(read_sets(spark, source_dir).train)
+    return error_densities(read_sets(spark, source_dir, SUSPECTED_MEASURES).train)
 
 
 def logerror_by_air_conditioning(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distribution of log error within each cooling type."""
-    return errors_by_cooling(read_sets(spark, source_dir).train)
+    return errors_by_cooling(read_sets(spark, source_dir, [_COOLING]).train)
 
 
 def run_logerror_study(
@@ -76,7 +79,7 @@ def run_logerror_study(
         return tables[name]
 
     homes = store("wrangle_properties", wrangle_properties, spark, source_dir, f"{folder}/extract")
-    sets = store("split_analysis_sets", trim_and_split, homes)
+    sets = store("split_analysis_sets", lambda: exact_split(trim_tails(homes, TAIL_STAGES), PARCEL))
     store("standardize_analysis_sets", standardize, sets)
     train = separate_sets(sets).train
     store("logerror_hypothesis_tests", hypothesis_tests, train)

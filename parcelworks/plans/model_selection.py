@@ -43,7 +43,7 @@ _NOTHING = "None"
 
 def mean_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the model that every other must beat: always predict the training mean."""
-    sets = split_analysis_sets(spark, source_dir)
+    sets = split_analysis_sets(spark, source_dir, [VALUE])
     (fit,) = fit_models(sets, [ModelSpec.baseline()], VALUE, (TRAIN, VALIDATE))
     mean = fit.model.intercept if fit.model else None
     rows = [(name, s.n, mean, s.rmse, s.r2) for name, s in fit.scores.items() if s.n]
@@ -149,7 +149,7 @@ def holdout_errors_by_value(
 
 def logerror_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """See whether value, year built and area predict log error any better than its mean does."""
-    sets = split_analysis_sets(spark, source_dir)
+    sets = split_analysis_sets(spark, source_dir, SUSPECTED_MEASURES)
     scaled = fit_standard(separate_sets(sets).train, SUSPECTED_MEASURES).transform(sets, suffix="")
     specs = {
         "baseline": ModelSpec.baseline(),

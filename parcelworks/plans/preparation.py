@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -10,18 +10,20 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.scalars import month_and_day, month_number, padded_code
+from parcelworks.functions.scalars import decimal_text, month_and_day, month_number, pad_right
 from parcelworks.operators.columns import remove_columns
 from parcelworks.operators.missing import (
+    FillCounts,
+    GapMask,
     Pruning,
+    count_filled,
     fill_missing,
-    fit_pruning,
-    is_complete,
     list_missing,
+    prune_sparse,
 )
 from parcelworks.plans import rules
-from parcelworks.plans.acquisition import acquire_from_extract, acquire_from_sources, stored_extract
-from parcelworks.plans.rules import STUDY_YEAR
+from parcelworks.plans.acquisition import acquire_from_extract, read_acquired, stored_extract
+from parcelworks.plans.rules import MIN_COLUMN_SHARE, MIN_ROW_SHARE, STUDY_YEAR
 from parcelworks.plans.tables import (
     AREA,
     LAND_VALUE,
@@ -32,7 +34,6 @@ from parcelworks.plans.tables import (
     STRUCTURE_VALUE,
     VALUE,
     ZIP,
-    Sources,
 )
 from parcelworks.sources.scratch import materialize
 
@@ -95,6 +96,9 @@ KEYED_COLUMNS = (
     SALE_DATE,
 )
 
+# Only the variant that keeps raw codes has a use for the count of full bathrooms.
+_FULL_BATHROOMS = "fullbathcnt"
+
 # The census code reads CCCCTTTT.TTBBBBXXX: county, tract, block and a rest.
 _CENSUS_CODE = "rawcensustractandblock"
 _CENSUS_CODE_WIDTH = 18
@@ -111,14 +115,19 @@ class SparseColumnError(ValueError):
 
 @dataclass(frozen=True)
 class Screening:
-    """Single-unit homes with their gaps filled, and the checks that a home must pass, in order."""
+    """A stored table of single-unit homes, and the checks that a home must pass, in order.
+
+    Each check is named for the fault that it finds. Beyond its ``columns``, the table has some that
+    only the checks read.
+    """
 
     candidates: DataFrame
+    columns: Sequence[str]
     checks: Mapping[str, Column]
 
     def passed(self) -> DataFrame:
         """The homes that pass every check."""
-        return self.candidates.where(reduce(and_, self.checks.values()))
+        return self.candidates.where(reduce(and_, self.checks.values())).selectExpr(*self.columns)
 
 
 def wrangle_properties(
@@ -129,107 +138,119 @@ def wrangle_properties(
     The joined extract is stored on the way, and later runs start from it.
     """
     extract = stored_extract(spark, source_dir, extract_dir, year)
-    # All sales of a parcel agree on these, so they can go before the sales are shuffled.
-    unused = [name for name in rules.UNUSED_COLUMNS if name != SALE_ID]
-    homes = acquire_from_extract(remove_columns(extract.where(rules.is_single_unit()), unused))
-    return prepare_homes(materialize(homes.drop(SALE_ID)), year)
+    # All sales of a parcel agree on its own fields, so this can come before they are shuffled.
+    narrowed = extract.where(rules.is_single_unit()).drop(*rules.UNUSED_PARCEL_COLUMNS)
+    return prepare_homes(acquire_from_extract(narrowed), year=year)
 
 
 def prune_single_unit_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each home that survives pruning, the kept columns that it still has no value in."""
-    homes = prune_homes(read_candidates(spark, source_dir))
+    homes = prune_homes(read_acquired(spark, source_dir))
     return list_missing(homes, PARCEL, [name for name in homes.columns if name != PARCEL])
 
 
 def prepare_properties_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The variant of the analysis table that keeps raw codes and splits up the census code."""
-    return prepare_keyed_homes(read_candidates(spark, source_dir))
-
-
-def read_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The `single_unit_candidates` of a source folder."""
-    return single_unit_candidates(acquire_from_sources(Sources.from_folder(spark, source_dir)))
+    return prepare_keyed_homes(read_acquired(spark, source_dir))
 
 
-def read_homes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows of `wrangle_properties`, straight from the sources, with no extract kept."""
-    return prepare_homes(read_candidates(spark, source_dir))
+def read_homes(
+    spark: SparkSession, source_dir: str, columns: Sequence[str | Column] = HOME_COLUMNS
+) -> DataFrame:
+    """Columns of the analysis table, straight from the sources, with no extract kept."""
+    return prepare_homes(read_acquired(spark, source_dir), columns)
 
 
-def single_unit_candidates(acquired: DataFrame) -> DataFrame:
-    """The single-unit homes among acquired parcels, stored for the several passes that follow."""
-    return materialize(remove_columns(acquired.where(rules.is_single_unit()), rules.UNUSED_COLUMNS))
+def prune_homes(acquired: DataFrame) -> DataFrame:
+    """Keep the single-unit homes, then drop the mostly empty columns and the mostly empty rows."""
+    candidates = materialize(_single_unit_homes(acquired).drop(_FULL_BATHROOMS))
+    return prune_sparse(candidates, (), MIN_COLUMN_SHARE, MIN_ROW_SHARE, carry=[PARCEL])
 
 
-def prune_homes(candidates: DataFrame) -> DataFrame:
-    """Drop the mostly empty columns, and then the mostly empty rows."""
-    candidates, pruning = _fit_pruning(candidates)
-    return pruning.apply(candidates)
+def prepare_homes(
+    acquired: DataFrame, columns: Sequence[str | Column] = HOME_COLUMNS, year: int = STUDY_YEAR
+) -> DataFrame:
+    """The analysis table. Asking for fewer ``columns`` saves work and gives the same homes."""
+    return screen_homes(acquired, columns, year).passed()
 
 
-def screen_homes(candidates: DataFrame) -> Screening:
-    """Fill and repair what can be, and state the checks, each named for the fault that it finds."""
-    candidates, pruning = _fit_pruning(candidates)
-    _require_kept(pruning, [*HOME_COLUMNS, "fips", _CENSUS_CODE])
+def screen_homes(
+    acquired: DataFrame, columns: Sequence[str | Column] = HOME_COLUMNS, year: int = STUDY_YEAR
+) -> Screening:
+    """Clean the single-unit homes in one pass, and work out what a home must satisfy to be used.
 
-    # Where fewer rooms are recorded than bedrooms and bathrooms, those are counted instead.
-    rooms = "IF(roomcnt < bathroomcnt + bedroomcnt, bedroomcnt + rint(bathroomcnt), roomcnt)"
-    repaired = (
-        candidates.withColumn("_full_enough", pruning.is_full_enough(candidates))
-        .transform(fill_missing, _fills())
-        .withColumns({"county": rules.county_name(), "roomcnt": F.expr(rooms)})
+    Which columns are too sparse to count is known only after that pass. So it records each home's
+    original gaps in a mask, and the checks that depend on them read nothing else.
+    """
+    homes = remove_columns(_single_unit_homes(acquired), [_FULL_BATHROOMS])
+    gaps = GapMask(tuple(name for name in homes.columns if name != PARCEL))
+    fills = _fills()
+    filled = fill_missing(gaps.mark(homes), fills)
+    candidates = materialize(
+        _with_features(filled.withColumn("_valid_zip", rules.has_valid_zip()), year).select(
+            *columns,
+            *gaps.mask_columns,
+            "_valid_zip",
+            F.expr("county IS NOT NULL AS _has_county"),
+            F.expr("roomcnt > 0 AS _has_rooms"),
+        )
     )
+    pruning = _checked_pruning(gaps.count_filled(candidates), [*HOME_COLUMNS, "fips", _CENSUS_CODE])
+    unfilled = [name for name in pruning.kept if name not in fills]
     checks = {
-        "sparse_row": F.col("_full_enough"),
-        "bad_zip": rules.has_valid_zip(),
-        "incomplete": is_complete(repaired, ["county", *pruning.kept]),
-        "no_rooms": F.col("roomcnt") > 0,
-    }
-    return Screening(repaired, checks)
-
-
-def prepare_homes(candidates: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """The analysis table: the homes that pass screening, with their derived features."""
-    homes = _with_census_parts(screen_homes(candidates).passed())
-    derived = {
-        **rules.home_features(year),
-        ZIP: F.col(ZIP).try_cast("bigint"),
-        "rtb_tract": F.col("rtb_tract").try_cast("double"),
-        "trx_month": month_number(SALE_DATE),
-        "trx_date": month_and_day(SALE_DATE),
+        "sparse_row": gaps.lacks_at_most(pruning.max_missing, pruning.kept),
+        "bad_zip": F.col("_valid_zip"),
+        "incomplete": gaps.lacks_at_most(0, unfilled) & F.col("_has_county"),
+        "no_rooms": F.col("_has_rooms"),
     }
-    return homes.withColumns(derived).selectExpr(*HOME_COLUMNS)
+    return Screening(candidates, candidates.columns[: len(columns)], checks)
 
 
-def prepare_keyed_homes(candidates: DataFrame) -> DataFrame:
-    """Prune and fill the candidates, but leave zips, counties and room counts as they are."""
-    pruning = fit_pruning(candidates, rules.MIN_COLUMN_SHARE, rules.MIN_ROW_SHARE)
-    _require_kept(pruning, KEYED_COLUMNS)
-    fills = {**_fills(), "fullbathcnt": F.rint("bathroomcnt") - 1}
-    filled = fill_missing(pruning.apply(candidates), fills)
-    complete = filled.where(is_complete(filled, pruning.kept))
+def prepare_keyed_homes(acquired: DataFrame) -> DataFrame:
+    """Prune and fill the single-unit homes, but leave zips, counties and room counts as they are."""
+    candidates = materialize(_single_unit_homes(acquired))
+    pruning = _checked_pruning(count_filled(candidates), KEYED_COLUMNS)
+    fills = {**_fills(), _FULL_BATHROOMS: F.expr("rint(bathroomcnt) - 1")}
+    complete = fill_missing(pruning.apply(candidates), fills).dropna()
     return _with_census_parts(complete.selectExpr(*KEYED_COLUMNS))
 
 
-def _fit_pruning(candidates: DataFrame) -> tuple[DataFrame, Pruning]:
-    """The analysis table needs no second bathroom count, and its key is not one of its values."""
-    judged = remove_columns(candidates, ["fullbathcnt"])
-    return judged, fit_pruning(judged, rules.MIN_COLUMN_SHARE, rules.MIN_ROW_SHARE, carry=[PARCEL])
+def _single_unit_homes(acquired: DataFrame) -> DataFrame:
+    return acquired.where(rules.is_single_unit()).drop(*rules.UNUSED_PARCEL_COLUMNS, "unitcnt", SALE_ID)
 
 
 def _fills() -> dict[str, object]:
-    return {**rules.ASSUMED_VALUES, STRUCTURE_VALUE: F.col(VALUE) - F.col(LAND_VALUE)}
+    return {**rules.ASSUMED_VALUES, STRUCTURE_VALUE: F.expr(f"{VALUE} - {LAND_VALUE}")}
 
 
-def _require_kept(pruning: Pruning, needed: Iterable[str]) -> None:
-    lost = [name for name in needed if name in pruning.dropped]
-    if lost:
+def _checked_pruning(counts: FillCounts, needed: Iterable[str]) -> Pruning:
+    pruning = Pruning.from_counts(counts, MIN_COLUMN_SHARE, MIN_ROW_SHARE)
+    if lost := [name for name in needed if name in pruning.dropped]:
         raise SparseColumnError(
-            f"Needed columns have values in under {rules.MIN_COLUMN_SHARE:.0%} of the homes:"
-            f" {', '.join(lost)}"
+            f"Needed columns have values in under {MIN_COLUMN_SHARE:.0%} of the homes: {', '.join(lost)}"
         )
+    return pruning
+
+
+def _with_features(homes: DataFrame, year: int) -> DataFrame:
+    # Where fewer rooms are recorded than bedrooms and bathrooms, those are counted instead.
+    rooms = "IF(roomcnt < bathroomcnt + bedroomcnt, bedroomcnt + rint(bathroomcnt), roomcnt)"
+    return _with_census_parts(homes).withColumns(
+        {
+            **rules.home_features(year),
+            "county": rules.county_name(),
+            "roomcnt": F.expr(rooms),
+            ZIP: F.expr(f"try_cast({ZIP} AS BIGINT)"),
+            "rtb_tract": F.expr("try_cast(rtb_tract AS DOUBLE)"),
+            "trx_month": month_number(SALE_DATE),
+            "trx_date": month_and_day(SALE_DATE),
+        }
+    )
 
 
 def _with_census_parts(homes: DataFrame) -> DataFrame:
-    full_code = padded_code(_CENSUS_CODE, _CENSUS_CODE_WIDTH)
-    return homes.withColumn("rtb_full", full_code).selectExpr("*", *_CENSUS_PARTS)
+    return (
+        homes.withColumn("rtb_full", decimal_text(_CENSUS_CODE))
+        .withColumn("rtb_full", pad_right("rtb_full", _CENSUS_CODE_WIDTH))
+        .selectExpr("*", *_CENSUS_PARTS)
+    )

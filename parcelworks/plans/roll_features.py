@@ -11,7 +11,7 @@ from parcelworks.operators.joins import keep_matched
 from parcelworks.operators.missing import list_missing, prune_sparse
 from parcelworks.operators.polynomial import with_polynomial_terms
 from parcelworks.operators.scaling import fit_minmax, fit_robust
-from parcelworks.operators.splits import DEFAULT_SEED, SPLIT, stable_split
+from parcelworks.operators.splits import DEFAULT_SEED, stable_split
 from parcelworks.plans.tables import AREA, PARCEL, VALUE, read_roll, read_sales
 from parcelworks.sources.scratch import cached
 
@@ -95,7 +95,7 @@ def polynomial_features(
 
 def approx_stable_split(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the roll about 60/20/20, so that a parcel keeps its set when others come or go."""
-    return read_roll(spark, source_dir).select(PARCEL, stable_split(PARCEL, seed).alias(SPLIT))
+    return stable_split(read_roll(spark, source_dir).select(PARCEL), PARCEL, seed)
 
 
 def _roll_and_sold(

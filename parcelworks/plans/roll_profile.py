@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelworks.operators.charts import DEFAULT_BINS, histograms
 from parcelworks.operators.columns import floating_columns, numeric_columns
 from parcelworks.operators.correlation import approx_spearman_pairs, pearson_matrix
-from parcelworks.operators.joins import join_lookups
+from parcelworks.operators.joins import describe_codes
 from parcelworks.operators.missing import missing_by_column, missing_by_row
 from parcelworks.operators.outliers import fence_report, fit_fences, with_outlier_flags
 from parcelworks.operators.profile import column_kinds, profile_columns, value_counts
 from parcelworks.operators.quantiles import quantile_table
-from parcelworks.plans.acquisition import acquire_from_sources
+from parcelworks.plans.acquisition import read_acquired
 from parcelworks.plans.tables import (
     AREA,
     LAND_VALUE,
@@ -22,7 +22,6 @@ from parcelworks.plans.tables import (
     PARCEL,
     STRUCTURE_VALUE,
     VALUE,
-    Sources,
     read_lookups,
     read_roll,
     read_sales,
@@ -53,7 +52,7 @@ SCREENED_MEASURES = (
 
 def profile_acquired_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise every column of the sold parcels: kind, missing values, mean, spread, quartiles."""
-    return profile_columns(materialize(acquire_from_sources(Sources.from_folder(spark, source_dir))))
+    return profile_columns(materialize(read_acquired(spark, source_dir)))
 
 
 def profile_csv_export(
@@ -77,7 +76,7 @@ def nulls_by_row(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def text_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and rank the values of the roll's text columns and of its lookup descriptions."""
-    return value_counts(join_lookups(read_roll(spark, source_dir), read_lookups(spark, source_dir)))
+    return value_counts(describe_codes(read_roll(spark, source_dir), read_lookups(spark, source_dir)))
 
 
 def numeric_histograms(spark: SparkSession, source_dir: str, bins: int = DEFAULT_BINS) -> DataFrame:

@@ -22,9 +22,8 @@ ZIP_LIMIT = 100_000
 OLDEST_NEW_HOME = 29
 
 # Columns that the analysis has no use for: row numbers, second copies of a measure, finer codes.
-UNUSED_COLUMNS = (
+UNUSED_PARCEL_COLUMNS = (
     "id",
-    "transaction_id",
     "regionidcity",
     "regionidcounty",
     "finishedsquarefeet12",
@@ -36,7 +35,6 @@ UNUSED_COLUMNS = (
     "propertycountylandusecode",
     "buildingqualitytypeid",
     "calculatedbathnbr",
-    "unitcnt",
     "garagetotalsqft",
 )
 

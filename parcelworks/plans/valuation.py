@@ -34,6 +34,7 @@ MODEL_INPUTS = {
     "ventura": "county = 'Ventura'",
     "age": "age",
 }
+INPUT_COLUMNS = ("bathroomcnt", "bedroomcnt", "roomcnt", AREA, "latitude", "longitude", "county", "age")
 ALL_FEATURES = tuple(name + SCALED_SUFFIX for name in MODEL_INPUTS)
 SIZE_FEATURES = ("baths_s", "beds_s", "area_s", "rooms_s")
 
@@ -56,7 +57,7 @@ CHOSEN_MODELS = {"small": SMALL_MODELS["poly"], "final": FINAL_MODELS["poly"]}
 
 def build_model_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The split homes with their value as the label and nine features scaled to the train range."""
-    sets = split_analysis_sets(spark, source_dir)
+    sets = split_analysis_sets(spark, source_dir, [PARCEL, *INPUT_COLUMNS])
     inputs = model_inputs(sets, PARCEL, SPLIT, f"{VALUE} AS {LABEL}")
     return fit_minmax(separate_sets(inputs).train, list(MODEL_INPUTS)).transform(inputs)
 
@@ -78,10 +79,11 @@ def score_property_roll(
 def stored_scorer(spark: SparkSession, source_dir: str, models_dir: str, preset: str) -> Scorer:
     """Load one of the chosen models, after training and storing it if it is not there yet."""
     spec = choose_preset(CHOSEN_MODELS, preset)
-    table = StoredTable(spark, f"{models_dir}/{preset}").read_or_build(
-        lambda: train_scorer(read_sets(spark, source_dir).train, spec).to_table(spark)
-    )
-    return Scorer.from_table(table)
+
+    def trained() -> DataFrame:
+        return train_scorer(read_sets(spark, source_dir, INPUT_COLUMNS).train, spec).to_table(spark)
+
+    return Scorer.from_table(StoredTable(spark, f"{models_dir}/{preset}").read_or_build(trained))
 
 
 def train_scorer(train: DataFrame, spec: ModelSpec) -> Scorer:

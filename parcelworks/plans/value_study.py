@@ -15,12 +15,13 @@ from parcelworks.plans.tables import AREA, VALUE
 
 def value_trend_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test whether value moves with area, age and room count, and fit a line for each."""
-    return trend_report(read_sets(spark, source_dir).train, VALUE, [AREA, "age", "roomcnt"])
+    variables = [AREA, "age", "roomcnt"]
+    return trend_report(read_sets(spark, source_dir, variables).train, VALUE, variables)
 
 
 def value_location_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean value per county and map cell, beside a test of whether the counties differ."""
-    train = read_sets(spark, source_dir).train
+    train = read_sets(spark, source_dir, ["county", "latitude", "longitude"]).train
     test = kruskal_wallis(train, VALUE, ["county"]).first()
     return map_cells(train, "latitude", "longitude", CELL_SIZE, by=["county"]).agg(
         F.count("*").alias("num_homes"),
@@ -31,5 +32,5 @@ def value_location_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def value_distribution(spark: SparkSession, source_dir: str, bins: int = 200) -> DataFrame:
     """The histogram of assessed value."""
-    histogram = histograms(read_sets(spark, source_dir).train, [VALUE], bins)
+    histogram = histograms(read_sets(spark, source_dir, [VALUE]).train, [VALUE], bins)
     return histogram.selectExpr("bin", "bin_low", "bin_high", "num_rows AS num_homes")

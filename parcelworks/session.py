@@ -2,40 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def get_session(app_name: str = "parcelworks") -> SparkSession:
     """The session for command-line runs. Cluster settings come from ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and not is_set(spark, "spark.sql.shuffle.partitions"):
-        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
     return spark
 
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage is meant to have."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def is_set(spark: SparkSession, setting: str) -> bool:
-    """Whether a setting was given a value, rather than left at Spark's default."""
-    return spark.conf.get(setting, None) is not None
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those ``settings`` that the session leaves open."""
-    unset = [setting for setting in settings if not is_set(spark, setting)]
-    for setting in unset:
-        spark.conf.set(setting, settings[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)

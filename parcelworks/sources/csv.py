@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelworks.functions.sqltext import quoted
@@ -25,12 +26,14 @@ CSV_OPTIONS = {
 }
 
 # From narrowest to widest. A column gets the widest type that any of its fields needs.
-_TYPE_PATTERNS = {
-    "bigint": r"[+-]?[0-9]{1,18}",
-    "decimal(38,0)": r"[+-]?[0-9]{1,38}",
-    "double": r"[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?",
-}
-_TYPES = (*_TYPE_PATTERNS, "string")
+_TYPES = ("bigint", "decimal(38,0)", "double", "string")
+_NUMBER = r"\A[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_TYPE_NEEDED = f"""
+    CASE WHEN NOT field RLIKE r'{_NUMBER}' THEN 3
+         WHEN contains(field, '.') OR contains(upper(field), 'E') OR length(field) > 38 THEN 2
+         WHEN length(field) > 18 AND try_cast(field AS BIGINT) IS NULL THEN 1
+         ELSE 0 END
+"""
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -71,16 +74,11 @@ def infer_types(fields: DataFrame) -> dict[str, str]:
     """
     if not fields.columns:
         return {}
-    widest = fields.selectExpr(*(f"max({_width(name)})" for name in fields.columns)).first()
-    return {
-        name: "string" if width is None else _TYPES[width]
-        for name, width in zip(fields.columns, widest)
-    }
-
-
-def _width(name: str) -> str:
-    cases = " ".join(
-        rf"WHEN {quoted(name)} RLIKE r'\A{pattern}\z' THEN {width}"
-        for width, pattern in enumerate(_TYPE_PATTERNS.values())
+    widest = dict(
+        fields.selectExpr("posexplode(array(*)) AS (place, field)")
+        .where("field IS NOT NULL")
+        .groupBy("place")
+        .agg(F.expr(f"max({_TYPE_NEEDED})"))
+        .collect()
     )
-    return f"CASE {cases} WHEN {quoted(name)} IS NOT NULL THEN {len(_TYPE_PATTERNS)} END"
+    return {name: _TYPES[widest.get(place, -1)] for place, name in enumerate(fields.columns)}

@@ -33,17 +33,9 @@ class StoredTable:
         self._format = file_format
         self._own_writes: list[NewFolder] = []
 
-    def last_number(self) -> int | None:
-        """The number of the latest complete write, or None if there is none."""
-        return max(self._complete_writes(), default=None)
-
-    def exists(self) -> bool:
-        """Whether any write is complete."""
-        return self.last_number() is not None
-
-    def has_write(self, number: int) -> bool:
-        """Whether the write with this number is complete."""
-        return bool(self._folder.subfolders_holding(_SUCCESS_FILE, f"write-{number:010d}-*"))
+    def exists(self, number: int | None = None) -> bool:
+        """Whether the write with this number, or by default any write, is complete."""
+        return bool(self._complete_writes(number))
 
     def write(self, df: DataFrame, number: int | None = None) -> None:
         """Store ``df`` under ``number``, by default the next one."""
@@ -70,22 +62,23 @@ class StoredTable:
         while len(self._own_writes) > 2:
             self._own_writes.pop(0).remove()
 
-    def read(self) -> DataFrame:
-        """The rows of the latest complete write."""
-        return self._load(list(self._complete_writes().values())[-1:])
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of one complete write, by default the latest."""
+        return self._load(list(self._complete_writes(number).values())[-1:])
 
     def read_all(self) -> DataFrame:
         """The rows of all complete writes."""
         return self._load(list(self._complete_writes().values()))
 
-    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
+    def read_or_build(self, build: Callable[[], DataFrame], number: int | None = None) -> DataFrame:
         """The stored rows. ``build`` is called, and its rows stored, only if there are none yet."""
-        if not self.exists():
-            self.write(build())
-        return self.read()
+        if not self.exists(number):
+            self.write(build(), number)
+        return self.read(number)
 
-    def _complete_writes(self) -> dict[int, str]:
-        names = self._folder.subfolders_holding(_SUCCESS_FILE, "write-*")
+    def _complete_writes(self, number: int | None = None) -> dict[int, str]:
+        pattern = "write-*" if number is None else f"write-{number:010d}-*"
+        names = self._folder.subfolders_holding(_SUCCESS_FILE, pattern)
         return {int(name.split("-")[1]): f"{self._folder.path}/{name}" for name in names}
 
     def _load(self, paths: Sequence[str]) -> DataFrame:

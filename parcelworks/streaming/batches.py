@@ -1,104 +1,87 @@
-"""What all streams share: dropping repeated rows, and writing each batch exactly once."""
+"""What all streams share: dropping repeated rows, and storing each batch exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelworks.functions.sqltext import column
-from parcelworks.session import default_settings
-from parcelworks.sources.scratch import materialized
+from parcelworks.sources.literal import literal_table
 from parcelworks.sources.stored import StoredTable
 
-# State that is never dropped belongs on disk, and only its changes are uploaded per batch.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+@dataclass(frozen=True)
+class StreamedTable:
+    """A stored table that a stream keeps current, in ``folder`` beside the stream's checkpoint.
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row once, in the batch in which it first arrives.
+    The stream works off what has arrived and stops or, given an interval ``every``, goes on until
+    it is stopped. Each write carries the number of its batch, so a batch that is replayed after a
+    failure is recognised and not stored twice.
 
-    There is no watermark, since a copy may come any time later and no row may be lost for being
-    late. ``dropDuplicates`` would send all copies of a row to one task; as an aggregate, they
-    collapse before the shuffle. A row is new if it has been seen in one batch only.
+    With ``once_per``, rows that share that column are copies, and only the first counts. A copy
+    may come any time later, so no watermark could ever forget a key. The keys seen are therefore
+    kept in a Parquet ledger, which takes a fraction of the space and time of a state store.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*map(column, stream.columns))
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def append_batches(
-    stream: DataFrame, folder: str, rows_to_add: Callable[[DataFrame], DataFrame], every: str | None
-) -> DataFrame:
-    """Append the rows made from each batch to the table in ``folder``, and return all its rows."""
-    table = result_table(stream, folder)
-    _run(stream, folder, every, table, lambda batch, number: table.write(rows_to_add(batch), number))
-    return table.read_all()
-
-
-def fold_batches(
-    stream: DataFrame,
-    folder: str,
-    new_state: Callable[[DataFrame | None, DataFrame], DataFrame],
-    every: str | None,
-) -> DataFrame:
-    """Replace the table in ``folder`` by ``new_state(table so far, batch)`` for each batch."""
-    table = result_table(stream, folder)
-
-    def fold(batch: DataFrame, number: int) -> None:
-        table.replace(new_state(table.read() if table.exists() else None, batch), number)
-
-    _run(stream, folder, every, table, fold)
-    return table.read()
-
-
-def result_table(stream: DataFrame, folder: str) -> StoredTable:
-    """The table that a stream keeps in its folder, beside its checkpoint."""
-    return StoredTable(stream.sparkSession, f"{folder}/table")
-
-
-def _run(
-    stream: DataFrame,
-    folder: str,
-    every: str | None,
-    table: StoredTable,
-    store: Callable[[DataFrame, int], None],
-) -> None:
-    """Process what has arrived and stop or, given an interval ``every``, go on until stopped.
-
-    A write carries the number of its batch, so a batch that is replayed after a failure is
-    recognised and not stored again.
-    """
-    spark = stream.sparkSession
-
-    def on_batch(arrivals: DataFrame, batch_id: int) -> None:
-        # Writing the batch down updates the stream's state once, whatever is done with it next.
-        with materialized(arrivals, spark) as batch:
-            if not table.has_write(batch_id + 1):
-                store(batch, batch_id + 1)
-
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(on_batch)
-    )
-    with default_settings(spark, _STATE_SETTINGS):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-    if not table.exists():
-        store(spark.createDataFrame([], stream.schema), 0)
+
+    stream: DataFrame
+    folder: str
+    every: str | None = None
+    once_per: str | None = None
+
+    def append(self, rows_to_add: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append the rows made from each batch, and return all rows of the table."""
+        table = self._stored("table")
+        self._run(table, lambda batch, number: table.write(rows_to_add(batch), number))
+        return table.read_all()
+
+    def fold(self, new_state: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the table by ``new_state(table so far, batch)`` for each batch, and return it."""
+        table = self._stored("table")
+
+        def store(batch: DataFrame, number: int) -> None:
+            table.replace(new_state(table.read() if table.exists() else None, batch), number)
+
+        self._run(table, store)
+        return table.read()
+
+    def _run(self, table: StoredTable, store: Callable[[DataFrame, int], None]) -> None:
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            number = batch_id + 1
+            if not table.exists(number):
+                store(self._first_arrivals(batch, number) if self.once_per else batch, number)
+
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        query = (
+            self.stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(on_batch)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        # Number 0 is kept for the empty table of a stream that nothing has arrived in yet.
+        if not table.exists():
+            store(literal_table(self.stream.sparkSession, [], self.stream.schema.toDDL()), 0)
+
+    def _first_arrivals(self, batch: DataFrame, number: int) -> DataFrame:
+        """The batch's rows that no earlier batch had, once each, as recorded in the ledger."""
+        ledger = self._stored("ledger")
+
+        def unseen() -> DataFrame:
+            rows = batch.distinct()
+            if not ledger.exists():
+                return rows
+            # Probing the ledger with the batch lets Spark broadcast a small batch, where a direct
+            # anti-join would shuffle the whole ledger.
+            seen = ledger.read_all().select(column(self.once_per))
+            repeated = seen.join(rows, self.once_per, "left_semi")
+            return rows.join(repeated, self.once_per, "left_anti")
+
+        return ledger.read_or_build(unseen, number).select(*map(column, batch.columns))
+
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.stream.sparkSession, f"{self.folder}/{name}")

@@ -37,7 +37,7 @@ from parcelworks.sources.literal import literal_table
 from parcelworks.sources.parquet import stream_table
 from parcelworks.sources.scratch import cached, given_or_scratch, materialize
 from parcelworks.sources.stored import StoredTable
-from parcelworks.streaming.batches import append_batches, first_arrivals, fold_batches
+from parcelworks.streaming.batches import StreamedTable
 
 FILES_PER_BATCH = 10_000
 
@@ -55,8 +55,9 @@ def stream_extract_sales(
     def extract_rows(sales: DataFrame) -> DataFrame:
         return describe_sales(join_many_to_one(sales, roll, PARCEL), lookups)
 
-    new_sales = first_arrivals(sales_of_year(arriving_sales(spark, source_dir), year))
-    return append_batches(new_sales, given_or_scratch(spark, output_dir), extract_rows, every)
+    sales = sales_of_year(arriving_sales(spark, source_dir), year)
+    folder = given_or_scratch(spark, output_dir)
+    return StreamedTable(sales, folder, every, once_per=SALE_ID).append(extract_rows)
 
 
 def stream_acquire_properties(
@@ -76,7 +77,7 @@ def stream_acquire_properties(
         return latest_per_key(current.unionByName(latest), PARCEL, SALE_RECENCY)
 
     sales = sales_of_year(arriving_sales(spark, source_dir), year)
-    return fold_batches(sales, given_or_scratch(spark, output_dir), with_later_sales, every)
+    return StreamedTable(sales, given_or_scratch(spark, output_dir), every).fold(with_later_sales)
 
 
 def stream_zip_t_tests(
@@ -96,7 +97,7 @@ def stream_zip_t_tests(
 
     errors = arriving_sales(spark, source_dir).drop(SALE_DATE).where(F.isnotnull(LOG_ERROR))
     folder = given_or_scratch(spark, output_dir)
-    return fold_batches(first_arrivals(errors), folder, refreshed_tests, every).selectExpr(
+    return StreamedTable(errors, folder, every, once_per="id").fold(refreshed_tests).selectExpr(
         ZIP, "n AS zip_count", "mean AS le_mean", "overall_mean", "t_test_t", "t_test_p"
     )
 
@@ -125,7 +126,7 @@ def stream_outlier_alerts(
 
     sales = arriving_sales(spark, source_dir)
     outliers = sales.where(in_year(sales, SALE_DATE, year)).where(fence.is_outlier(LOG_ERROR))
-    return append_batches(first_arrivals(outliers), folder, alerts, every)
+    return StreamedTable(outliers, folder, every, once_per="id").append(alerts)
 
 
 def stream_score_sales(
@@ -145,7 +146,7 @@ def stream_score_sales(
         return join_many_to_one(sales, values, PARCEL, "left").select(SALE_ID, PARCEL, "predicted")
 
     sales = arriving_sales(spark, source_dir).selectExpr(f"id AS {SALE_ID}", PARCEL)
-    return append_batches(first_arrivals(sales), folder, valued, every)
+    return StreamedTable(sales, folder, every, once_per=SALE_ID).append(valued)
 
 
 def arriving_sales(spark: SparkSession, source_dir: str) -> DataFrame:
