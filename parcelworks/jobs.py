@@ -26,6 +26,7 @@ from parcelworks.streaming import sales as sale_streams
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
+        acquisition.extract_from_database,
         acquisition.cached_extract,
         acquisition.acquire_properties,
         preparation.wrangle_properties,
@@ -60,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         model_selection.holdout_errors_by_value,
         model_selection.logerror_model_comparison,
         roll_profile.profile_acquired_properties,
+        roll_profile.profile_csv_export,
         roll_profile.nulls_by_column,
         roll_profile.nulls_by_row,
         roll_profile.text_value_counts,

@@ -27,7 +27,7 @@ _LEADING_BITS = (
     f"CAST(nanvl(_value * {_SPLITTER} - (_value * {_SPLITTER} - _value), _value) AS FLOAT)"
 )
 
-_BUCKETS_PER_PASS = 2**17
+BUCKETS_PER_PASS = 2**17
 _MIN_PARTS = 16
 _MAX_PARTS = 2**14
 # Values are not spread evenly, so a bucket is split this much finer than an even spread would need.
@@ -129,7 +129,7 @@ class ValueIndex:
 
     def _split(self, chosen: pd.DataFrame, max_parts: int | pd.Series) -> None:
         share = np.sqrt(chosen["rows"]) / np.sqrt(chosen["rows"]).sum()
-        parts = np.minimum(share * _BUCKETS_PER_PASS, max_parts).clip(lower=_MIN_PARTS).astype(int)
+        parts = np.minimum(share * BUCKETS_PER_PASS, max_parts).clip(lower=_MIN_PARTS).astype(int)
         values = self._values(sorted(set(chosen["_series"])))
         windows = literal_table(
             values.sparkSession,

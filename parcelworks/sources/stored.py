@@ -30,6 +30,7 @@ class StoredTable:
             raise ValueError(f"Unknown format {file_format!r}; use one of {list(_FORMAT_OPTIONS)}")
         self.spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._format = file_format
         self._own_writes: list[NewFolder] = []
 
@@ -42,7 +43,7 @@ class StoredTable:
         if number is None:
             number = max(self._complete_writes(), default=-1) + 1
         name = f"write-{number:010d}-{uuid.uuid4().hex[:12]}"
-        target = NewFolder(self.spark, f"{self._folder.path}/{name}")
+        target = NewFolder(self.spark, f"{self.path}/{name}")
         target.write_text(_SCHEMA_FILE, df.schema.json())
         (
             df.write.format(self._format)
@@ -79,11 +80,11 @@ class StoredTable:
     def _complete_writes(self, number: int | None = None) -> dict[int, str]:
         pattern = "write-*" if number is None else f"write-{number:010d}-*"
         names = self._folder.subfolders_holding(_SUCCESS_FILE, pattern)
-        return {int(name.split("-")[1]): f"{self._folder.path}/{name}" for name in names}
+        return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            raise FileNotFoundError(f"No complete table is stored in {self._folder.path}")
+            raise FileNotFoundError(f"No complete table is stored in {self.path}")
         schema = json.loads(Folder(self.spark, paths[-1]).read_text(_SCHEMA_FILE))
         return (
             self.spark.read.format(self._format)

@@ -10,6 +10,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelworks.definitions import definition
 
@@ -62,6 +63,12 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that lies in the fullest partition."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _columns(found: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
