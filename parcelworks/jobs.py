@@ -32,14 +32,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         preparation.wrangle_properties,
         preparation.prune_single_unit_properties,
         preparation.prepare_properties_keyed,
+        analysis_sets.home_outlier_flags,
         analysis_sets.trim_outliers_iqr,
         analysis_sets.trim_outliers_quantile,
         analysis_sets.split_analysis_sets,
         analysis_sets.standardize_analysis_sets,
+        analysis_sets.minmax_analysis_sets,
+        analysis_sets.robust_analysis_sets,
         analysis_sets.one_hot_encode,
         analysis_sets.one_hot_table,
         error_study.run_logerror_study,
         error_study.logerror_hypothesis_tests,
+        error_study.logerror_flag_tests,
         error_study.zip_logerror_t_tests,
         error_study.correlation_ranking,
         error_study.logerror_location_map,
@@ -61,6 +65,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         model_selection.holdout_errors_by_value,
         model_selection.logerror_model_comparison,
         roll_profile.profile_acquired_properties,
+        roll_profile.acquired_value_counts,
+        roll_profile.acquired_histograms,
         roll_profile.profile_csv_export,
         roll_profile.nulls_by_column,
         roll_profile.nulls_by_row,

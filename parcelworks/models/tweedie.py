@@ -20,7 +20,7 @@ from parcelworks.models.metrics import Score
 from parcelworks.models.model import Model
 from parcelworks.models.spec import ModelSpec
 from parcelworks.operators.reduction import reduce_blocks
-from parcelworks.sources.scratch import materialized
+from parcelworks.sources.scratch import materialize, scratch_scope
 
 _MODELS_PER_PASS = 256
 _MAX_PASSES = 100
@@ -76,6 +76,7 @@ class _Descent:
         return Model(intercept, dict(zip(self.spec.terms, weights)), log_link=True)
 
 
+@scratch_scope()
 def fit_log_link(
     samples: DataFrame, specs: Sequence[ModelSpec]
 ) -> list[tuple[Model | None, dict[int, Score]]]:
@@ -89,21 +90,21 @@ def fit_log_link(
     pooled = samples.groupBy("_set", *map(column, features)).agg(
         *(F.expr(f"double({sql}) AS {name}") for name, sql in _CELL_TOTALS.items())
     )
-    with materialized(pooled.select(*_CELL_COLUMNS, *map(column, features))) as cells:
-        labels = _label_summaries(cells)
-        if 0 not in labels or not labels[0].positive_mean:
-            return [(None, {number: Score(row.n) for number, row in labels.items()})] * len(specs)
-
-        start = np.r_[np.log(labels[0].positive_mean), np.zeros(len(features))]
-        fits = []
-        for first in range(0, len(specs), _MODELS_PER_PASS):
-            descents = [
-                _Descent(spec, [0, *(1 + features.index(f) for f in spec.features)], start.copy())
-                for spec in specs[first : first + _MODELS_PER_PASS]
-            ]
-            _descend(cells.where("_set = 0"), descents)
-            fits += zip((d.model() for d in descents), _scores(cells, labels, descents))
-        return fits
+    cells = materialize(pooled.select(*_CELL_COLUMNS, *map(column, features)))
+    labels = _label_summaries(cells)
+    if 0 not in labels or not labels[0].positive_mean:
+        return [(None, {number: Score(row.n) for number, row in labels.items()})] * len(specs)
+
+    start = np.r_[np.log(labels[0].positive_mean), np.zeros(len(features))]
+    fits = []
+    for first in range(0, len(specs), _MODELS_PER_PASS):
+        descents = [
+            _Descent(spec, [0, *(1 + features.index(f) for f in spec.features)], start.copy())
+            for spec in specs[first : first + _MODELS_PER_PASS]
+        ]
+        _descend(cells.where("_set = 0"), descents)
+        fits += zip((d.model() for d in descents), _scores(cells, labels, descents))
+    return fits
 
 
 def _label_summaries(cells: DataFrame) -> dict[int, Row]:

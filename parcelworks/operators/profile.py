@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType,
 
 from parcelworks.functions.sqltext import quoted
 from parcelworks.operators.columns import numeric_columns, text_columns
+from parcelworks.operators.joins import join_lookups
 from parcelworks.operators.missing import count_filled
 from parcelworks.operators.quantiles import indexed_quantiles
 from parcelworks.operators.shape import MOMENT_TOTALS, Shape
@@ -76,12 +77,13 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     # A column can have any number of values, but n rows give under √(2n) distinct frequencies.
     # Ranking those keeps the window small.
     as_frequent = "sum(count) OVER (PARTITION BY column_name ORDER BY num_rows DESC)"
+    frequency = "concat(num_rows, ' in ', column_name) AS frequency"
     ranks = (
         counts.groupBy("column_name", "num_rows")
         .count()
-        .selectExpr("column_name", "num_rows", f"1 + {as_frequent} - count AS frequency_rank")
+        .selectExpr(frequency, f"1 + {as_frequent} - count AS frequency_rank")
     )
-    return counts.join(ranks, ["column_name", "num_rows"]).select(*counts.columns, "frequency_rank")
+    return join_lookups(counts.selectExpr("*", frequency), {"frequency": ranks}).drop("frequency")
 
 
 def _kind(data_type: DataType) -> str:

@@ -149,6 +149,8 @@ class ValueIndex:
         )
         inside = values.join(F.broadcast(windows), F.expr(is_inside))
         finer = self._count(inside, "_low", part, "IF(_rows <= _parts, _value, 0)")
+        if finer["rows"].sum() != chosen["rows"].sum():
+            raise RuntimeError("The table changed between two passes; store it before indexing it")
         self._keep(pd.concat([self._all.drop(chosen.index)[finer.columns], finer]))
 
     def _values(self, series: Sequence[int] | None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,9 @@ from parcelworks.plans.tables import (
     read_roll,
     read_sales,
 )
-from parcelworks.sources.database import Database
+from parcelworks.sources.database import Database, is_database_url
 from parcelworks.sources.parquet import fingerprint
-from parcelworks.sources.scratch import materialize, work_dir
+from parcelworks.sources.scratch import given_or_scratch, materialize, work_dir
 from parcelworks.sources.stored import StoredTable
 
 # Dates are compared as text. Of two sales on one day, the one recorded last is the later.
@@ -33,13 +34,16 @@ SALE_RECENCY = (SALE_DATE, SALE_ID)
 
 
 def extract_from_database(
-    spark: SparkSession, database: Database | None = None, year: int = STUDY_YEAR
+    spark: SparkSession, database: Database | str | None = None, year: int = STUDY_YEAR
 ) -> DataFrame:
     """Pull one year's extract out of a database, by default the one named in the environment.
 
-    The database filters the sales by year and serves plain slices of its tables. Spark joins them.
+    Given only an address, the login comes from the environment too. The database filters the sales
+    by year and serves plain slices of its tables, which Spark joins.
     """
-    sources = Sources.from_database(spark, database or Database.from_environment())
+    if not isinstance(database, Database):
+        database = Database.from_environment(database)
+    sources = Sources.from_database(spark, database)
     sales = materialize(sources.sales.where(in_year(sources.sales, SALE_DATE, year)))
     return join_extract(replace(sources, sales=sales), year)
 
@@ -78,11 +82,16 @@ def stored_extract(
     An extract under ``extract_dir`` is reused as it is, and the sources are not touched. Without
     that folder it is kept in the shared work folder under a name that stands for the source files'
     present state, so changed sources never meet an old extract.
+
+    ``source_dir`` may be a JDBC address instead. A database has no such name, so its extract is
+    reused only under an ``extract_dir``.
     """
-    if extract_dir is None:
-        extract_dir = f"{work_dir(spark)}/extracts/{fingerprint(spark, source_dir, SOURCE_TABLES)}"
-    table = StoredTable(spark, f"{extract_dir}/{year}.{file_format}", file_format)
-    return table.read_or_build(lambda: join_extract(Sources.from_folder(spark, source_dir), year))
+    if is_database_url(source_dir):
+        folder, build = given_or_scratch(spark, extract_dir), extract_from_database
+    else:
+        folder, build = extract_dir or _shared_extract_dir(spark, source_dir), _extract_from_folder
+    table = StoredTable(spark, f"{folder}/{year}.{file_format}", file_format)
+    return table.read_or_build(partial(build, spark, source_dir, year))
 
 
 def join_extract(sources: Sources, year: int = STUDY_YEAR) -> DataFrame:
@@ -126,3 +135,11 @@ def sales_with_parcels(spark: SparkSession, source_dir: str, columns: Sequence[s
     """Every recorded sale of a parcel on the roll, of any date, with some columns of that parcel."""
     parcels = read_roll(spark, source_dir).select(PARCEL, *columns)
     return join_many_to_one(read_sales(spark, source_dir), parcels, PARCEL)
+
+
+def _extract_from_folder(spark: SparkSession, source_dir: str, year: int) -> DataFrame:
+    return join_extract(Sources.from_folder(spark, source_dir), year)
+
+
+def _shared_extract_dir(spark: SparkSession, source_dir: str) -> str:
+    return f"{work_dir(spark)}/extracts/{fingerprint(spark, source_dir, SOURCE_TABLES)}"

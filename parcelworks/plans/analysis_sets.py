@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.operators.columns import numeric_columns
 from parcelworks.operators.encoding import fit_levels
-from parcelworks.operators.outliers import trim_tails, trim_to_fences
-from parcelworks.operators.scaling import fit_standard
+from parcelworks.operators.outliers import fit_fences, trim_tails, trim_to_fences, with_outlier_flags
+from parcelworks.operators.scaling import Scaler, fit_minmax, fit_robust, fit_standard
 from parcelworks.operators.splits import (
     DEFAULT_SEED,
     SplitSets,
@@ -17,11 +17,17 @@ from parcelworks.operators.splits import (
     shuffle_digest,
     split_by_digest,
 )
-from parcelworks.plans.preparation import HOME_COLUMNS, read_homes
+from parcelworks.plans.preparation import HOME_COLUMNS, HOME_TEXT_COLUMNS, read_homes
 from parcelworks.plans.rules import FENCED_MEASURES, TAIL_STAGES, TRIMMED_MEASURES
 from parcelworks.plans.tables import PARCEL
 
 
+def home_outlier_flags(spark: SparkSession, source_dir: str, k: float = 1.5) -> DataFrame:
+    """The analysis table with a flag for each number that lies outside its interquartile fences."""
+    homes = read_homes(spark, source_dir)
+    return with_outlier_flags(homes, fit_fences(homes, numeric_columns(homes, [PARCEL]), k))
+
+
 def trim_outliers_iqr(spark: SparkSession, source_dir: str, k: float = 1.5) -> DataFrame:
     """The homes that lie within the interquartile fences in all of eleven measures."""
     return trim_to_fences(read_homes(spark, source_dir), FENCED_MEASURES, k)
@@ -49,14 +55,24 @@ def split_analysis_sets(
 
 def standardize_analysis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """All three sets with every number and flag standardised by its train mean and spread."""
-    return standardize(split_analysis_sets(spark, source_dir))
+    return scale_sets(split_analysis_sets(spark, source_dir), fit_standard)
+
+
+def minmax_analysis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All three sets with every number and flag scaled to its range in train."""
+    return scale_sets(split_analysis_sets(spark, source_dir), fit_minmax)
+
+
+def robust_analysis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All three sets with every number and flag scaled by its train median and quartiles."""
+    return scale_sets(split_analysis_sets(spark, source_dir), fit_robust)
 
 
 def one_hot_encode(spark: SparkSession, source_dir: str, drop_first: bool = False) -> DataFrame:
     """For each home, the names and positions of its indicators that are 1, of all text columns."""
-    homes = read_homes(spark, source_dir)
+    homes = read_homes(spark, source_dir, [PARCEL, *HOME_TEXT_COLUMNS])
     levels = fit_levels(homes, drop_first=drop_first)
-    return levels.with_hot_lists(homes.select(PARCEL, *levels.columns)).selectExpr(
+    return levels.with_hot_lists(homes).selectExpr(
         PARCEL,
         f"{levels.size} AS num_indicators",
         "hot_names",
@@ -77,9 +93,9 @@ def read_sets(
     return separate_sets(split_analysis_sets(spark, source_dir, columns))
 
 
-def standardize(sets: DataFrame) -> DataFrame:
-    """Standardise the numbers and flags of a split table with what the train rows alone show."""
-    return fit_standard(separate_sets(sets).train, measure_columns(sets)).transform(sets)
+def scale_sets(sets: DataFrame, fit: Callable[[DataFrame, Sequence[str]], Scaler]) -> DataFrame:
+    """Scale the numbers and flags of a split table with what the train rows alone show."""
+    return fit(separate_sets(sets).train, measure_columns(sets)).transform(sets)
 
 
 def measure_columns(homes: DataFrame) -> list[str]:

@@ -17,6 +17,7 @@ from parcelworks.plans.preparation import read_homes, screen_homes
 from parcelworks.plans.roll_profile import errors_and_measures
 from parcelworks.plans.tables import LOG_ERROR, PARCEL, SALE_DATE, STRUCTURE_VALUE, VALUE, Sources
 from parcelworks.sources.literal import literal_table
+from parcelworks.sources.scratch import scratch_scope
 
 _TAIL_REASONS = {LOG_ERROR: "logerror_tail", VALUE: "value_tail", STRUCTURE_VALUE: "structure_tail"}
 
@@ -32,6 +33,7 @@ def rejected_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
     return parcel_outcomes(Sources.from_folder(spark, source_dir)).where("reason IS NOT NULL")
 
 
+@scratch_scope()
 def compare_trim_methods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare no trimming, fences and tail cuts by the homes they keep and the shape they leave."""
     homes = read_homes(spark, source_dir, rules.FENCED_MEASURES)

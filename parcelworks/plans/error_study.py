@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.functions.tails import ALTERNATIVES
 from parcelworks.operators.charts import category_distribution, map_cells, pair_density
 from parcelworks.operators.correlation import rank_by_correlation
 from parcelworks.operators.outliers import trim_tails
-from parcelworks.operators.rank_tests import RankedTarget
+from parcelworks.operators.rank_tests import COMPARISONS, RankedTarget, mann_whitney
+from parcelworks.operators.scaling import fit_standard
 from parcelworks.operators.splits import exact_split, separate_sets
 from parcelworks.operators.t_tests import group_t_tests
-from parcelworks.plans.analysis_sets import measure_columns, read_sets, standardize
+from parcelworks.plans.analysis_sets import measure_columns, read_sets, scale_sets
 from parcelworks.plans.preparation import wrangle_properties
-from parcelworks.plans.rules import TAIL_STAGES
+from parcelworks.plans.rules import HOME_FLAGS, TAIL_STAGES
 from parcelworks.plans.tables import AREA, LOG_ERROR, PARCEL, VALUE, ZIP
+from parcelworks.session import run_together
 from parcelworks.sources.literal import literal_table
-from parcelworks.sources.scratch import given_or_scratch
+from parcelworks.sources.scratch import given_or_scratch, scratch_scope
 from parcelworks.sources.stored import StoredTable
 
 # The measures that log error is suspected to move with, and the cooling types that are compared.
@@ -38,11 +42,18 @@ def logerror_hypothesis_tests(spark: SparkSession, source_dir: str) -> DataFrame
     return hypothesis_tests(read_sets(spark, source_dir, columns).train)
 
 
+def logerror_flag_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test whether log error in old homes, or in homes with a garage, differs from other homes'."""
+    train = read_sets(spark, source_dir, HOME_FLAGS).train
+    return mann_whitney(train, LOG_ERROR, HOME_FLAGS, COMPARISONS, ALTERNATIVES)
+
+
 def zip_logerror_t_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test the mean log error of every zip area against the overall mean."""
     return zip_t_tests(read_sets(spark, source_dir, [ZIP]).train)
 
 
+@scratch_scope()
 def correlation_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every number and flag, rank all of them by their correlation with it."""
     return ranked_correlations(read_sets(spark, source_dir).train)
@@ -72,25 +83,28 @@ def run_logerror_study(
     A run into a folder that was used before keeps the complete tables and builds the others.
     """
     folder = given_or_scratch(spark, output_dir)
-    tables: dict[str, DataFrame] = {}
+    sizes = []
 
+    @scratch_scope()
     def store(name: str, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-        tables[name] = StoredTable(spark, f"{folder}/{name}").read_or_build(lambda: build(*arguments))
-        return tables[name]
+        table = StoredTable(spark, f"{folder}/{name}").read_or_build(partial(build, *arguments))
+        sizes.append((name, table.count(), len(table.columns)))
+        return table
 
     homes = store("wrangle_properties", wrangle_properties, spark, source_dir, f"{folder}/extract")
     sets = store("split_analysis_sets", lambda: exact_split(trim_tails(homes, TAIL_STAGES), PARCEL))
-    store("standardize_analysis_sets", standardize, sets)
     train = separate_sets(sets).train
-    store("logerror_hypothesis_tests", hypothesis_tests, train)
-    store("logerror_location_map", location_map, train)
-    store("logerror_pair_density", error_densities, train)
-    store("logerror_by_air_conditioning", errors_by_cooling, train)
-    store("zip_logerror_t_tests", zip_t_tests, train)
-    store("correlation_ranking", ranked_correlations, train)
-
-    sizes = [(name, table.count(), len(table.columns)) for name, table in tables.items()]
-    return literal_table(spark, sizes, "table_name string, num_rows bigint, num_columns int")
+    results = [
+        partial(store, "standardize_analysis_sets", scale_sets, sets, fit_standard),
+        partial(store, "logerror_hypothesis_tests", hypothesis_tests, train),
+        partial(store, "logerror_location_map", location_map, train),
+        partial(store, "logerror_pair_density", error_densities, train),
+        partial(store, "logerror_by_air_conditioning", errors_by_cooling, train),
+        partial(store, "zip_logerror_t_tests", zip_t_tests, train),
+        partial(store, "correlation_ranking", ranked_correlations, train),
+    ]
+    run_together(spark, results)
+    return literal_table(spark, sorted(sizes), "table_name string, num_rows bigint, num_columns int")
 
 
 def hypothesis_tests(train: DataFrame) -> DataFrame:

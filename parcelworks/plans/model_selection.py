@@ -29,6 +29,7 @@ from parcelworks.plans.valuation import (
     choose_preset,
 )
 from parcelworks.sources.literal import literal_table
+from parcelworks.sources.scratch import scratch_scope
 
 # How search reports name the model families, and what they print for no features or settings.
 FAMILY_LABELS = {
@@ -41,6 +42,7 @@ FAMILY_LABELS = {
 _NOTHING = "None"
 
 
+@scratch_scope()
 def mean_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the model that every other must beat: always predict the training mean."""
     sets = split_analysis_sets(spark, source_dir, [VALUE])
@@ -51,6 +53,7 @@ def mean_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
+@scratch_scope()
 def model_search(
     spark: SparkSession,
     source_dir: str,
@@ -63,6 +66,7 @@ def model_search(
     return search_report(search_models(build_model_table(spark, source_dir), grid, LABEL))
 
 
+@scratch_scope()
 def model_search_glm(
     spark: SparkSession,
     source_dir: str,
@@ -76,6 +80,7 @@ def model_search_glm(
     return search_report(search_models(build_model_table(spark, source_dir), grid, LABEL))
 
 
+@scratch_scope()
 def select_best_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pick each family's best candidate of the full search on validate, then score it on test."""
     table = build_model_table(spark, source_dir)
@@ -94,6 +99,7 @@ def select_best_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
+@scratch_scope()
 def evaluate_small_models(
     spark: SparkSession, source_dir: str, preset: str | None = None
 ) -> DataFrame:
@@ -102,6 +108,7 @@ def evaluate_small_models(
     return compare_models(build_model_table(spark, source_dir), presets)
 
 
+@scratch_scope()
 def evaluate_final_models(
     spark: SparkSession, source_dir: str, preset: str | None = None
 ) -> DataFrame:
@@ -110,6 +117,7 @@ def evaluate_final_models(
     return compare_models(build_model_table(spark, source_dir), presets)
 
 
+@scratch_scope()
 def evaluate_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the two chosen polynomials, fitted on train alone, on the test homes."""
     table = build_model_table(spark, source_dir)
@@ -147,6 +155,7 @@ def holdout_errors_by_value(
     )
 
 
+@scratch_scope()
 def logerror_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """See whether value, year built and area predict log error any better than its mean does."""
     sets = split_analysis_sets(spark, source_dir, SUSPECTED_MEASURES)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.functions.scalars import in_year
-from parcelworks.operators.joins import join_lookups
+from parcelworks.operators.joins import describe_codes
 from parcelworks.operators.latest import latest_per_key
 from parcelworks.operators.outliers import Tails, trim_tails
 from parcelworks.operators.t_tests import group_t_tests
 from parcelworks.sources.parquet import read_table
-from parcelworks.sources.scratch import materialized
+from parcelworks.sources.scratch import cached
 
 _PRICE_TAILS = Tails("price", lower=0.005, upper=0.99)
 
@@ -30,7 +30,7 @@ def latest_order_t_tests(spark: SparkSession, source_dir: str, year: int = 1997)
     homelands = customers.selectExpr("c_custkey AS customer", "c_nationkey AS nation")
     names = nations.selectExpr("n_nationkey AS nation", "n_name")
 
-    with materialized(priced) as prices:
-        trimmed = trim_tails(prices, [_PRICE_TAILS]).join(homelands, "customer", "left")
-        tests = group_t_tests(join_lookups(trimmed, {"nation": names}), "n_name", "price")
+    with cached(priced):
+        trimmed = trim_tails(priced, [_PRICE_TAILS]).join(homelands, "customer", "left")
+        tests = group_t_tests(describe_codes(trimmed, {"nation": names}), "n_name", "price")
     return tests.withColumnsRenamed({"n": "num_orders", "mean": "mean_price"})

@@ -66,6 +66,14 @@ HOME_COLUMNS = (
     "trx_date",
     SALE_DATE,
 )
+HOME_TEXT_COLUMNS = (
+    "county",
+    "propertylandusedesc",
+    "airconditioningdesc",
+    "heatingorsystemdesc",
+    "trx_date",
+    SALE_DATE,
+)
 
 # The source columns of the variant that keeps raw codes, in order.
 KEYED_COLUMNS = (

@@ -27,7 +27,7 @@ from parcelworks.plans.tables import (
     read_sales,
 )
 from parcelworks.sources.csv import read_csv
-from parcelworks.sources.scratch import materialize
+from parcelworks.sources.scratch import materialize, scratch_scope
 
 # The quartiles, and the levels at which tails are cut.
 QUANTILE_LEVELS = (0.005, 0.25, 0.5, 0.75, 0.98, 0.99, 0.9965)
@@ -50,11 +50,24 @@ SCREENED_MEASURES = (
 )
 
 
+@scratch_scope()
 def profile_acquired_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise every column of the sold parcels: kind, missing values, mean, spread, quartiles."""
     return profile_columns(materialize(read_acquired(spark, source_dir)))
 
 
+def acquired_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and rank the values of every text column of the sold parcels."""
+    return value_counts(read_acquired(spark, source_dir))
+
+
+def acquired_histograms(spark: SparkSession, source_dir: str, bins: int = DEFAULT_BINS) -> DataFrame:
+    """A histogram of every numeric column of the sold parcels."""
+    acquired = read_acquired(spark, source_dir)
+    numbers = materialize(acquired.selectExpr(*numeric_columns(acquired)))
+    return histograms(numbers, numbers.columns, bins)
+
+
 def profile_csv_export(
     spark: SparkSession, path: str, overrides: Mapping[str, str] = EXPORT_TYPE_OVERRIDES
 ) -> DataFrame:

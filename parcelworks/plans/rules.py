@@ -20,6 +20,7 @@ SINGLE_UNIT_LAND_USES = (31, 260, 261, 263, 264, 265, 266, 267, 275)
 # Zip codes have five digits, and a home is old from its thirtieth year.
 ZIP_LIMIT = 100_000
 OLDEST_NEW_HOME = 29
+HOME_FLAGS = ("old_home", "has_garage")
 
 # Columns that the analysis has no use for: row numbers, second copies of a measure, finer codes.
 UNUSED_PARCEL_COLUMNS = (

@@ -65,7 +65,7 @@ def mann_whitney_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test whether log error in old homes, or in homes with a garage, differs from other sales'."""
     sales = sales_with_parcels(spark, source_dir, ["yearbuilt", "garagecarcnt"])
     flagged = sales.withColumns(rules.home_features())
-    return mann_whitney(flagged, LOG_ERROR, ["old_home", "has_garage"], COMPARISONS, ALTERNATIVES)
+    return mann_whitney(flagged, LOG_ERROR, rules.HOME_FLAGS, COMPARISONS, ALTERNATIVES)
 
 
 def kruskal_test(

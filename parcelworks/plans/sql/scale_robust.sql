@@ -1,5 +1,2 @@
-SELECT parcelid,
-       (COLUMNS('_s$') - quantile_cont(if(fits, COLUMNS('_s$'), NULL), 0.5) OVER ())
-       / coalesce(nullif(quantile_cont(if(fits, COLUMNS('_s$'), NULL), 0.75) OVER ()
-                         - quantile_cont(if(fits, COLUMNS('_s$'), NULL), 0.25) OVER (), 0), 1)
-FROM (${measures_to_scale})
+WITH inputs AS (${measures_to_scale})
+${quartile_scaled}

@@ -1,16 +1,8 @@
 WITH sets AS MATERIALIZED (${split_analysis_sets}),
-numbers AS (
-    SELECT parcelid, split = 'train' AS is_train,
-           COLUMNS(lambda c: NOT regexp_matches(c, '(parcelid|county|desc|date|split)$'))::DOUBLE AS "\0_s"
-    FROM sets),
+inputs AS (${set_measures}),
 scaled AS (
     SELECT parcelid,
-           (COLUMNS('_s$') - avg(if(is_train, COLUMNS('_s$'), NULL)) OVER ())
-           / coalesce(nullif(stddev_pop(if(is_train, COLUMNS('_s$'), NULL)) OVER (), 0), 1)
-    FROM numbers)
-SELECT parcelid, yearbuilt_s, age_s, old_home_s, bathroomcnt_s, bedroomcnt_s, roomcnt_s,
-       garagecarcnt_s, has_garage_s, calculatedfinishedsquarefeet_s, latitude_s, longitude_s, county,
-       regionidzip_s, rtb_tract_s, propertylandusedesc, airconditioningdesc, heatingorsystemdesc,
-       taxvaluedollarcnt_s, structuretaxvaluedollarcnt_s, landtaxvaluedollarcnt_s, taxamount_s,
-       logerror_s, trx_month_s, trx_date, transactiondate, split
-FROM sets JOIN scaled USING (parcelid)
+           (COLUMNS('_s$') - avg(if(fits, COLUMNS('_s$'), NULL)) OVER ())
+           / coalesce(nullif(stddev_pop(if(fits, COLUMNS('_s$'), NULL)) OVER (), 0), 1)
+    FROM inputs)
+${scaled_sets}

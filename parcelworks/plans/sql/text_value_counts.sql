@@ -1,5 +1,2 @@
-SELECT column_name, value, count(*) AS num_rows,
-       rank() OVER (PARTITION BY column_name ORDER BY count(*) DESC) AS frequency_rank
-FROM (SELECT COLUMNS('(desc|code)$') FROM (${described_roll}))
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-GROUP BY column_name, value
+WITH texts AS (SELECT COLUMNS('(desc|code)$') FROM (${described_roll}))
+${value_counts}

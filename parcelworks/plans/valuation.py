@@ -15,7 +15,7 @@ from parcelworks.operators.splits import SPLIT, separate_sets
 from parcelworks.plans.analysis_sets import read_sets, split_analysis_sets
 from parcelworks.plans.rules import county_name, home_features
 from parcelworks.plans.tables import AREA, PARCEL, VALUE, read_roll
-from parcelworks.sources.scratch import given_or_scratch
+from parcelworks.sources.scratch import given_or_scratch, scratch_scope
 from parcelworks.sources.stored import StoredTable
 
 Preset = TypeVar("Preset")
@@ -76,6 +76,7 @@ def score_property_roll(
     return valuations.read()
 
 
+@scratch_scope()
 def stored_scorer(spark: SparkSession, source_dir: str, models_dir: str, preset: str) -> Scorer:
     """Load one of the chosen models, after training and storing it if it is not there yet."""
     spec = choose_preset(CHOSEN_MODELS, preset)

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_MAX_CONCURRENT_ACTIONS = 8
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -20,3 +28,11 @@ def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage is meant to have."""
     shuffle_partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, in the caller's job group and pool."""
+    in_callers_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(in_callers_group(action)) for action in actions]
+        return [action.result() for action in running]

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 _FETCH_ROWS = 10_000
+_VARIABLE_PREFIX = "PARCELWORKS_JDBC_"
 
 
 @dataclass(frozen=True)
@@ -24,17 +25,21 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_environment(cls, prefix: str = "PARCELWORKS_JDBC_") -> Database:
-        """Take ``URL`` and, if set, ``USER``, ``PASSWORD`` and ``CONNECTIONS`` from variables."""
-        if prefix + "URL" not in os.environ:
-            raise KeyError(f"Set {prefix}URL to the JDBC address of the source database")
-        login = {
-            option: os.environ[prefix + option.upper()]
-            for option in ("user", "password")
-            if prefix + option.upper() in os.environ
+    def from_environment(cls, url: str | None = None) -> Database:
+        """Take the settings from variables named ``PARCELWORKS_JDBC_`` plus the setting.
+
+        ``URL`` is needed unless a ``url`` is given. ``USER``, ``PASSWORD`` and ``CONNECTIONS`` are
+        used if they are set.
+        """
+        settings = {
+            name.removeprefix(_VARIABLE_PREFIX).lower(): value
+            for name, value in os.environ.items()
+            if name.startswith(_VARIABLE_PREFIX)
         }
-        connections = int(os.environ.get(prefix + "CONNECTIONS", cls.connections))
-        return cls(os.environ[prefix + "URL"], login, connections)
+        if not (url or "url" in settings):
+            raise ValueError(f"Set {_VARIABLE_PREFIX}URL to the JDBC address of the source database")
+        login = {name: settings[name] for name in ("user", "password") if name in settings}
+        return cls(url or settings["url"], login, int(settings.get("connections", cls.connections)))
 
     def read(self, spark: SparkSession, table: str, slice_by: str | None = None) -> DataFrame:
         """Read a table, in parallel ranges of the integer column ``slice_by`` if one is named.
@@ -63,3 +68,8 @@ class Database:
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         settings = {"fetchsize": _FETCH_ROWS, **self.options, "url": self.url}
         return spark.read.format("jdbc").options(**settings)
+
+
+def is_database_url(source: str) -> bool:
+    """Whether a source is a JDBC address rather than a folder."""
+    return str(source).startswith("jdbc:")

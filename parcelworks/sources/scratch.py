@@ -10,12 +10,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.sources.folders import NewFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def work_dir(spark: SparkSession) -> str:
     """The library's folder within the shared checkpoint folder."""
@@ -29,31 +32,36 @@ def work_dir(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/parcelworks"
 
 
-def scratch_folder(spark: SparkSession) -> NewFolder:
-    """A new shared folder that lasts until the application ends."""
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts to the end of the `scratch_scope`, or else of the application."""
     folder = NewFolder(spark, f"{work_dir(spark)}/scratch/{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes in a block, or in a decorated function.
+
+    DataFrames that rest on them cannot be read afterwards, so store or collect results inside.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def given_or_scratch(spark: SparkSession, path: str | None) -> str:
     """``path``, or a scratch folder for callers who don't want to keep a job's files."""
-    return scratch_folder(spark).path if path is None else str(path)
+    return scratch_folder(spark) if path is None else str(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table."""
-    return _write_and_read(df, scratch_folder(df.sparkSession))
-
-
-@contextmanager
-def materialized(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of a block. ``spark`` is the session to read it with."""
-    folder = scratch_folder(spark or df.sparkSession)
-    try:
-        yield _write_and_read(df, folder)
-    finally:
-        folder.remove()
+    folder = scratch_folder(df.sparkSession)
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
@@ -67,8 +75,3 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
-
-
-def _write_and_read(df: DataFrame, folder: NewFolder) -> DataFrame:
-    df.write.mode("append").parquet(folder.path)
-    return folder.spark.read.schema(df.schema).parquet(folder.path)

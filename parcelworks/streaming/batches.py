@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from parcelworks.functions.sqltext import column
 from parcelworks.sources.literal import literal_table
+from parcelworks.sources.scratch import scratch_scope
 from parcelworks.sources.stored import StoredTable
 
 
@@ -47,6 +48,7 @@ class StreamedTable:
         return table.read()
 
     def _run(self, table: StoredTable, store: Callable[[DataFrame, int], None]) -> None:
+        @scratch_scope()
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             number = batch_id + 1
             if not table.exists(number):

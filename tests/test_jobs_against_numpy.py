@@ -75,7 +75,7 @@ def assert_close(found, expected):
     np.testing.assert_allclose(found, expected, rtol=1e-6, atol=1e-2)
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["awkward_dir", pytest.param("sample_dir", marks=pytest.mark.exhaustive)])
 def study(spark, request):
     return Study(spark, request.getfixturevalue(request.param))
 
@@ -251,6 +251,7 @@ def test_wide_tables_agree_with_their_short_forms(spark, awkward_dir):
     pd.testing.assert_frame_equal(pruned, study.roll.set_index("parcelid").loc[pruned.index, pruned.columns], check_dtype=False)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize(
     ("name", "size"),
     {

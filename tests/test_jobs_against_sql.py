@@ -8,10 +8,15 @@ from tests.support import assert_same_table, defined, physical_plan, to_pandas
 
 DEFINED_JOBS = sorted(JOBS.keys() & definition_names())
 PROPERTY_JOBS = [name for name in DEFINED_JOBS if name != "latest_order_t_tests"]
+MAIN_JOBS = ["wrangle_properties", "zip_logerror_t_tests", "spearman_test", "outlier_fences"]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def exhaustive_except(names, always):
+    return [pytest.param(name, marks=() if name in always else pytest.mark.exhaustive) for name in names]
+
+
 def check(spark, name, source_dir):
     result, expected = JOBS[name](spark, source_dir), defined(name, source_dir)
     plan = physical_plan(result)
@@ -25,7 +30,7 @@ def check(spark, name, source_dir):
     assert_same_table(result, expected)
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
+@pytest.mark.parametrize("name", exhaustive_except(DEFINED_JOBS, [*MAIN_JOBS, "latest_order_t_tests"]))
 def test_on_the_sample(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
@@ -35,6 +40,6 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", PROPERTY_JOBS)
+@pytest.mark.parametrize("name", exhaustive_except(PROPERTY_JOBS, MAIN_JOBS))
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)

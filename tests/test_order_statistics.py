@@ -73,6 +73,12 @@ def test_estimated_quantiles_keep_their_rank_error(spark, hard_columns, small_pa
             assert (numbers < value).mean() <= level + 0.01 and (numbers <= value).mean() >= level - 0.01
 
 
+def test_a_table_that_changes_between_passes_is_noticed(spark):
+    drifting = spark.range(1_000).selectExpr("id + unix_micros(current_timestamp()) AS x")
+    with pytest.raises(RuntimeError, match="changed"):
+        quantiles(drifting, ["x"], [0.5])
+
+
 def test_ranges_are_balanced_except_for_heavy_values(spark, hard_columns):
     ranges = ValueIndex.of_columns(table(spark, **hard_columns), list(hard_columns)).ranges(500)
     assert (ranges.groupby("_series")["rows"].sum() == 20_000).all()

@@ -9,12 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from parcelworks.plans.acquisition import extract_from_database
+from parcelworks.plans.preparation import wrangle_properties
 from parcelworks.plans.tables import SALES, SOURCE_TABLES
 from parcelworks.sources.csv import read_csv, write_csv
 from parcelworks.sources.database import Database
 from parcelworks.sources.folders import NewFolder
 from parcelworks.sources.parquet import fingerprint, read_table
-from parcelworks.sources.scratch import cached, materialize, materialized, work_dir
+from parcelworks.sources.scratch import cached, materialize, scratch_scope, work_dir
 from parcelworks.sources.stored import StoredTable
 from tests.made_up import AWKWARD_TEXTS, deliver_sales, home, sale, write_sources
 from tests.support import assert_same_table, defined, physical_plan, table, values
@@ -68,6 +69,10 @@ def test_database_extract_takes_its_year_and_settings(spark, database, monkeypat
     assert {date[:4] for date in dates} == {"2016"}
 
 
+def test_wrangling_can_start_from_a_database(spark, database, awkward_dir):
+    assert_same_table(wrangle_properties(spark, database.url), defined("wrangle_properties", awkward_dir))
+
+
 def test_database_reads_are_sliced_and_filtered_at_the_source(spark, database):
     sales = database.read(spark, SALES, slice_by="id")
     assert sales.select(F.spark_partition_id()).distinct().count() == 3
@@ -123,12 +128,12 @@ def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
         NewFolder(spark, tmp_path)
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(work_dir(spark).removeprefix("file:") in f for f in materialize(spark.range(9)).inputFiles())
-    with materialized(spark.range(9)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file:"))
-        assert file.exists()
-    assert not file.exists()
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    outer = materialize(spark.range(9))
+    with scratch_scope():
+        inner = Path(materialize(outer).inputFiles()[0].removeprefix("file:"))
+        assert inner.exists() and inner.is_relative_to(work_dir(spark).removeprefix("file:"))
+    assert not inner.exists() and outer.count() == 9
 
 
 def test_a_cluster_must_name_its_shared_folder():
