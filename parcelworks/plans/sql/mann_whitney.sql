@@ -12,10 +12,12 @@ samples AS (
     GROUP BY flag, against),
 questions AS (
     SELECT *, unnest(['two-sided', 'less', 'greater']) AS alternative
-    FROM (SELECT *, unnest(['all', 'rest']) AS against FROM (SELECT unnest(['old_home', 'has_garage']) AS flag))),
+    FROM (SELECT *, unnest(['all', 'rest']) AS against
+        FROM (SELECT unnest(['old_home', 'has_garage']) AS flag))),
 scores AS (
     SELECT *,
-           (CASE alternative WHEN 'greater' THEN u WHEN 'less' THEN n1 * n2 - u ELSE greatest(u, n1 * n2 - u) END
+           (CASE alternative WHEN 'greater' THEN u WHEN 'less' THEN n1 * n2 - u
+               ELSE greatest(u, n1 * n2 - u) END
             - n1 * n2 / 2 - 0.5) / sqrt(n1 * n2 / 12 * (n1 + n2 + 1 - tied / (n1 + n2) / (n1 + n2 - 1))) AS z
     FROM questions LEFT JOIN samples USING (flag, against))
 SELECT flag, against, alternative, coalesce(n1, 0) AS n1, coalesce(n2, 0) AS n2, u AS u_statistic,

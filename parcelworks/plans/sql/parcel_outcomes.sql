@@ -1,6 +1,7 @@
 -- Every parcel with the first step that drops it, or null.
 SELECT parcelid,
-       CASE WHEN parcelid NOT IN (SELECT parcelid FROM predictions_2017 WHERE starts_with(transactiondate, '2017'))
+       CASE WHEN parcelid NOT IN (SELECT parcelid FROM predictions_2017
+           WHERE starts_with(transactiondate, '2017'))
                 THEN 'no_sale'
             WHEN parcel.latitude IS NULL THEN 'no_latitude'
             WHEN screened.parcelid IS NULL THEN 'not_single_unit'

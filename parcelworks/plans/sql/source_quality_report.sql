@@ -16,14 +16,18 @@ roll_faults AS (
            count(*) FILTER (regionidzip IS NULL OR regionidzip >= 100000) AS bad_zip,
            count(*) FILTER (fips IS NULL OR fips NOT IN (6037, 6059, 6111)) AS bad_county,
            count(*) FILTER (roomcnt < bathroomcnt + bedroomcnt) AS too_few_rooms,
-           count(parcel.airconditioningtypeid) - count(a.airconditioningtypeid) AS unknown_airconditioningtype,
+           count(parcel.airconditioningtypeid) - count(a.airconditioningtypeid)
+               AS unknown_airconditioningtype,
            count(parcel.architecturalstyletypeid) - count(b.architecturalstyletypeid)
                AS unknown_architecturalstyletype,
            count(parcel.buildingclasstypeid) - count(c.buildingclasstypeid) AS unknown_buildingclasstype,
-           count(parcel.heatingorsystemtypeid) - count(d.heatingorsystemtypeid) AS unknown_heatingorsystemtype,
-           count(parcel.propertylandusetypeid) - count(e.propertylandusetypeid) AS unknown_propertylandusetype,
+           count(parcel.heatingorsystemtypeid) - count(d.heatingorsystemtypeid)
+               AS unknown_heatingorsystemtype,
+           count(parcel.propertylandusetypeid) - count(e.propertylandusetypeid)
+               AS unknown_propertylandusetype,
            count(parcel.storytypeid) - count(f.storytypeid) AS unknown_storytype,
-           count(parcel.typeconstructiontypeid) - count(g.typeconstructiontypeid) AS unknown_typeconstructiontype
+           count(parcel.typeconstructiontypeid) - count(g.typeconstructiontypeid)
+               AS unknown_typeconstructiontype
     FROM properties_2017 AS parcel
     LEFT JOIN airconditioningtype AS a USING (airconditioningtypeid)
     LEFT JOIN architecturalstyletype AS b USING (architecturalstyletypeid)

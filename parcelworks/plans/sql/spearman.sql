@@ -1,7 +1,8 @@
 -- A two-sided Spearman test per variable of `pairs` (variable, x, y).
 WITH ranked AS (
     SELECT variable,
-           rank() OVER (PARTITION BY variable ORDER BY x) + count(*) OVER (PARTITION BY variable, x) / 2 AS rx,
+           rank() OVER (PARTITION BY variable ORDER BY x) + count(*) OVER (PARTITION BY variable, x) / 2
+               AS rx,
            rank() OVER (PARTITION BY variable ORDER BY y) + count(*) OVER (PARTITION BY variable, y) / 2 AS ry
     FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL),
 tests AS (

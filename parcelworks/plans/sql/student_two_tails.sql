@@ -1,2 +1,3 @@
 -- The two-sided tail of column t with `degrees` degrees of freedom, by Craig's integral.
-list_avg([pow(1 + t * t / degrees / pow(sin((k + 0.5) * pi() / 40000), 2), -degrees / 2) FOR k IN range(20000)])
+list_avg([pow(1 + t * t / degrees / pow(sin((k + 0.5) * pi() / 40000), 2), -degrees / 2)
+    FOR k IN range(20000)])

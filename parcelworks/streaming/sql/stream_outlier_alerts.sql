@@ -5,6 +5,7 @@ quartiles AS (
 SELECT id, parcelid, logerror, transactiondate,
        if(logerror < low, 'low', 'high') AS side, if(logerror < low, low, high) AS fence
 FROM (
-    SELECT *, (SELECT q1 - 1.5 * (q3 - q1) FROM quartiles) AS low, (SELECT q3 + 1.5 * (q3 - q1) FROM quartiles) AS high
+    SELECT *, (SELECT q1 - 1.5 * (q3 - q1) FROM quartiles) AS low,
+           (SELECT q3 + 1.5 * (q3 - q1) FROM quartiles) AS high
     FROM sales WHERE starts_with(transactiondate, '2017'))
 WHERE logerror < low OR logerror > high

@@ -145,7 +145,9 @@ def _awkward_home(rng: random.Random, parcel: int) -> dict:
         latitude=rng.randint(6790, 6810) * 5000.0,
         longitude=rng.randint(-23620, -23590) * 5000.0,
         fips=rng.choice([6037, 6059, 6111] * 12 + [6999]),
-        regionidzip=rng.choice([96001.0] * 9 + [96002.0, 96002.5, 100_000.0, 96100.0 + rng.randint(0, 40)] + [96003.0] * 9),
+        regionidzip=rng.choice(
+            [96001.0] * 9 + [96002.0, 96002.5, 100_000.0, 96100.0 + rng.randint(0, 40)] + [96003.0] * 9
+        ),
         rawcensustractandblock=rng.choice([0.0, 60371000.0, 60591234.5, 61110012.0030071, 60371234.1 + 0.2]),
         propertyzoningdesc=rng.choice([None, *AWKWARD_TEXTS]),
         propertycountylandusecode=rng.choice(["0100", "010D", "1", ""]),

@@ -74,7 +74,9 @@ def test_a_gap_mask_spans_any_number_of_columns(spark):
 
 def test_fences_flag_only_what_is_strictly_outside(one_outlier):
     fences = outliers.fit_fences(one_outlier, ["x"])
-    assert_same_rows(outliers.fence_report(one_outlier, fences).collect(), [("x", 4, 1.75, 4.75, -2.75, 9.25, 0, 1)])
+    assert_same_rows(
+        outliers.fence_report(one_outlier, fences).collect(), [("x", 4, 1.75, 4.75, -2.75, 9.25, 0, 1)]
+    )
     flags = values(outliers.with_outlier_flags(one_outlier, fences), "x_outliers")
     assert flags == [False, False, False, True, False, False]
     assert outliers.trim_to_fences(one_outlier, ["x"], k=1.75).count() == 6

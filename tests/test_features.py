@@ -50,7 +50,9 @@ def test_stable_split_moves_nobody_and_is_even_in_any_part(spark):
     [(scaling.fit_minmax, 2.0), (scaling.fit_standard, 3 * math.sqrt(2)), (scaling.fit_robust, 5.5)],
 )
 def test_scalers_learn_from_one_table_and_apply_to_another(spark, fit, scaled):
-    train = table(spark, x=[1.0, 2.0, 3.0, 10.0, None], name=["a"] * 5, flat=[0.1] * 5, unknown=[math.nan] * 5)
+    train = table(
+        spark, x=[1.0, 2.0, 3.0, 10.0, None], name=["a"] * 5, flat=[0.1] * 5, unknown=[math.nan] * 5
+    )
     other = table(spark, 1, x=[19.0, None], name=["a", "b"], flat=[0.1, 2.1], unknown=[1.0, 2.0])
     result = fit(train).transform(other)
     assert result.columns == ["x_s", "name", "flat_s", "unknown_s"]

@@ -64,7 +64,9 @@ def test_calendar_days(spark):
 
 
 def test_padding_never_cuts(spark):
-    assert evaluate(spark, ["1.5", "123456.5", None], scalars.pad_right("x", 6)) == ["1.5000", "123456.5", None]
+    assert evaluate(
+        spark, ["1.5", "123456.5", None], scalars.pad_right("x", 6)
+    ) == ["1.5000", "123456.5", None]
 
 
 def test_decimal_text_is_the_shortest_that_reads_back(spark):

@@ -52,7 +52,13 @@ class Study:
 
 def model_inputs(parcels):
     fips = parcels["fips"].where(parcels["fips"].isin([6037, 6059, 6111]))
-    sources = {"baths_s": "bathroomcnt", "beds_s": "bedroomcnt", "area_s": AREA, "latitude_s": "latitude", "longitude_s": "longitude"}
+    sources = {
+        "baths_s": "bathroomcnt",
+        "beds_s": "bedroomcnt",
+        "area_s": AREA,
+        "latitude_s": "latitude",
+        "longitude_s": "longitude",
+    }
     return pd.DataFrame({name: parcels[source] for name, source in sources.items()}).assign(
         la_s=(fips == 6037) + 0 * fips, ventura_s=(fips == 6111) + 0 * fips, age_s=2017 - parcels["yearbuilt"]
     )
@@ -75,7 +81,9 @@ def assert_close(found, expected):
     np.testing.assert_allclose(found, expected, rtol=1e-6, atol=1e-2)
 
 
-@pytest.fixture(scope="module", params=["awkward_dir", pytest.param("sample_dir", marks=pytest.mark.exhaustive)])
+@pytest.fixture(
+    scope="module", params=["awkward_dir", pytest.param("sample_dir", marks=pytest.mark.exhaustive)]
+)
 def study(spark, request):
     return Study(spark, request.getfixturevalue(request.param))
 
@@ -85,7 +93,9 @@ def test_searches(study, name, size):
     report = study.run(name)
     assert len(report.drop_duplicates(["model", "features", "params"])) == len(report) == size
     for row in report.itertuples():
-        study.assert_scores(reported_spec(row), train=(row.rmse_tr, row.r2_tr), validate=(row.rmse_v, row.r2_v))
+        study.assert_scores(
+            reported_spec(row), train=(row.rmse_tr, row.r2_tr), validate=(row.rmse_v, row.r2_v)
+        )
 
 
 def test_best_models(study):
@@ -104,11 +114,15 @@ def test_preset_models(study, name, presets):
     report = study.run(name)
     assert sorted(report["model"]) == sorted(presets)
     for row in report.itertuples():
-        study.assert_scores(presets[row.model], train=(row.rmse_tr, row.r2_tr), validate=(row.rmse_v, row.r2_v))
+        study.assert_scores(
+            presets[row.model], train=(row.rmse_tr, row.r2_tr), validate=(row.rmse_v, row.r2_v)
+        )
 
 
 def test_presets_are_chosen_by_name(spark, small_dir):
-    assert model_selection.evaluate_small_models(spark, small_dir, "lasso").select("model").collect() == [("lasso",)]
+    assert model_selection.evaluate_small_models(
+        spark, small_dir, "lasso"
+    ).select("model").collect() == [("lasso",)]
     with pytest.raises(ValueError, match="lr, poly, lasso"):
         model_selection.evaluate_final_models(spark, small_dir, "tweedie")
 
@@ -126,7 +140,9 @@ def test_holdout_predictions_and_their_errors_by_value(study):
     bins = ((actual - actual.min()) * 20 // (actual.max() - actual.min())).clip(upper=19)
     listed, binned = study.run("predicted_vs_actual"), study.run("holdout_errors_by_value")
     for preset, spec in CHOSEN_MODELS.items():
-        rows = test[["parcelid"]].assign(actual=actual, predicted=study.predictor(spec)(test), baseline=actual.mean())
+        rows = test[["parcelid"]].assign(
+            actual=actual, predicted=study.predictor(spec)(test), baseline=actual.mean()
+        )
         assert_close(listed[listed["preset"] == preset].sort_values("parcelid")[rows.columns], rows)
 
         errors = rows[["predicted", "baseline"]].sub(actual, axis=0).pow(2).groupby(bins).mean() ** 0.5
@@ -152,13 +168,21 @@ def test_valuing_arriving_sales(study):
 def test_log_error_models(study):
     features, homes = [VALUE, "yearbuilt", AREA], study.homes.copy()
     is_train = homes["split"] == "train"
-    homes[features] = (homes[features] - homes[is_train][features].mean()) / homes[is_train][features].std(ddof=0)
-    specs = {"baseline": ModelSpec.baseline(), "lr": ModelSpec.linear(features), "poly": ModelSpec.polynomial(features, 2)}
+    homes[features] = (
+        homes[features] - homes[is_train][features].mean()
+    ) / homes[is_train][features].std(ddof=0)
+    specs = {
+        "baseline": ModelSpec.baseline(),
+        "lr": ModelSpec.linear(features),
+        "poly": ModelSpec.polynomial(features, 2),
+    }
     expected = []
     for name, spec in specs.items():
         predict = brute_force.predictor(homes[is_train], spec, "logerror")
         for split, rows in homes.query("split != 'test'").groupby("split"):
-            expected.append((name, split, len(rows), *brute_force.rmse_and_r2(rows["logerror"], predict(rows))))
+            expected.append(
+                (name, split, len(rows), *brute_force.rmse_and_r2(rows["logerror"], predict(rows)))
+            )
     assert_same_rows(study.run("logerror_model_comparison").itertuples(index=False), expected)
 
 
@@ -166,8 +190,14 @@ def test_log_error_models(study):
     ("name", "specs"),
     [
         ("linear_regression", [ModelSpec.linear(roll_models.LINEAR_FEATURES)]),
-        ("lasso_regression", [ModelSpec.lasso(roll_models.LINEAR_FEATURES, a) for a in (1, 9, 100, 1e3, 1e4)]),
-        ("tweedie_regression", [ModelSpec.tweedie(roll_models.TWEEDIE_FEATURES, p, 4) for p in (0, 1, 1.75, 2)]),
+        (
+            "lasso_regression",
+            [ModelSpec.lasso(roll_models.LINEAR_FEATURES, a) for a in (1, 9, 100, 1e3, 1e4)],
+        ),
+        (
+            "tweedie_regression",
+            [ModelSpec.tweedie(roll_models.TWEEDIE_FEATURES, p, 4) for p in (0, 1, 1.75, 2)],
+        ),
     ],
 )
 def test_weights_on_the_whole_roll(study, name, specs):
@@ -194,9 +224,13 @@ def test_polynomial_on_the_whole_roll(study):
 
 
 def test_trimming_until_the_shape_holds(study):
-    expected = brute_force.repeated_trimming(study.sales["logerror"].dropna().to_numpy(), Tails("logerror", 0.001, 0.999))
+    expected = brute_force.repeated_trimming(
+        study.sales["logerror"].dropna().to_numpy(), Tails("logerror", 0.001, 0.999)
+    )
     for name in (VALUE, STRUCTURE_VALUE):
-        expected += brute_force.repeated_trimming(study.roll[name].dropna().to_numpy(), Tails(name, upper=0.999))
+        expected += brute_force.repeated_trimming(
+            study.roll[name].dropna().to_numpy(), Tails(name, upper=0.999)
+        )
     assert_same_rows(JOBS["trim_until_shape_holds"](study.spark, study.source_dir).collect(), expected)
 
 
@@ -248,7 +282,9 @@ def test_wide_tables_agree_with_their_short_forms(spark, awkward_dir):
 
     pruned = study.run("pruned_roll").set_index("parcelid").sort_index()
     assert pruned.index.tolist() == sorted(study.defined("handle_missing_values")["parcelid"])
-    pd.testing.assert_frame_equal(pruned, study.roll.set_index("parcelid").loc[pruned.index, pruned.columns], check_dtype=False)
+    pd.testing.assert_frame_equal(
+        pruned, study.roll.set_index("parcelid").loc[pruned.index, pruned.columns], check_dtype=False
+    )
 
 
 @pytest.mark.exhaustive
@@ -281,5 +317,10 @@ def test_test_homes_are_listed_even_without_training_homes(spark, tmp_path):
     # The cuts leave one of these five homes, and a lone home goes to the test set.
     parcels = [home(i, taxvaluedollarcnt=1e5 * i, structuretaxvaluedollarcnt=1e4 * i) for i in range(5)]
     source = write_sources(tmp_path, parcels, [sale(i, i, logerror=i / 10) for i in range(5)])
-    assert_same_rows(JOBS["evaluate_holdout"](spark, source).collect(), [(name, 1, None, None) for name in CHOSEN_MODELS])
-    assert_same_rows(JOBS["predicted_vs_actual"](spark, source).collect(), [(name, 1, 1e5, None, 1e5) for name in CHOSEN_MODELS])
+    assert_same_rows(
+        JOBS["evaluate_holdout"](spark, source).collect(), [(name, 1, None, None) for name in CHOSEN_MODELS]
+    )
+    assert_same_rows(
+        JOBS["predicted_vs_actual"](spark, source).collect(),
+        [(name, 1, 1e5, None, 1e5) for name in CHOSEN_MODELS],
+    )

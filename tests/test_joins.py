@@ -3,7 +3,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelworks.operators import columns, joins
 from parcelworks.operators.latest import latest_per_key, merge_latest
@@ -53,7 +52,9 @@ def test_only_tiny_lookups_are_inlined(spark, coded, size):
     lookup = spark.range(size).selectExpr("id AS code", "concat('no. ', id) AS name")
     described = joins.describe_codes(coded, {"code": lookup})
     assert ("Join" in physical_plan(described)) == (size > joins.INLINE_ROWS)
-    assert values(described, "name") == [f"no. {code}" if code < size else None for code in (1, 2, 99)] + [None]
+    assert values(described, "name") == [
+        f"no. {code}" if code < size else None for code in (1, 2, 99)
+    ] + [None]
 
 
 def test_matched_rows_are_kept_once(spark, coded):
@@ -73,7 +74,11 @@ def test_latest_row_wins_whole(spark):
 
 
 def test_merging_does_not_depend_on_the_order_of_loads(spark, tmp_path):
-    loads = [table(spark, key=[1, 2], day=[5, 5]), table(spark, key=[1, 3], day=[9, 1]), table(spark, key=[2], day=[4])]
+    loads = [
+        table(spark, key=[1, 2], day=[5, 5]),
+        table(spark, key=[1, 3], day=[9, 1]),
+        table(spark, key=[2], day=[4]),
+    ]
     for number, order in enumerate(itertools.islice(itertools.permutations(loads), 0, 6, 2)):
         stored = StoredTable(spark, tmp_path / str(number))
         for load in (*order, order[0]):

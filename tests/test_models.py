@@ -38,7 +38,12 @@ def coefficients(fit):
 
 def test_fits_by_hand(spark):
     df = table(spark, x=[1, 2, 3, None, 4], y=[3, 5, 7, 100, None])
-    specs = [ModelSpec.linear(["x"]), ModelSpec.lasso(["x"], 1), ModelSpec.lasso(["x"], 2), ModelSpec.baseline()]
+    specs = [
+        ModelSpec.linear(["x"]),
+        ModelSpec.lasso(["x"], 1),
+        ModelSpec.lasso(["x"], 2),
+        ModelSpec.baseline(),
+    ]
     line, shrunk, dropped, baseline = fit_models(df, specs, "y")
     assert coefficients(line) == pytest.approx([1, 2])
     assert coefficients(shrunk) == pytest.approx([4, 0.5])
@@ -62,7 +67,9 @@ def test_every_family_equals_its_plain_version(spark, conf, homes):
         predicted = brute_force.predictor(train, fit.spec, "price")(validate)
         score = fit.scores["validate"]
         assert score.n == len(validate)
-        assert (score.rmse, score.r2) == pytest.approx(brute_force.rmse_and_r2(validate["price"], predicted), rel=1e-5)
+        assert (score.rmse, score.r2) == pytest.approx(
+            brute_force.rmse_and_r2(validate["price"], predicted), rel=1e-5
+        )
 
 
 def test_lasso_shares_weight_evenly_between_copies(spark, homes):
@@ -118,7 +125,9 @@ def test_a_constant_label_scores_all_or_nothing(spark):
 
 
 def test_scores_of_given_predictions(spark):
-    df = table(spark, group=[None] * 4 + [1, 1, 2], y=[1, 2, 3, 4, 0.1, 0.1, 5], guess=[1, 2, 4, None, 0.1, 0.1, 6])
+    df = table(
+        spark, group=[None] * 4 + [1, 1, 2], y=[1, 2, 3, 4, 0.1, 0.1, 5], guess=[1, 2, 4, None, 0.1, 0.1, 6]
+    )
     expected = [(None, 3, 0.58, 0.5), (1, 2, 0.0, 1.0), (2, 1, 1.0, 0.0)]
     assert_same_rows(score_predictions(df, "y", "guess", ["group"]).collect(), expected)
 
@@ -144,7 +153,9 @@ def test_search_covers_the_grid_and_picks_by_validate_error(spark, homes):
         assert (row.rmse_v, row.r2_v) == pytest.approx((errors[spec], r2))
     assert len(errors) == len(found)
     for winner in best_per_family(results):
-        assert errors[winner] == pytest.approx(min(e for spec, e in errors.items() if spec.family == winner.family))
+        assert errors[winner] == pytest.approx(
+            min(e for spec, e in errors.items() if spec.family == winner.family)
+        )
 
 
 def test_a_scorer_survives_being_stored(spark, homes, tmp_path):

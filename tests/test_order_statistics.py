@@ -109,7 +109,9 @@ def test_a_heavy_tie_is_not_gathered_in_one_task(spark, conf):
 def test_rows_are_numbered_in_either_direction_with_nulls_last(spark):
     df = table(spark, id=range(5), name=["b", None, "a", "\U0001f3e0", "Ｈ"])
     assert values(number_rows(df, [sort_key("name")]), "position") == [2, 5, 1, 4, 3]
-    assert values(number_rows(df, [sort_key("name", ascending=False)], start=0), "position") == [2, 4, 3, 0, 1]
+    assert values(
+        number_rows(df, [sort_key("name", ascending=False)], start=0), "position"
+    ) == [2, 4, 3, 0, 1]
 
 
 def test_numbering_splits_a_large_group_of_copies(spark, conf):

@@ -43,7 +43,12 @@ def test_types_are_inferred_from_all_fields(spark, tmp_path):
     ]
     (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
     typed = read_csv(spark, tmp_path / "export.csv", overrides={"forced": "string"})
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "decimal(38,0)", "double", "double"] + ["string"] * 6
+    assert [kind for _, kind in typed.dtypes] == [
+        "bigint",
+        "decimal(38,0)",
+        "double",
+        "double",
+    ] + ["string"] * 6
     assert values(typed, "code", "whole") == ["010D", "0100"]
     with pytest.raises(ValueError, match="misspelt"):
         read_csv(spark, tmp_path / "export.csv", overrides={"misspelt": "string"})
@@ -138,7 +143,9 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert work_dir(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///w/"})) == "hdfs:///w/parcelworks"
+    assert work_dir(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///w/"})
+    ) == "hdfs:///w/parcelworks"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_dir(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -26,7 +26,10 @@ def test_spearman_by_hand(spark):
 def test_spearman_of_perfect_and_undefined_relations(spark):
     df = table(spark, y=[1, 2, 3], down=[9, 5, 1], flat=[4, 4, 4], few=[1, 2, None], none=[math.nan] * 3)
     found = spearman(df, "y", df.columns[1:], ["less"]).drop("alternative").collect()
-    assert_same_rows(found, [("down", 3, -1.0, 0.0), ("flat", 3, None, None), ("few", 2, None, None), ("none", 0, None, None)])
+    assert_same_rows(
+        found,
+        [("down", 3, -1.0, 0.0), ("flat", 3, None, None), ("few", 2, None, None), ("none", 0, None, None)],
+    )
     with pytest.raises(ValueError, match="alternative"):
         spearman(df, "y", ["down"], ["bigger"])
 
@@ -125,7 +128,9 @@ def test_trend_lines_per_group(spark):
 
 
 def test_profile_of_mixed_columns(spark):
-    df = table(spark, x=[1, 2, 3, 10], once=[None, None, None, 7.0], name=["a", " ", None, "None"], flag=[True] * 4)
+    df = table(
+        spark, x=[1, 2, 3, 10], once=[None, None, None, 7.0], name=["a", " ", None, "None"], flag=[True] * 4
+    )
     assert_same_rows(
         profile_columns(df).drop("num_rows", "num_columns").collect(),
         [
@@ -144,13 +149,20 @@ def test_equally_frequent_values_share_a_rank(spark):
 
 def test_histograms_close_the_last_bin_and_keep_empty_ones(spark):
     df = table(spark, x=[0, 5, 10, None], flat=[3, 3, 3, 3], none=[math.nan] * 4)
-    expected = [("x", 0, 0.0, 5.0, 1), ("x", 1, 5.0, 10.0, 2), ("flat", 0, 2.5, 3.0, 0), ("flat", 1, 3.0, 3.5, 4)]
+    expected = [
+        ("x", 0, 0.0, 5.0, 1),
+        ("x", 1, 5.0, 10.0, 2),
+        ("flat", 0, 2.5, 3.0, 0),
+        ("flat", 1, 3.0, 3.5, 4),
+    ]
     assert_same_rows(charts.histograms(df, df.columns, 2).collect(), expected)
 
 
 def test_densities_and_distributions(spark):
     df = table(spark, y=[0, 1, 9, 10], x=[0, 10, 10, None], kind=["a", "a", "a", "b"])
-    assert_same_rows(charts.pair_density(df, "y", ["x"], 2).collect(), [("x", 0, 0, 1), ("x", 1, 0, 1), ("x", 1, 1, 1)])
+    assert_same_rows(
+        charts.pair_density(df, "y", ["x"], 2).collect(), [("x", 0, 0, 1), ("x", 1, 0, 1), ("x", 1, 1, 1)]
+    )
     shares = charts.category_distribution(df, "kind", "y", 2)
     assert_same_rows(shares.collect(), [("a", 0, 2, 2 / 3), ("a", 1, 1, 1 / 3), ("b", 1, 1, 1.0)])
 

@@ -55,7 +55,10 @@ def test_rooms_are_repaired_and_features_derived(spark, tmp_path):
     parcels = [home(number, **dict(zip(names, case))) for number, case in enumerate(cases)]
     source = write_sources(tmp_path, parcels, [sale(i, i, date="2017-03-09") for i in range(4)])
     homes = wrangle_properties(spark, source)
-    assert_same_rows(homes.select("roomcnt", "age", "old_home").collect(), [(5.0, 30.0, True), (7.0, 29.0, False), (8.0, 17.0, False)])
+    assert_same_rows(
+        homes.select("roomcnt", "age", "old_home").collect(),
+        [(5.0, 30.0, True), (7.0, 29.0, False), (8.0, 17.0, False)],
+    )
     assert homes.select("rtb_tract", "trx_month", "trx_date").distinct().collect() == [(1066.46, 3, "03-09")]
 
 
@@ -90,7 +93,9 @@ def test_a_stored_model_is_not_fitted_again(spark, awkward_dir, tmp_path):
 
 def test_loads_merge_into_the_latest_sales(spark, awkward_dir, tmp_path):
     sales = read_sales(spark, awkward_dir)
-    late, early, overlapping = (sales.where(part) for part in ("id >= 700", "id < 300", "id BETWEEN 200 AND 800"))
+    late, early, overlapping = (
+        sales.where(part) for part in ("id >= 700", "id < 300", "id BETWEEN 200 AND 800")
+    )
     merge_sales_loads(StoredTable(spark, tmp_path), [late, early])
     merged = merge_sales_loads(StoredTable(spark, tmp_path), [overlapping, early])
     assert_same_table(merged, defined("latest_sales_of_year", awkward_dir))

@@ -68,7 +68,9 @@ def test_alerts_keep_their_first_fences(spark, tmp_path):
 def test_scoring_keeps_its_first_model(spark, tmp_path):
     parcels, sales = awkward_tables()
     source, output = write_sources(tmp_path / "source", parcels, sales[:500]), str(tmp_path / "out")
-    first = {row.parcelid: row.predicted for row in streams.stream_score_sales(spark, source, output).collect()}
+    first = {
+        row.parcelid: row.predicted for row in streams.stream_score_sales(spark, source, output).collect()
+    }
     deliver_sales(source, sales)
     scored = streams.stream_score_sales(spark, source, output).collect()
     assert sorted(row.transaction_id for row in scored) == sorted({row["id"] for row in sales})
