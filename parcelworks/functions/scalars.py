@@ -14,8 +14,14 @@ from parcelworks.functions.sqltext import column, literal, quoted
 
 def recode(name: str, mapping: Mapping[Any, Any]) -> Column:
     """Translate a column's values through a short ``mapping``; any other value becomes null."""
+    if not mapping:
+        return F.lit(None)
+    code = quoted(name)
+    if all(isinstance(key, int) for key in mapping):
+        # Databases also hand over whole-numbered codes as doubles and decimals.
+        code = f"IF({code} = try_cast({code} AS BIGINT), try_cast({code} AS BIGINT), NULL)"
     entries = ", ".join(literal(part) for entry in mapping.items() for part in entry)
-    return F.expr(f"try_element_at(map({entries}), {quoted(name)})" if mapping else "NULL")
+    return F.expr(f"try_element_at(map({entries}), {code})")
 
 
 def exceeds(value: Column, threshold: float) -> Column:

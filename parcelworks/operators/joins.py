@@ -14,6 +14,7 @@ from parcelworks.functions.sqltext import column, quoted
 from parcelworks.operators.columns import text_columns
 from parcelworks.session import parallelism
 
+# The size limits of the three ways to join: as constants, by broadcast, and with salted keys.
 INLINE_ROWS = 128
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 10_000
@@ -28,7 +29,8 @@ _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
     """The most frequent keys with about ``min_rows`` rows or more, estimated from a sample.
 
-    The answer only steers how work is spread. No result depends on it.
+    The answer only steers how work is spread; no result depends on it. A key beyond the thousand
+    most frequent has under a thousandth of the rows, and is joined like any other.
     """
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
     sightings = (
@@ -112,6 +114,11 @@ def keep_matched(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return df.join(other.select(column(key)).distinct(), key, "left_semi")
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a flat table, and say whether it is within `BROADCAST_BYTES`."""
+    return _sizes_in_bytes([df])[0] <= BROADCAST_BYTES
+
+
 def _only_description(lookup: DataFrame, key: str) -> str | None:
     """The name of a lookup's text column, if that and an integer key are all it has."""
     types, text = dict(lookup.dtypes), text_columns(lookup)

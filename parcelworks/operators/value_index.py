@@ -128,6 +128,7 @@ class ValueIndex:
         return buckets.groupby(opens_range.cumsum()).agg(first | summed).reset_index(drop=True)
 
     def _split(self, chosen: pd.DataFrame, max_parts: int | pd.Series) -> None:
+        """Cut buckets into equal parts, of which a pass has `BUCKETS_PER_PASS` to share out."""
         share = np.sqrt(chosen["rows"]) / np.sqrt(chosen["rows"]).sum()
         parts = np.minimum(share * BUCKETS_PER_PASS, max_parts).clip(lower=_MIN_PARTS).astype(int)
         values = self._values(sorted(set(chosen["_series"])))
@@ -136,7 +137,8 @@ class ValueIndex:
             zip(*(chosen[name] for name in ("_series", "_leading", "low", "high", "rows")), parts),
             "_of int, _near float, _low double, _high double, _rows bigint, _parts int",
         )
-        # A single integer key gets Spark's fastest hash table; the rest makes the match exact.
+        # One integer join key gets Spark's fastest hash table, so the series is compared in a form
+        # that does not become a second key. Adding 0 makes −0 and 0 hash alike.
         is_inside = (
             "xxhash64(_series, _leading + 0F) = xxhash64(_of, _near + 0F)"
             " AND _series - _of = 0 AND _value BETWEEN _low AND _high"

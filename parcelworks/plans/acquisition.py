@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelworks import __version__
 from parcelworks.functions.scalars import in_year
 from parcelworks.functions.sqltext import quoted
 from parcelworks.operators.columns import empty_text_to_null
@@ -142,4 +143,4 @@ def _extract_from_folder(spark: SparkSession, source_dir: str, year: int) -> Dat
 
 
 def _shared_extract_dir(spark: SparkSession, source_dir: str) -> str:
-    return f"{work_dir(spark)}/extracts/{fingerprint(spark, source_dir, SOURCE_TABLES)}"
+    return f"{work_dir(spark)}/extracts/{__version__}-{fingerprint(spark, source_dir, SOURCE_TABLES)}"

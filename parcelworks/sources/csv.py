@@ -16,6 +16,7 @@ from parcelworks.operators.columns import require_columns
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

@@ -67,6 +67,10 @@ class StoredTable:
         """The rows of one complete write, by default the latest."""
         return self._load(list(self._complete_writes(number).values())[-1:])
 
+    def read_if_stored(self) -> DataFrame | None:
+        """The rows of the latest complete write, or None if there is none."""
+        return self.read() if self.exists() else None
+
     def read_all(self) -> DataFrame:
         """The rows of all complete writes."""
         return self._load(list(self._complete_writes().values()))

@@ -42,7 +42,7 @@ class StreamedTable:
         table = self._stored("table")
 
         def store(batch: DataFrame, number: int) -> None:
-            table.replace(new_state(table.read() if table.exists() else None, batch), number)
+            table.replace(new_state(table.read_if_stored(), batch), number)
 
         self._run(table, store)
         return table.read()

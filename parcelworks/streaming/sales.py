@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.scalars import in_year
 from parcelworks.functions.sqltext import double_literal
 from parcelworks.operators.joins import join_many_to_one, keep_matched
-from parcelworks.operators.latest import latest_per_key
+from parcelworks.operators.latest import latest_per_key, with_later_rows
 from parcelworks.operators.outliers import Fence, fit_fences
 from parcelworks.operators.t_tests import group_moments, merge_moments, t_tests_from_moments
 from parcelworks.plans.acquisition import SALE_RECENCY, describe_sales, sales_of_year
@@ -74,7 +74,7 @@ def stream_acquire_properties(
         latest = places.join(latest_per_key(sales, PARCEL, SALE_RECENCY), PARCEL)
         if current is None:
             return latest
-        return latest_per_key(current.unionByName(latest), PARCEL, SALE_RECENCY)
+        return with_later_rows(current, materialize(latest), PARCEL, SALE_RECENCY)
 
     sales = sales_of_year(arriving_sales(spark, source_dir), year)
     return StreamedTable(sales, given_or_scratch(spark, output_dir), every).fold(with_later_sales)

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -28,8 +29,10 @@ def test_double_array_keeps_every_digit(spark):
     assert spark.range(1).selectExpr(double_array(numbers)).first()[0] == numbers
 
 
-def test_recode_gives_null_for_other_values(spark):
-    assert evaluate(spark, [1, 2, 3, None], scalars.recode("x", {1: "a", 2: None})) == ["a"] + [None] * 3
+@pytest.mark.parametrize("number", [int, float, Decimal])
+def test_recode_gives_null_for_other_values(spark, number):
+    codes = [*map(number, (1, 2, 3)), None]
+    assert evaluate(spark, codes, scalars.recode("x", {1: "a", 2: None})) == ["a", None, None, None]
 
 
 def test_missing_values_exceed_nothing(spark):

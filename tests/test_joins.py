@@ -5,7 +5,7 @@ import itertools
 import pytest
 
 from parcelworks.operators import columns, joins
-from parcelworks.operators.latest import latest_per_key, merge_latest
+from parcelworks.operators.latest import latest_per_key, merge_latest, with_later_rows
 from parcelworks.sources.stored import StoredTable
 from tests.support import assert_same_rows, largest_share, physical_plan, table, values
 
@@ -84,3 +84,14 @@ def test_merging_does_not_depend_on_the_order_of_loads(spark, tmp_path):
         for load in (*order, order[0]):
             merge_latest(stored, load, "key", ["day"])
         assert_same_rows(stored.read().collect(), [(1, 9), (2, 5), (3, 1)])
+
+
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
+def test_only_a_measured_load_is_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    current = table(spark, key=[1, 2, 3, None], day=[5, 5, 5, 5])
+    merged = with_later_rows(
+        current, table(spark, key=[1, 1, 2, 4, None], day=[7, 9, 1, 1, 6]), "key", ["day"]
+    )
+    assert ("Broadcast" in physical_plan(merged)) == bool(limit)
+    assert_same_rows(merged.collect(), [(1, 9), (2, 5), (3, 5), (4, 1), (None, 6)])

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
 from parcelworks.models.metrics import Score, score_predictions
 from parcelworks.models.scorer import Scorer
@@ -72,6 +74,21 @@ def test_every_family_equals_its_plain_version(spark, conf, homes):
         )
 
 
+def test_fits_agree_with_mllib_where_the_objectives_are_the_same(spark, homes):
+    features, df = ["area", "age", "north"], table(spark, **homes.query("price > 0"))
+    estimators = {
+        ModelSpec.linear(features): LinearRegression(),
+        ModelSpec.lasso(features, 1): LinearRegression(regParam=1, elasticNetParam=1, standardization=False),
+        ModelSpec.tweedie(features, 1.75, 0): GeneralizedLinearRegression(
+            family="tweedie", variancePower=1.75, linkPower=0
+        ),
+    }
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(df)
+    for fit in fit_models(df, list(estimators), "price"):
+        other = estimators[fit.spec].setLabelCol("price").setTol(1e-10).fit(vectors)
+        assert coefficients(fit) == pytest.approx([other.intercept, *other.coefficients], rel=1e-4)
+
+
 def test_lasso_shares_weight_evenly_between_copies(spark, homes):
     specs = [ModelSpec.lasso(["area", "copy"], 1), ModelSpec.lasso(["area"], 1)]
     both, single = fit_models(table(spark, **homes), specs, "price")

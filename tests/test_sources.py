@@ -1,5 +1,6 @@
 """CSV, databases, stored tables and scratch space."""
 
+import itertools
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -22,7 +23,8 @@ from tests.support import assert_same_table, defined, physical_plan, table, valu
 
 
 def test_csv_keeps_any_text_but_the_empty_one(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, None]
+    troublemakers = 'a ,"\\\r\n\t#\x00\x1a\x85\ufeff'
+    texts = [*AWKWARD_TEXTS, None, *map("".join, itertools.product(troublemakers, repeat=3)), *troublemakers]
     df = table(spark, first=texts, id=range(len(texts)), last=texts)
     write_csv(df, tmp_path / "out")
     back = read_csv(spark, tmp_path / "out", df.schema)
