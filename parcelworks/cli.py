@@ -17,7 +17,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the job, and show or save its result."""
     options = vars(_parser().parse_args(argv))
     name, target, file_format, rows = (options.pop(key) for key in ("job", "save", "format", "show"))
-    result = JOBS[name](get_session(f"parcelworks {name}"), **options)
+    try:
+        result = JOBS[name](get_session(f"parcelworks {name}"), **options)
+    except ValueError as error:
+        raise SystemExit(f"parcelworks {name}: {error}") from error
     if target is None:
         result.show(rows, truncate=40)
     elif file_format == "csv":
