@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,11 +29,37 @@ MAX_TERMS = 2_000
 _ROWS_PER_STEP = 1_000
 _MAX_PINNED_FEATURES = 3
 
-# Rows are factored in strata: a set's number, and the 0/1 features pinned to one value. Within a
-# stratum most monomials are zero or repeat others, and those are left out of the arithmetic.
-_Pins = tuple[tuple[str, float], ...]
-# Per stratum: rows, lowest label, highest label, factor.
-_Strata = dict[tuple[int, _Pins], tuple[int, float, float, np.ndarray]]
+
+class _Stratum(NamedTuple):
+    """The rows of one set in which certain 0/1 features are ``zeros`` and others ``ones``.
+
+    Within a stratum most monomials are zero or repeat others, and are left out of the arithmetic.
+    That leaves 126 of the 330 terms of a degree-4 model with five measures and two indicators.
+    """
+
+    set_number: int
+    zeros: tuple[str, ...]
+    ones: tuple[str, ...]
+
+    def free_part(self, term: Monomial) -> Monomial:
+        """A term without the features that are pinned to 0 or 1."""
+        return tuple(feature for feature in term if feature not in self.zeros + self.ones)
+
+    def free_terms(self, terms: Sequence[Monomial]) -> list[Monomial]:
+        """The distinct free parts of ``terms``."""
+        return list(dict.fromkeys(map(self.free_part, terms)))
+
+
+class _Factored(NamedTuple):
+    """Some rows, reduced to their factor."""
+
+    rows: int
+    lowest_label: float
+    highest_label: float
+    factor: np.ndarray
+
+
+_Strata = dict[_Stratum, _Factored]
 
 
 @dataclass(frozen=True)
@@ -80,67 +107,61 @@ def factor_designs(samples: DataFrame, terms: Iterable[Monomial]) -> dict[int, D
         raise ValueError(f"{len(all_terms)} terms are more than {MAX_TERMS}; lower the degree")
     factor_block = partial(_factor_block, features=samples.columns[2:], terms=all_terms)
     strata = reduce_blocks(samples, factor_block, _merge) or {}
-    numbers = sorted({number for number, _ in strata})
+    numbers = sorted({stratum.set_number for stratum in strata})
     return {number: _assemble(strata, number, all_terms) for number in numbers}
 
 
 def _factor_block(block: np.ndarray, features: Sequence[str], terms: Sequence[Monomial]) -> _Strata:
-    values = block[:, 2:]
+    sets, labels, values = block[:, 0], block[:, 1], block[:, 2:]
     binary = np.flatnonzero(((values == 0) | (values == 1)).all(axis=0))[:_MAX_PINNED_FEATURES]
-    codes = block[:, 0] * 2 ** len(binary) + values[:, binary] @ 2 ** np.arange(len(binary))
+    codes = sets * 2 ** len(binary) + values[:, binary] @ 2 ** np.arange(len(binary))
 
     strata: _Strata = {}
     for code in np.unique(codes):
-        rows = block[codes == code]
-        pins = tuple((features[i], float(rows[0, 2 + i])) for i in binary)
-        free_terms = _free_terms(terms, pins)
+        rows = np.flatnonzero(codes == code)
+        zeros, ones = (tuple(features[i] for i in binary if values[rows[0], i] == bit) for bit in (0, 1))
+        stratum = _Stratum(int(sets[rows[0]]), zeros, ones)
+        free_terms = stratum.free_terms(terms)
+        # A thousand rows at a time stay in the processor's cache.
         factor = np.empty((0, len(free_terms) + 1))
-        for start in range(0, len(rows), _ROWS_PER_STEP):
-            step = rows[start : start + _ROWS_PER_STEP]
-            factor = _triangle(factor, _term_matrix(step, features, free_terms))
-        strata[int(rows[0, 0]), pins] = len(rows), rows[:, 1].min(), rows[:, 1].max(), factor
+        for step in np.split(rows, range(_ROWS_PER_STEP, len(rows), _ROWS_PER_STEP)):
+            columns = _term_columns(dict(zip(features, values[step].T.copy())), free_terms, len(step))
+            factor = _triangle(factor, np.array([*columns, labels[step]]).T)
+        strata[stratum] = _Factored(len(rows), labels[rows].min(), labels[rows].max(), factor)
     return strata
 
 
-def _term_matrix(rows: np.ndarray, features: Sequence[str], terms: Sequence[Monomial]) -> np.ndarray:
-    values = dict(zip(features, np.ascontiguousarray(rows[:, 2:].T)))
-    products = {(): np.ones(len(rows))}
+def _term_columns(values: dict[str, np.ndarray], terms: Sequence[Monomial], rows: int) -> list[np.ndarray]:
+    """The values of ``terms``, each from a shorter term before it with one multiplication."""
+    products = {(): np.ones(rows)}
     for term in terms[1:]:
         products[term] = products[term[:-1]] * values[term[-1]]
-    return np.array([*products.values(), rows[:, 1]]).T
+    return list(products.values())
 
 
 def _merge(left: _Strata, right: _Strata) -> _Strata:
-    merged = left | right
-    for stratum in left.keys() & right.keys():
-        rows, lows, highs, factors = zip(left[stratum], right[stratum])
-        merged[stratum] = sum(rows), min(lows), max(highs), _triangle(*factors)
-    return merged
-
-
-def _assemble(strata: _Strata, number: int, terms: Sequence[Monomial]) -> Design:
-    """Put the columns left out of each stratum back, and combine the strata of one set."""
-    parts = {pins: summary for (owner, pins), summary in sorted(strata.items()) if owner == number}
-    widened = [np.zeros((len(terms) + 1, len(terms) + 1))]
-    for pins, (*_, factor) in parts.items():
-        place = {term: i for i, term in enumerate(_free_terms(terms, pins))}
-        zeros = {name for name, value in pins if value == 0}
-        sources = [place[_without(term, pins)] for term in terms] + [-1]
-        widened.append(factor[:, sources] * [*(zeros.isdisjoint(term) for term in terms), True])
-
-    rows, lows, highs, _ = zip(*parts.values())
-    only_label = float(lows[0]) if min(lows) == max(highs) else None
-    places = {term: place for place, term in enumerate(terms)}
-    return Design(places, _triangle(*widened), sum(rows), only_label)
+    shared = {stratum: _combine([left[stratum], right[stratum]]) for stratum in left.keys() & right.keys()}
+    return left | right | shared
+
 
+def _combine(parts: Sequence[_Factored]) -> _Factored:
+    rows, lowest, highest, factors = zip(*parts)
+    return _Factored(sum(rows), min(lowest), max(highest), _triangle(*factors))
 
-def _free_terms(terms: Sequence[Monomial], pins: _Pins) -> list[Monomial]:
-    return list(dict.fromkeys(_without(term, pins) for term in terms))
 
+def _assemble(strata: _Strata, set_number: int, terms: Sequence[Monomial]) -> Design:
+    """Put back the columns that each stratum left out, and combine the strata of one set."""
+    widened = []
+    for stratum in sorted(stratum for stratum in strata if stratum.set_number == set_number):
+        place = {term: i for i, term in enumerate(stratum.free_terms(terms))}
+        sources = [place[stratum.free_part(term)] for term in terms] + [-1]
+        is_nonzero = [set(stratum.zeros).isdisjoint(term) for term in terms] + [True]
+        widened.append(strata[stratum]._replace(factor=strata[stratum].factor[:, sources] * is_nonzero))
 
-def _without(term: Monomial, pins: _Pins) -> Monomial:
-    pinned = dict(pins)
-    return tuple(feature for feature in term if feature not in pinned)
+    rows, lowest, highest, factor = _combine(widened)
+    square = np.pad(factor, [(0, len(terms) + 1 - len(factor)), (0, 0)])
+    places = {term: place for place, term in enumerate(terms)}
+    return Design(places, square, rows, only_label=float(lowest) if lowest == highest else None)
 
 
 def _triangle(*matrices: np.ndarray) -> np.ndarray:

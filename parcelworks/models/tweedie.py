@@ -7,9 +7,10 @@ model that has not yet converged.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -29,21 +30,52 @@ _LAST_STEP = 1e-6
 _LOSS_NOISE = 1e-12
 
 _CELL_TOTALS = {
-    "_rows": "count(*)",
-    "_mean": "avg(_label)",
-    "_squares": "var_pop(_label) * count(*)",
-    "_zeros": "count_if(_label = 0)",
-    "_positives": "count_if(_label > 0)",
-    "_positive_sum": "sum(greatest(_label, 0))",
-    "_low": "min(_label)",
-    "_high": "max(_label)",
+    "rows": "count(*)",
+    "mean": "avg(_label)",
+    "squares": "var_pop(_label) * count(*)",
+    "zeros": "count_if(_label = 0)",
+    "positives": "count_if(_label > 0)",
+    "positive_sum": "sum(greatest(_label, 0))",
+    "low": "min(_label)",
+    "high": "max(_label)",
 }
-_CELL_COLUMNS = ("_set", *_CELL_TOTALS)
+
+
+class _Cells(NamedTuple):
+    """A block of cells: one-column matrices of their totals, and ``inputs``, 1 and the features."""
+
+    set_number: np.ndarray
+    rows: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    zeros: np.ndarray
+    positives: np.ndarray
+    positive_sum: np.ndarray
+    inputs: np.ndarray
+
+    @classmethod
+    def of(cls, block: np.ndarray) -> _Cells:
+        """Name the columns of a block."""
+        *totals, features = np.hsplit(block, range(1, len(cls._fields)))
+        return cls(*totals, np.c_[np.ones(len(block)), features])
+
+
+class _Derivatives(NamedTuple):
+    """Sums over the usable rows; ``loss`` is half the deviance, up to a constant."""
+
+    rows: np.ndarray
+    loss: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
 @dataclass
 class _Descent:
-    """One model on its way to the minimum. Coefficients are the intercept and then all features."""
+    """One model on its way to the minimum.
+
+    ``trial`` holds an intercept and a weight for every feature, of which this model may change the
+    ``free`` ones. A trial that is worse than the ``accepted`` point is pulled back toward it.
+    """
 
     spec: ModelSpec
     free: list[int]
@@ -52,20 +84,20 @@ class _Descent:
     loss: float = np.inf
     done: bool = False
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, sums: _Derivatives) -> None:
         """Choose the next trial from the sums at this one."""
-        size, penalty = len(self.trial), np.r_[0, np.full(len(self.free) - 1, self.spec.alpha)]
-        means, at = sums[1:] / sums[0], self.trial[self.free]
-        loss = means[0] + penalty @ at**2 / 2
-        if not (np.isfinite(sums).all() and loss <= self.loss + _LOSS_NOISE * abs(self.loss)):
+        coefficients = self.trial[self.free]
+        penalty = np.r_[0, np.full(len(self.free) - 1, self.spec.alpha)]
+        loss = sums.loss / sums.rows + penalty @ coefficients**2 / 2
+        if not (np.isfinite(sums.curvature).all() and loss <= self.loss + _LOSS_NOISE * abs(self.loss)):
             if self.accepted is None:
                 raise ValueError("A Tweedie model needs finite features and labels")
             self.trial = self.accepted + (self.trial - self.accepted) / 3
             return
 
-        gradient = means[1 : size + 1][self.free] + penalty * at
-        curvature = means[size + 1 :].reshape(size, size)[np.ix_(self.free, self.free)]
-        step = _newton_step(curvature + np.diag(penalty), gradient)
+        gradient = sums.gradient[self.free] / sums.rows + penalty * coefficients
+        curvature = sums.curvature[np.ix_(self.free, self.free)] / sums.rows + np.diag(penalty)
+        step = _newton_step(curvature, gradient)
         self.accepted, self.loss = self.trial.copy(), loss
         self.trial[self.free] -= step
         self.done = step @ gradient <= _LAST_STEP**2 * curvature[0, 0]
@@ -87,11 +119,7 @@ def fit_log_link(
     positive training label there is no model.
     """
     features = samples.columns[2:]
-    pooled = samples.groupBy("_set", *map(column, features)).agg(
-        *(F.expr(f"double({sql}) AS {name}") for name, sql in _CELL_TOTALS.items())
-    )
-    cells = materialize(pooled.select(*_CELL_COLUMNS, *map(column, features)))
-    labels = _label_summaries(cells)
+    cells, labels = _pool(samples, features)
     if 0 not in labels or not labels[0].positive_mean:
         return [(None, {number: Score(row.n) for number, row in labels.items()})] * len(specs)
 
@@ -99,22 +127,26 @@ def fit_log_link(
     fits = []
     for first in range(0, len(specs), _MODELS_PER_PASS):
         descents = [
-            _Descent(spec, [0, *(1 + features.index(f) for f in spec.features)], start.copy())
+            _Descent(spec, [0, *(1 + features.index(name) for name in spec.features)], start.copy())
             for spec in specs[first : first + _MODELS_PER_PASS]
         ]
         _descend(cells.where("_set = 0"), descents)
-        fits += zip((d.model() for d in descents), _scores(cells, labels, descents))
+        fits += zip((descent.model() for descent in descents), _scores(cells, labels, descents))
     return fits
 
 
-def _label_summaries(cells: DataFrame) -> dict[int, Row]:
-    summaries = cells.groupBy(F.expr("int(_set) AS number")).agg(
+def _pool(samples: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[int, Row]]:
+    """The stored cells, with the columns of `_Cells`, and a summary of each set's labels."""
+    totals = [F.expr(f"double({sql}) AS _{name}") for name, sql in _CELL_TOTALS.items()]
+    cells = materialize(samples.groupBy("_set", *map(column, features)).agg(*totals))
+    labels = cells.groupBy(F.expr("int(_set) AS number")).agg(
         F.expr("bigint(sum(_rows)) AS n"),
         F.expr("sum(_rows * _mean) / sum(_rows) AS mean"),
         F.expr("try_divide(sum(_positive_sum), sum(_positives)) AS positive_mean"),
         F.expr("IF(min(_low) = max(_high), min(_low), NULL) AS only_label"),
     )
-    return {row.number: row for row in summaries.collect()}
+    in_order = ["_set", *(f"_{name}" for name in _Cells._fields[1:-1]), *map(column, features)]
+    return cells.select(*in_order), {row.number: row for row in labels.collect()}
 
 
 def _descend(cells: DataFrame, descents: Sequence[_Descent]) -> None:
@@ -122,70 +154,66 @@ def _descend(cells: DataFrame, descents: Sequence[_Descent]) -> None:
         descents = [descent for descent in descents if not descent.done]
         if not descents:
             return
+        trials = np.array([descent.trial for descent in descents])
         powers = np.array([descent.spec.power for descent in descents])
-        totals = _sum_over(cells, descents, partial(_derivatives, powers=powers))
-        for descent, sums in zip(descents, totals.T):
-            descent.advance(sums)
+        sums = reduce_blocks(cells, partial(_derivatives, trials=trials, powers=powers), _add)
+        for descent, own_sums in zip(descents, zip(*sums)):
+            descent.advance(_Derivatives(*own_sums))
     raise ArithmeticError(f"No convergence after {_MAX_PASSES} passes for {descents[0].spec}")
 
 
+def _derivatives(block: np.ndarray, trials: np.ndarray, powers: np.ndarray) -> _Derivatives:
+    """The sums of a block for several models, which run along the first axis."""
+    cells = _Cells.of(block)
+    linear = cells.inputs @ trials.T
+    rows = cells.positives + cells.zeros * (powers < 2)
+    # A trial that overflows gets an infinite loss and is turned down.
+    with np.errstate(all="ignore"):
+        expected = rows * np.exp((2 - powers) * linear)
+        observed = cells.positive_sum * np.exp((1 - powers) * linear)
+        loss = np.where(powers == 2, rows * linear, expected / (2 - powers))
+        loss -= np.where(powers == 1, cells.positive_sum * linear, observed / (1 - powers))
+        # Above power 2 the second derivative can be negative, so its expectation stands in.
+        bend = np.where(powers <= 2, (2 - powers) * expected + (powers - 1) * observed, expected)
+        return _Derivatives(
+            rows.sum(axis=0),
+            loss.sum(axis=0),
+            gradient=(expected - observed).T @ cells.inputs,
+            curvature=np.tensordot(bend.T, cells.inputs[:, :, None] * cells.inputs[:, None, :], 1),
+        )
+
+
+def _add(left: _Derivatives, right: _Derivatives) -> _Derivatives:
+    return _Derivatives(*map(np.add, left, right))
+
+
+def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve for the step with every coefficient on one scale, leaving flat directions alone."""
+    scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1.0))
+    step, *_ = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, rcond=1e-13)
+    return step / scale
+
+
 def _scores(
     cells: DataFrame, labels: dict[int, Row], descents: Sequence[_Descent]
 ) -> list[dict[int, Score]]:
+    trials = np.array([descent.trial for descent in descents])
     means = np.array([labels[n].mean if n in labels else 0.0 for n in range(max(labels) + 1)])
-    spreads, *errors = _sum_over(cells, descents, partial(_squared_errors, set_means=means)).T
+    squares = reduce_blocks(cells, partial(_squared_errors, trials=trials, set_means=means), np.add)
+    spreads, *errors_by_model = squares.T
     return [
         {
-            number: Score.from_squares(row.n, squares[number], spreads[number], row.only_label)
+            number: Score.from_squares(row.n, errors[number], spreads[number], row.only_label)
             for number, row in labels.items()
         }
-        for squares in errors
+        for errors in errors_by_model
     ]
 
 
-def _sum_over(
-    cells: DataFrame, descents: Sequence[_Descent], sums: Callable[..., np.ndarray]
-) -> np.ndarray:
-    """Add up ``sums(totals, inputs, linear)`` over all cells; ``linear`` has a column per model."""
-    coefficients = np.array([descent.trial for descent in descents]).T
-
-    def summarize(block: np.ndarray) -> np.ndarray:
-        totals = {name: block[:, [place]] for place, name in enumerate(_CELL_COLUMNS)}
-        inputs = np.c_[np.ones(len(block)), block[:, len(_CELL_COLUMNS) :]]
-        # A trial that overflows gets an infinite loss and is turned down.
-        with np.errstate(all="ignore"):
-            return sums(totals, inputs, inputs @ coefficients)
-
-    return reduce_blocks(cells, summarize, np.add)
-
-
-def _derivatives(
-    totals: dict[str, np.ndarray], inputs: np.ndarray, linear: np.ndarray, powers: np.ndarray
-) -> np.ndarray:
-    """Per model, a column of usable rows, half deviance up to a constant, gradient and curvature."""
-    rows, label_sum = totals["_positives"] + totals["_zeros"] * (powers < 2), totals["_positive_sum"]
-    expected = rows * np.exp((2 - powers) * linear)
-    observed = label_sum * np.exp((1 - powers) * linear)
-    loss = np.where(powers == 2, rows * linear, expected / (2 - powers))
-    loss -= np.where(powers == 1, label_sum * linear, observed / (1 - powers))
-    # Above power 2 the second derivative can be negative, so its expectation stands in.
-    bend = np.where(powers <= 2, (2 - powers) * expected + (powers - 1) * observed, expected)
-    products = (inputs[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
-    return np.vstack([rows.sum(0), loss.sum(0), inputs.T @ (expected - observed), products.T @ bend])
-
-
-def _squared_errors(
-    totals: dict[str, np.ndarray], inputs: np.ndarray, linear: np.ndarray, set_means: np.ndarray
-) -> np.ndarray:
+def _squared_errors(block: np.ndarray, trials: np.ndarray, set_means: np.ndarray) -> np.ndarray:
     """Per set, a row with the squared error of the set's own mean and then of each model."""
-    sets = totals["_set"][:, 0].astype(int)
-    predicted = np.c_[set_means[sets], np.exp(linear)]
-    squares = totals["_squares"] + totals["_rows"] * (totals["_mean"] - predicted) ** 2
-    return np.array([squares[sets == number].sum(0) for number in range(len(set_means))])
-
-
-def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """Solve for the step with every coefficient on one scale, leaving flat directions alone."""
-    scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1.0))
-    step, *_ = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, rcond=1e-13)
-    return step / scale
+    cells = _Cells.of(block)
+    sets = cells.set_number[:, 0].astype(int)
+    predicted = np.c_[set_means[sets], np.exp(cells.inputs @ trials.T)]
+    squares = cells.squares + cells.rows * (cells.mean - predicted) ** 2
+    return np.array([squares[sets == number].sum(axis=0) for number in range(len(set_means))])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,19 @@ from parcelworks.sources.literal import literal_table
 _CANCELLATION = 1e-6
 
 
+class _Comoments(NamedTuple):
+    """Matrices whose entry (i, j) covers the rows where columns i and j are both known.
+
+    ``means`` and the centred ``squares`` are those of column i. If that column is constant in these
+    rows, its squares are exactly 0.
+    """
+
+    rows: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of columns, on the ``n`` rows where both are known.
 
@@ -53,7 +67,7 @@ def approx_spearman_pairs(df: DataFrame, columns: Sequence[str], error: float =
         for buckets in map(index.buckets, index.series())
     ]
 
-    def rank_comoments(block: np.ndarray) -> np.ndarray:
+    def rank_comoments(block: np.ndarray) -> _Comoments:
         ranks = [
             mean_ranks[lows.searchsorted(column, side="right") - 1]
             for (lows, mean_ranks), column in zip(steps, block.T)
@@ -64,21 +78,18 @@ def approx_spearman_pairs(df: DataFrame, columns: Sequence[str], error: float =
     return _pair_table(df, columns, comoments, itertools.combinations(range(len(columns)), 2))
 
 
-def _comoments(block: np.ndarray) -> np.ndarray:
-    """Four matrices whose entry (i, j) covers the rows where columns i and j are both known.
-
-    They hold the number of rows, the mean of i, the centred sum of squares of i, and the centred
-    sum of products. A column that is constant in those rows has a sum of squares of exactly 0.
-    """
+def _comoments(block: np.ndarray) -> _Comoments:
+    """All pairs from a few matrix products. A pair that lost digits is redone on its own rows."""
     summary, unreliable = _shifted_comoments(block)
     for i, j in np.argwhere(np.triu(unreliable | unreliable.T, 1)):
         pair = block[:, [i, j]]
-        own, _ = _shifted_comoments(pair[~np.isnan(pair).any(axis=1)])
-        summary[:, i, j], summary[:, j, i] = own[:, 0, 1], own[:, 1, 0]
+        redone, _ = _shifted_comoments(pair[~np.isnan(pair).any(axis=1)])
+        for matrix, own in zip(summary, redone):
+            matrix[i, j], matrix[j, i] = own[0, 1], own[1, 0]
     return summary
 
 
-def _shifted_comoments(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shifted_comoments(block: np.ndarray) -> tuple[_Comoments, np.ndarray]:
     """Co-moments from sums about each column's first value, and where that value was too far off."""
     known = ~np.isnan(block)
     origin = np.nan_to_num(block[known.argmax(axis=0), np.arange(block.shape[1])])
@@ -88,30 +99,30 @@ def _shifted_comoments(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     offsets = sums / np.maximum(rows, 1)
     centred_squares = squares - sums * offsets
     products = shifted.T @ shifted - sums * sums.T / np.maximum(rows, 1)
-    summary = np.array([rows, origin[:, None] + offsets, centred_squares, products])
+    summary = _Comoments(rows, origin[:, None] + offsets, centred_squares, products)
     return summary, centred_squares < _CANCELLATION * squares
 
 
-def _merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _merge(left: _Comoments, right: _Comoments) -> _Comoments:
     """Pool two sets of co-moments (Chan, Golub and LeVeque, 1979)."""
-    rows = left[0] + right[0]
-    share = right[0] / np.maximum(rows, 1)
-    gap = right[1] - left[1]
-    means = np.where(left[0] == 0, right[1], left[1] + gap * share)
-    squares = left[2] + right[2] + gap * gap * (left[0] * share)
-    products = left[3] + right[3] + gap * gap.T * (left[0] * share)
-    return np.array([rows, means, squares, products])
+    rows = left.rows + right.rows
+    share = right.rows / np.maximum(rows, 1)
+    gap = right.means - left.means
+    return _Comoments(
+        rows,
+        means=np.where(left.rows == 0, right.means, left.means + gap * share),
+        squares=left.squares + right.squares + gap * gap * (left.rows * share),
+        products=left.products + right.products + gap * gap.T * (left.rows * share),
+    )
 
 
 def _pair_table(
     df: DataFrame,
     columns: Sequence[str],
-    comoments: np.ndarray | None,
+    comoments: _Comoments | None,
     pairs: Iterable[tuple[int, int]],
 ) -> DataFrame:
-    if comoments is None:
-        comoments = np.zeros((4, len(columns), len(columns)))
-    rows, _, squares, products = comoments
+    rows, _, squares, products = comoments or np.zeros((4, len(columns), len(columns)))
 
     def correlation(i: int, j: int) -> float | None:
         spread = math.sqrt(squares[i, j]) * math.sqrt(squares[j, i])

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from parcelworks.session import parallelism
@@ -36,20 +36,20 @@ def reduce_blocks(
     def fold(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
         first = next(summaries, None)
         if first is not None:
-            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+            yield pa.record_batch({"summary": [cloudpickle.dumps(reduce(merge, summaries, first))]})
 
     def summarize_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return fold(summarize(_as_block(batch)) for batch in batches if batch.num_rows)
 
     def merge_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return fold(pickle.loads(cell.as_py()) for batch in batches for cell in batch.column(0))
+        return fold(cloudpickle.loads(cell.as_py()) for batch in batches for cell in batch.column(0))
 
     tasks = _WAVES_OF_TASKS * parallelism(df.sparkSession)
     partial = df.coalesce(tasks).mapInArrow(summarize_rows, "summary binary")
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         partial = partial.repartition(tasks).mapInArrow(merge_summaries, "summary binary")
-    summaries = [pickle.loads(row.summary) for row in partial.collect()]
+    summaries = [cloudpickle.loads(row.summary) for row in partial.collect()]
     return reduce(merge, summaries) if summaries else None
 
 

@@ -22,7 +22,9 @@ DIGEST = "_digest"
 DEFAULT_SEED = 42
 
 _DIGEST_LENGTH = 32
-_DIGITS_PER_PASS = 3
+# Three passes tell ten trillion digests apart.
+_DIGITS_OF_FIRST_PASS = 3
+_DIGITS_OF_LATER_PASSES = 4
 _ABOVE_ALL_DIGESTS = "g"
 
 
@@ -119,9 +121,10 @@ def _lengthen(prefix: str, skip: int, counts: Sequence[tuple[str, int]]) -> tupl
 
 def _count_prefixes(digests: DataFrame, within: Sequence[str]) -> list[tuple[str, int]]:
     """Sorted counts of the next digits of the digests that start with one of ``within``."""
+    length = len(within[0]) + _DIGITS_OF_LATER_PASSES if within[0] else _DIGITS_OF_FIRST_PASS
     counts = (
         digests.where(" OR ".join(f"startswith({DIGEST}, '{prefix}')" for prefix in within))
-        .groupBy(F.expr(f"substr({DIGEST}, 1, {len(within[0]) + _DIGITS_PER_PASS})"))
+        .groupBy(F.expr(f"substr({DIGEST}, 1, {length})"))
         .count()
     )
     return sorted(map(tuple, counts.collect()))

@@ -17,8 +17,14 @@ from parcelworks.operators.splits import (
     shuffle_digest,
     split_by_digest,
 )
-from parcelworks.plans.preparation import HOME_COLUMNS, HOME_TEXT_COLUMNS, read_homes
-from parcelworks.plans.rules import FENCED_MEASURES, TAIL_STAGES, TRIMMED_MEASURES
+from parcelworks.plans.preparation import read_homes
+from parcelworks.plans.rules import (
+    FENCED_MEASURES,
+    HOME_COLUMNS,
+    HOME_TEXT_COLUMNS,
+    TAIL_STAGES,
+    TRIMMED_MEASURES,
+)
 from parcelworks.plans.tables import PARCEL
 
 

@@ -23,90 +23,17 @@ from parcelworks.operators.missing import (
 )
 from parcelworks.plans import rules
 from parcelworks.plans.acquisition import acquire_from_extract, read_acquired, stored_extract
-from parcelworks.plans.rules import MIN_COLUMN_SHARE, MIN_ROW_SHARE, STUDY_YEAR
-from parcelworks.plans.tables import (
-    AREA,
-    LAND_VALUE,
-    LOG_ERROR,
-    PARCEL,
-    SALE_DATE,
-    SALE_ID,
-    STRUCTURE_VALUE,
-    VALUE,
-    ZIP,
+from parcelworks.plans.rules import (
+    FULL_BATHROOMS,
+    HOME_COLUMNS,
+    KEYED_COLUMNS,
+    MIN_COLUMN_SHARE,
+    MIN_ROW_SHARE,
+    STUDY_YEAR,
 )
+from parcelworks.plans.tables import LAND_VALUE, PARCEL, SALE_DATE, SALE_ID, STRUCTURE_VALUE, VALUE, ZIP
 from parcelworks.sources.scratch import materialize
 
-# The columns of the analysis table, in order.
-HOME_COLUMNS = (
-    PARCEL,
-    "yearbuilt",
-    "age",
-    "old_home",
-    "bathroomcnt",
-    "bedroomcnt",
-    "roomcnt",
-    "garagecarcnt",
-    "has_garage",
-    AREA,
-    "latitude",
-    "longitude",
-    "county",
-    ZIP,
-    "rtb_tract",
-    "propertylandusedesc",
-    "airconditioningdesc",
-    "heatingorsystemdesc",
-    VALUE,
-    STRUCTURE_VALUE,
-    LAND_VALUE,
-    "taxamount",
-    LOG_ERROR,
-    "trx_month",
-    "trx_date",
-    SALE_DATE,
-)
-HOME_TEXT_COLUMNS = (
-    "county",
-    "propertylandusedesc",
-    "airconditioningdesc",
-    "heatingorsystemdesc",
-    "trx_date",
-    SALE_DATE,
-)
-
-# The source columns of the variant that keeps raw codes, in order.
-KEYED_COLUMNS = (
-    PARCEL,
-    "yearbuilt",
-    "bathroomcnt",
-    "fullbathcnt",
-    "bedroomcnt",
-    "roomcnt",
-    "garagecarcnt",
-    AREA,
-    "latitude",
-    "longitude",
-    "fips",
-    ZIP,
-    "rawcensustractandblock",
-    "propertylandusetypeid",
-    "propertylandusedesc",
-    "airconditioningtypeid",
-    "airconditioningdesc",
-    "heatingorsystemtypeid",
-    "heatingorsystemdesc",
-    VALUE,
-    STRUCTURE_VALUE,
-    LAND_VALUE,
-    "taxamount",
-    LOG_ERROR,
-    SALE_DATE,
-)
-
-# Only the variant that keeps raw codes has a use for the count of full bathrooms.
-_FULL_BATHROOMS = "fullbathcnt"
-
 # The census code reads CCCCTTTT.TTBBBBXXX: county, tract, block and a rest.
 _CENSUS_CODE = "rawcensustractandblock"
 _CENSUS_CODE_WIDTH = 18
@@ -147,7 +74,8 @@ def wrangle_properties(
     """
     extract = stored_extract(spark, source_dir, extract_dir, year)
     # All sales of a parcel agree on its own fields, so this can come before they are shuffled.
-    narrowed = extract.where(rules.is_single_unit()).drop(*rules.UNUSED_PARCEL_COLUMNS)
+    never_read = [name for name in rules.UNUSED_COLUMNS if name not in (SALE_ID, "unitcnt")]
+    narrowed = extract.where(rules.is_single_unit()).drop(*never_read)
     return prepare_homes(acquire_from_extract(narrowed), year=year)
 
 
@@ -171,7 +99,7 @@ def read_homes(
 
 def prune_homes(acquired: DataFrame) -> DataFrame:
     """Keep the single-unit homes, then drop the mostly empty columns and the mostly empty rows."""
-    candidates = materialize(_single_unit_homes(acquired).drop(_FULL_BATHROOMS))
+    candidates = materialize(_single_unit_homes(acquired).drop(FULL_BATHROOMS))
     return prune_sparse(candidates, (), MIN_COLUMN_SHARE, MIN_ROW_SHARE, carry=[PARCEL])
 
 
@@ -190,7 +118,7 @@ def screen_homes(
     Which columns are too sparse to count is known only after that pass. So it records each home's
     original gaps in a mask, and the checks that depend on them read nothing else.
     """
-    homes = remove_columns(_single_unit_homes(acquired), [_FULL_BATHROOMS])
+    homes = remove_columns(_single_unit_homes(acquired), [FULL_BATHROOMS])
     gaps = GapMask(tuple(name for name in homes.columns if name != PARCEL))
     fills = _fills()
     filled = fill_missing(gaps.mark(homes), fills)
@@ -204,6 +132,7 @@ def screen_homes(
         )
     )
     pruning = _checked_pruning(gaps.count_filled(candidates), [*HOME_COLUMNS, "fips", _CENSUS_CODE])
+    # A fill fails only for lack of a value that is needed in its own right.
     unfilled = [name for name in pruning.kept if name not in fills]
     checks = {
         "sparse_row": gaps.lacks_at_most(pruning.max_missing, pruning.kept),
@@ -218,13 +147,13 @@ def prepare_keyed_homes(acquired: DataFrame) -> DataFrame:
     """Prune and fill the single-unit homes, but leave zips, counties and room counts as they are."""
     candidates = materialize(_single_unit_homes(acquired))
     pruning = _checked_pruning(count_filled(candidates), KEYED_COLUMNS)
-    fills = {**_fills(), _FULL_BATHROOMS: F.expr("rint(bathroomcnt) - 1")}
+    fills = {**_fills(), FULL_BATHROOMS: F.expr("rint(bathroomcnt) - 1")}
     complete = fill_missing(pruning.apply(candidates), fills).dropna()
     return _with_census_parts(complete.selectExpr(*KEYED_COLUMNS))
 
 
 def _single_unit_homes(acquired: DataFrame) -> DataFrame:
-    return acquired.where(rules.is_single_unit()).drop(*rules.UNUSED_PARCEL_COLUMNS, "unitcnt", SALE_ID)
+    return acquired.where(rules.is_single_unit()).drop(*rules.UNUSED_COLUMNS)
 
 
 def _fills() -> dict[str, object]:

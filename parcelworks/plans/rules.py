@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.scalars import exceeds, recode
 from parcelworks.operators.outliers import Tails
-from parcelworks.plans.tables import AREA, LAND_VALUE, LOG_ERROR, STRUCTURE_VALUE, VALUE, ZIP
+from parcelworks.plans.tables import LOG_ERROR, STRUCTURE_VALUE, VALUE, ZIP
 
 STUDY_YEAR = 2017
 
@@ -23,8 +23,9 @@ OLDEST_NEW_HOME = 29
 HOME_FLAGS = ("old_home", "has_garage")
 
 # Columns that the analysis has no use for: row numbers, second copies of a measure, finer codes.
-UNUSED_PARCEL_COLUMNS = (
+UNUSED_COLUMNS = (
     "id",
+    "transaction_id",
     "regionidcity",
     "regionidcounty",
     "finishedsquarefeet12",
@@ -36,8 +37,11 @@ UNUSED_PARCEL_COLUMNS = (
     "propertycountylandusecode",
     "buildingqualitytypeid",
     "calculatedbathnbr",
+    "unitcnt",
     "garagetotalsqft",
 )
+# Only the variant that keeps raw codes has a use for this one.
+FULL_BATHROOMS = "fullbathcnt"
 
 # The share of rows that a column must fill, and the share of the kept columns that a row must.
 MIN_COLUMN_SHARE = 0.3
@@ -52,17 +56,84 @@ ASSUMED_VALUES = {
     "heatingorsystemdesc": "Yes",
 }
 
+# The columns of the analysis table, in order.
+HOME_COLUMNS = (
+    "parcelid",
+    "yearbuilt",
+    "age",
+    "old_home",
+    "bathroomcnt",
+    "bedroomcnt",
+    "roomcnt",
+    "garagecarcnt",
+    "has_garage",
+    "calculatedfinishedsquarefeet",
+    "latitude",
+    "longitude",
+    "county",
+    "regionidzip",
+    "rtb_tract",
+    "propertylandusedesc",
+    "airconditioningdesc",
+    "heatingorsystemdesc",
+    "taxvaluedollarcnt",
+    "structuretaxvaluedollarcnt",
+    "landtaxvaluedollarcnt",
+    "taxamount",
+    "logerror",
+    "trx_month",
+    "trx_date",
+    "transactiondate",
+)
+HOME_TEXT_COLUMNS = (
+    "county",
+    "propertylandusedesc",
+    "airconditioningdesc",
+    "heatingorsystemdesc",
+    "trx_date",
+    "transactiondate",
+)
+
+# The source columns of the variant that keeps raw codes, in order.
+KEYED_COLUMNS = (
+    "parcelid",
+    "yearbuilt",
+    "bathroomcnt",
+    "fullbathcnt",
+    "bedroomcnt",
+    "roomcnt",
+    "garagecarcnt",
+    "calculatedfinishedsquarefeet",
+    "latitude",
+    "longitude",
+    "fips",
+    "regionidzip",
+    "rawcensustractandblock",
+    "propertylandusetypeid",
+    "propertylandusedesc",
+    "airconditioningtypeid",
+    "airconditioningdesc",
+    "heatingorsystemtypeid",
+    "heatingorsystemdesc",
+    "taxvaluedollarcnt",
+    "structuretaxvaluedollarcnt",
+    "landtaxvaluedollarcnt",
+    "taxamount",
+    "logerror",
+    "transactiondate",
+)
+
 # The measures in which a home must lie within the interquartile fences.
 FENCED_MEASURES = (
     "roomcnt",
-    LOG_ERROR,
-    STRUCTURE_VALUE,
-    LAND_VALUE,
-    AREA,
+    "logerror",
+    "structuretaxvaluedollarcnt",
+    "landtaxvaluedollarcnt",
+    "calculatedfinishedsquarefeet",
     "taxamount",
     "bathroomcnt",
     "yearbuilt",
-    VALUE,
+    "taxvaluedollarcnt",
     "bedroomcnt",
     "garagecarcnt",
 )

@@ -6,12 +6,12 @@ numbers AS (
     FROM homes),
 flags AS (
     SELECT parcelid,
-           COLUMNS('_outliers$') NOT BETWEEN
+           (COLUMNS('_outliers$') NOT BETWEEN
                quantile_cont(COLUMNS('_outliers$'), 0.25) OVER () - 1.5 * (
                    quantile_cont(COLUMNS('_outliers$'), 0.75) OVER ()
                    - quantile_cont(COLUMNS('_outliers$'), 0.25) OVER ())
            AND quantile_cont(COLUMNS('_outliers$'), 0.75) OVER () + 1.5 * (
                    quantile_cont(COLUMNS('_outliers$'), 0.75) OVER ()
-                   - quantile_cont(COLUMNS('_outliers$'), 0.25) OVER ())
+                   - quantile_cont(COLUMNS('_outliers$'), 0.25) OVER ())) IS TRUE
     FROM numbers)
 SELECT * FROM homes JOIN flags USING (parcelid)
