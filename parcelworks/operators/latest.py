@@ -15,15 +15,11 @@ from parcelworks.sources.stored import StoredTable
 def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row that is greatest in the columns ``order_by``.
 
-    Null is less than any value. End ``order_by`` with a column that breaks ties. This is an
-    aggregate, so each task forwards one row per key however many that key has.
+    Null is less than any value. The other columns break ties, so every run picks the same row.
+    This is an aggregate, so each task forwards one row per key however many that key has.
     """
-    others = [name for name in df.columns if name != key]
-    row = ", ".join(map(quoted, others))
-    recency = ", ".join(map(quoted, order_by))
-    latest = df.groupBy(column(key)).agg(
-        F.expr(f"max_by(struct({row}), struct({recency})) AS _latest")
-    )
+    fields = ", ".join(quoted(name) for name in dict.fromkeys([*order_by, *df.columns]) if name != key)
+    latest = df.groupBy(column(key)).agg(F.expr(f"max(struct({fields})) AS _latest"))
     return latest.selectExpr(
         *(quoted(name) if name == key else f"_latest.{quoted(name)}" for name in df.columns)
     )
