@@ -13,11 +13,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from parcelworks.functions.sqltext import as_double, double_array, double_literal, quoted
-from parcelworks.operators.value_index import ValueIndex
+from parcelworks.operators.value_index import ValueIndex, interval_number
 from parcelworks.session import parallelism
 
+# Many ranges per task even out the load, while their number bounds the constants in the plan.
 MIN_RANGE_ROWS = 2_000
-
 _MAX_RANGE_ROWS = 2_000_000
 _MAX_RANGES = 2**16
 _RANGES_PER_TASK = 16
@@ -47,7 +47,7 @@ def rank_series(values: DataFrame, weights: Mapping[str, str], centered: bool =
     even_share = total // (_RANGES_PER_TASK * parallelism(values.sparkSession))
     ranges = index.ranges(max(MIN_RANGE_ROWS, min(even_share, _MAX_RANGE_ROWS), total // _MAX_RANGES))
     offsets = {name: _offsets(ranges, name, centered) for name in weights}
-    placed = values.selectExpr("*", f"{_range_number(ranges)} AS _range")
+    placed = values.selectExpr("*", f"{interval_number(ranges)} AS _range")
     is_heavy = _is_heavy(ranges)
 
     ranked = placed.where(f"NOT ({is_heavy})").selectExpr(
@@ -76,16 +76,6 @@ def _rank_within_range(weight: str) -> str:
     return f"{up_to_here} - ({tied} - 1) / 2"
 
 
-def _range_number(ranges: pd.DataFrame) -> str:
-    """SQL for a binary search of ``_value`` among the lower ends of its series' ranges."""
-    starts = ranges["_series"].searchsorted(range(ranges["_series"].max() + 2))
-    bounds = f"array({', '.join(map(str, starts))})"
-    longest = int(max(starts[1:] - starts[:-1]))
-    steps = ", ".join(str(2**power) for power in reversed(range(longest.bit_length())))
-    reached = f"at + step < {bounds}[_series + 1] AND {double_array(ranges['low'])}[at + step] <= _value"
-    return f"aggregate(array({steps}), {bounds}[_series], (at, step) -> IF({reached}, at + step, at))"
-
-
 def _is_heavy(ranges: pd.DataFrame) -> str:
     tests = [
         f"_series = {series} AND _value IN ({', '.join(map(double_literal, heavy['low']))})"

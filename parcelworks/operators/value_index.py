@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.functions.sqltext import as_double
+from parcelworks.functions.sqltext import as_double, double_array
 from parcelworks.sources.literal import literal_table
 
 # Veltkamp's splitting rounds a double to its 8 leading bits and keeps the order of values. As a
@@ -32,6 +32,8 @@ _MIN_PARTS = 16
 _MAX_PARTS = 2**14
 # Values are not spread evenly, so a bucket is split this much finer than an even spread would need.
 _OVERSPLITTING = 64
+# Buckets with the same leading bits are tried one by one up to this number, and searched beyond it.
+_MAX_SCANNED_BUCKETS = 128
 
 
 def stack_series(
@@ -52,6 +54,20 @@ def stack_series(
     return stacked.where("_value IS NOT NULL")
 
 
+def interval_number(intervals: pd.DataFrame) -> str:
+    """SQL for a binary search: the place of the last interval of ``_series`` that starts by ``_value``.
+
+    ``intervals`` are sorted by ``_series`` and ``low``, and cover every series that is looked up.
+    """
+    firsts = intervals["_series"].searchsorted(range(intervals["_series"].max() + 2))
+    first_of = f"array({', '.join(map(str, firsts))})"
+    longest = int(np.diff(firsts).max())
+    steps = ", ".join(str(2**power) for power in reversed(range(longest.bit_length())))
+    lows = double_array(intervals["low"])
+    reached = f"at + step < {first_of}[_series + 1] AND {lows}[at + step] <= _value"
+    return f"aggregate(array({steps}), {first_of}[_series], (at, step) -> IF({reached}, at + step, at))"
+
+
 class ValueIndex:
     """Sorted, disjoint buckets with exact counts for one or more series of values.
 
@@ -81,7 +97,11 @@ class ValueIndex:
     @classmethod
     def of_series(cls, values: DataFrame, totals: Mapping[str, str] | None = None) -> ValueIndex:
         """Index a long table with an integer ``_series`` and a non-null double ``_value``."""
-        return cls(lambda _: values, totals)
+
+        def read(wanted: Sequence[int] | None) -> DataFrame:
+            return values if wanted is None else values.where(F.col("_series").isin(wanted))
+
+        return cls(read, totals)
 
     def series(self) -> list[int]:
         """The series that have values."""
@@ -131,30 +151,35 @@ class ValueIndex:
         """Cut buckets into equal parts, of which a pass has `BUCKETS_PER_PASS` to share out."""
         share = np.sqrt(chosen["rows"]) / np.sqrt(chosen["rows"]).sum()
         parts = np.minimum(share * BUCKETS_PER_PASS, max_parts).clip(lower=_MIN_PARTS).astype(int)
-        values = self._values(sorted(set(chosen["_series"])))
-        windows = literal_table(
-            values.sparkSession,
-            zip(*(chosen[name] for name in ("_series", "_leading", "low", "high", "rows")), parts),
-            "_of int, _near float, _low double, _high double, _rows bigint, _parts int",
-        )
-        # One integer join key gets Spark's fastest hash table, so the series is compared in a form
-        # that does not become a second key. Adding 0 makes −0 and 0 hash alike.
-        is_inside = (
-            "xxhash64(_series, _leading + 0F) = xxhash64(_of, _near + 0F)"
-            " AND _series - _of = 0 AND _value BETWEEN _low AND _high"
-        )
         # Both ends get a part of their own, so that every split makes progress. A bucket with
         # few rows is split right down to its distinct values.
         part = (
             "CASE _value WHEN _low THEN -1 WHEN _high THEN _parts + 1"
             " ELSE floor((_value - _low) / (_high - _low) * _parts) END"
         )
-        inside = values.join(F.broadcast(windows), F.expr(is_inside))
+        inside = self._values_inside(chosen.assign(parts=parts))
         finer = self._count(inside, "_low", part, "IF(_rows <= _parts, _value, 0)")
         if finer["rows"].sum() != chosen["rows"].sum():
             raise RuntimeError("The table changed between two passes; store it before indexing it")
         self._keep(pd.concat([self._all.drop(chosen.index)[finer.columns], finer]))
 
+    def _values_inside(self, chosen: pd.DataFrame) -> DataFrame:
+        """The values in some buckets, with their ``_low``, ``_high``, ``_rows`` and ``_parts``."""
+        values = self._values(sorted(set(chosen["_series"])))
+        fields = chosen[["_series", "_leading", "low", "high", "rows", "parts"]]
+        buckets = literal_table(
+            values.sparkSession,
+            fields.reset_index(drop=True).itertuples(),
+            "_number int, _of int, _near float, _low double, _high double, _rows bigint, _parts int",
+        )
+        if chosen.groupby(["_series", "_leading"]).size().max() > _MAX_SCANNED_BUCKETS:
+            candidate = f"{interval_number(chosen)} = _number"
+        else:
+            # One integer join key gets Spark's fastest hash table, so the series is compared in a
+            # form that does not become a second key. Adding 0 makes −0 and 0 hash alike.
+            candidate = "xxhash64(_series, _leading + 0F) = xxhash64(_of, _near + 0F) AND _series - _of = 0"
+        return values.join(F.broadcast(buckets), F.expr(f"{candidate} AND _value BETWEEN _low AND _high"))
+
     def _values(self, series: Sequence[int] | None) -> DataFrame:
         return self._read(series).selectExpr("*", f"{_LEADING_BITS} AS _leading")
 

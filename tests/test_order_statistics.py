@@ -86,6 +86,13 @@ def test_ranges_are_balanced_except_for_heavy_values(spark, hard_columns):
     assert ranges.query("_series == 2 and heavy")["low"].tolist() == [0.3]
 
 
+def test_hundreds_of_crowded_buckets_with_the_same_leading_bits(spark):
+    clumps = 1e9 + np.repeat(np.arange(500.0), 20) + np.tile(np.arange(20) * 1e-5, 500)
+    index = ValueIndex.of_columns(table(spark, other=-clumps, clumps=clumps), ["other", "clumps"])
+    index.split_down_to(1)
+    assert index.buckets(1)["low"].tolist() == clumps.tolist()
+
+
 def test_ties_share_their_mean_rank(spark):
     df = table(spark, id=range(9), x=[5.0, 6.0, 7.0, 8.0, 7.0, None, 0.0, -0.0, math.nan])
     assert values(ranks.with_average_rank(df, "x"), "avg_rank") == [3, 4, 5.5, 7, 5.5, None, 1.5, 1.5, None]
