@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -17,6 +18,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the job, and show or save its result."""
     options = vars(_parser().parse_args(argv))
     name, target, file_format, rows = (options.pop(key) for key in ("job", "save", "format", "show"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("parcelworks").setLevel(logging.INFO)
     try:
         result = JOBS[name](get_session(f"parcelworks {name}"), **options)
     except ValueError as error:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -14,6 +15,8 @@ from parcelworks.functions.sqltext import column, quoted
 from parcelworks.operators.columns import text_columns
 from parcelworks.session import parallelism
 
+_log = logging.getLogger(__name__)
+
 # The size limits of the three ways to join: as constants, by broadcast, and with salted keys.
 INLINE_ROWS = 128
 BROADCAST_BYTES = 32 * 2**20
@@ -58,6 +61,7 @@ def join_many_to_one(
         return many.join(one, key)
 
     salts = min(4 * parallelism(many.sparkSession), _MAX_SALTS)
+    _log.info("Spreading %d hot values of %s over %d salts", len(hot), key, salts)
     is_hot = column(key).isin(hot)
     # The input partition tells copies of a row apart, and is the same when a task is run again.
     spread = F.expr(f"CAST(pmod(xxhash64(struct(*), spark_partition_id()), {salts}) AS INT)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +16,8 @@ from parcelworks.operators.ordering import number_rows, sort_key
 from parcelworks.sources.literal import literal_table
 from parcelworks.sources.scratch import cached
 
+_log = logging.getLogger(__name__)
+
 _BITS_PER_WORD = 63
 
 
@@ -53,6 +56,7 @@ class Pruning:
         needed = round(column_share * counts.rows)
         kept = tuple(name for name, filled in counts.filled.items() if filled >= needed)
         dropped = tuple(name for name in counts.filled if name not in kept)
+        _log.info("Too sparse to keep, in %d rows: %s", counts.rows, ", ".join(dropped) or "no column")
         return cls(kept, dropped, round(row_share * len(kept)))
 
     @property

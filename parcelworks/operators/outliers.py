@@ -5,6 +5,7 @@ Fences keep missing values and values on the fence. Tail cuts drop both.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from parcelworks.operators.columns import numeric_columns
 from parcelworks.operators.quantiles import quantiles
 from parcelworks.sources.literal import literal_table
 
+_log = logging.getLogger(__name__)
+
 FLAG_SUFFIX = "_outliers"
 
 
@@ -134,6 +137,7 @@ def fit_tail_cuts(df: DataFrame, stages: Sequence[Tails], rank_error: float = 0.
         found = quantiles(df.where(survives(cuts)), [stage.column], levels, rank_error)
         bounds = dict(zip(levels, found[stage.column].values))
         cuts.append(TailCut(stage, bounds.get(stage.lower), bounds.get(stage.upper)))
+        _log.info("Cutting %s at %s", stage.column, " and ".join(map(str, bounds.values())))
     return cuts
 
 

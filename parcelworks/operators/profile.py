@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType,
 from parcelworks.functions.sqltext import quoted
 from parcelworks.operators.columns import numeric_columns, text_columns
 from parcelworks.operators.joins import join_lookups
-from parcelworks.operators.missing import count_filled
+from parcelworks.operators.missing import FillCounts, count_filled
 from parcelworks.operators.quantiles import indexed_quantiles
 from parcelworks.operators.shape import MOMENT_TOTALS, Shape
 from parcelworks.operators.value_index import ValueIndex
@@ -37,8 +37,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     The kind is ``text``, ``number``, or the name of any other type. Quartiles are exact.
     """
-    counts = count_filled(df)
-    statistics = _describe(df, numeric_columns(df))
+    sizes, statistics = _describe(df, numeric_columns(df))
+    others = count_filled(df, [name for name in df.columns if name not in sizes])
+    counts = FillCounts(others.rows, {**others.filled, **sizes})
     kinds = dict(df.dtypes) | dict.fromkeys(text_columns(df), "text")
     kinds |= dict.fromkeys(statistics, "number")
     rows = [
@@ -94,13 +95,14 @@ def _kind(data_type: DataType) -> str:
     return "text" if isinstance(data_type, StringType) else data_type.simpleString()
 
 
-def _describe(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, ...]]:
-    if not columns:
-        return {}
-    index = ValueIndex.of_columns(df, columns, MOMENT_TOTALS)
-    shapes = [Shape.pooled(index.buckets(series)) for series in range(len(columns))]
-    quartiles = indexed_quantiles(index, len(columns), (0.25, 0.5, 0.75))
-    return {
-        name: (shape.mean, shape.sample_std, shape.low, *found.values, shape.high)
-        for name, shape, found in zip(columns, shapes, quartiles)
-    }
+def _describe(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], dict[str, tuple]]:
+    """Each column's number of values and its statistics. One index gives them all."""
+    sizes, statistics = {}, {}
+    if columns:
+        index = ValueIndex.of_columns(df, columns, MOMENT_TOTALS)
+        quartiles = indexed_quantiles(index, len(columns), (0.25, 0.5, 0.75))
+        for series, name in enumerate(columns):
+            shape = Shape.pooled(index.buckets(series))
+            sizes[name] = shape.n
+            statistics[name] = shape.mean, shape.sample_std, shape.low, *quartiles[series].values, shape.high
+    return sizes, statistics

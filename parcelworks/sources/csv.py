@@ -31,7 +31,8 @@ _TYPES = ("bigint", "decimal(38,0)", "double", "string")
 _NUMBER = r"\A[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TYPE_NEEDED = f"""
     CASE WHEN NOT field RLIKE r'{_NUMBER}' THEN 3
-         WHEN contains(field, '.') OR contains(upper(field), 'E') OR length(field) > 38 THEN 2
+         WHEN contains(field, '.') OR contains(field, 'e') OR contains(field, 'E') THEN 2
+         WHEN length(field) > 38 THEN 2
          WHEN length(field) > 18 AND try_cast(field AS BIGINT) IS NULL THEN 1
          ELSE 0 END
 """

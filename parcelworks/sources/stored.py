@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from parcelworks.sources.csv import CSV_OPTIONS
 from parcelworks.sources.folders import Folder, NewFolder
 
+_log = logging.getLogger(__name__)
+
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 _SCHEMA_FILE = "_schema.json"
 _SUCCESS_FILE = "_SUCCESS"
@@ -53,6 +56,7 @@ class StoredTable:
             .save(target.path)
         )
         self._own_writes.append(target)
+        _log.info("Stored %s", target.path)
 
     def replace(self, df: DataFrame, number: int | None = None) -> None:
         """Store ``df`` as the table's new state, and free the older states that this object wrote.
@@ -77,7 +81,9 @@ class StoredTable:
 
     def read_or_build(self, build: Callable[[], DataFrame], number: int | None = None) -> DataFrame:
         """The stored rows. ``build`` is called, and its rows stored, only if there are none yet."""
-        if not self.exists(number):
+        if self.exists(number):
+            _log.info("Reusing the table stored in %s", self.path)
+        else:
             self.write(build(), number)
         return self.read(number)
 

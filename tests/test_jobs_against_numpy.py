@@ -1,9 +1,12 @@
 """The jobs that SQL cannot state, against plain versions in memory or against their error bounds."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from parcelworks.definitions import definition_names
 from parcelworks.jobs import JOBS
 from parcelworks.models.spec import ModelSpec
 from parcelworks.operators.outliers import Tails
@@ -13,16 +16,22 @@ from parcelworks.plans.tables import AREA, ROLL, SALES, STRUCTURE_VALUE, VALUE
 from parcelworks.plans.valuation import CHOSEN_MODELS, LABEL
 from tests import brute_force
 from tests.made_up import home, sale, write_sources
-from tests.support import assert_same_rows, defined, run_sql, to_pandas
+from tests.support import assert_same_rows, defined, run_sql
 
+TESTED_ELSEWHERE = {*definition_names(), "extract_from_database", "profile_csv_export", "run_logerror_study"}
 FAMILIES = {label: family for family, label in model_selection.FAMILY_LABELS.items()}
 
 
 class Study:
-    """One source folder, with its tables in memory as the SQL definitions give them."""
-
-    def __init__(self, spark, source_dir):
-        self.spark, self.source_dir = spark, source_dir
+    """The jobs' results on one source folder, and its tables as the SQL definitions give them."""
+
+    def __init__(self, spark, source_dir, pool):
+        self.source_dir = source_dir
+        self.results = {
+            name: pool.submit(lambda job: job(spark, source_dir).toArrow(), job)
+            for name, job in JOBS.items()
+            if name not in TESTED_ELSEWHERE
+        }
         self.roll, self.sales = (run_sql(f"FROM {name}", source_dir).to_pandas() for name in (ROLL, SALES))
         self.homes = self.defined("split_analysis_sets")
         self.sets = dict(list(self.defined("build_model_table").groupby("split")))
@@ -30,8 +39,11 @@ class Study:
     def defined(self, name):
         return defined(name, self.source_dir).to_pandas()
 
-    def run(self, name, **options):
-        return to_pandas(JOBS[name](self.spark, self.source_dir, **options))
+    def run(self, name):
+        return self.results[name].result().to_pandas()
+
+    def rows(self, name):
+        return [row.values() for row in self.results[name].result().to_pylist()]
 
     def predictor(self, spec):
         return brute_force.predictor(self.sets["train"], spec, LABEL)
@@ -85,7 +97,9 @@ def assert_close(found, expected):
     scope="module", params=["awkward_dir", pytest.param("sample_dir", marks=pytest.mark.exhaustive)]
 )
 def study(spark, request):
-    return Study(spark, request.getfixturevalue(request.param))
+    with ThreadPoolExecutor(4) as pool:
+        yield Study(spark, request.getfixturevalue(request.param), pool)
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "size"), [("model_search", 1534), ("model_search_glm", 166)])
@@ -183,7 +197,7 @@ def test_log_error_models(study):
             expected.append(
                 (name, split, len(rows), *brute_force.rmse_and_r2(rows["logerror"], predict(rows)))
             )
-    assert_same_rows(study.run("logerror_model_comparison").itertuples(index=False), expected)
+    assert_same_rows(study.rows("logerror_model_comparison"), expected)
 
 
 @pytest.mark.parametrize(
@@ -231,7 +245,7 @@ def test_trimming_until_the_shape_holds(study):
         expected += brute_force.repeated_trimming(
             study.roll[name].dropna().to_numpy(), Tails(name, upper=0.999)
         )
-    assert_same_rows(JOBS["trim_until_shape_holds"](study.spark, study.source_dir).collect(), expected)
+    assert_same_rows(study.rows("trim_until_shape_holds"), expected)
 
 
 def test_estimated_quantiles(study):
@@ -273,8 +287,7 @@ def test_stable_split_of_the_roll(study):
             assert abs((county["split"] == name).sum() - expected) <= 5 * (expected * (1 - share)) ** 0.5 + 1
 
 
-def test_wide_tables_agree_with_their_short_forms(spark, awkward_dir):
-    study = Study(spark, awkward_dir)
+def test_wide_tables_agree_with_their_short_forms(study):
     indicators = study.run("one_hot_table").set_index("parcelid").iloc[:, 25:]
     for row in study.defined("one_hot_encode").itertuples():
         hot = np.flatnonzero(indicators.loc[row.parcelid])

@@ -1,23 +1,32 @@
 """Every job that has a SQL definition returns what that definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from parcelworks.definitions import definition_names
 from parcelworks.jobs import JOBS
+from parcelworks.sources.scratch import scratch_scope
 from tests.support import assert_same_table, defined, physical_plan, to_pandas
 
-DEFINED_JOBS = sorted(JOBS.keys() & definition_names())
-PROPERTY_JOBS = [name for name in DEFINED_JOBS if name != "latest_order_t_tests"]
-MAIN_JOBS = ["wrangle_properties", "zip_logerror_t_tests", "spearman_test", "outlier_fences"]
-
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+PROPERTY_JOBS = sorted((JOBS.keys() & definition_names()) - {"latest_order_t_tests"})
+MAIN_JOBS = ("wrangle_properties", "zip_logerror_t_tests", "spearman_test", "outlier_fences")
 
+CASES = [
+    *(("awkward_dir", name) for name in PROPERTY_JOBS),
+    ("sample_dir", "latest_order_t_tests"),
+    *(
+        pytest.param(source, name, marks=() if name in MAIN_JOBS else pytest.mark.exhaustive)
+        for source in ("sample_dir", "empty_dir")
+        for name in PROPERTY_JOBS
+    ),
+]
 
-def exhaustive_except(names, always):
-    return [pytest.param(name, marks=() if name in always else pytest.mark.exhaustive) for name in names]
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name, source_dir):
+@scratch_scope()
+def compare(spark, source_dir, name):
     result, expected = JOBS[name](spark, source_dir), defined(name, source_dir)
     plan = physical_plan(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
@@ -30,16 +39,20 @@ def check(spark, name, source_dir):
     assert_same_table(result, expected)
 
 
-@pytest.mark.parametrize("name", exhaustive_except(DEFINED_JOBS, [*MAIN_JOBS, "latest_order_t_tests"]))
-def test_on_the_sample(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", PROPERTY_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run four at a time. That also shows that jobs can share a session."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["source"], case["name"]): pool.submit(
+                compare, spark, request.getfixturevalue(case["source"]), case["name"]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", exhaustive_except(PROPERTY_JOBS, MAIN_JOBS))
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("source", "name"), CASES)
+def test_job_equals_its_definition(comparisons, source, name):
+    comparisons[source, name].result()

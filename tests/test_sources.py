@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.plans.acquisition import extract_from_database
 from parcelworks.plans.preparation import wrangle_properties
+from parcelworks.plans.roll_profile import profile_csv_export
 from parcelworks.plans.tables import SALES, SOURCE_TABLES
 from parcelworks.sources.csv import read_csv, write_csv
 from parcelworks.sources.database import Database
@@ -56,6 +57,16 @@ def test_types_are_inferred_from_all_fields(spark, tmp_path):
         read_csv(spark, tmp_path / "export.csv", overrides={"misspelt": "string"})
 
 
+def test_an_export_is_profiled_with_its_codes_as_text(spark, tmp_path):
+    (tmp_path / "roll.csv").write_text('parcelid,fips,roomcnt,buildingclassdesc\n1,6037,2.0,\n2,,,"a\nb"\n')
+    assert profile_csv_export(spark, str(tmp_path)).collect() == [
+        ("parcelid", "integer", 2, 2),
+        ("fips", "text", 2, 1),
+        ("roomcnt", "float", 2, 1),
+        ("buildingclassdesc", "text", 2, 1),
+    ]
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir):
     """The made-up tables in an embedded, in-memory database."""
