@@ -1,2 +1,3 @@
--- The two-sided standard normal tail of column z, by Craig's integral.
-list_avg([exp(-z * z / 2 / pow(sin((k + 0.5) * pi() / 400000), 2)) FOR k IN range(200000)])
+-- The two-sided standard normal tail of column z: Craig's integral, with the cotangent of its
+-- angle written as exp(k / 20).
+list_sum([exp(-z * z / 2 * (1 + exp(k / 10))) / cosh(k / 20) / pi() / 20 FOR k IN range(-800, 800)])

@@ -1,3 +1,4 @@
--- The two-sided tail of column t with `degrees` degrees of freedom, by Craig's integral.
-list_avg([pow(1 + t * t / degrees / pow(sin((k + 0.5) * pi() / 40000), 2), -degrees / 2)
-    FOR k IN range(20000)])
+-- The two-sided tail of column t with `degrees` degrees of freedom: Craig's integral, with the
+-- cotangent of its angle written as exp(k / 20).
+list_sum([pow(1 + t * t / degrees * (1 + exp(k / 10)), -degrees / 2) / cosh(k / 20) / pi() / 20
+          FOR k IN range(-800, 800)])
