@@ -65,6 +65,7 @@ def rank_series(values: DataFrame, weights: Mapping[str, str], centered: bool =
 
 
 def _offsets(ranges: pd.DataFrame, name: str, centered: bool) -> pd.Series:
+    """What to add to the ranks within each range."""
     weights = ranges.groupby("_series")[name]
     before = weights.cumsum() - ranges[name]
     return before - (weights.transform("sum") + 1) / 2 if centered else before
@@ -77,6 +78,7 @@ def _rank_within_range(weight: str) -> str:
 
 
 def _is_heavy(ranges: pd.DataFrame) -> str:
+    """SQL for whether a value has a range to itself."""
     tests = [
         f"_series = {series} AND _value IN ({', '.join(map(double_literal, heavy['low']))})"
         for series, heavy in ranges[ranges["heavy"]].groupby("_series")

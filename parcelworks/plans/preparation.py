@@ -147,6 +147,7 @@ def prepare_keyed_homes(acquired: DataFrame) -> DataFrame:
     """Prune and fill the single-unit homes, but leave zips, counties and room counts as they are."""
     candidates = materialize(_single_unit_homes(acquired))
     pruning = _checked_pruning(count_filled(candidates), KEYED_COLUMNS)
+    # Where full bathrooms are not recorded, all bathrooms but one are taken to be full.
     fills = {**_fills(), FULL_BATHROOMS: F.expr("rint(bathroomcnt) - 1")}
     complete = fill_missing(pruning.apply(candidates), fills).dropna()
     return _with_census_parts(complete.selectExpr(*KEYED_COLUMNS))

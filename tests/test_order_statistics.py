@@ -107,6 +107,18 @@ def test_ranks_equal_those_of_pandas(spark, hard_columns, monkeypatch, name):
     assert "SinglePartition" not in physical_plan(ranked)
 
 
+def test_both_zeros_are_one_value_among_many_heavy_ones(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "MIN_RANGE_ROWS", 1)
+    found = to_pandas(ranks.with_average_rank(table(spark, x=[-0.0, *np.arange(-15.0, 15.0)] * 100), "x"))
+    assert (found["avg_rank"] == found["x"].rank()).all()
+
+
+def test_any_number_of_rankings_share_one_shuffle(spark):
+    series = spark.range(10_000).selectExpr("0 AS _series", "sqrt(id) AS _value", "id")
+    ranked = ranks.rank_series(series, {"of_all": "1", "of_odd": "id & 1"})
+    assert physical_plan(ranked).count("Exchange") == 1
+
+
 def test_a_heavy_tie_is_not_gathered_in_one_task(spark, conf):
     conf("spark.sql.adaptive.enabled", False)
     df = spark.range(0, 80_000, 1, 8).selectExpr("IF(id & 1 = 0, 40001, id) AS x")
