@@ -90,8 +90,8 @@ def build_index(
     vectors = stage(_usable(embeddings, id_col, vector_col))
     count, dimension = count_and_dimension(vectors)
     sample = as_matrix(_sample(vectors, sample_rows, count)["vector"], dimension)
-    lists = max(1, min(2 * math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    geometry = spark.sparkContext.broadcast((random_rotation(rng, dimension), _centres(sample, lists)))
+    centres = _centres(sample, most_lists=2 * math.isqrt(count))
+    lists, geometry = len(centres), spark.sparkContext.broadcast((random_rotation(rng, dimension), centres))
     widths = tuple(min(block_width, dimension - start) for start in range(0, dimension, block_width))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -267,9 +267,11 @@ def _sample(vectors: DataFrame, rows: int, count: int = 0) -> pa.Table:
     return vectors.where(draw <= 2 * rows / max(count, 1)).orderBy(draw, "id").limit(rows).toArrow()
 
 
-def _centres(sample: np.ndarray, lists: int) -> np.ndarray:
-    """Lloyd's k-means, started from the first rows of a sample that is in random order."""
-    centres = sample[:lists].copy() if len(sample) else np.zeros((lists, sample.shape[1]))
+def _centres(sample: np.ndarray, most_lists: int) -> np.ndarray:
+    """Lloyd's k-means, started from the first distinct rows of a sample that is in random order."""
+    distinct = np.sort(np.unique(sample, axis=0, return_index=True)[1])
+    lists = max(1, min(most_lists, len(distinct) // _SAMPLE_ROWS_PER_LIST))
+    centres = sample[distinct[:lists]] if len(sample) else np.zeros((lists, sample.shape[1]))
     for _ in range(_CLUSTERING_ROUNDS):
         closest = _closest(sample, centres)
         counts = np.bincount(closest, minlength=lists)
