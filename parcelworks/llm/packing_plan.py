@@ -33,6 +33,8 @@ def plan_packs(histogram: np.ndarray, depth: int = 3) -> list[Pack]:
     """Packs that hold exactly ``histogram[length]`` pieces of each length, up to the last index."""
     combinations = exact_combinations(np.flatnonzero(histogram), len(histogram) - 1, depth)
     weights = np.where(np.arange(len(histogram)) <= _SHORT_LENGTH, _SHORT_WEIGHT, 1.0)
+    # A length that is far more common than the others would lure the fit into partners that don't exist.
+    weights /= np.maximum(histogram / np.quantile([1, *histogram[histogram > 0]], 0.9), 1)
     chosen, amounts = fit_repeats(combinations, histogram, weights)
 
     left, packs = histogram.tolist(), []
