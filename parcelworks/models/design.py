@@ -5,6 +5,8 @@ factorisation (Demmel, Grigori, Hoemmen and Langou, 2012). R has as many rows as
 yet any combination of its columns is as long as the same combination of the table's. So it gives
 the fit of every subset of the terms and the squared error of every such fit. Unlike sums of
 products, it does not square the condition number, which polynomials of degree 4 could not bear.
+
+Rows of very different size are factored apart, or the largest would round the others away.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from parcelworks.models.basis import AS_GIVEN, Basis, expansion, robust_basis
 from parcelworks.models.metrics import Score
 from parcelworks.models.model import Model
 from parcelworks.models.solvers import lasso, least_squares, ridge
@@ -24,20 +27,21 @@ from parcelworks.models.spec import ModelSpec
 from parcelworks.operators.polynomial import Monomial
 from parcelworks.operators.reduction import reduce_blocks
 
-MAX_TERMS = 2_000
-
 _ROWS_PER_STEP = 1_000
 _MAX_PINNED_FEATURES = 3
+# The largest terms of the rows of one tier differ by at most this factor.
+_TIER_RATIO = 2.0**12
 
 
 class _Stratum(NamedTuple):
-    """The rows of one set in which certain 0/1 features are ``zeros`` and others ``ones``.
+    """The rows of one set and tier in which certain 0/1 features are ``zeros`` and others ``ones``.
 
     Within a stratum most monomials are zero or repeat others, and are left out of the arithmetic.
     That leaves 126 of the 330 terms of a degree-4 model with five measures and two indicators.
     """
 
     set_number: int
+    tier: int
     zeros: tuple[str, ...]
     ones: tuple[str, ...]
 
@@ -64,10 +68,12 @@ _Strata = dict[_Stratum, _Factored]
 
 @dataclass(frozen=True)
 class Design:
-    """The factor of one set of rows. Its first column is the constant and its last the label."""
+    """The factors of one set's tiers, stacked. The first column is the constant and the last the label."""
 
     places: dict[Monomial, int]
+    basis: Basis
     factor: np.ndarray
+    row_sizes: np.ndarray
     rows: int
     only_label: float | None
 
@@ -77,50 +83,63 @@ class Design:
         if self.only_label is not None:
             return Model(self.only_label, dict.fromkeys(terms, 0.0))
 
-        # The first row of the factor holds the means, and the others the centred columns.
-        columns = self.factor[:, [self.places[term] for term in terms]] / abs(self.factor[0, 0])
-        label = self.factor[:, -1] / abs(self.factor[0, 0])
+        basis = {name: self.basis[name] for name in spec.features if name in self.basis and spec.degree > 1}
+        columns = self._columns(terms, basis) / np.sqrt(self.rows)
+        label = self.factor[:, -1] / np.sqrt(self.rows)
         if spec.alpha == 0:
-            weights = least_squares(columns[1:], label[1:], np.linalg.norm(columns, axis=0))
+            plain_weights = expansion([(), *terms], basis)[1:]
+            intercept, *weights = least_squares(columns, label, self.row_sizes, plain_weights)
         else:
+            ones, features = columns[:, 0], columns[:, 1:]
             penalised = lasso if spec.family == "lasso" else ridge
-            weights = penalised(columns[1:], label[1:], spec.alpha)
-        intercept = np.sign(self.factor[0, 0]) * (label[0] - columns[0] @ weights)
-        return Model(float(intercept), dict(zip(terms, weights.tolist())))
+            weights = penalised(features - np.outer(ones, ones @ features), label - ones * (ones @ label), spec.alpha)
+            intercept = ones @ (label - features @ weights)
+        return Model(float(intercept), dict(zip(terms, map(float, weights))), basis=basis)
 
     def score(self, model: Model | None) -> Score:
-        """Score, on this design's rows, a model that may have been fitted on others."""
+        """Score, on this design's rows, a model that was fitted on any design of the same pass."""
         if model is None:
             return Score(self.rows)
-        places = [0, *(self.places[term] for term in model.weights)]
-        label = self.factor[:, -1]
-        errors = label - self.factor[:, places] @ [model.intercept, *model.weights.values()]
-        squared_errors = errors[0] ** 2 + np.square(errors[1:]).sum()
-        spread = np.square(label[1:]).sum()
-        return Score.from_squares(self.rows, squared_errors, spread, self.only_label)
+        ones, label = self.factor[:, 0] / np.sqrt(self.rows), self.factor[:, -1]
+        errors = label - self._columns(model.weights, model.basis)[:, 1:] @ list(model.weights.values())
+        bias = ones @ errors - model.intercept * np.sqrt(self.rows)
+        scatter, spread = (np.square(values - ones * (ones @ values)).sum() for values in (errors, label))
+        return Score.from_squares(self.rows, bias**2 + scatter, spread, self.only_label)
+
+    def _columns(self, terms: Iterable[Monomial], basis: Basis) -> np.ndarray:
+        """The constant and some terms. Features outside ``basis`` are turned back into plain ones."""
+        columns = self.factor[:, [0, *(self.places[term] for term in terms)]]
+        for place, (feature, *_) in enumerate(terms, 1):
+            if feature in self.basis and feature not in basis:
+                centre, spread = self.basis[feature]
+                columns[:, place] = columns[:, place] * spread + columns[:, 0] * centre
+        return columns
 
 
 def factor_designs(samples: DataFrame, terms: Iterable[Monomial]) -> dict[int, Design]:
-    """The design of each set of ``samples``, whose columns are set number, label and features."""
-    all_terms = sorted({(), *terms}, key=lambda term: (len(term), term))
-    if len(all_terms) > MAX_TERMS:
-        raise ValueError(f"{len(all_terms)} terms are more than {MAX_TERMS}; lower the degree")
-    factor_block = partial(_factor_block, features=samples.columns[2:], terms=all_terms)
-    strata = reduce_blocks(samples, factor_block, _merge) or {}
-    numbers = sorted({stratum.set_number for stratum in strata})
-    return {number: _assemble(strata, number, all_terms) for number in numbers}
-
-
-def _factor_block(block: np.ndarray, features: Sequence[str], terms: Sequence[Monomial]) -> _Strata:
-    sets, labels, values = block[:, 0], block[:, 1], block[:, 2:]
+    """The design of each set of ``samples``, whose columns are set number, label and features.
+
+    Polynomial terms are taken in the `robust_basis` of the first set, which costs one more pass.
+    """
+    all_terms, features = sorted({(), *terms}, key=lambda term: (len(term), term)), samples.columns[2:]
+    basis = robust_basis(samples.where(samples[0] == 0), features) if len(all_terms[-1]) > 1 else {}
+    strata = reduce_blocks(samples, partial(_factor_block, features=features, terms=all_terms, basis=basis), _merge)
+    numbers = sorted({stratum.set_number for stratum in strata or ()})
+    return {number: _assemble(strata, number, all_terms, basis) for number in numbers}
+
+
+def _factor_block(block: np.ndarray, features: Sequence[str], terms: Sequence[Monomial], basis: Basis) -> _Strata:
+    centres, spreads = np.reshape([basis.get(name, AS_GIVEN) for name in features], (-1, 2)).T
+    sets, labels, values = block[:, 0], block[:, 1], (block[:, 2:] - centres) / spreads
+    tiers = len(terms[-1]) * np.log(np.abs(values).max(axis=1, initial=1)) // np.log(_TIER_RATIO)
     binary = np.flatnonzero(((values == 0) | (values == 1)).all(axis=0))[:_MAX_PINNED_FEATURES]
-    codes = sets * 2 ** len(binary) + values[:, binary] @ 2 ** np.arange(len(binary))
+    codes = (tiers * (sets.max() + 1) + sets) * 2 ** len(binary) + values[:, binary] @ 2 ** np.arange(len(binary))
 
     strata: _Strata = {}
     for code in np.unique(codes):
         rows = np.flatnonzero(codes == code)
         zeros, ones = (tuple(features[i] for i in binary if values[rows[0], i] == bit) for bit in (0, 1))
-        stratum = _Stratum(int(sets[rows[0]]), zeros, ones)
+        stratum = _Stratum(int(sets[rows[0]]), int(tiers[rows[0]]), zeros, ones)
         free_terms = stratum.free_terms(terms)
         # A thousand rows at a time stay in the processor's cache.
         factor = np.empty((0, len(free_terms) + 1))
@@ -149,19 +168,21 @@ def _combine(parts: Sequence[_Factored]) -> _Factored:
     return _Factored(sum(rows), min(lowest), max(highest), _triangle(*factors))
 
 
-def _assemble(strata: _Strata, set_number: int, terms: Sequence[Monomial]) -> Design:
-    """Put back the columns that each stratum left out, and combine the strata of one set."""
-    widened = []
+def _assemble(strata: _Strata, set_number: int, terms: Sequence[Monomial], basis: Basis) -> Design:
+    """Put back the columns that each stratum left out, and combine one set's strata tier by tier."""
+    widened: dict[int, list[_Factored]] = {}
     for stratum in sorted(stratum for stratum in strata if stratum.set_number == set_number):
         place = {term: i for i, term in enumerate(stratum.free_terms(terms))}
         sources = [place[stratum.free_part(term)] for term in terms] + [-1]
         is_nonzero = [set(stratum.zeros).isdisjoint(term) for term in terms] + [True]
-        widened.append(strata[stratum]._replace(factor=strata[stratum].factor[:, sources] * is_nonzero))
+        part = strata[stratum]._replace(factor=strata[stratum].factor[:, sources] * is_nonzero)
+        widened.setdefault(stratum.tier, []).append(part)
 
-    rows, lowest, highest, factor = _combine(widened)
-    square = np.pad(factor, [(0, len(terms) + 1 - len(factor)), (0, 0)])
+    rows, lowest, highest, factors = zip(*map(_combine, widened.values()))
+    row_sizes = np.repeat(_TIER_RATIO ** np.array(list(widened)), list(map(len, factors)))
     places = {term: place for place, term in enumerate(terms)}
-    return Design(places, square, rows, only_label=float(lowest) if lowest == highest else None)
+    only_label = float(min(lowest)) if min(lowest) == max(highest) else None
+    return Design(places, basis, np.vstack(factors), row_sizes, sum(rows), only_label)
 
 
 def _triangle(*matrices: np.ndarray) -> np.ndarray:

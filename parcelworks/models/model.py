@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcelworks.functions.sqltext import as_double, double_literal
+from parcelworks.models.basis import Basis, expansion
 from parcelworks.operators.polynomial import Monomial
 
 # Longer sums make a method that the JVM refuses to compile, and NumPy is then several times faster.
@@ -19,11 +20,15 @@ _MAX_TERMS_IN_SQL = 30
 
 @dataclass(frozen=True)
 class Model:
-    """An intercept plus weighted monomials, exponentiated if the model has a log link."""
+    """An intercept plus weighted monomials, exponentiated if the model has a log link.
+
+    The monomials are those of the features in ``basis``.
+    """
 
     intercept: float
     weights: Mapping[Monomial, float]
     log_link: bool = False
+    basis: Basis = field(default_factory=dict)
 
     @property
     def features(self) -> list[str]:
@@ -35,9 +40,20 @@ class Model:
         total = self._sum_in_sql() if len(self.weights) <= _MAX_TERMS_IN_SQL else self._sum_in_arrow()
         return F.exp(total) if self.log_link else total
 
+    def plain_weights(self) -> dict[Monomial, float]:
+        """The intercept and the weights for the features as they are given, for reading rather than use."""
+        terms = [(), *self.weights]
+        return dict(zip(terms, (expansion(terms, self.basis) @ [self.intercept, *self.weights.values()]).tolist()))
+
+    def _variable(self, feature: str) -> str:
+        if feature not in self.basis:
+            return as_double(feature)
+        centre, spread = map(double_literal, self.basis[feature])
+        return f"(({as_double(feature)} - {centre}) / {spread})"
+
     def _sum_in_sql(self) -> Column:
         products = [
-            " * ".join([double_literal(weight), *map(as_double, term)])
+            " * ".join([double_literal(weight), *map(self._variable, term)])
             for term, weight in self.weights.items()
         ]
         return F.expr(" + ".join([double_literal(self.intercept), *products]))
@@ -49,7 +65,7 @@ class Model:
             values = [column.to_numpy(zero_copy_only=False) for column in columns]
             return pa.array(_horner(weights, dict(zip(features, values))), from_pandas=True)
 
-        return F.arrow_udf(polynomial, "double")(*(F.expr(as_double(name)) for name in features))
+        return F.arrow_udf(polynomial, "double")(*(F.expr(self._variable(name)) for name in features))
 
 
 def _horner(weights: Mapping[Monomial, float], values: Mapping[str, np.ndarray]) -> np.ndarray:

@@ -13,7 +13,8 @@ from parcelworks.sources.literal import literal_table
 
 _SCHEMA = (
     "inputs array<string>, centers array<double>, spreads array<double>,"
-    " intercept double, terms array<array<string>>, weights array<double>, log_link boolean"
+    " intercept double, terms array<array<string>>, weights array<double>, log_link boolean,"
+    " basis_features array<string>, basis array<array<double>>"
 )
 
 
@@ -37,8 +38,9 @@ class Scorer:
         if self.model:
             weights = self.model.weights
             row += [self.model.intercept, list(weights), list(weights.values()), self.model.log_link]
+            row += [list(self.model.basis), list(self.model.basis.values())]
         else:
-            row += [None] * 4
+            row += [None] * 6
         return literal_table(spark, [row], _SCHEMA)
 
     @classmethod
@@ -49,4 +51,5 @@ class Scorer:
         if row.intercept is None:
             return cls(scaler, None)
         weights = dict(zip(map(tuple, row.terms), row.weights))
-        return cls(scaler, Model(row.intercept, weights, row.log_link))
+        basis = dict(zip(row.basis_features, map(tuple, row.basis))) if "basis" in row else {}
+        return cls(scaler, Model(row.intercept, weights, row.log_link, basis))

@@ -1,7 +1,7 @@
 """The last, small step of a fit: weights from the factor that Spark has reduced a table to.
 
-``columns`` and ``label`` are centred, and scaled so that ‖columns·w − label‖² is the mean squared
-error of the weights w.
+``columns`` and ``label`` are scaled so that ‖columns·w − label‖² is the mean squared error of the
+weights w. For `ridge` and `lasso` they are centred as well.
 """
 
 from __future__ import annotations
@@ -10,17 +10,38 @@ import numpy as np
 
 # Below this length, a combination of unit columns is rounding noise and counts as zero.
 _RANK_TOLERANCE = 1e-12
+# A column that has less than this share in a dependency has it only by rounding.
+_DEPENDENCY_NOISE = 1e-10
+_ROUNDING = np.finfo(float).eps
 _MAX_LASSO_STEPS_PER_WEIGHT = 50
 
 
-def least_squares(columns: np.ndarray, label: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The shortest of the best weights. ``sizes`` are the columns' lengths before centring."""
-    sizes = np.where(sizes > 0, sizes, 1.0)
-    left, lengths, right = np.linalg.svd(columns / sizes, full_matrices=False)
-    used = lengths > _RANK_TOLERANCE
-    weights = (label @ left[:, used] / lengths[used]) @ right[used] / sizes
-    idle_directions, _ = np.linalg.qr((right[~used] / sizes).T)
-    return weights - idle_directions @ (weights @ idle_directions)
+def least_squares(columns: np.ndarray, label: np.ndarray, row_sizes: np.ndarray, gauge: np.ndarray) -> np.ndarray:
+    """The best weights w, and of several such, those with the shortest ``gauge @ w``.
+
+    Rows may differ in size by many orders of magnitude; ``row_sizes`` says roughly by how much.
+    Which columns depend on others is judged with all rows brought to one size, so that a huge row
+    cannot make the others look like noise.
+    """
+    level = columns / row_sizes[:, None]
+    units = np.linalg.norm(level, axis=0)
+    units[units == 0] = 1
+    columns, gauge = columns / units, gauge / units
+    independent, idle = _dependencies(level / units)
+
+    # Each weight is charged for the rounding error that it will bring into predictions. That only
+    # matters for weights that would have to cancel in more digits than a double has.
+    rounding = _ROUNDING * np.linalg.norm(columns, axis=0)
+    charged = np.vstack([columns[:, independent], np.diag(rounding[independent])])
+    weights = np.zeros(len(units))
+    weights[independent] = _solve_graded(charged, np.pad(label, (0, len(independent))))
+
+    if idle.size:
+        shift = idle @ _solve_graded(gauge @ idle, gauge @ weights)
+        harm = np.linalg.norm(columns @ shift) + np.linalg.norm(rounding * shift)
+        if harm <= 1e-8 * np.linalg.norm(label) + 4 * np.linalg.norm(rounding * weights):
+            weights -= shift
+    return weights / units
 
 
 def ridge(columns: np.ndarray, label: np.ndarray, alpha: float) -> np.ndarray:
@@ -61,3 +82,44 @@ def lasso(columns: np.ndarray, label: np.ndarray, alpha: float) -> np.ndarray:
             return weights
         signs[gains.argmax()] = np.sign(slopes[gains.argmax()])
     raise ArithmeticError(f"The lasso fit with alpha={alpha} did not settle")
+
+
+def _dependencies(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A largest independent set of unit columns, and combinations that cancel, one for each of the others."""
+    triangle, order = _pivoted_triangle(columns, columns.shape[1], _RANK_TOLERANCE)
+    rank = len(triangle)
+    shares = np.linalg.solve(triangle[:, :rank], triangle[:, rank:])
+    shares[np.abs(shares) < _DEPENDENCY_NOISE] = 0
+    idle = np.zeros((len(order), len(order) - rank))
+    idle[order] = np.vstack([-shares, np.eye(len(order) - rank)])
+    return order[:rank], idle
+
+
+def _solve_graded(columns: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Least squares that is accurate for every row, given sorted rows and pivoting (Cox and Higham, 1998)."""
+    rows = np.argsort(-np.abs(columns).max(axis=1), kind="stable")
+    triangle, order = _pivoted_triangle(np.column_stack([columns, label])[rows], columns.shape[1], 0.0)
+    weights = np.zeros(columns.shape[1])
+    weights[order[: len(triangle)]] = np.linalg.solve(triangle[:, : len(triangle)], triangle[:, -1])
+    return weights
+
+
+def _pivoted_triangle(matrix: np.ndarray, pivots: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Householder's triangle, taking the longest of the first ``pivots`` columns next, and their order.
+
+    It ends with the last row whose column is longer than ``tolerance``.
+    """
+    columns, order, rank = matrix.T.copy(), np.arange(pivots), 0
+    while rank < min(pivots, len(matrix)):
+        rest = columns[rank:, rank:]
+        lengths = np.sqrt(np.einsum("ij,ij->i", rest, rest)[: pivots - rank])
+        longest = int(lengths.argmax())
+        if lengths[longest] <= tolerance:
+            break
+        swap = [rank, rank + longest]
+        columns[swap], order[swap] = columns[swap[::-1]], order[swap[::-1]]
+        mirror = rest[0] / np.copysign(lengths[longest], rest[0, 0])
+        mirror[0] += 1
+        rest -= np.outer(rest @ mirror / mirror[0], mirror)
+        rank += 1
+    return np.triu(columns.T[:rank]), order

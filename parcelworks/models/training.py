@@ -81,7 +81,7 @@ def weight_table(df: DataFrame, specs: Sequence[ModelSpec], label: str) -> DataF
         (fit.spec.alpha, fit.spec.power, "*".join(term) or "intercept", weight, fit.scores[TRAIN].n)
         for fit in fit_models(df, specs, label)
         if fit.model
-        for term, weight in {(): fit.model.intercept, **fit.model.weights}.items()
+        for term, weight in fit.model.plain_weights().items()
     ]
     schema = "alpha double, power double, term string, weight double, n bigint"
     return literal_table(df.sparkSession, rows, schema)

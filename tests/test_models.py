@@ -8,12 +8,13 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
+from parcelworks.models.design import factor_designs
 from parcelworks.models.metrics import Score, score_predictions
 from parcelworks.models.scorer import Scorer
 from parcelworks.models.search import SearchGrid, best_per_family, search_models
 from parcelworks.models.solvers import lasso
 from parcelworks.models.spec import ModelSpec
-from parcelworks.models.training import fit_models
+from parcelworks.models.training import fit_models, labelled_samples
 from parcelworks.operators.scaling import fit_minmax
 from tests import brute_force
 from tests.support import assert_same_rows, table, to_pandas, values
@@ -35,7 +36,7 @@ def homes():
 
 
 def coefficients(fit):
-    return [fit.model.intercept, *fit.model.weights.values()]
+    return list(fit.model.plain_weights().values())
 
 
 def test_fits_by_hand(spark):
@@ -175,6 +176,17 @@ def test_search_covers_the_grid_and_picks_by_validate_error(spark, homes):
         )
 
 
+def test_a_design_may_have_thousands_of_terms(spark):
+    rng = np.random.default_rng(8)
+    columns = {f"x{number}": rng.random(60) for number in range(9)}
+    df = table(spark, **columns, y=columns["x0"] ** 3 * columns["x8"] ** 2)
+    terms = ModelSpec.polynomial(list(columns), 5).terms
+    (design,) = factor_designs(labelled_samples(df, list(columns), "y", None), terms).values()
+    weights = design.fit(ModelSpec.polynomial(["x0", "x8"], 5)).plain_weights()
+    assert len(terms) == 2_001 and weights.pop(("x0", "x0", "x0", "x8", "x8")) == pytest.approx(1)
+    assert max(map(abs, weights.values())) < 1e-9
+
+
 def test_a_scorer_survives_being_stored(spark, homes, tmp_path):
     df = table(spark, **homes)
     scaler = fit_minmax(df, ["area", "age"])
