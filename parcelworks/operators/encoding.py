@@ -13,8 +13,6 @@ from parcelworks.operators.columns import text_columns
 from parcelworks.operators.joins import join_lookups
 from parcelworks.operators.ordering import number_rows, sort_key
 
-MAX_INDICATOR_COLUMNS = 5_000
-
 
 @dataclass(frozen=True)
 class Levels:
@@ -51,13 +49,11 @@ class Levels:
         }
         return self.with_positions(df, positions).withColumns(lists).drop(*positions.values())
 
-    def with_indicators(self, df: DataFrame, max_columns: int = MAX_INDICATOR_COLUMNS) -> DataFrame:
-        """Add a 0/1 column ``<column>_<level>`` for every indicator."""
-        if self.size > max_columns:
-            raise ValueError(
-                f"{self.size} indicators are more than {max_columns} columns;"
-                " use with_positions or with_hot_lists, which have no limit"
-            )
+    def with_indicators(self, df: DataFrame) -> DataFrame:
+        """Add a 0/1 column ``<column>_<level>`` for every indicator, however many there are.
+
+        Beyond some thousands, `with_hot_lists` says the same in far less space and time.
+        """
         positions = self._position_columns()
         levels = sorted(self.table.select("position", "column_number", "level").collect())
         flags = [f"CAST(_position{number} <=> {position} AS INT)" for position, number, _ in levels]

@@ -95,9 +95,10 @@ def test_dropped_and_unseen_levels_set_nothing(spark, labelled):
     assert values(levels.with_hot_lists(other), "hot_positions") == [[], [2], [1]]
 
 
-def test_too_many_indicator_columns_are_refused(labelled):
-    with pytest.raises(ValueError, match="with_positions"):
-        fit_levels(labelled).with_indicators(labelled, max_columns=4)
+def test_any_number_of_indicator_columns_is_delivered(spark):
+    df = spark.range(5_100).selectExpr("format_string('%04d', id) AS code")
+    (row,) = fit_levels(df).with_indicators(df.where("code = '5050'")).collect()
+    assert len(row) == 5_101 and [name for name, value in row.asDict().items() if value == 1] == ["code_5050"]
 
 
 def test_polynomial_terms(spark):
