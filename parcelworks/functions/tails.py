@@ -8,8 +8,8 @@ from __future__ import annotations
 
 ALTERNATIVES = ("two-sided", "less", "greater")
 
-# From here on the normal tail is closer to Student's than doubles can bring the beta function.
-_NORMAL_FROM_DEGREES = 1e10
+# The beta function loses digits as the degrees grow, and Hill's expansion gains them. Here both have ten.
+MANY_DEGREES = 100_000
 
 
 def normal_upper_tail(z: str) -> str:
@@ -28,8 +28,11 @@ def student_two_tails(t: str, degrees: str) -> str:
     total = f"({degrees} + {square})"
     far = _special("Beta", "regularizedBeta", f"({degrees}) / {total}", f"({degrees}) / 2", "0.5")
     near = _special("Beta", "regularizedBeta", f"{square} / {total}", "0.5", f"({degrees}) / 2")
+    # Hill's normalising transformation (Algorithm 395, 1970).
+    y = f"(({degrees}) - 0.5D) * log1p({square} / ({degrees}))"
+    z = f"sqrt({y}) * (1 + ({y} + 3) / (48 * pow(({degrees}) - 0.5D, 2)))"
     return (
-        f"CASE WHEN {degrees} >= {_NORMAL_FROM_DEGREES}D THEN 2 * {normal_upper_tail(f'abs({t})')}"
+        f"CASE WHEN {degrees} >= {MANY_DEGREES} THEN 2 * {normal_upper_tail(z)}"
         f" WHEN {square} < 1 THEN 1 - {near} ELSE {far} END"
     )
 

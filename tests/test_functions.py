@@ -90,7 +90,7 @@ def test_decimal_text_of_what_is_not_finite(spark):
     [
         (tails.student_two_tails("x", "1"), lambda t: 2 / math.pi * math.atan2(1, t)),
         (tails.student_two_tails("-x", "2"), lambda t: 1 - t / math.sqrt(2 + t * t)),
-        (tails.student_two_tails("x", "1e13"), lambda t: math.erfc(t / math.sqrt(2))),
+        (tails.student_two_tails("x", "1e13"), lambda t: math.erfc(t / math.sqrt(2)) * (1 + t**4 / 4e13)),
         (tails.chi_squared_upper_tail("x", "2"), lambda x: math.exp(-x / 2)),
         (tails.chi_squared_upper_tail("x", "1"), lambda x: math.erfc(math.sqrt(x / 2))),
         (tails.normal_upper_tail("x - 1"), lambda x: math.erfc((x - 1) / math.sqrt(2)) / 2),
@@ -104,5 +104,19 @@ def test_tails_match_closed_forms(spark, sql, closed_form):
     assert of_null is None
 
 
-def test_an_infinite_statistic_has_no_tail(spark):
-    assert evaluate(spark, [math.inf, -math.inf], F.expr(tails.student_two_tails("x", "5"))) == [0, 0]
+@pytest.mark.parametrize("degrees", ["5", "1e12"])
+def test_an_infinite_statistic_has_no_tail(spark, degrees):
+    assert evaluate(spark, [math.inf, -math.inf], F.expr(tails.student_two_tails("x", degrees))) == [0, 0]
+
+
+@pytest.mark.parametrize("t", [0.3, 2.0, 12.0])
+def test_the_student_tail_is_accurate_on_both_sides_of_its_seam(spark, t):
+    nodes, weights = np.polynomial.legendre.leggauss(200)
+
+    def mass_beyond(start, degrees):
+        return weights @ np.exp(-(degrees + 1) / 2 * np.log1p((start + 10 * (nodes + 1)) ** 2 / degrees))
+
+    degrees = [1_000, tails.MANY_DEGREES - 1, tails.MANY_DEGREES, 10**10 - 1, 10**10, 10**15]
+    expected = [mass_beyond(t, count) / mass_beyond(0, count) for count in degrees]
+    found = evaluate(spark, degrees, F.expr(tails.student_two_tails(f"{t}D", "x")))
+    assert found == pytest.approx(expected, rel=1e-9, abs=0)
