@@ -12,14 +12,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from parcelworks.session import parallelism
-
 Summary = TypeVar("Summary")
 
 FAN_IN = 64
 
-_WAVES_OF_TASKS = 4
-
 
 def reduce_blocks(
     df: DataFrame,
@@ -29,8 +25,8 @@ def reduce_blocks(
     """Reduce a table of doubles to one summary, or to None if it has no rows.
 
     ``summarize`` sees one block of rows at a time, with NaN for null. ``merge`` must not depend on
-    order, and a summary's size must not depend on the number of rows. No process ever receives
-    much more than `FAN_IN` summaries.
+    order, and a summary's size must not depend on the number of rows. Each partition of the input
+    is a task, and no process ever receives much more than `FAN_IN` summaries.
     """
 
     def fold(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
@@ -44,8 +40,8 @@ def reduce_blocks(
     def merge_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return fold(cloudpickle.loads(cell.as_py()) for batch in batches for cell in batch.column(0))
 
-    tasks = _WAVES_OF_TASKS * parallelism(df.sparkSession)
-    partial = df.coalesce(tasks).mapInArrow(summarize_rows, "summary binary")
+    partial = df.mapInArrow(summarize_rows, "summary binary")
+    tasks = partial.rdd.getNumPartitions()
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         partial = partial.repartition(tasks).mapInArrow(merge_summaries, "summary binary")
