@@ -13,14 +13,21 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def get_session(app_name: str = "parcelworks") -> SparkSession:
-    """The session for command-line runs. Cluster settings come from ``spark-submit``."""
+    """The session for command-line runs. Cluster settings come from ``spark-submit``.
+
+    A local session that names no checkpoint folder gets one in its warehouse, where later runs find it.
+    """
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     context = spark.sparkContext
     if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    if context.master.startswith("local") and not spark.conf.get(_CHECKPOINT_DIR, None):
+        checkpoints = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        return SparkSession.builder.config(_CHECKPOINT_DIR, checkpoints).getOrCreate()
     return spark
 
 

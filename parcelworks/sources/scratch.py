@@ -7,7 +7,6 @@ its lineage and lets later passes read only the columns they need.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -22,13 +21,9 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def work_dir(spark: SparkSession) -> str:
     """The library's folder within the shared checkpoint folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelworks-"))
-        shared = context.getCheckpointDir()
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     return f"{shared.rstrip('/')}/parcelworks"
 
 
