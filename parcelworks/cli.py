@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from parcelworks.jobs import JOBS
+from parcelworks.plans.acquisition import Origin, read_acquired
 from parcelworks.session import get_session
 from parcelworks.sources.csv import write_csv
 
@@ -49,6 +50,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.kind is parameter.VAR_KEYWORD:
+        for name in Origin.__annotations__:
+            _add_argument(command, inspect.signature(read_acquired).parameters[name])
+        return
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
         return

@@ -31,9 +31,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         acquisition.acquire_properties,
         preparation.wrangle_properties,
         preparation.prune_single_unit_properties,
+        preparation.pruned_single_unit_table,
         preparation.prepare_properties_keyed,
         analysis_sets.home_outlier_flags,
         analysis_sets.trim_outliers_iqr,
+        analysis_sets.quarantine_outlier_homes,
         analysis_sets.trim_outliers_quantile,
         analysis_sets.split_analysis_sets,
         analysis_sets.standardize_analysis_sets,
@@ -49,7 +51,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         error_study.logerror_location_map,
         error_study.logerror_pair_density,
         error_study.logerror_by_air_conditioning,
+        error_study.cluster_homes,
+        value_study.run_value_study,
         value_study.value_trend_report,
+        value_study.value_trend_bands,
         value_study.value_location_report,
         value_study.value_distribution,
         valuation.build_model_table,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from functools import reduce
 from typing import Any
 
@@ -22,18 +23,20 @@ INLINE_ROWS = 128
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 10_000
 
-_MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 1_024
+# Up to this many keys are listed in a filter, which a scan can skip row groups by.
+LISTED_KEYS = 1_000
+
+_SALTS_PER_TASK = 4
 _SIGHTINGS_OF_A_HOT_KEY = 50
 _BYTES_PER_FIELD = 16
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
-    """The most frequent keys with about ``min_rows`` rows or more, estimated from a sample.
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> dict[Any, float]:
+    """The most frequent keys with about ``min_rows`` rows or more, and their rows, estimated from a sample.
 
-    The answer only steers how work is spread; no result depends on it. A key beyond the thousand
-    most frequent has under a thousandth of the rows, and is joined like any other.
+    The answer only steers how work is spread; no result depends on it. It has a few keys per task
+    at most. Any other key has a fraction of one task's share of the rows, and needs no spreading.
     """
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
     sightings = (
@@ -43,31 +46,39 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]
         .count()
         .where(f"key IS NOT NULL AND count >= {min_rows * fraction}")
     )
-    return [row.key for row in sightings.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    hottest = sightings.orderBy(F.desc("count")).take(_SALTS_PER_TASK * parallelism(df.sparkSession))
+    return {value: count / fraction for value, count in hottest}
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot_rows: int | None = None
 ) -> DataFrame:
     """Give each row of ``many`` the columns of its row in ``one``; ``how`` is inner or left.
 
-    The rows of a hot key are salted over many tasks, and that key's single row in ``one`` is
-    repeated for each salt. Null keys, which match nothing, are spread in the same way.
+    The rows of a hot key are salted over as many tasks as its frequency calls for, and its single
+    row in ``one`` is repeated for each salt. Null keys, which match nothing, are spread too. The
+    salt is a hash of the whole row, so select and filter ``many`` before this join, not after it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Unsupported join type {how!r}; use 'inner' or 'left'")
+    hot_rows = hot_rows or HOT_KEY_ROWS
     hot = hot_keys(many, key, hot_rows)
     if not hot and how == "inner":
         return many.join(one, key)
 
-    salts = min(4 * parallelism(many.sparkSession), _MAX_SALTS)
-    _log.info("Spreading %d hot values of %s over %d salts", len(hot), key, salts)
-    is_hot = column(key).isin(hot)
+    most = _SALTS_PER_TASK * parallelism(many.sparkSession)
+    by_salts: dict[int, list[Any]] = {}
+    for value, rows in hot.items():
+        by_salts.setdefault(min(_SALTS_PER_TASK << math.ceil(rows / hot_rows).bit_length(), most), []).append(value)
+    _log.info("Spreading %d hot values of %s over up to %d salts", len(hot), key, max(by_salts, default=1))
+    salts = F.when(column(key).isNull(), most)
+    for count, values in by_salts.items():
+        salts = salts.when(column(key).isin(values), count)
+    salts = salts.otherwise(1)
     # The input partition tells copies of a row apart, and is the same when a task is run again.
-    spread = F.expr(f"CAST(pmod(xxhash64(struct(*), spark_partition_id()), {salts}) AS INT)")
-    salted = many.withColumn("_salt", F.when(is_hot | column(key).isNull(), spread).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    spread = F.pmod(F.expr("xxhash64(struct(*), spark_partition_id())"), salts).cast("int")
+    salted = many.withColumn("_salt", F.when(salts > 1, spread).otherwise(0))
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
@@ -77,10 +88,10 @@ def join_lookups(
     """Left-join lookup tables, given by their key columns. No row is lost or repeated.
 
     The lookups are measured first. One that fits in ``broadcast_bytes`` is broadcast, and a
-    larger one takes a salted shuffle join.
+    larger one takes a salted shuffle join. A lookup that has a key twice is an error.
     """
     order = list(df.columns)
-    for (key, lookup), size in zip(lookups.items(), _sizes_in_bytes(list(lookups.values()))):
+    for (key, lookup), size in zip(lookups.items(), _checked_sizes(lookups)):
         order += [name for name in lookup.columns if name != key]
         if size <= broadcast_bytes:
             df = df.join(F.broadcast(lookup), key, "left")
@@ -108,8 +119,10 @@ def describe_codes(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame
 
     descriptions = {}
     for number, (key, name) in enumerate(names.items()):
-        texts = {code: text for owner, code, text in rows if owner == number and code is not None}
-        descriptions[name] = recode(key, texts).cast("string")
+        texts = [(code, text) for owner, code, text in rows if owner == number and code is not None]
+        if len(dict(texts)) < len(texts):
+            raise _repeated_key(key)
+        descriptions[name] = recode(key, dict(texts)).cast("string")
     return df.withColumns(descriptions)
 
 
@@ -118,9 +131,16 @@ def keep_matched(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return df.join(other.select(column(key)).distinct(), key, "left_semi")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a flat table, and say whether it is within `BROADCAST_BYTES`."""
-    return _sizes_in_bytes([df])[0] <= BROADCAST_BYTES
+def narrow_to_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` that can match a key of ``other``, by a filter that reaches the scan.
+
+    Few keys are listed, and of many only the range is used. The result of a join stays the same.
+    """
+    keys = other.select(column(key).alias("key")).dropna()
+    lowest = [row.key for row in keys.distinct().orderBy("key").take(LISTED_KEYS + 1)]
+    if len(lowest) <= LISTED_KEYS:
+        return df.where(column(key).isin(lowest))
+    return df.where(column(key).between(lowest[0], keys.agg(F.max("key")).first()[0]))
 
 
 def _only_description(lookup: DataFrame, key: str) -> str | None:
@@ -129,16 +149,26 @@ def _only_description(lookup: DataFrame, key: str) -> str | None:
     return text[0] if len(types) == 2 and text and types[key] in _INTEGER_TYPES else None
 
 
-def _sizes_in_bytes(tables: Sequence[DataFrame]) -> list[int]:
-    """Measure flat tables in a single query."""
-    if not tables:
+def _checked_sizes(lookups: Mapping[str, DataFrame]) -> list[int]:
+    """Measure flat lookups in bytes, and make sure that their keys are unique, in a single query."""
+    if not lookups:
         return []
-    widths = [
-        table.selectExpr(f"{number} AS number", f"{_row_bytes(table)} AS bytes")
-        for number, table in enumerate(tables)
+    entries = [
+        lookup.selectExpr(f"{number} AS number", f"string({quoted(key)}) AS key", f"{_row_bytes(lookup)} AS bytes")
+        for number, (key, lookup) in enumerate(lookups.items())
     ]
-    sizes = dict(reduce(DataFrame.union, widths).groupBy("number").sum("bytes").collect())
-    return [sizes.get(number, 0) for number in range(len(tables))]
+    by_key = reduce(DataFrame.union, entries).groupBy("number", "key")
+    totals = by_key.agg(F.sum("bytes").alias("bytes"), F.count("key").alias("rows")).groupBy("number")
+    sizes = [0] * len(lookups)
+    for number, size, most_rows in totals.agg(F.sum("bytes"), F.max("rows")).collect():
+        if most_rows > 1:
+            raise _repeated_key(list(lookups)[number])
+        sizes[number] = size
+    return sizes
+
+
+def _repeated_key(key: str) -> ValueError:
+    return ValueError(f"The lookup for {key} has a key more than once")
 
 
 def _row_bytes(table: DataFrame) -> str:

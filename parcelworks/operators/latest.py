@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.sqltext import column, quoted
-from parcelworks.operators.joins import fits_broadcast
-from parcelworks.sources.stored import StoredTable
+from parcelworks.sources.ranged import RangedTable
+from parcelworks.sources.scratch import cached
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -25,27 +25,12 @@ def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFram
     )
 
 
-def with_later_rows(
-    current: DataFrame | None, load: DataFrame, key: str, order_by: Sequence[str]
-) -> DataFrame:
-    """A table of each key's latest row, or None for an empty one, brought up to date with a load.
+def merge_latest(table: RangedTable, load: DataFrame, order_by: Sequence[str], number: int | None = None) -> None:
+    """Bring a stored table of each key's latest row up to date with a load.
 
     New keys are inserted, and a row gives way only to a later one. The outcome is the same for any
-    order of loads and for a load that comes twice. If the load's keys fit in a broadcast, the rows
-    of all other keys pass through without a shuffle.
+    order of loads and for a load that comes twice, so a merge that was stopped is simply run again.
+    Only the files whose key range the load touches are read and replaced.
     """
-    if current is None:
-        return latest_per_key(load, key, order_by)
-    keys = load.selectExpr(f"{quoted(key)} AS _loaded")
-    if not fits_broadcast(keys):
-        return latest_per_key(current.unionByName(load), key, order_by)
-
-    is_loaded = column(key).eqNullSafe(F.col("_loaded"))
-    contested = current.join(F.broadcast(keys), is_loaded, "left_semi")
-    untouched = current.join(F.broadcast(keys), is_loaded, "left_anti")
-    return untouched.unionByName(latest_per_key(contested.unionByName(load), key, order_by))
-
-
-def merge_latest(table: StoredTable, load: DataFrame, key: str, order_by: Sequence[str]) -> None:
-    """Apply `with_later_rows` to a stored table. A merge that was stopped is simply run again."""
-    table.replace(with_later_rows(table.read_if_stored(), load, key, order_by))
+    with cached(load):
+        table.merge(load, lambda rows: latest_per_key(rows, table.key, order_by), number)

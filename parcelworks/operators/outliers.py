@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.functions.sqltext import as_double, double_literal, quoted
-from parcelworks.operators.columns import numeric_columns
+from parcelworks.functions.sqltext import as_double, double_literal, quoted, text_literal
+from parcelworks.operators.columns import drop_by_suffix, numeric_columns
 from parcelworks.operators.quantiles import quantiles
 from parcelworks.sources.literal import literal_table
 
@@ -104,6 +104,21 @@ def with_outlier_flags(df: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
     return df.selectExpr("*", *flags)
 
 
+def quarantine_outliers(df: DataFrame, fences: Mapping[str, Fence]) -> tuple[DataFrame, DataFrame]:
+    """Flag the rows, and part them into the clean ones and the others. Neither part keeps a flag.
+
+    The others list the columns that they are outliers in, as ``low_measures`` and ``high_measures``.
+    """
+    flagged = with_outlier_flags(drop_by_suffix(df, FLAG_SUFFIX), fences)
+    is_flagged = F.expr(" OR ".join(quoted(name + FLAG_SUFFIX) for name in fences) or "false")
+    reasons = {}
+    for side, is_outside in (("low_measures", Fence.is_low), ("high_measures", Fence.is_high)):
+        names = (f"IF({is_outside(fences[name], name)}, {text_literal(name)}, NULL)" for name in sorted(fences))
+        reasons[side] = F.array_compact(F.array(*map(F.expr, names)).cast("array<string>"))
+    parts = flagged.where(~is_flagged), flagged.where(is_flagged).withColumns(reasons)
+    return tuple(drop_by_suffix(part, FLAG_SUFFIX) for part in parts)
+
+
 def trim_to_fences(df: DataFrame, columns: Sequence[str] | None = None, k: float = 1.5) -> DataFrame:
     """Drop the rows that are outliers in any column. All fences come from the untrimmed table."""
     return df.where(within_fences(fit_fences(df, columns, k)))

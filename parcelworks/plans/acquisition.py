@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ from parcelworks.plans.tables import (
     read_roll,
     read_sales,
 )
-from parcelworks.sources.database import Database, is_database_url
+from parcelworks.sources.database import Database, database_of
 from parcelworks.sources.parquet import fingerprint
 from parcelworks.sources.scratch import given_or_scratch, materialize, work_dir
 from parcelworks.sources.stored import StoredTable
@@ -34,6 +35,15 @@ from parcelworks.sources.stored import StoredTable
 SALE_RECENCY = (SALE_DATE, SALE_ID)
 
 
+class Origin(TypedDict, total=False):
+    """The options by which every study and model job chooses its homes."""
+
+    extract_dir: str | None
+    """A folder that holds the year's extract, or is to. With an extract, the sources are not read."""
+    year: int
+    """The year of the sales, by default `STUDY_YEAR`."""
+
+
 def extract_from_database(
     spark: SparkSession, database: Database | str | None = None, year: int = STUDY_YEAR
 ) -> DataFrame:
@@ -44,7 +54,7 @@ def extract_from_database(
     """
     if not isinstance(database, Database):
         database = Database.from_environment(database)
-    sources = Sources.from_database(spark, database)
+    sources = Sources.read(spark, database)
     sales = materialize(sources.sales.where(in_year(sources.sales, SALE_DATE, year)))
     return join_extract(replace(sources, sales=sales), year)
 
@@ -56,7 +66,7 @@ def cached_extract(
 
     CSV has one way to write nothing, so empty text comes back as null. All else survives exactly.
     """
-    return stored_extract(spark, source_dir, extract_dir, year, file_format="csv")
+    return stored_extract(spark, source_dir, extract_dir, year, formats=["csv"])
 
 
 def acquire_properties(
@@ -66,9 +76,13 @@ def acquire_properties(
     return acquire_from_extract(stored_extract(spark, source_dir, extract_dir, year))
 
 
-def read_acquired(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows of `acquire_properties`, straight from the sources, with no extract kept."""
-    return acquire_from_sources(Sources.from_folder(spark, source_dir))
+def read_acquired(
+    spark: SparkSession, source_dir: str, extract_dir: str | None = None, year: int = STUDY_YEAR
+) -> DataFrame:
+    """The rows of `acquire_properties`. From a folder of tables, no extract is kept unless one is named."""
+    if extract_dir or database_of(source_dir):
+        return acquire_properties(spark, source_dir, extract_dir, year)
+    return acquire_from_sources(Sources.read(spark, source_dir), year)
 
 
 def stored_extract(
@@ -76,9 +90,9 @@ def stored_extract(
     source_dir: str,
     extract_dir: str | None = None,
     year: int = STUDY_YEAR,
-    file_format: str = "parquet",
+    formats: Sequence[str] = ("parquet", "csv"),
 ) -> DataFrame:
-    """Read the stored extract, after building it if no complete one exists.
+    """Read the extract in one of ``formats``, after building it in the first if no complete one exists.
 
     An extract under ``extract_dir`` is reused as it is, and the sources are not touched. Without
     that folder it is kept in the shared work folder under a name that stands for the source files'
@@ -87,11 +101,12 @@ def stored_extract(
     ``source_dir`` may be a JDBC address instead. A database has no such name, so its extract is
     reused only under an ``extract_dir``.
     """
-    if is_database_url(source_dir):
+    if database_of(source_dir):
         folder, build = given_or_scratch(spark, extract_dir), extract_from_database
     else:
         folder, build = extract_dir or _shared_extract_dir(spark, source_dir), _extract_from_folder
-    table = StoredTable(spark, f"{folder}/{year}.{file_format}", file_format)
+    tables = [StoredTable(spark, f"{folder}/{year}.{file_format}", file_format) for file_format in formats]
+    table = next(filter(StoredTable.exists, tables), tables[0])
     return table.read_or_build(partial(build, spark, source_dir, year))
 
 
@@ -132,14 +147,25 @@ def describe_sales(joined: DataFrame, lookups: Mapping[str, DataFrame]) -> DataF
     return described.selectExpr(*map(quoted, parcel_columns + sale_columns))
 
 
-def sales_with_parcels(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Every recorded sale of a parcel on the roll, of any date, with some columns of that parcel."""
-    parcels = read_roll(spark, source_dir).select(PARCEL, *columns)
-    return join_many_to_one(read_sales(spark, source_dir), parcels, PARCEL)
+def sales_with_parcels(
+    spark: SparkSession,
+    source_dir: str,
+    columns: Sequence[str],
+    sale_columns: Sequence[str] = ("id", LOG_ERROR, SALE_DATE),
+) -> DataFrame:
+    """Some columns of every recorded sale of a parcel on the roll, of any date, with some of that parcel."""
+    sales = read_sales(spark, source_dir).select(PARCEL, *sale_columns)
+    return join_many_to_one(sales, read_roll(spark, source_dir).select(PARCEL, *columns), PARCEL)
+
+
+def errors_with_parcels(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Like `sales_with_parcels`, for the known log errors alone."""
+    errors = read_sales(spark, source_dir).select(PARCEL, LOG_ERROR).where(f"{LOG_ERROR} IS NOT NULL")
+    return join_many_to_one(errors, read_roll(spark, source_dir).select(PARCEL, *columns), PARCEL)
 
 
 def _extract_from_folder(spark: SparkSession, source_dir: str, year: int) -> DataFrame:
-    return join_extract(Sources.from_folder(spark, source_dir), year)
+    return join_extract(Sources.read(spark, source_dir), year)
 
 
 def _shared_extract_dir(spark: SparkSession, source_dir: str) -> str:

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.operators.columns import numeric_columns
 from parcelworks.operators.encoding import fit_levels
-from parcelworks.operators.outliers import fit_fences, trim_tails, trim_to_fences, with_outlier_flags
+from parcelworks.operators.outliers import (
+    fit_fences,
+    quarantine_outliers,
+    trim_tails,
+    trim_to_fences,
+    with_outlier_flags,
+)
 from parcelworks.operators.scaling import Scaler, fit_minmax, fit_robust, fit_standard
 from parcelworks.operators.splits import (
     DEFAULT_SEED,
@@ -17,6 +24,7 @@ from parcelworks.operators.splits import (
     shuffle_digest,
     split_by_digest,
 )
+from parcelworks.plans.acquisition import Origin
 from parcelworks.plans.preparation import read_homes
 from parcelworks.plans.rules import (
     FENCED_MEASURES,
@@ -26,22 +34,41 @@ from parcelworks.plans.rules import (
     TRIMMED_MEASURES,
 )
 from parcelworks.plans.tables import PARCEL
+from parcelworks.sources.scratch import given_or_scratch, scratch_scope
+from parcelworks.sources.stored import StoredTable
 
 
-def home_outlier_flags(spark: SparkSession, source_dir: str, k: float = 1.5) -> DataFrame:
+def home_outlier_flags(spark: SparkSession, source_dir: str, k: float = 1.5, **origin: Unpack[Origin]) -> DataFrame:
     """The analysis table with a flag for each number that lies outside its interquartile fences."""
-    homes = read_homes(spark, source_dir)
+    homes = read_homes(spark, source_dir, **origin)
     return with_outlier_flags(homes, fit_fences(homes, numeric_columns(homes, [PARCEL]), k))
 
 
-def trim_outliers_iqr(spark: SparkSession, source_dir: str, k: float = 1.5) -> DataFrame:
+def trim_outliers_iqr(spark: SparkSession, source_dir: str, k: float = 1.5, **origin: Unpack[Origin]) -> DataFrame:
     """The homes that lie within the interquartile fences in all of eleven measures."""
-    return trim_to_fences(read_homes(spark, source_dir), FENCED_MEASURES, k)
+    return trim_to_fences(read_homes(spark, source_dir, **origin), FENCED_MEASURES, k)
+
+
+def quarantine_outlier_homes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, k: float = 1.5, **origin: Unpack[Origin]
+) -> DataFrame:
+    """Store the homes of `trim_outliers_iqr` as ``clean``, and the others as ``quarantine``, with the reasons.
+
+    Both tables are kept in ``output_dir``. The quarantine is returned.
+    """
+    folder = given_or_scratch(spark, output_dir)
+    clean, quarantine = (StoredTable(spark, f"{folder}/{name}") for name in ("clean", "quarantine"))
+    with scratch_scope():
+        homes = read_homes(spark, source_dir, **origin)
+        within, outside = quarantine_outliers(homes, fit_fences(homes, FENCED_MEASURES, k))
+        clean.replace(within)
+        quarantine.replace(outside)
+    return quarantine.read()
 
 
-def trim_outliers_quantile(spark: SparkSession, source_dir: str) -> DataFrame:
+def trim_outliers_quantile(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """The homes left after cutting the tails of log error, total value and structure value in turn."""
-    return trim_tails(read_homes(spark, source_dir), TAIL_STAGES)
+    return trim_tails(read_homes(spark, source_dir, **origin), TAIL_STAGES)
 
 
 def split_analysis_sets(
@@ -49,34 +76,37 @@ def split_analysis_sets(
     source_dir: str,
     columns: Sequence[str] = HOME_COLUMNS,
     seed: int = DEFAULT_SEED,
+    **origin: Unpack[Origin],
 ) -> DataFrame:
     """The trimmed homes, each marked as one of exactly 60% train, 20% validate and 20% test.
 
     The three trimmed measures always come along with the ``columns`` asked for.
     """
     needed = dict.fromkeys([*columns, *TRIMMED_MEASURES])
-    homes = read_homes(spark, source_dir, [*needed, shuffle_digest(PARCEL, seed)])
+    homes = read_homes(spark, source_dir, [*needed, shuffle_digest(PARCEL, seed)], **origin)
     return split_by_digest(trim_tails(homes, TAIL_STAGES))
 
 
-def standardize_analysis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+def standardize_analysis_sets(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """All three sets with every number and flag standardised by its train mean and spread."""
-    return scale_sets(split_analysis_sets(spark, source_dir), fit_standard)
+    return scale_sets(split_analysis_sets(spark, source_dir, **origin), fit_standard)
 
 
-def minmax_analysis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+def minmax_analysis_sets(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """All three sets with every number and flag scaled to its range in train."""
-    return scale_sets(split_analysis_sets(spark, source_dir), fit_minmax)
+    return scale_sets(split_analysis_sets(spark, source_dir, **origin), fit_minmax)
 
 
-def robust_analysis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+def robust_analysis_sets(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """All three sets with every number and flag scaled by its train median and quartiles."""
-    return scale_sets(split_analysis_sets(spark, source_dir), fit_robust)
+    return scale_sets(split_analysis_sets(spark, source_dir, **origin), fit_robust)
 
 
-def one_hot_encode(spark: SparkSession, source_dir: str, drop_first: bool = False) -> DataFrame:
+def one_hot_encode(
+    spark: SparkSession, source_dir: str, drop_first: bool = False, **origin: Unpack[Origin]
+) -> DataFrame:
     """For each home, the names and positions of its indicators that are 1, of all text columns."""
-    homes = read_homes(spark, source_dir, [PARCEL, *HOME_TEXT_COLUMNS])
+    homes = read_homes(spark, source_dir, [PARCEL, *HOME_TEXT_COLUMNS], **origin)
     levels = fit_levels(homes, drop_first=drop_first)
     return levels.with_hot_lists(homes).selectExpr(
         PARCEL,
@@ -86,17 +116,19 @@ def one_hot_encode(spark: SparkSession, source_dir: str, drop_first: bool = Fals
     )
 
 
-def one_hot_table(spark: SparkSession, source_dir: str, drop_first: bool = False) -> DataFrame:
+def one_hot_table(
+    spark: SparkSession, source_dir: str, drop_first: bool = False, **origin: Unpack[Origin]
+) -> DataFrame:
     """The analysis table followed by a 0/1 column for every value of every text column."""
-    homes = read_homes(spark, source_dir)
+    homes = read_homes(spark, source_dir, **origin)
     return fit_levels(homes, drop_first=drop_first).with_indicators(homes)
 
 
 def read_sets(
-    spark: SparkSession, source_dir: str, columns: Sequence[str] = HOME_COLUMNS
+    spark: SparkSession, source_dir: str, columns: Sequence[str] = HOME_COLUMNS, **origin: Unpack[Origin]
 ) -> SplitSets:
     """The homes of `split_analysis_sets` as three tables: train, validate and test."""
-    return separate_sets(split_analysis_sets(spark, source_dir, columns))
+    return separate_sets(split_analysis_sets(spark, source_dir, columns, **origin))
 
 
 def scale_sets(sets: DataFrame, fit: Callable[[DataFrame, Sequence[str]], Scaler]) -> DataFrame:

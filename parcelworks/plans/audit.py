@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from parcelworks.operators.joins import describe_codes
 from parcelworks.operators.outliers import Tails, fit_fences, fit_tail_cuts, survives, within_fences
 from parcelworks.operators.shape import shapes_of_selections, trim_until_acceptable
 from parcelworks.plans import rules
-from parcelworks.plans.acquisition import acquire_from_sources, sales_of_year
+from parcelworks.plans.acquisition import Origin, acquire_from_sources, sales_of_year
 from parcelworks.plans.preparation import read_homes, screen_homes
 from parcelworks.plans.roll_profile import errors_and_measures
 from parcelworks.plans.tables import LOG_ERROR, PARCEL, SALE_DATE, STRUCTURE_VALUE, VALUE, Sources
@@ -24,19 +25,19 @@ _TAIL_REASONS = {LOG_ERROR: "logerror_tail", VALUE: "value_tail", STRUCTURE_VALU
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the faults in the source tables that wrangling otherwise drops or repairs in silence."""
-    sources = Sources.from_folder(spark, source_dir)
+    sources = Sources.read(spark, source_dir)
     return _as_report(_sale_faults(sources)).union(_as_report(_roll_faults(sources)))
 
 
 def rejected_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every parcel that misses the trimmed analysis table, with the first step that dropped it."""
-    return parcel_outcomes(Sources.from_folder(spark, source_dir)).where("reason IS NOT NULL")
+    return parcel_outcomes(Sources.read(spark, source_dir)).where("reason IS NOT NULL")
 
 
 @scratch_scope()
-def compare_trim_methods(spark: SparkSession, source_dir: str) -> DataFrame:
+def compare_trim_methods(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Compare no trimming, fences and tail cuts by the homes they keep and the shape they leave."""
-    homes = read_homes(spark, source_dir, rules.FENCED_MEASURES)
+    homes = read_homes(spark, source_dir, rules.FENCED_MEASURES, **origin)
     methods = {
         "none": F.lit(True),
         "iqr": within_fences(fit_fences(homes, rules.FENCED_MEASURES)),

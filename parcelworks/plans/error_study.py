@@ -2,33 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.tails import ALTERNATIVES
+from parcelworks.models.clusters import fit_clusters
 from parcelworks.operators.charts import category_distribution, map_cells, pair_density
 from parcelworks.operators.correlation import rank_by_correlation
 from parcelworks.operators.outliers import trim_tails
 from parcelworks.operators.rank_tests import COMPARISONS, RankedTarget, mann_whitney
 from parcelworks.operators.scaling import fit_standard
-from parcelworks.operators.splits import exact_split, separate_sets
+from parcelworks.operators.splits import SPLIT, exact_split, separate_sets
 from parcelworks.operators.t_tests import group_t_tests
-from parcelworks.plans.analysis_sets import measure_columns, read_sets, scale_sets
+from parcelworks.plans.acquisition import Origin
+from parcelworks.plans.analysis_sets import measure_columns, read_sets, scale_sets, split_analysis_sets
 from parcelworks.plans.preparation import wrangle_properties
-from parcelworks.plans.rules import HOME_FLAGS, TAIL_STAGES
+from parcelworks.plans.rules import HOME_FLAGS, STUDY_YEAR, TAIL_STAGES
 from parcelworks.plans.tables import AREA, LOG_ERROR, PARCEL, VALUE, ZIP
 from parcelworks.session import run_together
 from parcelworks.sources.literal import literal_table
 from parcelworks.sources.scratch import given_or_scratch, scratch_scope
-from parcelworks.sources.stored import StoredTable
+from parcelworks.sources.stored import keep_result
 
 # The measures that log error is suspected to move with, and the cooling types that are compared.
 SUSPECTED_MEASURES = (VALUE, "yearbuilt", AREA)
 COMPARED_COOLING = ("None", "Central", "Yes", "Wall Unit")
 
+# Homes are clustered by location, age and size.
+CLUSTER_MEASURES = ("latitude", "longitude", "age", AREA)
+
 # Coordinates are in millionths of a degree, and a map cell is a hundredth of a degree wide.
 CELLS_PER_DEGREE = 100
 CELL_SIZE = 1_000_000 // CELLS_PER_DEGREE
@@ -36,46 +41,65 @@ CELL_SIZE = 1_000_000 // CELLS_PER_DEGREE
 _COOLING = "airconditioningdesc"
 
 
-def logerror_hypothesis_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+def logerror_hypothesis_tests(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Test whether log error differs by county or cooling, or moves with value, year or area."""
     columns = ["county", _COOLING, *SUSPECTED_MEASURES]
-    return hypothesis_tests(read_sets(spark, source_dir, columns).train)
+    return hypothesis_tests(read_sets(spark, source_dir, columns, **origin).train)
 
 
-def logerror_flag_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+def logerror_flag_tests(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Test whether log error in old homes, or in homes with a garage, differs from other homes'."""
-    train = read_sets(spark, source_dir, HOME_FLAGS).train
+    train = read_sets(spark, source_dir, HOME_FLAGS, **origin).train
     return mann_whitney(train, LOG_ERROR, HOME_FLAGS, COMPARISONS, ALTERNATIVES)
 
 
-def zip_logerror_t_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+def zip_logerror_t_tests(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Test the mean log error of every zip area against the overall mean."""
-    return zip_t_tests(read_sets(spark, source_dir, [ZIP]).train)
+    return zip_t_tests(read_sets(spark, source_dir, [ZIP], **origin).train)
 
 
 @scratch_scope()
-def correlation_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def correlation_ranking(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """For every number and flag, rank all of them by their correlation with it."""
-    return ranked_correlations(read_sets(spark, source_dir).train)
+    return ranked_correlations(read_sets(spark, source_dir, **origin).train)
 
 
-def logerror_location_map(spark: SparkSession, source_dir: str) -> DataFrame:
+def logerror_location_map(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """The mean and the greatest size of the log error on a grid of latitude and longitude."""
-    return location_map(read_sets(spark, source_dir, ["latitude", "longitude"]).train)
+    return location_map(read_sets(spark, source_dir, ["latitude", "longitude"], **origin).train)
 
 
-def logerror_pair_density(spark: SparkSession, source_dir: str) -> DataFrame:
+def logerror_pair_density(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Binned scatter charts of log error against value, year built and area."""
-    return error_densities(read_sets(spark, source_dir, SUSPECTED_MEASURES).train)
+    return error_densities(read_sets(spark, source_dir, SUSPECTED_MEASURES, **origin).train)
 
 
-def logerror_by_air_conditioning(spark: SparkSession, source_dir: str) -> DataFrame:
+def logerror_by_air_conditioning(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """The distribution of log error within each cooling type."""
-    return errors_by_cooling(read_sets(spark, source_dir, [_COOLING]).train)
+    return errors_by_cooling(read_sets(spark, source_dir, [_COOLING], **origin).train)
+
+
+def cluster_homes(spark: SparkSession, source_dir: str, k: int = 8, **origin: Unpack[Origin]) -> DataFrame:
+    """Put every home in one of ``k`` clusters, with a test of that cluster's mean log error.
+
+    The scaling, the centres and the tests all come from the training homes alone.
+    """
+    sets = split_analysis_sets(spark, source_dir, [PARCEL, *CLUSTER_MEASURES], **origin)
+    points = fit_standard(separate_sets(sets).train, CLUSTER_MEASURES).transform(sets, suffix="")
+    homes = fit_clusters(separate_sets(points).train, CLUSTER_MEASURES, k).assign(points)
+    # There is one test per cluster, so no more than k rows are broadcast.
+    tests = group_t_tests(separate_sets(homes).train, "cluster", LOG_ERROR)
+    return homes.join(F.broadcast(tests), "cluster").selectExpr(
+        PARCEL, SPLIT, "cluster", "centre", "mean AS le_mean", "t_test_t", "t_test_p"
+    )
 
 
 def run_logerror_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    extract_dir: str | None = None,
+    year: int = STUDY_YEAR,
 ) -> DataFrame:
     """Write all tables of the study under ``output_dir``, and list their sizes.
 
@@ -83,27 +107,22 @@ def run_logerror_study(
     A run into a folder that was used before keeps the complete tables and builds the others.
     """
     folder = given_or_scratch(spark, output_dir)
-    sizes = []
-
-    @scratch_scope()
-    def store(name: str, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-        table = StoredTable(spark, f"{folder}/{name}").read_or_build(partial(build, *arguments))
-        sizes.append((name, table.count(), len(table.columns)))
-        return table
-
-    homes = store("wrangle_properties", wrangle_properties, spark, source_dir, f"{folder}/extract")
-    sets = store("split_analysis_sets", lambda: exact_split(trim_tails(homes, TAIL_STAGES), PARCEL))
+    keep = partial(keep_result, spark, folder)
+    homes = keep("wrangle_properties", wrangle_properties, spark, source_dir, extract_dir or f"{folder}/extract", year)
+    sets = keep("split_analysis_sets", lambda: exact_split(trim_tails(homes, TAIL_STAGES), PARCEL))
     train = separate_sets(sets).train
-    results = [
-        partial(store, "standardize_analysis_sets", scale_sets, sets, fit_standard),
-        partial(store, "logerror_hypothesis_tests", hypothesis_tests, train),
-        partial(store, "logerror_location_map", location_map, train),
-        partial(store, "logerror_pair_density", error_densities, train),
-        partial(store, "logerror_by_air_conditioning", errors_by_cooling, train),
-        partial(store, "zip_logerror_t_tests", zip_t_tests, train),
-        partial(store, "correlation_ranking", ranked_correlations, train),
-    ]
-    run_together(spark, results)
+    steps = {
+        "standardize_analysis_sets": (scale_sets, sets, fit_standard),
+        "logerror_hypothesis_tests": (hypothesis_tests, train),
+        "logerror_location_map": (location_map, train),
+        "logerror_pair_density": (error_densities, train),
+        "logerror_by_air_conditioning": (errors_by_cooling, train),
+        "zip_logerror_t_tests": (zip_t_tests, train),
+        "correlation_ranking": (ranked_correlations, train),
+    }
+    tables = dict(zip(steps, run_together(spark, [partial(keep, name, *step) for name, step in steps.items()])))
+    tables |= {"wrangle_properties": homes, "split_analysis_sets": sets}
+    sizes = [(name, table.count(), len(table.columns)) for name, table in tables.items()]
     return literal_table(spark, sorted(sizes), "table_name string, num_rows bigint, num_columns int")
 
 

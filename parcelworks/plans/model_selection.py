@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from parcelworks.models.training import fit_models
 from parcelworks.operators.charts import DEFAULT_BINS, bin_numbers
 from parcelworks.operators.scaling import fit_standard
 from parcelworks.operators.splits import TEST, TRAIN, VALIDATE, separate_sets
+from parcelworks.plans.acquisition import Origin
 from parcelworks.plans.analysis_sets import split_analysis_sets
 from parcelworks.plans.error_study import SUSPECTED_MEASURES
 from parcelworks.plans.tables import LOG_ERROR, PARCEL, VALUE
@@ -41,50 +43,51 @@ FAMILY_LABELS = {
 }
 _NOTHING = "None"
 
+# The candidates of the two searches, unless a caller asks for others.
+FULL_GRID = SearchGrid(ALL_FEATURES, alphas=1, degrees=2)
+SIZE_GRID = SearchGrid(SIZE_FEATURES, alphas=(1, 4, 9), degrees=2, powers=(1.75, 2))
+
 
 @scratch_scope()
-def mean_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+def mean_baseline(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Score the model that every other must beat: always predict the training mean."""
-    sets = split_analysis_sets(spark, source_dir, [VALUE])
-    (fit,) = fit_models(sets, [ModelSpec.baseline()], VALUE, (TRAIN, VALIDATE))
-    mean = fit.model.intercept if fit.model else None
-    rows = [(name, s.n, mean, s.rmse, s.r2) for name, s in fit.scores.items() if s.n]
-    schema = "split string, n bigint, baseline_value double, rmse double, r2 double"
-    return literal_table(spark, rows, schema)
+    return baseline_scores(split_analysis_sets(spark, source_dir, [VALUE], **origin))
 
 
 @scratch_scope()
 def model_search(
     spark: SparkSession,
     source_dir: str,
-    features: Sequence[str] = ALL_FEATURES,
-    alphas: float | Sequence[float] = 1,
-    degrees: int | Sequence[int] = 2,
+    features: Sequence[str] = FULL_GRID.features,
+    alphas: float | Sequence[float] = FULL_GRID.alphas,
+    degrees: int | Sequence[int] = FULL_GRID.degrees,
+    **origin: Unpack[Origin],
 ) -> DataFrame:
     """Score linear, lasso and polynomial models on every subset of the features."""
     grid = SearchGrid(features, alphas, degrees)
-    return search_report(search_models(build_model_table(spark, source_dir), grid, LABEL))
+    return search_report(build_model_table(spark, source_dir, **origin), grid)
 
 
 @scratch_scope()
 def model_search_glm(
     spark: SparkSession,
     source_dir: str,
-    features: Sequence[str] = SIZE_FEATURES,
-    alphas: float | Sequence[float] = (1, 4, 9),
-    degrees: int | Sequence[int] = 2,
-    powers: float | Sequence[float] = (1.75, 2),
+    features: Sequence[str] = SIZE_GRID.features,
+    alphas: float | Sequence[float] = SIZE_GRID.alphas,
+    degrees: int | Sequence[int] = SIZE_GRID.degrees,
+    powers: float | Sequence[float] = SIZE_GRID.powers,
+    **origin: Unpack[Origin],
 ) -> DataFrame:
     """Score linear, lasso, polynomial and Tweedie models on every subset of the size features."""
     grid = SearchGrid(features, alphas, degrees, powers)
-    return search_report(search_models(build_model_table(spark, source_dir), grid, LABEL))
+    return search_report(build_model_table(spark, source_dir, **origin), grid)
 
 
 @scratch_scope()
-def select_best_models(spark: SparkSession, source_dir: str) -> DataFrame:
+def select_best_models(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Pick each family's best candidate of the full search on validate, then score it on test."""
-    table = build_model_table(spark, source_dir)
-    winners = best_per_family(search_models(table, SearchGrid(ALL_FEATURES), LABEL))
+    table = build_model_table(spark, source_dir, **origin)
+    winners = best_per_family(search_models(table, FULL_GRID, LABEL))
     rows = []
     for fit in fit_models(table, winners, LABEL, (TRAIN, VALIDATE, TEST)):
         spec, validate, test = fit.spec, fit.scores[VALIDATE], fit.scores[TEST].rounded()
@@ -101,45 +104,38 @@ def select_best_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @scratch_scope()
 def evaluate_small_models(
-    spark: SparkSession, source_dir: str, preset: str | None = None
+    spark: SparkSession, source_dir: str, preset: str | None = None, **origin: Unpack[Origin]
 ) -> DataFrame:
     """Compare the size-only presets on train and validate: ``lr``, ``poly``, ``lasso``, ``tweedie``."""
     presets = _selected(SMALL_MODELS, preset)
-    return compare_models(build_model_table(spark, source_dir), presets)
+    return compare_models(build_model_table(spark, source_dir, **origin), presets)
 
 
 @scratch_scope()
 def evaluate_final_models(
-    spark: SparkSession, source_dir: str, preset: str | None = None
+    spark: SparkSession, source_dir: str, preset: str | None = None, **origin: Unpack[Origin]
 ) -> DataFrame:
     """Compare the presets with location and age on train and validate: ``lr``, ``poly``, ``lasso``."""
     presets = _selected(FINAL_MODELS, preset)
-    return compare_models(build_model_table(spark, source_dir), presets)
+    return compare_models(build_model_table(spark, source_dir, **origin), presets)
 
 
 @scratch_scope()
-def evaluate_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+def evaluate_holdout(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Score the two chosen polynomials, fitted on train alone, on the test homes."""
-    table = build_model_table(spark, source_dir)
-    fits = fit_models(table, list(CHOSEN_MODELS.values()), LABEL, (TRAIN, TEST))
-    rows = []
-    for name, fit in zip(CHOSEN_MODELS, fits):
-        score = fit.scores[TEST].rounded()
-        size = score.n if fit.model else separate_sets(table).test.count()
-        rows.append((name, size, score.rmse, score.r2))
-    return literal_table(spark, rows, "preset string, n bigint, rmse double, r2 double")
+    return holdout_scores(build_model_table(spark, source_dir, **origin))
 
 
-def predicted_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+def predicted_vs_actual(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Every test home's value, its prediction by both chosen models, and the mean test value."""
-    return holdout_predictions(build_model_table(spark, source_dir))
+    return holdout_predictions(build_model_table(spark, source_dir, **origin))
 
 
 def holdout_errors_by_value(
-    spark: SparkSession, source_dir: str, bins: int = DEFAULT_BINS
+    spark: SparkSession, source_dir: str, bins: int = DEFAULT_BINS, **origin: Unpack[Origin]
 ) -> DataFrame:
     """Show in which ranges of value the chosen models predict too high or too low."""
-    table = build_model_table(spark, source_dir)
+    table = build_model_table(spark, source_dir, **origin)
     actuals = separate_sets(table).test.selectExpr(f"{LABEL} AS actual")
     (number,) = bin_numbers(actuals, ["actual"], bins)
     return (
@@ -156,9 +152,9 @@ def holdout_errors_by_value(
 
 
 @scratch_scope()
-def logerror_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+def logerror_model_comparison(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """See whether value, year built and area predict log error any better than its mean does."""
-    sets = split_analysis_sets(spark, source_dir, SUSPECTED_MEASURES)
+    sets = split_analysis_sets(spark, source_dir, SUSPECTED_MEASURES, **origin)
     scaled = fit_standard(separate_sets(sets).train, SUSPECTED_MEASURES).transform(sets, suffix="")
     specs = {
         "baseline": ModelSpec.baseline(),
@@ -175,8 +171,18 @@ def logerror_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame
     return literal_table(spark, rows, "model string, split string, n bigint, rmse double, r2 double")
 
 
-def search_report(results: DataFrame) -> DataFrame:
-    """The results of a search as they are reported. Only the baseline's scores are not rounded."""
+def baseline_scores(sets: DataFrame) -> DataFrame:
+    """The table of `mean_baseline`, for any split homes."""
+    (fit,) = fit_models(sets, [ModelSpec.baseline()], VALUE, (TRAIN, VALIDATE))
+    mean = fit.model.intercept if fit.model else None
+    rows = [(name, s.n, mean, s.rmse, s.r2) for name, s in fit.scores.items() if s.n]
+    schema = "split string, n bigint, baseline_value double, rmse double, r2 double"
+    return literal_table(sets.sparkSession, rows, schema)
+
+
+def search_report(table: DataFrame, grid: SearchGrid) -> DataFrame:
+    """Search a grid on a model table, and report the scores. Only the baseline's are not rounded."""
+    results = search_models(table, grid, LABEL)
     digits = {"rmse_tr": RMSE_DIGITS, "rmse_v": RMSE_DIGITS, "r2_tr": R2_DIGITS, "r2_v": R2_DIGITS}
     return results.withColumn("model", recode("family", FAMILY_LABELS)).selectExpr(
         "model",
@@ -199,6 +205,16 @@ def compare_models(table: DataFrame, specs: Mapping[str, ModelSpec]) -> DataFram
     return literal_table(table.sparkSession, rows, schema)
 
 
+def holdout_scores(table: DataFrame) -> DataFrame:
+    """Fit the chosen models on the train rows of a model table, and score them on its test rows."""
+    rows = []
+    for name, fit in zip(CHOSEN_MODELS, fit_models(table, list(CHOSEN_MODELS.values()), LABEL, (TRAIN, TEST))):
+        score = fit.scores[TEST].rounded()
+        size = score.n if fit.model else separate_sets(table).test.count()
+        rows.append((name, size, score.rmse, score.r2))
+    return literal_table(table.sparkSession, rows, "preset string, n bigint, rmse double, r2 double")
+
+
 def holdout_predictions(
     table: DataFrame, specs: Mapping[str, ModelSpec] = CHOSEN_MODELS
 ) -> DataFrame:

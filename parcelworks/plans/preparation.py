@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from parcelworks.operators.missing import (
     prune_sparse,
 )
 from parcelworks.plans import rules
-from parcelworks.plans.acquisition import acquire_from_extract, read_acquired, stored_extract
+from parcelworks.plans.acquisition import Origin, acquire_from_extract, read_acquired, stored_extract
 from parcelworks.plans.rules import (
     FULL_BATHROOMS,
     HOME_COLUMNS,
@@ -32,7 +33,10 @@ from parcelworks.plans.rules import (
     STUDY_YEAR,
 )
 from parcelworks.plans.tables import LAND_VALUE, PARCEL, SALE_DATE, SALE_ID, STRUCTURE_VALUE, VALUE, ZIP
-from parcelworks.sources.scratch import materialize
+from parcelworks.sources.scratch import given_or_scratch, materialize, scratch_scope
+from parcelworks.sources.stored import StoredTable
+
+SET_ASIDE = (*rules.UNUSED_COLUMNS, FULL_BATHROOMS)
 
 # The census code reads CCCCTTTT.TTBBBBXXX: county, tract, block and a rest.
 _CENSUS_CODE = "rawcensustractandblock"
@@ -72,35 +76,77 @@ def wrangle_properties(
 
     The joined extract is stored on the way, and later runs start from it.
     """
-    extract = stored_extract(spark, source_dir, extract_dir, year)
-    # All sales of a parcel agree on its own fields, so this can come before they are shuffled.
-    never_read = [name for name in rules.UNUSED_COLUMNS if name not in (SALE_ID, "unitcnt")]
-    narrowed = extract.where(rules.is_single_unit()).drop(*never_read)
-    return prepare_homes(acquire_from_extract(narrowed), year=year)
+    return wrangle_extract(stored_extract(spark, source_dir, extract_dir, year), year)
 
 
-def prune_single_unit_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+def prune_single_unit_properties(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """For each home that survives pruning, the kept columns that it still has no value in."""
-    homes = prune_homes(read_acquired(spark, source_dir))
+    homes = prune_homes(read_acquired(spark, source_dir, **origin))
     return list_missing(homes, PARCEL, [name for name in homes.columns if name != PARCEL])
 
 
-def prepare_properties_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
+def pruned_single_unit_table(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    remove: Sequence[str] = SET_ASIDE,
+    column_share: float = MIN_COLUMN_SHARE,
+    row_share: float = MIN_ROW_SHARE,
+    **origin: Unpack[Origin],
+) -> DataFrame:
+    """Store the single-unit homes without unwanted columns, sparse columns and sparse rows.
+
+    The table in ``output_dir`` has the kept columns only, with their values untouched. So that its
+    shape doesn't depend on the data, the result also has the sparse columns, as nulls, and names
+    them in ``dropped_columns``.
+    """
+    table = StoredTable(spark, given_or_scratch(spark, output_dir))
+    with scratch_scope():
+        acquired = read_acquired(spark, source_dir, **origin)
+        table.replace(prune_homes(acquired, remove, column_share, row_share))
+    stored = table.read()
+    judged = {name: kind for name, kind in acquired.dtypes if name == PARCEL or name not in remove}
+    dropped = {name: F.lit(None).cast(kind) for name, kind in judged.items() if name not in stored.columns}
+    names = F.array(*map(F.lit, sorted(dropped))).cast("array<string>")
+    return stored.withColumns(dropped).select(*judged, names.alias("dropped_columns"))
+
+
+def prepare_properties_keyed(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """The variant of the analysis table that keeps raw codes and splits up the census code."""
-    return prepare_keyed_homes(read_acquired(spark, source_dir))
+    return prepare_keyed_homes(read_acquired(spark, source_dir, **origin))
 
 
 def read_homes(
-    spark: SparkSession, source_dir: str, columns: Sequence[str | Column] = HOME_COLUMNS
+    spark: SparkSession,
+    source_dir: str,
+    columns: Sequence[str | Column] = HOME_COLUMNS,
+    extract_dir: str | None = None,
+    year: int = STUDY_YEAR,
 ) -> DataFrame:
-    """Columns of the analysis table, straight from the sources, with no extract kept."""
-    return prepare_homes(read_acquired(spark, source_dir), columns)
+    """Columns of the analysis table, from the rows of `read_acquired`."""
+    return prepare_homes(read_acquired(spark, source_dir, extract_dir, year), columns, year)
 
 
-def prune_homes(acquired: DataFrame) -> DataFrame:
-    """Keep the single-unit homes, then drop the mostly empty columns and the mostly empty rows."""
-    candidates = materialize(_single_unit_homes(acquired).drop(FULL_BATHROOMS))
-    return prune_sparse(candidates, (), MIN_COLUMN_SHARE, MIN_ROW_SHARE, carry=[PARCEL])
+def wrangle_extract(extract: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
+    """The analysis table of an extract."""
+    # All sales of a parcel agree on its own fields, so this can come before they are shuffled.
+    never_read = [name for name in rules.UNUSED_COLUMNS if name not in (SALE_ID, "unitcnt")]
+    narrowed = extract.where(rules.is_single_unit()).drop(*never_read)
+    return prepare_homes(acquire_from_extract(narrowed), year=year)
+
+
+def prune_homes(
+    acquired: DataFrame,
+    remove: Sequence[str] = SET_ASIDE,
+    column_share: float = MIN_COLUMN_SHARE,
+    row_share: float = MIN_ROW_SHARE,
+) -> DataFrame:
+    """Keep the single-unit homes, then drop ``remove``, the mostly empty columns and the mostly empty rows.
+
+    The key always stays, and is not counted.
+    """
+    homes = remove_columns(acquired.where(rules.is_single_unit()), (name for name in remove if name != PARCEL))
+    return prune_sparse(materialize(homes), (), column_share, row_share, carry=[PARCEL])
 
 
 def prepare_homes(

@@ -44,8 +44,11 @@ def handle_missing_values(
     row_share: float = 0.75,
 ) -> DataFrame:
     """For each parcel of the `pruned_roll`, the kept columns that it still has no value in."""
-    pruned = pruned_roll(spark, source_dir, remove, column_share, row_share)
-    return list_missing(pruned, PARCEL, pruned.columns)
+    # Even when it is to be removed, the key comes along to name the rows. It is just not counted.
+    carried = [PARCEL] if PARCEL in remove else []
+    removed = [name for name in remove if name != PARCEL]
+    pruned = prune_sparse(read_roll(spark, source_dir), removed, column_share, row_share, carried)
+    return list_missing(pruned, PARCEL, [name for name in pruned.columns if name not in carried])
 
 
 def pruned_roll(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from parcelworks.operators.missing import missing_by_column, missing_by_row
 from parcelworks.operators.outliers import fence_report, fit_fences, with_outlier_flags
 from parcelworks.operators.profile import column_kinds, profile_columns, value_counts
 from parcelworks.operators.quantiles import quantile_table
-from parcelworks.plans.acquisition import read_acquired
+from parcelworks.plans.acquisition import Origin, read_acquired
 from parcelworks.plans.tables import (
     AREA,
     LAND_VALUE,
@@ -51,28 +52,30 @@ SCREENED_MEASURES = (
 
 
 @scratch_scope()
-def profile_acquired_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_acquired_properties(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Summarise every column of the sold parcels: kind, missing values, mean, spread, quartiles."""
-    return profile_columns(materialize(read_acquired(spark, source_dir)))
+    return profile_columns(materialize(read_acquired(spark, source_dir, **origin)))
 
 
-def acquired_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def acquired_value_counts(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Count and rank the values of every text column of the sold parcels."""
-    return value_counts(read_acquired(spark, source_dir))
+    return value_counts(read_acquired(spark, source_dir, **origin))
 
 
-def acquired_histograms(spark: SparkSession, source_dir: str, bins: int = DEFAULT_BINS) -> DataFrame:
+def acquired_histograms(
+    spark: SparkSession, source_dir: str, bins: int = DEFAULT_BINS, **origin: Unpack[Origin]
+) -> DataFrame:
     """A histogram of every numeric column of the sold parcels."""
-    acquired = read_acquired(spark, source_dir)
+    acquired = read_acquired(spark, source_dir, **origin)
     numbers = materialize(acquired.selectExpr(*numeric_columns(acquired)))
     return histograms(numbers, numbers.columns, bins)
 
 
 def profile_csv_export(
-    spark: SparkSession, path: str, overrides: Mapping[str, str] = EXPORT_TYPE_OVERRIDES
+    spark: SparkSession, path: str, overrides: Mapping[str, str] = EXPORT_TYPE_OVERRIDES, multiline: bool = True
 ) -> DataFrame:
     """Read a CSV export of the roll that has no schema, and report each column's inferred kind."""
-    return column_kinds(read_csv(spark, path, overrides=overrides))
+    return column_kinds(read_csv(spark, path, overrides=overrides, multiline=multiline))
 
 
 def nulls_by_column(

@@ -17,7 +17,7 @@ from parcelworks.operators.rank_tests import COMPARISONS, kruskal_wallis, mann_w
 from parcelworks.operators.ranks import with_average_rank
 from parcelworks.operators.summaries import with_overall_mean
 from parcelworks.plans import rules
-from parcelworks.plans.acquisition import SALE_RECENCY, sales_of_year, sales_with_parcels
+from parcelworks.plans.acquisition import SALE_RECENCY, errors_with_parcels, sales_of_year, sales_with_parcels
 from parcelworks.plans.rules import STUDY_YEAR
 from parcelworks.plans.tables import (
     AREA,
@@ -29,8 +29,8 @@ from parcelworks.plans.tables import (
     read_roll,
     read_sales,
 )
+from parcelworks.sources.ranged import RangedTable
 from parcelworks.sources.scratch import cached, materialize
-from parcelworks.sources.stored import StoredTable
 
 
 def latest_sales_in_source_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def spearman_test(
     variables: Sequence[str] = (VALUE, "yearbuilt", AREA, "lotsizesquarefeet"),
 ) -> DataFrame:
     """Test, two-sided and one-sided, whether log error rises or falls with parcel measures."""
-    sales = sales_with_parcels(spark, source_dir, variables)
+    sales = errors_with_parcels(spark, source_dir, variables)
     return spearman(sales, LOG_ERROR, variables, ALTERNATIVES)
 
 
 def mann_whitney_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test whether log error in old homes, or in homes with a garage, differs from other sales'."""
-    sales = sales_with_parcels(spark, source_dir, ["yearbuilt", "garagecarcnt"])
+    sales = errors_with_parcels(spark, source_dir, ["yearbuilt", "garagecarcnt"])
     flagged = sales.withColumns(rules.home_features())
     return mann_whitney(flagged, LOG_ERROR, rules.HOME_FLAGS, COMPARISONS, ALTERNATIVES)
 
@@ -74,12 +74,12 @@ def kruskal_test(
     groupings: Sequence[str] = ("fips", "heatingorsystemtypeid", ZIP, "propertyzoningdesc"),
 ) -> DataFrame:
     """Test whether log error differs among counties, heating types, zip areas and zonings."""
-    return kruskal_wallis(sales_with_parcels(spark, source_dir, groupings), LOG_ERROR, groupings)
+    return kruskal_wallis(errors_with_parcels(spark, source_dir, groupings), LOG_ERROR, groupings)
 
 
 def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the price estimates per county, with assessed value standing in for the price."""
-    sales = sales_with_parcels(spark, source_dir, ["fips", VALUE])
+    sales = errors_with_parcels(spark, source_dir, ["fips", VALUE])
     estimates = sales.withColumn("estimate", F.col(VALUE) * F.exp(LOG_ERROR))
     return score_predictions(estimates, VALUE, "estimate", by=["fips"])
 
@@ -118,7 +118,7 @@ def approx_trim_outliers(
     spark: SparkSession, source_dir: str, rank_error: float = 0.0005
 ) -> DataFrame:
     """Report the three tail cuts of `approx_trimmed_sales`, with the rows before and after each."""
-    sales = sales_with_parcels(spark, source_dir, rules.TRIMMED_MEASURES[1:])
+    sales = sales_with_parcels(spark, source_dir, rules.TRIMMED_MEASURES[1:], [LOG_ERROR])
     with cached(sales.select(*rules.TRIMMED_MEASURES)) as measures:
         return tail_cut_report(measures, fit_tail_cuts(measures, rules.TAIL_STAGES, rank_error))
 
@@ -132,9 +132,9 @@ def approx_trimmed_sales(
 
 
 def merge_sales_loads(
-    table: StoredTable, loads: Iterable[DataFrame], year: int = STUDY_YEAR
+    table: RangedTable, loads: Iterable[DataFrame], year: int = STUDY_YEAR
 ) -> DataFrame:
     """Merge loads of sales, one after another, into a table of each parcel's latest sale of the year."""
     for load in loads:
-        merge_latest(table, sales_of_year(load, year), PARCEL, SALE_RECENCY)
+        merge_latest(table, sales_of_year(load, year), SALE_RECENCY)
     return table.read()

@@ -1,4 +1,7 @@
-"""The nine source tables: a tax roll of parcels, the parcels' sales, and seven lookups."""
+"""The nine source tables: a tax roll of parcels, the parcels' sales, and seven lookups.
+
+Wherever a job takes their folder, it also takes a JDBC address or a `Database`.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworks.sources.database import Database
+from parcelworks.sources.database import Database, database_of
 from parcelworks.sources.parquet import read_table
 
 ROLL = "properties_2017"
@@ -47,33 +50,31 @@ class Sources:
     lookups: dict[str, DataFrame]
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, source_dir: str) -> Sources:
-        """The tables of a folder of Parquet tables."""
-        return cls(*(read(spark, source_dir) for read in (read_roll, read_sales, read_lookups)))
-
-    @classmethod
-    def from_database(cls, spark: SparkSession, database: Database) -> Sources:
-        """The tables of a database. The large ones are read in slices of their row numbers."""
-        return cls(
-            database.read(spark, ROLL, slice_by="id"),
-            database.read(spark, SALES, slice_by="id"),
-            {f"{table}id": database.read(spark, table) for table in LOOKUPS},
-        )
+    def read(cls, spark: SparkSession, source: Database | str) -> Sources:
+        """The tables of a folder of Parquet tables, or of a database."""
+        return cls(*(read(spark, source) for read in (read_roll, read_sales, read_lookups)))
 
 
-def read_roll(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The roll, one row per parcel, with whatever columns its files have."""
-    return read_table(spark, source_dir, ROLL)
+def read_roll(spark: SparkSession, source: Database | str) -> DataFrame:
+    """The roll, one row per parcel, with whatever columns the source has."""
+    return _read(spark, source, ROLL, slice_by="id")
 
 
-def read_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_sales(spark: SparkSession, source: Database | str) -> DataFrame:
     """The recorded sales. Rows that share an ``id`` are copies."""
-    return read_table(spark, source_dir, SALES, SALES_SCHEMA)
+    return _read(spark, source, SALES, SALES_SCHEMA, slice_by="id")
 
 
-def read_lookups(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def read_lookups(spark: SparkSession, source: Database | str) -> dict[str, DataFrame]:
     """The lookups by their key columns."""
     return {
-        f"{table}id": read_table(spark, source_dir, table, f"{table}id bigint, {description} string")
+        f"{table}id": _read(spark, source, table, f"{table}id bigint, {description} string")
         for table, description in LOOKUPS.items()
     }
+
+
+def _read(
+    spark: SparkSession, source: Database | str, table: str, schema: str | None = None, slice_by: str | None = None
+) -> DataFrame:
+    database = database_of(source)
+    return database.read(spark, table, slice_by) if database else read_table(spark, source, table, schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import TypeVar
+from typing import TypeVar, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,9 @@ from parcelworks.models.spec import ModelSpec
 from parcelworks.models.training import fit_models
 from parcelworks.operators.scaling import SCALED_SUFFIX, fit_minmax
 from parcelworks.operators.splits import SPLIT, separate_sets
+from parcelworks.plans.acquisition import Origin
 from parcelworks.plans.analysis_sets import read_sets, split_analysis_sets
-from parcelworks.plans.rules import county_name, home_features
+from parcelworks.plans.rules import STUDY_YEAR, county_name, home_features
 from parcelworks.plans.tables import AREA, PARCEL, VALUE, read_roll
 from parcelworks.sources.scratch import given_or_scratch, scratch_scope
 from parcelworks.sources.stored import StoredTable
@@ -55,38 +56,44 @@ FINAL_MODELS = {
 CHOSEN_MODELS = {"small": SMALL_MODELS["poly"], "final": FINAL_MODELS["poly"]}
 
 
-def build_model_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_model_table(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """The split homes with their value as the label and nine features scaled to the train range."""
-    sets = split_analysis_sets(spark, source_dir, [PARCEL, *INPUT_COLUMNS])
-    inputs = model_inputs(sets, PARCEL, SPLIT, f"{VALUE} AS {LABEL}")
-    return fit_minmax(separate_sets(inputs).train, list(MODEL_INPUTS)).transform(inputs)
+    return model_table(split_analysis_sets(spark, source_dir, [PARCEL, *INPUT_COLUMNS], **origin))
 
 
 def score_property_roll(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, preset: str = "final"
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, preset: str = "final", **origin: Unpack[Origin]
 ) -> DataFrame:
     """Value every parcel of the roll, sold or not, and store the valuations in ``output_dir``.
 
     The first run trains the model and stores it there too. Later runs score with the stored copy.
     """
     folder = given_or_scratch(spark, output_dir)
-    scorer = stored_scorer(spark, source_dir, f"{folder}/models", preset)
+    scorer = stored_scorer(spark, source_dir, f"{folder}/models", preset, **origin)
     valuations = StoredTable(spark, f"{folder}/valuations")
-    valuations.replace(value_parcels(read_roll(spark, source_dir), scorer))
+    valuations.replace(value_parcels(read_roll(spark, source_dir), scorer, origin.get("year", STUDY_YEAR)))
     return valuations.read()
 
 
 @scratch_scope()
-def stored_scorer(spark: SparkSession, source_dir: str, models_dir: str, preset: str) -> Scorer:
+def stored_scorer(
+    spark: SparkSession, source_dir: str, models_dir: str, preset: str, **origin: Unpack[Origin]
+) -> Scorer:
     """Load one of the chosen models, after training and storing it if it is not there yet."""
     spec = choose_preset(CHOSEN_MODELS, preset)
 
     def trained() -> DataFrame:
-        return train_scorer(read_sets(spark, source_dir, INPUT_COLUMNS).train, spec).to_table(spark)
+        return train_scorer(read_sets(spark, source_dir, INPUT_COLUMNS, **origin).train, spec).to_table(spark)
 
     return Scorer.from_table(StoredTable(spark, f"{models_dir}/{preset}").read_or_build(trained))
 
 
+def model_table(sets: DataFrame) -> DataFrame:
+    """The table of `build_model_table`, for any split homes."""
+    inputs = model_inputs(sets, PARCEL, SPLIT, f"{VALUE} AS {LABEL}")
+    return fit_minmax(separate_sets(inputs).train, list(MODEL_INPUTS)).transform(inputs)
+
+
 def train_scorer(train: DataFrame, spec: ModelSpec) -> Scorer:
     """Fit a value model, and the scaling of the inputs that it uses, on training homes."""
     inputs = model_inputs(train, f"{VALUE} AS {LABEL}")
@@ -95,15 +102,15 @@ def train_scorer(train: DataFrame, spec: ModelSpec) -> Scorer:
     return Scorer(scaler, fit.model)
 
 
-def value_parcels(roll: DataFrame, scorer: Scorer) -> DataFrame:
+def value_parcels(roll: DataFrame, scorer: Scorer, year: int = STUDY_YEAR) -> DataFrame:
     """Each raw parcel's ``actual`` value, and its ``predicted`` one if the model's inputs are known."""
-    inputs = model_inputs(as_homes(roll), PARCEL, f"{VALUE} AS actual")
+    inputs = model_inputs(as_homes(roll, year), PARCEL, f"{VALUE} AS actual")
     return scorer.score(inputs).select(PARCEL, "actual", "predicted")
 
 
-def as_homes(roll: DataFrame) -> DataFrame:
+def as_homes(roll: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
     """Give raw parcels the two columns of the analysis table that models need and the roll lacks."""
-    return roll.withColumns({"county": county_name(), "age": home_features()["age"]})
+    return roll.withColumns({"county": county_name(), "age": home_features(year)["age"]})
 
 
 def model_inputs(homes: DataFrame, *others: str) -> DataFrame:

@@ -1,27 +1,102 @@
-"""What assessed value depends on: tests and charts on the training homes."""
+"""What assessed value depends on: tests and charts on the training homes, and the whole study in one go."""
 
 from __future__ import annotations
 
+from functools import partial
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.operators.bootstrap import trend_bands
 from parcelworks.operators.charts import histograms, map_cells
+from parcelworks.operators.outliers import trim_tails
 from parcelworks.operators.rank_tests import kruskal_wallis
+from parcelworks.operators.splits import SPLIT, TEST, TRAIN, VALIDATE, exact_split, separate_sets
 from parcelworks.operators.trends import trend_report
+from parcelworks.plans import model_selection
+from parcelworks.plans.acquisition import Origin, stored_extract
 from parcelworks.plans.analysis_sets import read_sets
 from parcelworks.plans.error_study import CELL_SIZE
-from parcelworks.plans.tables import AREA, VALUE
+from parcelworks.plans.preparation import wrangle_extract
+from parcelworks.plans.rules import STUDY_YEAR, TAIL_STAGES
+from parcelworks.plans.tables import AREA, PARCEL, VALUE
+from parcelworks.plans.valuation import FINAL_MODELS, SMALL_MODELS, model_table
+from parcelworks.session import run_together
+from parcelworks.sources.literal import literal_table
+from parcelworks.sources.scratch import given_or_scratch, scratch_scope
+from parcelworks.sources.stored import keep_result
+
+TREND_VARIABLES = (AREA, "age", "roomcnt")
+VALUE_BINS = 200
 
 
-def value_trend_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def value_trend_report(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Test whether value moves with area, age and room count, and fit a line for each."""
-    variables = [AREA, "age", "roomcnt"]
-    return trend_report(read_sets(spark, source_dir, variables).train, VALUE, variables)
+    return trend_report(read_sets(spark, source_dir, TREND_VARIABLES, **origin).train, VALUE, TREND_VARIABLES)
+
 
+@scratch_scope()
+def value_trend_bands(
+    spark: SparkSession, source_dir: str, resamples: int = 2_000, **origin: Unpack[Origin]
+) -> DataFrame:
+    """The 95% bootstrap bands around the lines of value on area, age and room count."""
+    train = read_sets(spark, source_dir, [PARCEL, *TREND_VARIABLES], **origin).train
+    return trend_bands(train, PARCEL, VALUE, TREND_VARIABLES, resamples=resamples)
 
-def value_location_report(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def value_location_report(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Mean value per county and map cell, beside a test of whether the counties differ."""
-    train = read_sets(spark, source_dir, ["county", "latitude", "longitude"]).train
+    return values_by_location(read_sets(spark, source_dir, ["county", "latitude", "longitude"], **origin).train)
+
+
+def value_distribution(
+    spark: SparkSession, source_dir: str, bins: int = VALUE_BINS, **origin: Unpack[Origin]
+) -> DataFrame:
+    """The histogram of assessed value."""
+    return value_histogram(read_sets(spark, source_dir, [VALUE], **origin).train, bins)
+
+
+def run_value_study(
+    spark: SparkSession,
+    source_dir: str,
+    extract_dir: str | None = None,
+    output_dir: str | None = None,
+    year: int = STUDY_YEAR,
+) -> DataFrame:
+    """Write all tables of the value study under ``output_dir``, and list the scores of its models.
+
+    The extract is stored as CSV, by default in the output folder, unless a complete one is there.
+    All else follows from it, on one split, so the sources need not exist any more. A run into a
+    folder that was used before keeps the complete tables and builds the others.
+    """
+    folder = given_or_scratch(spark, output_dir)
+    keep = partial(keep_result, spark, folder)
+
+    def split_homes() -> DataFrame:
+        extract = stored_extract(spark, source_dir, extract_dir or f"{folder}/extract", year, ("csv", "parquet"))
+        return exact_split(trim_tails(wrangle_extract(extract, year), TAIL_STAGES), PARCEL)
+
+    sets = keep("split_analysis_sets", split_homes)
+    train, table = separate_sets(sets).train, keep("build_model_table", model_table, sets)
+    steps = {
+        "model_search_glm": (model_selection.search_report, table, model_selection.SIZE_GRID),
+        "model_search": (model_selection.search_report, table, model_selection.FULL_GRID),
+        "evaluate_small_models": (model_selection.compare_models, table, SMALL_MODELS),
+        "evaluate_final_models": (model_selection.compare_models, table, FINAL_MODELS),
+        "evaluate_holdout": (model_selection.holdout_scores, table),
+        "predicted_vs_actual": (model_selection.holdout_predictions, table),
+        "value_trend_report": (trend_report, train, VALUE, TREND_VARIABLES),
+        "value_location_report": (values_by_location, train),
+        "value_distribution": (value_histogram, train),
+        "mean_baseline": (model_selection.baseline_scores, sets),
+    }
+    results = dict(zip(steps, run_together(spark, [partial(keep, name, *step) for name, step in steps.items()])))
+    return _score_sheet(results, dict(sets.groupBy(SPLIT).count().collect()))
+
+
+def values_by_location(train: DataFrame) -> DataFrame:
+    """The table of `value_location_report`, for any training homes."""
     test = kruskal_wallis(train, VALUE, ["county"]).first()
     return map_cells(train, "latitude", "longitude", CELL_SIZE, by=["county"]).agg(
         F.count("*").alias("num_homes"),
@@ -30,7 +105,21 @@ def value_location_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def value_distribution(spark: SparkSession, source_dir: str, bins: int = 200) -> DataFrame:
-    """The histogram of assessed value."""
-    histogram = histograms(read_sets(spark, source_dir, [VALUE]).train, [VALUE], bins)
-    return histogram.selectExpr("bin", "bin_low", "bin_high", "num_rows AS num_homes")
+def value_histogram(train: DataFrame, bins: int = VALUE_BINS) -> DataFrame:
+    """The table of `value_distribution`, for any training homes."""
+    return histograms(train, [VALUE], bins).selectExpr("bin", "bin_low", "bin_high", "num_rows AS num_homes")
+
+
+def _score_sheet(results: dict[str, DataFrame], sizes: dict[str, int]) -> DataFrame:
+    """The stored scores, of which there are a handful, as one row per preset, model and split."""
+    baseline = {row.split: (row.rmse, row.r2) for row in results["mean_baseline"].collect()}
+    mean = model_selection.FAMILY_LABELS["baseline"]
+    scores = {("baseline", mean, split): baseline.get(split, (None, None)) for split in (TRAIN, VALIDATE)}
+    for preset in ("small", "final"):
+        for row in results[f"evaluate_{preset}_models"].collect():
+            scores[preset, row.model, TRAIN] = row.rmse_tr, row.r2_tr
+            scores[preset, row.model, VALIDATE] = row.rmse_v, row.r2_v
+    scores |= {(row.preset, "poly", TEST): (row.rmse, row.r2) for row in results["evaluate_holdout"].collect()}
+    rows = [(*key, sizes.get(key[-1], 0), *score) for key, score in scores.items()]
+    schema = "preset string, model string, split string, n bigint, rmse double, r2 double"
+    return literal_table(results["mean_baseline"].sparkSession, rows, schema)

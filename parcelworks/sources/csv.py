@@ -48,13 +48,16 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     overrides: Mapping[str, str] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header.
 
     Without a ``schema``, one pass over all fields infers each column's type, except for the
     columns that ``overrides`` maps to a type of the caller's choice.
+
+    Turn ``multiline`` off if no field holds a line break. Many tasks can then share one large file.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multiline)
     if schema is not None:
         if overrides:
             raise ValueError("Give either a schema or type overrides, not both")

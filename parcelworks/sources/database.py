@@ -70,6 +70,8 @@ class Database:
         return spark.read.format("jdbc").options(**settings)
 
 
-def is_database_url(source: str) -> bool:
-    """Whether a source is a JDBC address rather than a folder."""
-    return str(source).startswith("jdbc:")
+def database_of(source: Database | str) -> Database | None:
+    """The database that a source stands for, or None if the source is a folder."""
+    if isinstance(source, Database):
+        return source
+    return Database.from_environment(source) if str(source).startswith("jdbc:") else None

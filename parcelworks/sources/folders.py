@@ -19,6 +19,11 @@ class Folder:
         """Whether the path names a single file rather than a folder."""
         return self._files.isFile(self._location)
 
+    def names(self) -> list[str]:
+        """The sorted names of all that this folder holds, if it exists."""
+        found = self._files.listStatus(self._location) if self._files.exists(self._location) else ()
+        return sorted(status.getPath().getName() for status in found)
+
     def subfolders_holding(self, file_name: str, pattern: str = "*") -> list[str]:
         """The sorted names of the subfolders that match ``pattern`` and hold ``file_name``."""
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}/{file_name}"))

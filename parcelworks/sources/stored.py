@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from parcelworks.sources.csv import CSV_OPTIONS
 from parcelworks.sources.folders import Folder, NewFolder
+from parcelworks.sources.scratch import scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -41,6 +42,10 @@ class StoredTable:
         """Whether the write with this number, or by default any write, is complete."""
         return bool(self._complete_writes(number))
 
+    def last_number(self) -> int | None:
+        """The number of the latest complete write, or None if there is none."""
+        return max(self._complete_writes(), default=None)
+
     def write(self, df: DataFrame, number: int | None = None) -> None:
         """Store ``df`` under ``number``, by default the next one."""
         if number is None:
@@ -102,3 +107,11 @@ class StoredTable:
             .schema(StructType.fromJson(schema))
             .load(list(paths))
         )
+
+
+@scratch_scope()
+def keep_result(
+    spark: SparkSession, folder: str, name: str, build: Callable[..., DataFrame], *arguments: object
+) -> DataFrame:
+    """The table of this name in a folder of results, built from ``arguments`` unless it is complete."""
+    return StoredTable(spark, f"{folder}/{name}").read_or_build(lambda: build(*arguments))

@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelworks.functions.sqltext import column
+from parcelworks.operators.latest import merge_latest
+from parcelworks.session import run_together
+from parcelworks.sources.folders import Folder
 from parcelworks.sources.literal import literal_table
-from parcelworks.sources.scratch import scratch_scope
+from parcelworks.sources.ranged import RangedTable
+from parcelworks.sources.scratch import materialize, scratch_scope
 from parcelworks.sources.stored import StoredTable
 
 
+class CheckpointMismatchError(ValueError):
+    """A stream's table and its checkpoint disagree about how far it has come."""
+
+
 @dataclass(frozen=True)
 class StreamedTable:
     """A stored table that a stream keeps current, in ``folder`` beside the stream's checkpoint.
 
     The stream works off what has arrived and stops or, given an interval ``every``, goes on until
     it is stopped. Each write carries the number of its batch, so a batch that is replayed after a
-    failure is recognised and not stored twice.
+    failure is recognised and not stored twice. A stream whose table, ledger and checkpoint don't
+    belong together refuses to start.
 
-    With ``once_per``, rows that share that column are copies, and only the first counts. A copy
-    may come any time later, so no watermark could ever forget a key. The keys seen are therefore
-    kept in a Parquet ledger, which takes a fraction of the space and time of a state store.
+    With ``once_per``, rows that share that integer column are copies, and only the first counts. A
+    copy may come any time later, so no watermark could ever forget a key. The keys seen are
+    therefore kept in a Parquet ledger, of which a batch reads and rewrites only the ranges it touches.
     """
 
     stream: DataFrame
@@ -33,26 +44,39 @@ class StreamedTable:
 
     def append(self, rows_to_add: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append the rows made from each batch, and return all rows of the table."""
-        table = self._stored("table")
+        table = StoredTable(self.stream.sparkSession, f"{self.folder}/table")
         self._run(table, lambda batch, number: table.write(rows_to_add(batch), number))
         return table.read_all()
 
     def fold(self, new_state: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
-        """Replace the table by ``new_state(table so far, batch)`` for each batch, and return it."""
-        table = self._stored("table")
-
-        def store(batch: DataFrame, number: int) -> None:
-            table.replace(new_state(table.read_if_stored(), batch), number)
+        """Replace a small table by ``new_state(table so far, batch)`` for each batch, and return it."""
+        table = StoredTable(self.stream.sparkSession, f"{self.folder}/table")
+        self._run(table, lambda batch, number: table.replace(new_state(table.read_if_stored(), batch), number))
+        return table.read()
 
-        self._run(table, store)
+    def keep_latest(
+        self, rows_to_merge: Callable[[DataFrame], DataFrame], key: str, order_by: Sequence[str]
+    ) -> DataFrame:
+        """Merge the rows made from each batch into a table of every key's latest row, and return it."""
+        table = RangedTable(self.stream.sparkSession, f"{self.folder}/table", key)
+        self._run(table, lambda batch, number: merge_latest(table, rows_to_merge(batch), order_by, number))
         return table.read()
 
-    def _run(self, table: StoredTable, store: Callable[[DataFrame, int], None]) -> None:
+    def _run(self, table: StoredTable | RangedTable, store: Callable[[DataFrame, int], None]) -> None:
+        spark = self.stream.sparkSession
+        writers = {table: scratch_scope()(store)}
+        if self.once_per:
+            ledger = RangedTable(spark, f"{self.folder}/ledger", self.once_per)
+            writers[ledger] = partial(_record, ledger)
+        for target in writers:
+            self._require_in_step(target)
+
         @scratch_scope()
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             number = batch_id + 1
-            if not table.exists(number):
-                store(self._first_arrivals(batch, number) if self.once_per else batch, number)
+            if due := [write for target, write in writers.items() if target.last_number() != number]:
+                rows = _first_arrivals(ledger, batch, number) if self.once_per else batch
+                run_together(spark, [partial(write, rows, number) for write in due])
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
@@ -66,24 +90,31 @@ class StreamedTable:
         finally:
             query.stop()
         # Number 0 is kept for the empty table of a stream that nothing has arrived in yet.
-        if not table.exists():
-            store(literal_table(self.stream.sparkSession, [], self.stream.schema.toDDL()), 0)
-
-    def _first_arrivals(self, batch: DataFrame, number: int) -> DataFrame:
-        """The batch's rows that no earlier batch had, once each, as recorded in the ledger."""
-        ledger = self._stored("ledger")
-
-        def unseen() -> DataFrame:
-            rows = batch.distinct()
-            if not ledger.exists():
-                return rows
-            # Probing the ledger with the batch lets Spark broadcast a small batch, where a direct
-            # anti-join would shuffle the whole ledger.
-            seen = ledger.read_all().select(column(self.once_per))
-            repeated = seen.join(rows, self.once_per, "left_semi")
-            return rows.join(repeated, self.once_per, "left_anti")
-
-        return ledger.read_or_build(unseen, number).select(*map(column, batch.columns))
-
-    def _stored(self, name: str) -> StoredTable:
-        return StoredTable(self.stream.sparkSession, f"{self.folder}/{name}")
+        if table.last_number() is None:
+            store(literal_table(spark, [], self.stream.schema.toDDL()), 0)
+
+    def _require_in_step(self, table: StoredTable | RangedTable) -> None:
+        """A table must hold every batch that the checkpoint has committed, and none that it has not begun."""
+        logs = (Folder(table.spark, f"{self.folder}/checkpoint/{log}").names() for log in ("commits", "offsets"))
+        committed, begun = (max((int(name) + 1 for name in names if name.isdigit()), default=0) for names in logs)
+        stored = table.last_number() or 0
+        if not committed <= stored <= begun:
+            raise CheckpointMismatchError(
+                f"{table.path} holds {stored} batches, but its checkpoint knows of {committed};"
+                " restore them together, or start over in a new folder"
+            )
+
+
+def _first_arrivals(ledger: RangedTable, batch: DataFrame, number: int) -> DataFrame:
+    """The batch's rows that no earlier batch had, once each."""
+    rows = materialize(batch.distinct())
+    if ledger.last_number() is None:
+        return rows
+    # Probing the ledger with the batch lets Spark broadcast a small batch, where a direct
+    # anti-join would shuffle the ledger's files.
+    repeated = ledger.read_near(rows).where(F.col("batch") < number).join(rows, ledger.key, "left_semi")
+    return materialize(rows.join(repeated, ledger.key, "left_anti").select(*map(column, batch.columns)))
+
+
+def _record(ledger: RangedTable, rows: DataFrame, number: int) -> None:
+    ledger.merge(rows.select(column(ledger.key), F.lit(number).alias("batch")), lambda keys: keys, number)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.scalars import in_year
 from parcelworks.functions.sqltext import double_literal
-from parcelworks.operators.joins import join_many_to_one, keep_matched
-from parcelworks.operators.latest import latest_per_key, with_later_rows
+from parcelworks.operators.joins import join_many_to_one, keep_matched, narrow_to_keys
+from parcelworks.operators.latest import latest_per_key
 from parcelworks.operators.outliers import Fence, fit_fences
 from parcelworks.operators.t_tests import group_moments, merge_moments, t_tests_from_moments
 from parcelworks.plans.acquisition import SALE_RECENCY, describe_sales, sales_of_year
@@ -53,7 +53,7 @@ def stream_extract_sales(
     roll, lookups = read_roll(spark, source_dir), read_lookups(spark, source_dir)
 
     def extract_rows(sales: DataFrame) -> DataFrame:
-        return describe_sales(join_many_to_one(sales, roll, PARCEL), lookups)
+        return describe_sales(_with_parcels(sales, roll), lookups)
 
     sales = sales_of_year(arriving_sales(spark, source_dir), year)
     folder = given_or_scratch(spark, output_dir)
@@ -70,14 +70,13 @@ def stream_acquire_properties(
     """Keep each located parcel's latest sale of the year. The table itself is the only state."""
     places = read_roll(spark, source_dir).where(is_located()).select(PARCEL, "latitude", "longitude")
 
-    def with_later_sales(current: DataFrame | None, sales: DataFrame) -> DataFrame:
-        latest = places.join(latest_per_key(sales, PARCEL, SALE_RECENCY), PARCEL)
-        if current is None:
-            return latest
-        return with_later_rows(current, materialize(latest), PARCEL, SALE_RECENCY)
+    def latest_sales(sales: DataFrame) -> DataFrame:
+        latest = materialize(latest_per_key(sales, PARCEL, SALE_RECENCY))
+        return narrow_to_keys(places, latest, PARCEL).join(latest, PARCEL)
 
     sales = sales_of_year(arriving_sales(spark, source_dir), year)
-    return StreamedTable(sales, given_or_scratch(spark, output_dir), every).fold(with_later_sales)
+    table = StreamedTable(sales, given_or_scratch(spark, output_dir), every)
+    return table.keep_latest(latest_sales, PARCEL, SALE_RECENCY)
 
 
 def stream_zip_t_tests(
@@ -90,7 +89,7 @@ def stream_zip_t_tests(
     zips = read_roll(spark, source_dir).where(has_valid_zip()).select(PARCEL, ZIP)
 
     def refreshed_tests(tests: DataFrame | None, sales: DataFrame) -> DataFrame:
-        moments = group_moments(join_many_to_one(sales, zips, PARCEL), ZIP, LOG_ERROR)
+        moments = group_moments(_with_parcels(sales, zips), ZIP, LOG_ERROR)
         if tests is not None:
             moments = merge_moments(tests.select(moments.columns), moments, ZIP)
         return t_tests_from_moments(materialize(moments), ZIP)
@@ -142,7 +141,7 @@ def stream_score_sales(
     roll = read_roll(spark, source_dir)
 
     def valued(sales: DataFrame) -> DataFrame:
-        values = value_parcels(keep_matched(roll, sales, PARCEL), scorer)
+        values = value_parcels(keep_matched(narrow_to_keys(roll, sales, PARCEL), sales, PARCEL), scorer)
         return join_many_to_one(sales, values, PARCEL, "left").select(SALE_ID, PARCEL, "predicted")
 
     sales = arriving_sales(spark, source_dir).selectExpr(f"id AS {SALE_ID}", PARCEL)
@@ -154,6 +153,11 @@ def arriving_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_table(spark, source_dir, SALES, SALES_SCHEMA, FILES_PER_BATCH)
 
 
+def _with_parcels(sales: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Join a batch to the roll, of which only the parts with the batch's parcels are read."""
+    return join_many_to_one(sales, narrow_to_keys(parcels, sales, PARCEL), PARCEL)
+
+
 def _stored_fence(spark: SparkSession, source_dir: str, path: str, year: int) -> Fence:
     """The fence of one year's log errors, counting each sale once."""
 

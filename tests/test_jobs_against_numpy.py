@@ -1,5 +1,6 @@
 """The jobs that SQL cannot state, against plain versions in memory or against their error bounds."""
 
+import itertools
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -10,16 +11,47 @@ from parcelworks.definitions import definition_names
 from parcelworks.jobs import JOBS
 from parcelworks.models.spec import ModelSpec
 from parcelworks.operators.outliers import Tails
-from parcelworks.plans import model_selection, roll_models, valuation
-from parcelworks.plans.rules import TAIL_STAGES
+from parcelworks.plans import model_selection
 from parcelworks.plans.tables import AREA, ROLL, SALES, STRUCTURE_VALUE, VALUE
-from parcelworks.plans.valuation import CHOSEN_MODELS, LABEL
 from tests import brute_force
 from tests.made_up import home, sale, write_sources
 from tests.support import assert_same_rows, defined, run_sql
 
-TESTED_ELSEWHERE = {*definition_names(), "extract_from_database", "profile_csv_export", "run_logerror_study"}
-FAMILIES = {label: family for family, label in model_selection.FAMILY_LABELS.items()}
+TESTED_ELSEWHERE = {
+    *definition_names(),
+    "extract_from_database",
+    "profile_csv_export",
+    "run_logerror_study",
+    "run_value_study",
+}
+
+# The settings of the study are written out here, so that a change to the library's own fails a test.
+LABEL = "prop_value"
+FAMILIES = {
+    "bl_mean": "baseline",
+    "LinearRegression": "linear",
+    "LassoLars": "lasso",
+    "PolynomialFeature": "polynomial",
+    "TweedieRegressor": "tweedie",
+}
+SIZE_FEATURES = "baths_s beds_s area_s rooms_s".split()
+ALL_FEATURES = "baths_s beds_s rooms_s area_s latitude_s longitude_s la_s ventura_s age_s".split()
+SMALL_MODELS = {
+    "lr": ModelSpec.linear(SIZE_FEATURES),
+    "poly": ModelSpec.polynomial(["baths_s", "beds_s", "area_s"], 2),
+    "lasso": ModelSpec.lasso(["beds_s", "area_s", "rooms_s"], 9),
+    "tweedie": ModelSpec.tweedie(["beds_s", "area_s", "rooms_s"], power=1.75, alpha=4),
+}
+FINAL_MODELS = {
+    "lr": ModelSpec.linear(ALL_FEATURES),
+    "poly": ModelSpec.polynomial("beds_s area_s latitude_s longitude_s la_s ventura_s age_s".split(), 4),
+    "lasso": ModelSpec.lasso(ALL_FEATURES, 1),
+}
+CHOSEN_MODELS = {"small": SMALL_MODELS["poly"], "final": FINAL_MODELS["poly"]}
+GLM_SETTINGS = [f"{power}alpha={alpha}" for power in ("", "power=1.75,", "power=2,") for alpha in (1, 4, 9)]
+LINEAR_FEATURES = ["bathroomcnt", "bedroomcnt", "roomcnt", AREA, "latitude", "longitude", "yearbuilt"]
+TWEEDIE_FEATURES = ["bedroomcnt", AREA, "roomcnt"]
+TAIL_STAGES = [Tails("logerror", 0.005, 0.99), Tails(VALUE, upper=0.98), Tails(STRUCTURE_VALUE, upper=0.9965)]
 
 
 class Study:
@@ -102,10 +134,15 @@ def study(spark, request):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("name", "size"), [("model_search", 1534), ("model_search_glm", 166)])
-def test_searches(study, name, size):
+@pytest.mark.parametrize(
+    ("name", "features", "settings"),
+    [("model_search", ALL_FEATURES, ["alpha=1"]), ("model_search_glm", SIZE_FEATURES, GLM_SETTINGS)],
+)
+def test_searches(study, name, features, settings):
     report = study.run(name)
-    assert len(report.drop_duplicates(["model", "features", "params"])) == len(report) == size
+    subsets = [",".join(some) for size in range(1, 10) for some in itertools.combinations(features, size)]
+    candidates = [("None", "None"), *itertools.product(subsets, ["None", "degree=2", *settings])]
+    assert sorted(zip(report["features"], report["params"])) == sorted(candidates)
     for row in report.itertuples():
         study.assert_scores(
             reported_spec(row), train=(row.rmse_tr, row.r2_tr), validate=(row.rmse_v, row.r2_v)
@@ -122,7 +159,7 @@ def test_best_models(study):
 
 @pytest.mark.parametrize(
     ("name", "presets"),
-    [("evaluate_small_models", valuation.SMALL_MODELS), ("evaluate_final_models", valuation.FINAL_MODELS)],
+    [("evaluate_small_models", SMALL_MODELS), ("evaluate_final_models", FINAL_MODELS)],
 )
 def test_preset_models(study, name, presets):
     report = study.run(name)
@@ -203,14 +240,14 @@ def test_log_error_models(study):
 @pytest.mark.parametrize(
     ("name", "specs"),
     [
-        ("linear_regression", [ModelSpec.linear(roll_models.LINEAR_FEATURES)]),
+        ("linear_regression", [ModelSpec.linear(LINEAR_FEATURES)]),
         (
             "lasso_regression",
-            [ModelSpec.lasso(roll_models.LINEAR_FEATURES, a) for a in (1, 9, 100, 1e3, 1e4)],
+            [ModelSpec.lasso(LINEAR_FEATURES, a) for a in (1, 9, 100, 1e3, 1e4)],
         ),
         (
             "tweedie_regression",
-            [ModelSpec.tweedie(roll_models.TWEEDIE_FEATURES, p, 4) for p in (0, 1, 1.75, 2)],
+            [ModelSpec.tweedie(TWEEDIE_FEATURES, p, 4) for p in (0, 1, 1.75, 2)],
         ),
     ],
 )
@@ -287,6 +324,46 @@ def test_stable_split_of_the_roll(study):
             assert abs((county["split"] == name).sum() - expected) <= 5 * (expected * (1 - share)) ** 0.5 + 1
 
 
+def test_clusters_of_homes(study):
+    features = [f"{name}_s" for name in ("latitude", "longitude", "age", AREA)]
+    homes = study.run("cluster_homes").merge(study.defined("standardize_analysis_sets")).merge(study.homes)
+    centres = np.stack(homes.groupby("cluster")["centre"].first())
+    distances = np.linalg.norm(homes[features].to_numpy()[:, None] - centres, axis=2)
+    assert len(homes) == len(study.homes) and len(centres) == 8
+    assert homes["cluster"].tolist() == distances.argmin(axis=1).tolist()
+
+    train = homes.query("split == 'train'")
+    clusters = train.groupby("cluster")
+    assert np.linalg.norm(clusters[features].mean() - centres, axis=1).max() <= 0.01
+    errors = clusters["logerror"]
+    t = (errors.mean() - train["logerror"].mean()) / errors.sem()
+    np.testing.assert_allclose(homes[["le_mean", "t_test_t"]], np.c_[errors.mean(), t][homes["cluster"]], rtol=1e-7)
+
+
+def test_trend_bands(study):
+    train, rng = study.homes.query("split == 'train'"), np.random.default_rng(0)
+    bands = dict(list(study.run("value_trend_bands").sort_values("point").groupby("variable")))
+    assert sorted(bands) == ["age", AREA, "roomcnt"]
+    for name, band in bands.items():
+        x, y = train[name].to_numpy(), train[VALUE].to_numpy()
+        grid = np.linspace(x.min(), x.max(), 100)
+        assert_close(band[["x", "fitted"]], np.c_[grid, np.polyval(np.polyfit(x, y, 1), grid)])
+        lines = [np.polyval(np.polyfit(x[rows], y[rows], 1), grid) for rows in rng.choice(len(x), (3_000, len(x)))]
+        limits = np.quantile(lines, [0.005, 0.06, 0.94, 0.995], axis=0)
+        assert band["band_low"].between(*limits[:2]).all() and band["band_high"].between(*limits[2:]).all()
+
+
+def test_the_pruned_table_has_the_acquired_values(study):
+    pruned = study.run("pruned_single_unit_table").set_index("parcelid").sort_index()
+    gaps = study.defined("prune_single_unit_properties")
+    dropped = list(pruned.pop("dropped_columns").iloc[0])
+    kept = pruned.drop(columns=dropped)
+    assert pruned.index.tolist() == sorted(gaps["parcelid"]) and set(gaps["num_columns"]) == {kept.shape[1]}
+    assert pruned[dropped].isna().all(axis=None)
+    acquired = study.defined("acquire_properties").set_index("parcelid")
+    pd.testing.assert_frame_equal(kept, acquired.loc[kept.index, kept.columns], check_dtype=False)
+
+
 def test_wide_tables_agree_with_their_short_forms(study):
     indicators = study.run("one_hot_table").set_index("parcelid").iloc[:, 25:]
     for row in study.defined("one_hot_encode").itertuples():
@@ -320,6 +397,10 @@ def test_wide_tables_agree_with_their_short_forms(study):
         "approx_trim_outliers": 3,
         "approx_spearman_matrix": 45,
         "run_logerror_study": 9,
+        "run_value_study": 18,
+        "cluster_homes": 0,
+        "value_trend_bands": 0,
+        "pruned_single_unit_table": 0,
     }.items(),
 )
 def test_on_empty_tables(spark, empty_dir, name, size):

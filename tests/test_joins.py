@@ -1,13 +1,15 @@
 """Column selection, skew-safe joins and the latest row per key."""
 
 import itertools
+import re
 
 import pytest
 
 from parcelworks.operators import columns, joins
-from parcelworks.operators.latest import latest_per_key, merge_latest, with_later_rows
-from parcelworks.sources.stored import StoredTable
-from tests.support import assert_same_rows, largest_share, physical_plan, table, values
+from parcelworks.operators.latest import latest_per_key, merge_latest
+from parcelworks.plans import acquisition, sales
+from parcelworks.sources.ranged import RangedTable
+from tests.support import assert_same_rows, assert_same_table, defined, largest_share, physical_plan, table, values
 
 
 def test_columns_by_type_and_name(spark):
@@ -32,6 +34,35 @@ def test_a_hot_key_is_spread_and_no_row_is_lost(spark, conf, how, hot_key):
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        sales.spearman_test,
+        sales.mann_whitney_test,
+        sales.kruskal_test,
+        sales.regression_metrics,
+        sales.approx_trim_outliers,
+    ],
+)
+def test_salted_jobs_read_only_what_they_need(spark, conf, monkeypatch, awkward_dir, job):
+    counts_nulls = job is sales.approx_trim_outliers
+    expected = job(spark, awkward_dir).toArrow() if counts_nulls else defined(job.__name__, awkward_dir)
+    plans = []
+
+    def salted_join(*arguments):
+        joined = joins.join_many_to_one(*arguments, hot_rows=50)
+        plans.append(physical_plan(joined))
+        return joined
+
+    conf("spark.sql.maxMetadataStringLength", 1_000)
+    monkeypatch.setattr(acquisition, "join_many_to_one", salted_join)
+    assert_same_table(job(spark, awkward_dir), expected)
+    (plan,) = plans
+    filters, columns = re.search(r"predictions_2017.*PushedFilters: \[(.*)\], ReadSchema: (.*)", plan).groups()
+    assert "_salt" in plan and columns == "struct<parcelid:bigint,logerror:double>"
+    assert ("IsNotNull(logerror)" in filters) != counts_nulls
+
+
 @pytest.fixture
 def coded(spark):
     return table(spark, id=range(4), code=[1, 2, 99, None])
@@ -57,6 +88,22 @@ def test_only_tiny_lookups_are_inlined(spark, coded, size):
     ] + [None]
 
 
+@pytest.mark.parametrize("size", [joins.INLINE_ROWS, joins.INLINE_ROWS + 1])
+def test_a_repeated_lookup_key_is_refused_at_any_size(spark, coded, size):
+    lookup = spark.range(size).selectExpr("greatest(id, 1) AS code", "string(id) AS name")
+    with pytest.raises(ValueError, match="code has a key more than once"):
+        joins.describe_codes(coded, {"code": lookup})
+
+
+@pytest.mark.parametrize(("limit", "pushed", "kept"), [(3, "In(code", 3), (2, "LessThanOrEqual(code,99)", 99)])
+def test_a_batchs_keys_reach_the_scan(spark, conf, monkeypatch, tmp_path, coded, limit, pushed, kept):
+    conf("spark.sql.maxMetadataStringLength", 1_000)
+    monkeypatch.setattr(joins, "LISTED_KEYS", limit)
+    spark.range(500).toDF("code").write.parquet(str(tmp_path / "codes"))
+    narrowed = joins.narrow_to_keys(spark.read.parquet(str(tmp_path / "codes")), coded, "code")
+    assert pushed in physical_plan(narrowed) and narrowed.count() == kept
+
+
 def test_matched_rows_are_kept_once(spark, coded):
     assert values(joins.keep_matched(coded, table(spark, code=[2, 2, 5, None]), "code"), "id") == [1]
 
@@ -80,18 +127,28 @@ def test_merging_does_not_depend_on_the_order_of_loads(spark, tmp_path):
         table(spark, key=[2], day=[4]),
     ]
     for number, order in enumerate(itertools.islice(itertools.permutations(loads), 0, 6, 2)):
-        stored = StoredTable(spark, tmp_path / str(number))
+        stored = RangedTable(spark, tmp_path / str(number), "key", file_rows=2)
         for load in (*order, order[0]):
-            merge_latest(stored, load, "key", ["day"])
+            merge_latest(stored, load, ["day"])
         assert_same_rows(stored.read().collect(), [(1, 9), (2, 5), (3, 1)])
 
 
-@pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
-def test_only_a_measured_load_is_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    current = table(spark, key=[1, 2, 3, None], day=[5, 5, 5, 5])
-    merged = with_later_rows(
-        current, table(spark, key=[1, 1, 2, 4, None], day=[7, 9, 1, 1, 6]), "key", ["day"]
-    )
-    assert ("Broadcast" in physical_plan(merged)) == bool(limit)
-    assert_same_rows(merged.collect(), [(1, 9), (2, 5), (3, 5), (4, 1), (None, 6)])
+def test_a_small_load_rewrites_only_the_file_that_it_touches(spark, tmp_path):
+    stored = RangedTable(spark, tmp_path, "key", file_rows=100)
+    merge_latest(stored, spark.range(1_000).selectExpr("nullif(id, 0) AS key", "5L AS day"), ["day"])
+    before = set(stored.read().inputFiles())
+    merge_latest(stored, table(spark, key=[456], day=[9]), ["day"])
+    after = set(stored.read().inputFiles())
+    assert len(before) == 10 and len(before - after) == len(after - before) == 1
+
+    merge_latest(stored, table(spark, key=[None, 456, 999], day=[6, 7, 4]), ["day"])
+    assert stored.read().count() == 1_000
+    assert_same_rows(stored.read().where("day != 5").collect(), [(None, 6), (456, 9)])
+
+
+def test_small_loads_leave_no_small_files_behind(spark, tmp_path):
+    stored = RangedTable(spark, tmp_path, "key", file_rows=100)
+    for key in range(4):
+        merge_latest(stored, table(spark, key=[key], day=[1]), ["day"])
+    assert stored.read().count() == 4 and len(stored.read().inputFiles()) == 1
+    assert len(list(tmp_path.glob("files-*"))) == 2

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from parcelworks.plans.acquisition import extract_from_database
+from parcelworks.plans.error_study import zip_logerror_t_tests
 from parcelworks.plans.preparation import wrangle_properties
 from parcelworks.plans.roll_profile import profile_csv_export
 from parcelworks.plans.tables import SALES, SOURCE_TABLES
@@ -57,6 +58,14 @@ def test_types_are_inferred_from_all_fields(spark, tmp_path):
         read_csv(spark, tmp_path / "export.csv", overrides={"misspelt": "string"})
 
 
+def test_one_large_file_without_line_breaks_is_read_by_many_tasks(spark, conf, tmp_path):
+    conf("spark.sql.files.maxPartitionBytes", 10_000)
+    (tmp_path / "export.csv").write_text("id,name\n" + "".join(f'{n},"a, b"\n' for n in range(5_000)))
+    export = read_csv(spark, tmp_path / "export.csv", multiline=False)
+    assert export.select(F.spark_partition_id()).distinct().count() > 3
+    assert values(export, "id") == list(range(5_000))
+
+
 def test_an_export_is_profiled_with_its_codes_as_text(spark, tmp_path):
     (tmp_path / "roll.csv").write_text('parcelid,fips,roomcnt,buildingclassdesc\n1,6037,2.0,\n2,,,"a\nb"\n')
     assert profile_csv_export(spark, str(tmp_path)).collect() == [
@@ -91,6 +100,10 @@ def test_wrangling_can_start_from_a_database(spark, database, awkward_dir):
     assert_same_table(wrangle_properties(spark, database.url), defined("wrangle_properties", awkward_dir))
 
 
+def test_a_study_can_start_from_a_database(spark, database, awkward_dir):
+    assert_same_table(zip_logerror_t_tests(spark, database), defined("zip_logerror_t_tests", awkward_dir))
+
+
 def test_database_reads_are_sliced_and_filtered_at_the_source(spark, database):
     sales = database.read(spark, SALES, slice_by="id")
     assert sales.select(F.spark_partition_id()).distinct().count() == 3
@@ -154,8 +167,9 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark):
     assert not inner.exists() and outer.count() == 9
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local[*]"])
+def test_the_shared_folder_comes_from_the_settings_alone(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     assert work_dir(
         SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///w/"})
     ) == "hdfs:///w/parcelworks"

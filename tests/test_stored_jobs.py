@@ -4,12 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcelworks.cli import main
+from parcelworks.jobs import JOBS
 from parcelworks.plans.acquisition import acquire_properties, cached_extract, read_acquired
 from parcelworks.plans.error_study import run_logerror_study
 from parcelworks.plans.preparation import SparseColumnError, prepare_properties_keyed, wrangle_properties
 from parcelworks.plans.sales import merge_sales_loads
 from parcelworks.plans.tables import ROLL, read_sales
 from parcelworks.plans.valuation import score_property_roll
+from parcelworks.sources.ranged import RangedTable
 from parcelworks.sources.stored import StoredTable
 from tests.made_up import deliver_sales, home, sale, write_sources
 from tests.support import assert_same_rows, assert_same_table, defined, physical_plan, values
@@ -84,6 +86,39 @@ def test_the_study_resumes_where_it_stopped(spark, awkward_dir, tmp_path):
         assert_same_table(stored.select(compared), expected.select(compared))
 
 
+def test_the_value_study_and_its_jobs_need_nothing_but_the_extract(spark, awkward_dir, tmp_path):
+    extract, output, gone = (str(tmp_path / name) for name in ("extract", "out", "no sources"))
+    cached_extract(spark, awkward_dir, extract)
+    scores = JOBS["run_value_study"](spark, gone, extract, output).collect()
+    interrupt(tmp_path / "out" / "evaluate_holdout")
+    assert_same_rows(JOBS["run_value_study"](spark, gone, extract, output).collect(), scores)
+
+    def stored(name):
+        return StoredTable(spark, f"{output}/{name}").read()
+
+    for name in "value_trend_report value_location_report value_distribution build_model_table mean_baseline".split():
+        assert_same_table(stored(name), defined(name, awkward_dir))
+    assert_same_table(stored("evaluate_final_models"), JOBS["evaluate_final_models"](spark, awkward_dir).toArrow())
+    assert_same_table(stored("model_search"), JOBS["model_search"](spark, gone, extract_dir=extract).toArrow())
+    from_extract = JOBS["zip_logerror_t_tests"](spark, gone, extract_dir=extract)
+    assert_same_table(from_extract, defined("zip_logerror_t_tests", awkward_dir))
+
+    sizes = defined("split_analysis_sets", awkward_dir).to_pandas()["split"].value_counts()
+    lasso = stored("evaluate_final_models").where("model = 'lasso'").first()
+    assert len({row[:3] for row in scores}) == len(scores) == 18 and all(row.n == sizes[row.split] for row in scores)
+    assert ("final", "lasso", "validate", sizes["validate"], lasso.rmse_v, lasso.r2_v) in scores
+    assert stored("model_search_glm").count() == 166 and stored("predicted_vs_actual").count() == 2 * sizes["test"]
+
+
+def test_the_command_line_passes_the_year_and_the_extract(spark, tmp_path):
+    sales = [sale(1, 1), sale(2, 2, date="2016-12-31"), sale(3, 3, date="2016-01-01")]
+    source = write_sources(tmp_path / "in", [home(1), home(2), home(3)], sales)
+    target = str(tmp_path / "homes")
+    main(["trim_outliers_iqr", source, "--year", "2016", "--extract-dir", str(tmp_path), "--save", target])
+    assert_same_rows(spark.read.parquet(target).select("parcelid", "age").collect(), [(2, 36.0), (3, 36.0)])
+    assert (tmp_path / "2016.parquet").is_dir()
+
+
 def test_a_stored_model_is_not_fitted_again(spark, awkward_dir, tmp_path):
     first = score_property_roll(spark, awkward_dir, str(tmp_path / "out")).toArrow()
     parcels = pq.read_table(f"{awkward_dir}/{ROLL}.parquet").to_pylist()
@@ -96,8 +131,8 @@ def test_loads_merge_into_the_latest_sales(spark, awkward_dir, tmp_path):
     late, early, overlapping = (
         sales.where(part) for part in ("id >= 700", "id < 300", "id BETWEEN 200 AND 800")
     )
-    merge_sales_loads(StoredTable(spark, tmp_path), [late, early])
-    merged = merge_sales_loads(StoredTable(spark, tmp_path), [overlapping, early])
+    merge_sales_loads(RangedTable(spark, tmp_path, "parcelid", file_rows=64), [late, early])
+    merged = merge_sales_loads(RangedTable(spark, tmp_path, "parcelid", file_rows=64), [overlapping, early])
     assert_same_table(merged, defined("latest_sales_of_year", awkward_dir))
 
 

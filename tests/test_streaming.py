@@ -7,8 +7,11 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from parcelworks.sources import ranged
+from parcelworks.sources.ranged import RangedTable
 from parcelworks.sources.stored import StoredTable
 from parcelworks.streaming import sales as streams
+from parcelworks.streaming.batches import CheckpointMismatchError
 from tests.made_up import awkward_tables, deliver_sales, home, sale, write_sources
 from tests.support import assert_same_rows, assert_same_table, defined, values
 
@@ -54,6 +57,37 @@ def test_a_failed_batch_is_stored_exactly_once(spark, tmp_path, monkeypatch, job
     assert_same_table(job(spark, source, output), defined(job.__name__, source))
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_table_and_its_checkpoint_cannot_be_parted(spark, tmp_path, job):
+    source, output = write_sources(tmp_path / "source", [home(1), home(2)], [sale(1, 1)]), tmp_path / "out"
+    job(spark, source, str(output))
+    deliver_sales(source, [sale(2, 2, 0.5)])
+    for part in list(output.iterdir()):
+        away = part.rename(tmp_path / "away")
+        with pytest.raises(CheckpointMismatchError):
+            job(spark, source, str(output))
+        away.rename(part)
+    assert_same_table(job(spark, source, str(output)), defined(job.__name__, source))
+
+
+def test_one_sale_reads_and_rewrites_one_file_of_the_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranged, "FILE_ROWS", 50)
+    source = write_sources(tmp_path / "source", [home(1)], [sale(2 * number, 1) for number in range(400)])
+    streams.stream_extract_sales(spark, source, str(tmp_path / "out"))
+    ledger = RangedTable(spark, tmp_path / "out" / "ledger", "transaction_id")
+    before, read, read_near = set(ledger.read().inputFiles()), [], RangedTable.read_near
+
+    def watched(table, load):
+        near = read_near(table, load)
+        read.extend(near.inputFiles())
+        return near
+
+    monkeypatch.setattr(RangedTable, "read_near", watched)
+    deliver_sales(source, [sale(333, 1), sale(334, 1)])
+    assert streams.stream_extract_sales(spark, source, str(tmp_path / "out")).count() == 401
+    assert len(before) == 8 and len(read) == 1 and before - set(ledger.read().inputFiles()) == set(read)
+
+
 def test_alerts_keep_their_first_fences(spark, tmp_path):
     last_year = [sale(i, 1, error, "2016-05-05") for i, error in enumerate([1.0, 2.0, 3.0, 10.0])]
     this_year = [sale(10, 1, 9.25), sale(11, 1, 9.5), sale(12, 1, None)]
@@ -89,11 +123,11 @@ def test_a_stream_with_an_interval_picks_up_new_files(spark, tmp_path):
     source = write_sources(tmp_path / "source", [home(1)], [sale(1, 1)])
     arguments = (spark, source, str(tmp_path / "out"), "200 milliseconds")
     runner = threading.Thread(target=streams.stream_acquire_properties, args=arguments)
-    table = StoredTable(spark, tmp_path / "out" / "table")
+    table = RangedTable(spark, tmp_path / "out" / "table", "parcelid")
     runner.start()
     try:
         deadline = time.monotonic() + 120
-        while not table.exists() and time.monotonic() < deadline:
+        while table.last_number() is None and time.monotonic() < deadline:
             time.sleep(0.1)
         deliver_sales(source, [sale(2, 1, date="2017-07-07")])
         spark.streams.active[0].processAllAvailable()
