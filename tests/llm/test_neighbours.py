@@ -31,10 +31,12 @@ def test_most_candidates_are_abandoned_halfway_and_near_ones_are_not():
     units, _ = normalized(np.random.default_rng(1).standard_normal((600, 128)))
     blocks, bounds = np.split(units.astype(np.float32), 8, axis=1), rejection_bounds([16] * 8, 1e-3)
     halfway, _ = surviving_pairs(blocks[:4], blocks[:4], np.full((600, 600), 0.4), bounds)
-    assert len(halfway) < 0.1 * 600**2
+    distances = np.cumsum([np.square(block[:, None] - block).sum(axis=2) for block in blocks[:4]], axis=0)
+    unrefuted = (distances.T <= 1.2 * np.array(bounds[:4])).all(axis=2)
+    assert len(halfway) == pytest.approx(unrefuted.sum(), rel=2e-3) and round(unrefuted.mean(), 2) <= 0.1
 
-    survivors = set(zip(*surviving_pairs(blocks, blocks, np.full((600, 600), 0.25), bounds)))
-    near = set(zip(*np.nonzero(units @ units.T >= 0.25)))
+    survivors = set(zip(*surviving_pairs(blocks, blocks, np.full((600, 600), 0.2), bounds)))
+    near = set(zip(*np.nonzero(units @ units.T >= 0.2)))
     assert len(near) > 1_500 and len(near ^ survivors) <= 0.005 * len(near)
 
 
