@@ -1,4 +1,4 @@
-"""Texts as sentences of plain lower-case words."""
+"""Texts as sentences, and sentences as sets of plain lower-case words."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ class Sentences(NamedTuple):
 
     vocabulary: pa.Array
     words: np.ndarray
-    """The number in ``vocabulary`` of every word of every sentence."""
+    """The number in ``vocabulary`` of each distinct word of every sentence."""
     first_word: np.ndarray
     """The offsets of the sentences in ``words``."""
     first_sentence: np.ndarray
@@ -54,9 +54,11 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     natural = np.flatnonzero(opens[kept])
     place = ranges(0, np.diff(natural, append=len(words)))
-    first_word = np.flatnonzero(place % MAX_SENTENCE_WORDS == 0)
-    first_sentence = np.searchsorted(starts[kept][first_word], offsets)
-    return Sentences(vocabulary, words, np.append(first_word, len(words)), first_sentence)
+    opens = place % MAX_SENTENCE_WORDS == 0
+    uses = np.sort(np.cumsum(opens) << 32 | words)
+    uses = uses[run_starts(uses)]
+    first_word = np.append(np.flatnonzero(run_starts(uses >> 32)), len(uses))
+    return Sentences(vocabulary, uses & (2**32 - 1), first_word, np.searchsorted(starts[kept][opens], offsets))
 
 
 def _join_spelled_out(

@@ -12,18 +12,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from parcelworks.llm.arrays import flat_bytes, mix, owners_of, ranges, run_starts
+from parcelworks.llm.arrays import flat_bytes, mix, offsets_of, owners_of, ranges, run_starts
 from parcelworks.llm.tasks import bounded_slices
 
 # A subsequence's weight falls by this factor for each skipped letter, and is pruned beyond two.
 DECAY = 0.7
 MAX_SKIPPED = 2
-# The normalised kernel is raised to this power, which silences chance overlaps between unrelated words.
-SHARPNESS = 3
 
 _GAPS = [(first, second) for first in range(MAX_SKIPPED + 1) for second in range(MAX_SKIPPED + 1 - first)]
 _GAP_WEIGHTS = np.array([DECAY ** sum(gaps) for gaps in _GAPS])
-_GAP_BITS, _FEATURE_BITS, _FILTER_BITS = 3, 40, 20
+_GAP_BITS, _FEATURE_BITS = 3, 40
+_SLOTS = 2**17
 _LETTERS_AT_ONCE = 2**12
 
 
@@ -33,13 +32,11 @@ class SubsequenceKernel:
     def __init__(self, landmarks: Sequence[str]):
         self.size = len(landmarks)
         landmark, features, weights = _subsequences(pa.array(landmarks, pa.string()))
-        order = np.argsort(features, kind="stable")
-        self._landmark, self._weights = landmark[order], weights[order]
-        self._features, self._first, self._counts = np.unique(
-            features[order], return_index=True, return_counts=True
-        )
-        self._may_know = np.zeros(2**_FILTER_BITS, bool)
-        self._may_know[self._features >> (_FEATURE_BITS - _FILTER_BITS)] = True
+        slots = features & (_SLOTS - 1)
+        order = np.argsort(slots, kind="stable")
+        self._landmark, self._features, self._weights = landmark[order], features[order], weights[order]
+        self._counts = np.bincount(slots, minlength=_SLOTS).astype(np.int32)
+        self._starts = offsets_of(self._counts)
 
     def similarities(self, words: pa.Array) -> np.ndarray:
         """A row per word and a column per landmark, from 0 to 1."""
@@ -53,17 +50,17 @@ class SubsequenceKernel:
         """The rows of `similarities`, some at a time."""
         for some in bounded_slices(flat_bytes(words)[1], _LETTERS_AT_ONCE):
             word, features, weights = _subsequences(words[some])
-            likely = np.flatnonzero(self._may_know[features >> (_FEATURE_BITS - _FILTER_BITS)])
-            entry = np.searchsorted(self._features[:-1], features[likely])
-            counts = self._counts[entry] * (self._features[entry] == features[likely])
-            ours, theirs = np.repeat(likely, counts), ranges(self._first[entry], counts)
-            cells, products = word[ours] * self.size + self._landmark[theirs], weights[ours] * self._weights[theirs]
+            slots = features & (_SLOTS - 1)
+            known = np.flatnonzero(self._counts[slots] > 0)
+            counts = self._counts[slots[known]]
+            ours, theirs = np.repeat(known, counts), ranges(self._starts[slots[known]], counts)
+            cells = word[ours] * self.size + self._landmark[theirs]
+            products = weights[ours] * self._weights[theirs] * (features[ours] == self._features[theirs])
             rows = some.stop - some.start
             cosines = np.bincount(cells, products, rows * self.size).reshape(rows, self.size)
-            sharpened = cosines.astype(np.float64)
-            for _ in range(SHARPNESS - 1):
-                sharpened *= cosines
-            yield sharpened
+            # Cubing keeps it a kernel, and silences chance overlaps between unrelated words.
+            cosines *= cosines * cosines
+            yield cosines
 
 
 def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,5 +85,6 @@ def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys = packed >> _GAP_BITS
     distinct = run_starts(keys)
     weights = np.bincount(np.cumsum(distinct) - 1, _GAP_WEIGHTS[packed & (2**_GAP_BITS - 1)])
-    word, features = np.divmod(keys[distinct], 2**_FEATURE_BITS)
+    keys = keys[distinct]
+    word, features = keys >> _FEATURE_BITS, keys & (2**_FEATURE_BITS - 1)
     return word, features, weights / np.sqrt(np.bincount(word, weights**2))[word]

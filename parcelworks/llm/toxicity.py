@@ -3,7 +3,7 @@
 The kernel between two sentences is the sum of the string kernel over their pairs of words. The
 Nyström method reduces it to a sentence's similarity with a few landmark words, so scoring costs
 one kernel row per distinct word. Labels may belong to sentences or to longer texts: every sentence
-of a clean text is clean, and the worst sentence of a toxic text is toxic.
+of a clean text is clean, and those of a toxic text that the model finds suspect are toxic.
 """
 
 from __future__ import annotations
@@ -26,9 +26,15 @@ from parcelworks.llm.tasks import Columns, bounded_slices, map_texts, text_of, t
 from parcelworks.sources.literal import literal_table
 
 _SLICE_BYTES = 4 * 2**20
-_TRAINING_ROUNDS = 3
+_TRAINING_ROUNDS = 2
+_SUSPECT_MARGIN = -0.5
+_SUSPECTS_PER_TEXT = 4
 _CANDIDATES_PER_LANDMARK = 32
 _LONGEST_LANDMARK = 40
+# A landmark must explain this much of a toxic text that the landmarks before it leave unexplained.
+_LEAST_MERIT = 0.5
+# Chance lifts fewer than one word in a million to this log-likelihood ratio.
+_PROOF = 14.0
 _DISGUISED_COST_SHARE = 0.1
 _WORDS_AT_ONCE = 2**13
 
@@ -59,17 +65,15 @@ class ToxicityModel:
         return F.arrow_udf(score, "double")(text_of(text_col))
 
     def judge(self, texts: Sentences) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's worst sentence, or -1, and two figures: how bad that one is, and how bad all are."""
+        """Every sentence's margin, and two figures per text: how bad its worst sentence is, and all are."""
         values = SubsequenceKernel(self.landmarks).weighted_sums(texts.vocabulary, np.array(self.weights))
         margins = self.bias + np.add.reduceat(values[texts.words], texts.first_word[:-1])
         counts = np.diff(texts.first_sentence)
-        worst, evidence = np.full(len(counts), -1), np.tile([np.tanh(-0.5), 0.0], (len(counts), 1))
-        filled = np.flatnonzero(counts)
-        starts = texts.first_sentence[filled]
-        worst[filled] = np.lexsort((-margins, owners_of(counts)))[starts]
-        evidence[filled, 0] = np.tanh(margins[worst[filled]] / 2)
-        evidence[filled, 1] = np.sqrt(np.add.reduceat((margins + 0.5).clip(0, 1), starts) / counts[filled])
-        return worst, evidence
+        evidence, filled = np.tile([np.tanh(-0.5), 0.0], (len(counts), 1)), np.flatnonzero(counts)
+        starts, suspicion = texts.first_sentence[filled], (margins - _SUSPECT_MARGIN).clip(0, 1)
+        evidence[filled, 0] = np.tanh(np.maximum.reduceat(margins, starts) / 2)
+        evidence[filled, 1] = np.sqrt(np.add.reduceat(suspicion, starts) / counts[filled])
+        return margins, evidence
 
 
 def train_toxicity_model(
@@ -98,20 +102,21 @@ def train_toxicity_model(
     kernel = SubsequenceKernel(words)
     strengths, axes = np.linalg.eigh(kernel.similarities(pa.array(words)))
     nystrom_map = axes[:, strengths > 1e-8] / np.sqrt(strengths[strengths > 1e-8])
-    model = ToxicityModel(words, (2.0,) * len(insults) + (0.0,) * len(look_alikes), -1.0)
+    # The first guess is that the insults make a sentence toxic, and that their look-alikes don't.
+    guess = axes / (strengths + 0.1) @ axes.T @ np.repeat([2.0, 0.0], [len(insults), len(look_alikes)])
+    model = ToxicityModel(words, tuple(guess.tolist()), -1.0)
     clean: set[str] = set()
-    for turn in range(_TRAINING_ROUNDS + 1):
-        positive, sentences, evidence = _worst_sentences(examples, model)
-        if turn == _TRAINING_ROUNDS:
-            break
-        # Clean sentences are kept over the rounds, as each was once the hardest of its text.
-        clean.update(sentences[~positive])
-        witnesses = sorted(set(sentences[positive]) - {""})
+    for _ in range(_TRAINING_ROUNDS):
+        suspects = _examine(examples, model).select("toxic", F.explode("sentences")).collect()
+        # Clean sentences are kept over the rounds, as each was once among the hardest of its text.
+        clean.update(sentence for is_toxic, sentence in suspects if not is_toxic)
+        witnesses = sorted({sentence for is_toxic, sentence in suspects if is_toxic})
         features = _embed([*witnesses, *_disguised(witnesses, set(insults)), *sorted(clean)], kernel, nystrom_map)
         kinds = np.repeat([0, 1, 2], [len(witnesses), len(witnesses), len(clean)])
         weights, bias = fit_svm(features, kinds < 2, cost * np.where(kinds == 1, _DISGUISED_COST_SHARE, 1.0))
         model = ToxicityModel(words, tuple((nystrom_map @ weights).tolist()), bias)
-    return replace(model, calibration=tuple(fit_platt(evidence, positive).tolist()))
+    positive, *evidence = map(np.array, _examine(examples, model).drop("sentences").toArrow().columns)
+    return replace(model, calibration=tuple(fit_platt(np.column_stack(evidence), positive).tolist()))
 
 
 def _examples(
@@ -149,7 +154,7 @@ def _choose_landmarks(examples: DataFrame, toxic_share: float, count: int) -> tu
         uses.where(F.length("word").between(1, _LONGEST_LANDMARK))
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-        .where("toxic + clean > 1 OR toxic > 0")
+        .where("toxic + clean > 1")
     )
     # The log-likelihood ratio of "nine in ten texts with this word are toxic" against "it tells nothing".
     marked = max(0.9, (1 + toxic_share) / 2)
@@ -163,8 +168,9 @@ def _choose_landmarks(examples: DataFrame, toxic_share: float, count: int) -> tu
     numbers = literal_table(examples.sparkSession, numbered, "word string, number int")
     found = uses.where("toxic").join(F.broadcast(numbers), "word").groupBy("example")
     bags = found.agg(F.sort_array(F.collect_set("number")).alias("numbers")).toArrow().sort_by("example")
-    penalties = np.array([row.clean for row in suspects]) * loss / gain
-    insults = [suspects[number].word for number in _cover(bags["numbers"], penalties, count - count // 4)]
+    support, doubt = np.reshape([(row.toxic * gain, row.clean * loss) for row in suspects], (-1, 2)).T
+    picks = _cover(bags["numbers"], 1 - (doubt + gain) / support, support - doubt >= _PROOF, count - count // 4)
+    insults = [suspects[number].word for number in picks]
     if not insults:
         return [], []
     blocks = SubsequenceKernel(insults).blocks(pa.array(common, pa.string()))
@@ -172,36 +178,46 @@ def _choose_landmarks(examples: DataFrame, toxic_share: float, count: int) -> tu
     return insults, [common[number] for number in np.argsort(-likeness, kind="stable")[: count // 4]]
 
 
-def _cover(bags: pa.ChunkedArray, penalties: np.ndarray, count: int) -> list[int]:
-    """Pick words greedily. A text counts half after each pick in it, so near copies can't take all picks."""
+def _cover(bags: pa.ChunkedArray, trust: np.ndarray, proven: np.ndarray, count: int) -> list[int]:
+    """Pick words greedily, by the toxic texts that they occur in.
+
+    A text counts half after each pick in it, so a group of near copies can't take all picks. A word
+    that chance could have singled out gets credit only for texts that nothing explains yet.
+    """
     words, offsets = flat_lists(bags)
     words, texts = words.to_numpy(), owners_of(np.diff(offsets))
     need, picked = np.ones(len(offsets) - 1), []
-    for _ in range(min(count, len(penalties))):
-        uses = np.bincount(words, minlength=len(penalties))
-        merits = np.bincount(words, need[texts], len(penalties)) * (1 - (penalties + 0.9) / np.maximum(uses, 1))
+    for _ in range(min(count, len(trust))):
+        credit = np.where(proven[words], need[texts], need[texts] == 1)
+        merits = np.bincount(words, credit, len(trust)) * trust
         merits[picked] = -np.inf
-        if merits.max() <= 0:
+        if merits.max() < _LEAST_MERIT:
             break
         picked.append(int(merits.argmax()))
         need[texts[words == picked[-1]]] /= 2
     return picked
 
 
-def _worst_sentences(examples: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each example's label, its worst sentence under ``model``, and the model's evidence against it."""
+def _examine(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each example's label, the model's evidence against it, and its worst and first few suspect sentences."""
 
     def examine(rows: pa.RecordBatch) -> Columns:
         texts = split_sentences(rows["text"])
-        worst, evidence = model.judge(texts)
-        lengths = np.append(np.diff(texts.first_word), 0)[worst]
-        words = texts.vocabulary.take(texts.words[ranges(texts.first_word[worst], lengths)])
-        return rows["toxic"], list_cells(words, offsets_of(lengths)), *evidence.T
-
-    schema = "toxic boolean, words array<string>, worst double, overall double"
-    found = map_texts(examples, examine, schema, _SLICE_BYTES).withColumn("words", F.array_join("words", " "))
-    positive, sentences, *evidence = (part.to_numpy() for part in found.toArrow().columns)
-    return positive, sentences, np.column_stack(evidence)
+        margins, evidence = model.judge(texts)
+        counts = np.diff(texts.first_sentence)
+        text, chosen = owners_of(counts), margins > _SUSPECT_MARGIN
+        before = offsets_of(chosen)
+        chosen &= before[:-1] - before[texts.first_sentence[text]] < _SUSPECTS_PER_TEXT
+        chosen[np.lexsort((-margins, text))[texts.first_sentence[:-1][counts > 0]]] = True
+
+        lengths = np.diff(texts.first_word)[chosen]
+        words = texts.vocabulary.take(texts.words[ranges(texts.first_word[:-1][chosen], lengths)])
+        sentences = [" ".join(sorted(own)) for own in list_cells(words, offsets_of(lengths)).to_pylist()]
+        by_text = list_cells(pa.array(sentences, pa.string()), offsets_of(chosen)[texts.first_sentence])
+        return rows["toxic"], *evidence.T, by_text
+
+    schema = "toxic boolean, worst double, overall double, sentences array<string>"
+    return map_texts(examples, examine, schema, _SLICE_BYTES)
 
 
 def _embed(sentences: list[str], kernel: SubsequenceKernel, nystrom_map: np.ndarray) -> np.ndarray:

@@ -63,8 +63,8 @@ def test_the_kernel_counts_gapped_subsequences(words, landmarks):
 def test_sentences_and_disguised_words():
     texts = split_sentences(pa.array(["You f.o.o.l, a b c! F O O L\nÉ, ja", "", "on " * 40]))
     words = texts.vocabulary.take(texts.words).to_pylist()
-    sentences = [" ".join(words[start:stop]) for start, stop in itertools.pairwise(texts.first_word)]
-    assert sentences == ["you fool a b c", "fool", "é ja", " ".join(["on"] * 32), " ".join(["on"] * 8)]
+    sentences = [" ".join(sorted(words[start:stop])) for start, stop in itertools.pairwise(texts.first_word)]
+    assert sentences == ["a b c fool you", "fool", "ja é", "on", "on"]
     assert texts.first_sentence.tolist() == [0, 3, 3, 5]
 
 
