@@ -10,6 +10,7 @@ import itertools
 import json
 import logging
 import math
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -177,6 +178,8 @@ def _numbered_within_length(rows: DataFrame, counts: dict[int, int]) -> DataFram
 
 def _tokenizer(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids, end to end, and the offsets of those."""
+    # A task has one core. The library's own threads would only each keep a cache that is never freed.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
