@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelworks.llm.page_furniture import find_furniture
 from parcelworks.llm.page_tree import HEADINGS, INLINE, Page, parse_page
 from parcelworks.llm.tasks import text_of
 
@@ -21,6 +22,8 @@ from parcelworks.llm.tasks import text_of
 _FURTHER_REGION_SHARE = 0.5
 # Elements that hold running text. They are parts of an article, never the whole.
 _PROSE = HEADINGS | INLINE | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+# Short articles have no larger sums than notices, so standing beside the title counts this many times.
+_TITLE_BONUS = 3
 _MAY_LIST_LINKS = frozenset("div dl ol section table ul".split())
 
 
@@ -56,42 +59,46 @@ class Densities:
     """The composite text density of every element of a page, and the sums over their children."""
 
     def __init__(self, page: Page):
-        self._elements = elements = page.elements
-        own = [0] * len(elements)
+        self._page, self._elements = page, page.elements
+        own = [0] * len(page.elements)
         for number, text in page.pieces:
-            if not elements[number].hidden:
+            if not page.elements[number].hidden:
                 own[number] += len(text.strip())
-        self._dropped = self._furniture(own)
-        own = [0 if dropped else size for size, dropped in zip(own, self._dropped)]
+        self._dropped = find_furniture(page, own)
         shown = [not dropped for dropped in self._dropped]
-        own_links = [size * element.in_link for size, element in zip(own, elements)]
-        anchors = [element.tag == "a" and element.in_link and seen for element, seen in zip(elements, shown)]
+        own = [size * seen for size, seen in zip(own, shown)]
+        own_links = [size * element.in_link for size, element in zip(own, page.elements)]
+        anchors = (element.tag == "a" and element.in_link and seen for element, seen in zip(page.elements, shown))
 
-        self.characters, self.link_characters = self._totals(own), self._totals(own_links)
-        tags = [max(count - 1, 1) for count in self._totals(shown)]
+        self.characters, self.link_characters = page.totals(own), page.totals(own_links)
+        tags = [max(count - 1, 1) for count in page.totals(shown)]
         self._body_link_share = self.link_characters[0] / max(self.characters[0], 1)
-        self.density = list(map(self._composite, self.characters, tags, self.link_characters, self._totals(anchors)))
+        self.density = list(map(self._composite, self.characters, tags, self.link_characters, page.totals(anchors)))
 
         # Text that stands directly in a container counts as one more child.
         self.density_sum = [self._composite(size, 1, links, 0) for size, links in zip(own, own_links)]
-        for element, density in zip(elements[1:], self.density[1:]):
+        for element, density in zip(page.elements[1:], self.density[1:]):
             self.density_sum[element.parent] += density
+        self._title_in = self._titles()
         self._heart_of = self._hearts()
-        self.threshold = min(self.density[number] for number in self._path_to(self._heart_of[0]))
+        self.threshold = min(self.density[number] for number in page.path_to(self._heart_of[0]))
 
     def content_regions(self) -> list[int]:
-        """The elements that hold the article: the densest, and others that pass the threshold."""
+        """The elements that hold the article: the one with the largest sum, and others that pass the threshold."""
         elements, heart = self._elements, self._heart_of[0]
         if declared := self._declared_article(heart):
             return declared
-        regions, reached = [heart], [True] * len(elements)
-        for number, element in enumerate(elements[1:], 1):
-            reached[number] = reached[element.parent] and self.density[number] >= self.threshold
-            best = self._heart_of[number]
-            if reached[number] and self._weight(best) >= _FURTHER_REGION_SHARE * self._weight(heart) > 0:
-                regions.append(best)
-        beside = range(elements[heart].parent + 1, heart) if heart else ()
-        return regions + [at for at in beside if elements[at].tag == "h1" and not self._dropped[at]]
+        scope = next((number for number in self._page.path_to(heart) if number in self._title_in), 0)
+        regions, reached = {heart, *self._companions(scope, heart)}, {0}
+        for number, element in enumerate(elements):
+            if element.parent in reached and self.density[number] >= self.threshold:
+                reached.add(number)
+        for region in {self._heart_of[number] for number in reached}:
+            is_large = self._weight(region) >= _FURTHER_REGION_SHARE * self.density_sum[heart] > 0
+            # Beyond the element that holds the title, only plain running text can continue an article.
+            if is_large and scope < region and (region < elements[scope].end or self._is_running_text(region)):
+                regions.add(region)
+        return sorted(regions)
 
     def is_clutter(self, number: int) -> bool:
         """Whether an element within the article is furniture, or a thin list of links."""
@@ -113,7 +120,7 @@ class Densities:
 
     def _declared_article(self, heart: int) -> list[int]:
         """Where markup names the article around or within the densest element, it gives the bounds."""
-        elements, path = self._elements, self._path_to(heart)
+        elements, path = self._elements, self._page.path_to(heart)
         if around := [number for number in path if elements[number].tag == "article"]:
             return around[-1:]
         within = range(heart + 1, elements[heart].end)
@@ -125,15 +132,29 @@ class Densities:
                 return [at for at in candidates if self.characters[at] >= _FURTHER_REGION_SHARE * largest]
         return []
 
-    def _furniture(self, own: list[int]) -> list[bool]:
-        """Which elements are left out. A suspect stays if it wraps the page's heading and most of its text."""
-        elements, sizes = self._elements, self._totals(own)
-        titles = self._totals([element.tag in ("h1", "main") and not element.hidden for element in elements])
-        dropped = [False] * len(elements)
-        for number, element in enumerate(elements[1:], 1):
-            wraps_page = titles[number] and element.tag != "header" and sizes[number] > 0.8 * sizes[0]
-            dropped[number] = element.hidden or dropped[element.parent] or (element.suspect and not wraps_page)
-        return dropped
+    def _companions(self, scope: int, heart: int) -> list[int]:
+        """What belongs to the heart though it may be thin: its title, prose after that, and siblings like it."""
+        elements, own = self._elements, self._elements[heart]
+        title = self._title_in.get(scope, len(elements))
+        found = [at for at in self._page.children(scope) if at == title or (at > title and elements[at].tag in _PROSE)]
+        if own.classes or own.tag == "section":
+            siblings = self._page.children(own.parent)
+            found += [at for at in siblings if (elements[at].tag, elements[at].classes) == (own.tag, own.classes)]
+        return [number for number in found if not self.is_clutter(number)]
+
+    def _is_running_text(self, number: int) -> bool:
+        tags = [self._elements[child].tag for child in self._page.children(number) if self.characters[child]]
+        return len(tags) > 2 and set(tags) == {"p"} and not self.link_characters[number]
+
+    def _titles(self) -> dict[int, int]:
+        """For each element that has a main heading and further text, the child that is or wraps that heading."""
+        titles: dict[int, int] = {}
+        for number, element in enumerate(self._elements):
+            if element.tag == "h1" and self.characters[number] > self.link_characters[number]:
+                while number and self.characters[self._elements[number].parent] == self.characters[number]:
+                    number = self._elements[number].parent
+                titles.setdefault(self._elements[number].parent, number)
+        return titles
 
     def _hearts(self) -> list[int]:
         """For each element, the one at or below it with the largest density sum."""
@@ -146,17 +167,6 @@ class Densities:
         return best
 
     def _weight(self, number: int) -> float:
-        return 0.0 if self._elements[number].tag in _PROSE else self.density_sum[number]
-
-    def _path_to(self, number: int) -> list[int]:
-        path = [number]
-        while path[-1]:
-            path.append(self._elements[path[-1]].parent)
-        return path
-
-    def _totals(self, own: list[int]) -> list[int]:
-        """Each element's own figure plus those of all below it."""
-        totals = list(map(int, own))
-        for number in range(len(totals) - 1, 0, -1):
-            totals[self._elements[number].parent] += totals[number]
-        return totals
+        if self._elements[number].tag in _PROSE:
+            return 0.0
+        return self.density_sum[number] * (_TITLE_BONUS if number and number in self._title_in else 1)

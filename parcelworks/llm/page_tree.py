@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -47,6 +47,7 @@ class Element:
 
     tag: str
     parent: int
+    classes: str = ""
     hidden: bool = False
     """It lies in something that is never article text, such as a script or a navigation bar."""
     suspect: bool = False
@@ -63,6 +64,27 @@ class Page:
     elements: list[Element] = field(default_factory=lambda: [Element("body", -1)])
     pieces: list[tuple[int, str]] = field(default_factory=list)
 
+    def children(self, number: int) -> Iterator[int]:
+        """The elements directly within this one."""
+        child = number + 1
+        while child < self.elements[number].end:
+            yield child
+            child = self.elements[child].end
+
+    def path_to(self, number: int) -> list[int]:
+        """This element and all around it, the body last."""
+        path = [number]
+        while path[-1]:
+            path.append(self.elements[path[-1]].parent)
+        return path
+
+    def totals(self, own: Iterable[int]) -> list[int]:
+        """Each element's own figure plus those of all below it."""
+        totals = list(map(int, own))
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.elements[number].parent] += totals[number]
+        return totals
+
 
 def parse_page(html: str) -> Page:
     """Read any text as HTML. Unclosed and stray tags are tolerated, and nesting may have any depth."""
@@ -129,16 +151,16 @@ class _Reader(HTMLParser):
 def _element(tag: str, attributes: dict[str, str | None], parent_number: int, parent: Element) -> Element:
     hidden = parent.hidden or tag in _NOT_SHOWN or tag in _FURNITURE
     suspect = tag == "form" or (tag == "header" and not parent.in_article)
-    role = attributes.get("role")
+    role, classes = attributes.get("role"), attributes.get("class") or ""
     if attributes and not hidden:
         hidden = (
             "hidden" in attributes
             or role in _FURNITURE_ROLES
             or _HIDING_STYLE.search(attributes.get("style") or "") is not None
         )
-        names = _DESCRIBES_LAYOUT.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+        names = _DESCRIBES_LAYOUT.sub("", f"{classes} {attributes.get('id') or ''}")
         words = {word.lower() for word in _NAME_WORDS.findall(names)}
         suspect |= bool(words & _FURNITURE_WORDS) or ("header" in words and not parent.in_article)
     in_link = parent.in_link or (tag == "a" and "href" in attributes)
     in_article = parent.in_article or tag in ("article", "main") or role in ("article", "main")
-    return Element(tag, parent_number, hidden, suspect, in_link, in_article)
+    return Element(tag, parent_number, classes, hidden, suspect, in_link, in_article)

@@ -15,6 +15,7 @@ from tests.support import assert_same_rows
 _rng = random.Random(9)
 PARAGRAPHS = [prose(_rng, size) for size in (60, 3, 45, 80)]
 STORY = "".join(f"<p>{text}</p>\n" for text in PARAGRAPHS)
+PARTS = "".join(f'<div class="part"><p>{text}</p></div>' for text in PARAGRAPHS)
 TEXT = " ".join(["The title", *PARAGRAPHS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader {n}</b><p>{prose(_rng, 90)}</p></div>" for n in range(6))
@@ -31,6 +32,9 @@ LAYOUTS = {
     "nameless": f"""<div>{LINKS}</div><div>A word from our partners</div>
         <div><div><h1>The title</h1>{STORY}<div>{LINKS}</div></div><div><h3>More</h3>{LINKS}</div></div>
         <div>Printed in 2020. <a href="/terms">Terms</a></div>""",
+    "nameless comments": f"<div>{LINKS}</div><div><h1>The title</h1>{STORY}</div><div><h3>Replies</h3>{COMMENTS}</div>",
+    "long notice": f"<div><p>{prose(_rng, 250)}</p></div><div><div><h1>The title</h1></div>{STORY}</div>",
+    "parts": f"<div>{LINKS}</div><div><h1>The title</h1>{PARTS}</div><div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>The title</h1>{'<br>'.join(PARAGRAPHS)}<tr><td>Imprint</table>",
     "title apart": f"<div>{LINKS}</div><div><h1>The title</h1><div>{STORY}</div></div><div>Imprint</div>",
     "all in a form": f'<form id="page"><div>{LINKS}</div><div><h1>The title</h1>{STORY}</div></form>',
