@@ -7,7 +7,6 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +40,9 @@ class BytePairCodec:
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = Vocabulary(*merges.value)
-            return (_encode(vocabulary, texts) for texts in batches)
+            for texts in batches:
+                for rows in bounded_slices(flat_bytes(texts)[1], SLICE_BYTES):
+                    yield _encode(vocabulary, texts[rows])
 
         return F.arrow_udf(encode, "array<int>")(text_of(text_col))
 
@@ -51,7 +52,9 @@ class BytePairCodec:
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = pa.array([*(token or b"" for token in merges.value[0]), b""], pa.large_binary())
-            return (_decode(tokens, ids) for ids in batches)
+            for ids in batches:
+                for rows in bounded_slices(flat_lists(ids)[1], _DECODED_IDS):
+                    yield _decode(tokens, ids[rows])
 
         return F.arrow_udf(decode, "binary")(column(ids_col))
 
@@ -95,22 +98,15 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
             ids.append(encode_pieces(vocabulary, pa.array(list(pieces), pa.large_string())))
         return np.concatenate(ids)
 
-    parts = [
-        list_cells(*encode_by_words(texts[rows], encode_runs, vocabulary.lengths))
-        for rows in bounded_slices(flat_bytes(texts)[1], SLICE_BYTES)
-    ]
-    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+    return list_cells(*encode_by_words(texts, encode_runs, vocabulary.lengths))
 
 
 def _decode(tokens: pa.Array, cells: pa.Array) -> pa.Array:
     """``tokens`` ends with an empty one, which stands in for unknown ids."""
-    parts, unknown = [], len(tokens) - 1
-    for rows in bounded_slices(flat_lists(cells)[1], _DECODED_IDS):
-        ids, offsets = flat_lists(cells[rows])
-        ids = pc.fill_null(ids, unknown).to_numpy()
-        data, bounds = flat_bytes(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        parts.append(binary_cells(data, bounds[offsets]).cast(pa.binary()))
-    return pa.chunked_array(parts, pa.binary()).combine_chunks()
+    (ids, offsets), unknown = flat_lists(cells), len(tokens) - 1
+    ids = ids.fill_null(unknown).to_numpy()
+    data, bounds = flat_bytes(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return binary_cells(data, bounds[offsets]).cast(pa.binary())
 
 
 def _around_edit(
