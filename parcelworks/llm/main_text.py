@@ -24,6 +24,7 @@ _FURTHER_REGION_SHARE = 0.5
 _PROSE = HEADINGS | INLINE | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # Short articles have no larger sums than notices, so standing beside the title counts this many times.
 _TITLE_BONUS = 3
+_ARTICLES = ("article", "main")
 _MAY_LIST_LINKS = frozenset("div dl ol section table ul".split())
 
 
@@ -120,24 +121,20 @@ class Densities:
 
     def _declared_article(self, heart: int) -> list[int]:
         """Where markup names the article around or within the densest element, it gives the bounds."""
-        elements, path = self._elements, self._page.path_to(heart)
-        if around := [number for number in path if elements[number].tag == "article"]:
+        elements = self._elements
+        if around := [number for number in self._page.path_to(heart) if elements[number].tag == "article"]:
             return around[-1:]
-        within = range(heart + 1, elements[heart].end)
-        articles = [number for number in within if elements[number].tag == "article"]
-        declared = [number for number in (*path, *within) if elements[number].in_article]
-        outermost = [number for number in declared if not elements[elements[number].parent].in_article]
-        for candidates in (articles, outermost):
-            if largest := max((self.characters[number] for number in candidates), default=0):
-                return [at for at in candidates if self.characters[at] >= _FURTHER_REGION_SHARE * largest]
-        return []
+        if heart in self._title_in:
+            return []
+        within = (number for number in range(heart + 1, elements[heart].end) if elements[number].tag in _ARTICLES)
+        return [at for at in within if at in self._title_in or 2 * self.characters[at] > self.characters[heart]][-1:]
 
     def _companions(self, scope: int, heart: int) -> list[int]:
         """What belongs to the heart though it may be thin: its title, prose after that, and siblings like it."""
         elements, own = self._elements, self._elements[heart]
         title = self._title_in.get(scope, len(elements))
         found = [at for at in self._page.children(scope) if at == title or (at > title and elements[at].tag in _PROSE)]
-        if own.classes or own.tag == "section":
+        if heart != scope and (own.classes or own.tag == "section"):
             siblings = self._page.children(own.parent)
             found += [at for at in siblings if (elements[at].tag, elements[at].classes) == (own.tag, own.classes)]
         return [number for number in found if not self.is_clutter(number)]
