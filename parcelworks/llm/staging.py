@@ -21,12 +21,13 @@ def stage(df: DataFrame) -> DataFrame:
     Later steps read the written table, so a lost executor never sends a job back beyond it.
     """
     conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
+    if conf.get(_FREE_SHUFFLES) == "true":
+        return materialize(df)
     conf.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(df)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        conf.set(_FREE_SHUFFLES, "false")
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
