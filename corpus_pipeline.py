@@ -2,7 +2,7 @@
 
     spark-submit corpus_pipeline.py SOURCE_DIR OUTPUT_DIR
 
-Every stage takes ``(spark, docs, source_dir)`` and works on all that the stage before it kept.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
 All but the last return the columns that they were given.
 """
 
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from parcelworks.llm import jobs
 from parcelworks.llm.jaccard import drop_near_duplicates
 from parcelworks.llm.repeats import drop_repeated_passages
-from parcelworks.llm.staging import stage
 from parcelworks.session import get_session
 from parcelworks.sources.parquet import read_table
+from parcelworks.sources.scratch import given_or_scratch
+from parcelworks.sources.stored import keep_result
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,17 +60,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again.
+
+    Given an ``output_dir``, the results stay there under the stages' names, and a run that was
+    stopped resumes after its last complete stage.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), given_or_scratch(spark, output_dir)
+    for name, apply in STAGES:
+        docs = keep_result(spark, folder, name, apply, spark, docs, sf_dir)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output_dir", help="a new folder for the layout of the sequences")
+    parser.add_argument("output_dir", help="the folder for each stage's result")
     options = parser.parse_args()
-    run(get_session("corpus pipeline"), options.source_dir).write.parquet(options.output_dir)
+    run(get_session("corpus pipeline"), options.source_dir, options.output_dir)
