@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from parcelworks.functions.sqltext import as_double, double_array, double_literal, quoted
-from parcelworks.operators.value_index import ValueIndex, interval_number
+from parcelworks.operators.value_index import ValueIndex, with_interval
 from parcelworks.session import parallelism
 
 # Many ranges per task even out the load, while their number bounds the constants in the plan.
@@ -47,7 +47,7 @@ def rank_series(values: DataFrame, weights: Mapping[str, str], centered: bool =
     even_share = total // (_RANGES_PER_TASK * parallelism(values.sparkSession))
     ranges = index.ranges(max(MIN_RANGE_ROWS, min(even_share, _MAX_RANGE_ROWS), total // _MAX_RANGES))
     offsets = {name: _offsets(ranges, name, centered) for name in weights}
-    placed = values.selectExpr("*", f"{interval_number(ranges)} AS _range")
+    placed = with_interval(values, ranges, "_range")
     is_heavy = _is_heavy(ranges)
 
     ranked = placed.where(f"NOT ({is_heavy})").selectExpr(

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.functions.sqltext import as_double, double_array
+from parcelworks.functions.sqltext import as_double, double_array, quoted
 from parcelworks.sources.literal import literal_table
 
 # Veltkamp's splitting rounds a double to its 8 leading bits and keeps the order of values. As a
@@ -54,18 +54,24 @@ def stack_series(
     return stacked.where("_value IS NOT NULL")
 
 
-def interval_number(intervals: pd.DataFrame) -> str:
-    """SQL for a binary search: the place of the last interval of ``_series`` that starts by ``_value``.
+def with_interval(values: DataFrame, intervals: pd.DataFrame, name: str) -> DataFrame:
+    """Add the place of the last interval of ``_series`` that starts by ``_value``.
 
     ``intervals`` are sorted by ``_series`` and ``low``, and cover every series that is looked up.
+    Each step of the binary search is a projection, which Spark compiles; a lambda it would interpret.
     """
     firsts = intervals["_series"].searchsorted(range(intervals["_series"].max() + 2))
-    first_of = f"array({', '.join(map(str, firsts))})"
-    longest = int(np.diff(firsts).max())
-    steps = ", ".join(str(2**power) for power in reversed(range(longest.bit_length())))
-    lows = double_array(intervals["low"])
-    reached = f"at + step < {first_of}[_series + 1] AND {lows}[at + step] <= _value"
-    return f"aggregate(array({steps}), {first_of}[_series], (at, step) -> IF({reached}, at + step, at))"
+    first_of, kept = f"array({', '.join(map(str, firsts))})", list(map(quoted, values.columns))
+    # A place that cannot be null draws no null test, into which the optimizer would inline every step.
+    start = f"coalesce({first_of}[_series], 0) AS {name}"
+    search = values.selectExpr(
+        "*", f"{double_array(intervals['low'])} AS _lows", f"{first_of}[_series + 1] AS _end", start
+    )
+    for power in reversed(range(int(np.diff(firsts).max() - 1).bit_length())):
+        further = f"{name} + {2**power}"
+        step = f"IF({further} < _end AND _lows[{further}] <= _value, {further}, {name})"
+        search = search.withColumn(name, F.expr(step))
+    return search.selectExpr(*kept, name)
 
 
 class ValueIndex:
@@ -173,7 +179,7 @@ class ValueIndex:
             "_number int, _of int, _near float, _low double, _high double, _rows bigint, _parts int",
         )
         if chosen.groupby(["_series", "_leading"]).size().max() > _MAX_SCANNED_BUCKETS:
-            candidate = f"{interval_number(chosen)} = _number"
+            values, candidate = with_interval(values, chosen, "_interval"), "_interval = _number"
         else:
             # One integer join key gets Spark's fastest hash table, so the series is compared in a
             # form that does not become a second key. Adding 0 makes −0 and 0 hash alike.
