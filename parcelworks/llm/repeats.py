@@ -119,7 +119,8 @@ def _with_spans(docs: DataFrame, id_col: str, text_col: str, window: int, shard_
     stretches = _stretches(texts, _anchored_runs(texts, window, shard_bytes), window)
     schema = f"{_SPAN}, part long, data binary"
     found = stage(map_groups(stretches, "shard", lambda rows: _search(rows, window), schema, _INDEX_BYTES))
-    digests = found.where("part IS NOT NULL").select("part", "data")
+    # All shards of a common passage send the same digests, which collapse before they meet.
+    digests = found.where("part IS NOT NULL").select("part", "data").distinct()
     across = map_groups(digests, "part", lambda rows: _match_digests(rows, window), _SPAN, _DIGEST_BYTES)
     spans = stage(
         found.where("part IS NULL")
@@ -216,8 +217,9 @@ def _search(stretches: pa.Table, window: int) -> Iterator[Columns]:
     digests = np.empty(len(chosen), _DIGEST)
     for seed, half in enumerate(("high", "low"), 1):
         digests[half] = rolling_hashes(symbols, window, seed)[position[chosen]]
-    digests["id"], digests["checksum"] = row_id[stretch], checksum[stretch]
-    digests["start"] = np.where(repeated[chosen], _SETTLED, start[stretch] + within[chosen])
+    place = {"id": row_id[stretch], "checksum": checksum[stretch], "start": start[stretch] + within[chosen]}
+    for name, values in place.items():
+        digests[name] = np.where(repeated[chosen], _SETTLED, values)
     part = (mix(anchor[stretch]) + digests["low"] % (4 * shards[stretch]).astype(np.uint64)).view(np.int64)
     order = np.argsort(part, kind="stable")
     firsts = np.flatnonzero(run_starts(part[order]))
