@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 
 from parcelworks.llm.arrays import binary_cells, flat_bytes, offsets_of, ranges, run_starts
 
-# Longer stretches without a sentence end are read as several sentences.
+# Longer stretches without a sentence end, or without a space, are read as several sentences or words.
 MAX_SENTENCE_WORDS = 32
+MAX_WORD_BYTES = 128
 
 _SPELLED_OUT_LETTERS = 4
 # The marks that end a sentence.
@@ -39,8 +40,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
     spaced = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "\n", "")
     data, offsets = flat_bytes(spaced)
     visible = data > ord(" ")
-    edges = np.flatnonzero(np.diff(visible, prepend=False))
-    starts, stops = edges[::2], edges[1::2]
+    starts, stops = _word_bounds(data, visible)
     opens = np.zeros(len(starts) + 1, bool)
     opens[np.searchsorted(starts, np.flatnonzero(data == ord("\n")))] = True
     opens[1:] |= _ENDS_SENTENCE[data[stops - 1]]
@@ -61,6 +61,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(vocabulary, uses & (2**32 - 1), first_word, np.searchsorted(starts[kept][opens], offsets))
 
 
+def _word_bounds(data: np.ndarray, visible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of visible bytes start and stop, with long ones cut between two characters."""
+    starts, stops = np.flatnonzero(np.diff(visible, prepend=False)).reshape(-1, 2).T
+    pieces = -((starts - stops) // MAX_WORD_BYTES)
+    starts = np.repeat(starts, pieces) + ranges(0, pieces) * MAX_WORD_BYTES
+    while (within_character := data[starts] & 0xC0 == 0x80).any():
+        starts -= within_character
+    return starts, np.minimum(np.repeat(stops, pieces), np.append(starts, len(data))[1:])
+
+
 def _join_spelled_out(
     vocabulary: pa.Array, words: np.ndarray, opens: np.ndarray
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -68,6 +68,11 @@ def test_sentences_and_disguised_words():
     assert texts.first_sentence.tolist() == [0, 3, 3, 5]
 
 
+def test_text_without_spaces_is_cut_between_characters():
+    texts = split_sentences(pa.array(["a" + "日" * 99]))
+    assert texts.vocabulary.to_pylist() == ["a" + "日" * 42, "日" * 43, "日" * 14]
+
+
 def test_the_machine_meets_its_optimality_conditions():
     rng = np.random.default_rng(11)
     features, costs = rng.standard_normal((300, 6)), rng.uniform(0.1, 3, 300)
