@@ -11,7 +11,6 @@ import json
 import logging
 import math
 import os
-import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -60,7 +59,8 @@ def cut_pieces(
     Returns one row per piece: the id, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens`` and ``ids`` (little-endian 32-bit integers). A document that fits a window is
     not cut. A null or empty text is ``end_id`` alone. Every row counts, also a repeated one or
-    one with a null id. ``tokenizer_file`` is read on this machine and broadcast.
+    one with a null id. A special token's name within a text is ordinary text, so no document can
+    forge one. ``tokenizer_file`` is read on this machine and broadcast.
     """
     if window < 1:
         raise ValueError("window must be 1 or more")
@@ -183,6 +183,7 @@ def _tokenizer(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nda
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
 
     def each(texts: list[str]) -> Iterator[list[int]]:
         for start in range(0, len(texts), _RUNS_AT_ONCE):
@@ -199,7 +200,6 @@ def _tokenizer(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nda
     if not _splits_at_words(settings):
         return by_texts
     lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-    lengths |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
     token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
     return lambda texts: encode_by_words(texts, lambda runs: joined(each(runs)), token_bytes)
 
@@ -215,9 +215,5 @@ def _splits_at_words(settings: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and all(
-            re.fullmatch(r"<\S+>", added["content"])
-            and not (added["lstrip"] or added["rstrip"] or added["single_word"])
-            for added in settings["added_tokens"]
-        )
+        and all(added["special"] for added in settings["added_tokens"])
     )

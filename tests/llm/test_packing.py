@@ -83,6 +83,7 @@ def test_sequences_hold_exactly_the_ids_of_the_documents(spark, tokenizer_dir, n
     pieces = packed.collect()
 
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_dir / name)), Counter()
+    tokenizer.encode_special_tokens = True
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         expected.update((doc_id, at, len(ids), ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64))
