@@ -77,7 +77,7 @@ def drop_near_duplicates(
     """
     texts = texts_of(docs, id_col, text_col)
     classes = _classes(texts, shingle_words, threshold, tolerance, CELL_NODES)
-    verdicts = stage(
+    fates = stage(
         classes.where("n_links > 0")
         .groupBy(_row_key(F.col("id"), F.col("digest")).alias("key"))
         .agg(F.bool_or(F.expr("id <=> class_id")).alias("kept"), F.count("*").alias("repeats"))
@@ -85,8 +85,8 @@ def drop_near_duplicates(
     )
     key = _row_key(column(id_col).cast("long"), _digest(text_of(text_col)))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    survivors = rows.join(broadcast_if_small(verdicts), "key", "left_anti").select("row")
-    repeated = verdicts.where("kept")
+    survivors = rows.join(broadcast_if_small(fates), "key", "left_anti").select("row")
+    repeated = fates.where("kept")
     if not repeated.isEmpty():
         repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row")))
         once = rows.join(broadcast_if_small(repeated), "key", "left_semi").withColumn("repeat", repeat)

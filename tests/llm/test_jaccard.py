@@ -77,8 +77,8 @@ def test_odd_rows_and_split_groups_equal_brute_force(spark, monkeypatch):
 def test_one_row_of_each_class_stays(spark):
     rows, docs = corpus(), documents(spark, corpus())
     kept = drop_near_duplicates(docs)
-    verdicts = zip(rows, brute_force.jaccard_classes(rows))
-    expected = {row for row, (_, _, links, is_kept) in verdicts if is_kept or not links}
+    fates = zip(rows, brute_force.jaccard_classes(rows))
+    expected = {row for row, (_, _, links, is_kept) in fates if is_kept or not links}
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
 
