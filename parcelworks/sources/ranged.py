@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -117,7 +118,8 @@ class RangedTable:
         name, key = f"files-{uuid.uuid4().hex}", self._sort_key()
         folder = self._own_folders[name] = NewFolder(self.spark, f"{self.path}/{name}")
         with cached(rows):
-            rows.orderBy(key).write.option("maxRecordsPerFile", self._file_rows).mode("append").parquet(folder.path)
+            files = max(1, math.ceil(rows.count() / self._file_rows))
+            rows.repartitionByRange(files, key).sortWithinPartitions(key).write.mode("append").parquet(folder.path)
         written = self.spark.read.schema(rows.schema).parquet(folder.path)
         spans = written.groupBy("_metadata.file_name").agg(F.min(key), F.max(key), F.count("*")).collect()
         return [_File(f"{name}/{file_name}", *span) for file_name, *span in spans]
