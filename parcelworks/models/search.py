@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 from numbers import Real
 
 import pandas as pd
@@ -14,6 +15,7 @@ from parcelworks.models.design import factor_designs
 from parcelworks.models.spec import ModelSpec
 from parcelworks.models.training import Fit, fit_models, fit_on_designs, labelled_samples
 from parcelworks.operators.splits import TRAIN, VALIDATE
+from parcelworks.session import run_together
 from parcelworks.sources.literal import literal_table
 
 _SETS = (TRAIN, VALIDATE)
@@ -60,12 +62,16 @@ def search_models(df: DataFrame, grid: SearchGrid, label: str) -> DataFrame:
 
     One pass reduces the two sets to their designs. The subsets, whose number doubles with each
     feature, are then spread over tasks that solve them from the designs alone. Models with a log
-    link need more passes, which they all share.
+    link need more passes, which they all share, and which run meanwhile.
     """
     spark = df.sparkSession
     widest = grid.candidates(grid.num_subsets - 1)
     samples = labelled_samples(df, grid.features, label, _SETS)
-    designs = factor_designs(samples, (term for spec in widest for term in spec.terms))
+    passes = [partial(factor_designs, samples, [term for spec in widest for term in spec.terms])]
+    if any(spec.log_link for spec in widest):
+        every_spec = (spec for subset in range(grid.num_subsets) for spec in grid.candidates(subset))
+        passes.append(partial(fit_models, df, [spec for spec in every_spec if spec.log_link], label, _SETS))
+    designs, *iterative = run_together(spark, passes)
 
     def solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -73,12 +79,12 @@ def search_models(df: DataFrame, grid: SearchGrid, label: str) -> DataFrame:
             fits = (fit_on_designs(designs, spec, _SETS) for spec in specs if not spec.log_link)
             yield pd.DataFrame(map(_result_row, fits))
 
-    results = spark.range(grid.num_subsets).mapInPandas(solve, _RESULTS)
-    if not any(spec.log_link for spec in widest):
-        return results
-    every_spec = (spec for subset in range(grid.num_subsets) for spec in grid.candidates(subset))
-    iterative = fit_models(df, [spec for spec in every_spec if spec.log_link], label, _SETS)
-    return results.union(literal_table(spark, map(_result_row, iterative), _RESULTS))
+    # An odd multiplier shuffles the subsets, so that the large ones don't all fall to the last task.
+    subsets = spark.range(grid.num_subsets).selectExpr(f"id * 40503 % {grid.num_subsets} AS id")
+    results = subsets.mapInPandas(solve, _RESULTS)
+    for fits in iterative:
+        results = results.union(literal_table(spark, map(_result_row, fits), _RESULTS))
+    return results
 
 
 def best_per_family(results: DataFrame) -> list[ModelSpec]:
