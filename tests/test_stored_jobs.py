@@ -29,6 +29,11 @@ def test_a_stored_extract_is_reused_without_the_sources(spark, awkward_dir, tmp_
     assert_same_table(job(spark, str(tmp_path / "no sources"), str(tmp_path)), first)
 
 
+def test_another_session_finds_the_extract_by_the_settings_alone(spark, awkward_dir):
+    first, second = (cached_extract(session, awkward_dir).inputFiles() for session in (spark, spark.newSession()))
+    assert first and sorted(first) == sorted(second)
+
+
 def test_a_half_written_extract_is_rebuilt(spark, awkward_dir, tmp_path):
     first = cached_extract(spark, awkward_dir, str(tmp_path)).toArrow()
     assert next(tmp_path.rglob("part-*.csv")).read_text().startswith("parcelid,id,")
