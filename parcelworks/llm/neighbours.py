@@ -41,6 +41,8 @@ _CLUSTERING_ROUNDS = 8
 _MATRIX_CELLS = 2**20
 _QUERIES_PER_TASK = 2_048
 _SCAN_ROWS = 256
+_MIN_SHARD_ROWS = 128
+_NEARBY_ROWS_PER_NEIGHBOUR = 16
 
 
 def nearest_neighbours(
@@ -84,7 +86,8 @@ def build_index(
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero, or have null or
     non-finite parts. A repeated id counts once, with its greatest vector. Shorter vectors count as
-    filled up with zeros. A list of more than ``shard_rows`` is split over several shards.
+    filled up with zeros. Shards hold about ``shard_rows``, or fewer if that is needed to occupy
+    all tasks. A larger list is split over several.
     """
     spark, rng = embeddings.sparkSession, np.random.default_rng(seed)
     vectors = stage(_usable(embeddings, id_col, vector_col))
@@ -106,7 +109,8 @@ def build_index(
     placed = stage(map_batches(vectors, place, schema))
     sizes = dict(placed.groupBy("list").count().collect())
     sizes = np.array([sizes.get(number, 0) for number in range(lists)])
-    first_shards, shard_counts = _shard_layout(sizes, shard_rows)
+    even_share = max(math.ceil(count / parallelism(spark)), _MIN_SHARD_ROWS)
+    first_shards, shard_counts = _shard_layout(sizes, min(shard_rows, even_share))
     layout = literal_table(spark, zip(range(lists), first_shards, shard_counts), "list int, first int, count int")
     table = placed.join(F.broadcast(layout), "list").withColumn("shard", F.expr("first + pmod(hash(id), count)"))
     table = table.drop("first", "count")
@@ -132,10 +136,11 @@ def search(
     unknown = F.lit(float("-inf"))
 
     # The nearest lists give every query a score to beat, which makes the tests bite in all others.
-    nearby = stage(_scan(index, _visits(index, queries.withColumn("floor", unknown), k, None), k, bounds))
+    uninformed = queries.withColumn("floor", unknown)
+    nearby = stage(_scan(index, _visits(index, uninformed, k, probes, nearest=True), k, bounds))
     floors = _ranked(nearby, k).where(F.col("rank") == k).selectExpr("query_id AS id", "score")
     informed = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("score", unknown))
-    further = _scan(index, _visits(index, informed, k, probes), k, bounds)
+    further = _scan(index, _visits(index, informed, k, probes, nearest=False), k, bounds)
     found = _ranked(nearby.union(further), k)
     return found.select("query_id", "rank", F.col("id").alias(index.id_col), "score")
 
@@ -171,18 +176,19 @@ def probes_for_recall(
     return probes
 
 
-def _visits(index: VectorIndex, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
+def _visits(index: VectorIndex, queries: DataFrame, k: int, probes: int, nearest: bool) -> DataFrame:
     """One row per query and shard, with the lists to scan there.
 
-    Without ``probes``, these are the first lists that hold ``k`` others; with it, the later ones.
+    These are either the ``nearest`` few of the probes, or the rest. The nearest always hold ``k`` others.
     """
     geometry, dimension = index.geometry, sum(index.block_widths)
     sizes, first_shards, shard_counts = index.list_sizes, index.first_shards, index.shard_counts
 
     def route(rows: pa.RecordBatch) -> Columns:
         order = _probe_order(as_matrix(rows["vector"], dimension), geometry.value[1])
-        nearby = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
-        query, turn = np.nonzero(nearby if probes is None else ~nearby[:, :probes])
+        passed, probed = np.cumsum(sizes[order], axis=1) - sizes[order], np.arange(len(sizes)) < probes
+        nearby = (passed <= k) | (probed & (passed < _NEARBY_ROWS_PER_NEIGHBOUR * k))
+        query, turn = np.nonzero(nearby if nearest else probed & ~nearby)
         lists = order[query, turn]
         shard, probe = ranges(first_shards[lists], shard_counts[lists]), owners_of(shard_counts[lists])
         by_visit = np.lexsort((shard, query[probe]))
