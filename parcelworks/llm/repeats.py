@@ -34,7 +34,7 @@ from parcelworks.llm.arrays import (
 )
 from parcelworks.llm.burrows_wheeler import window_classes
 from parcelworks.llm.minimizers import minimizer_runs, rolling_hashes
-from parcelworks.llm.staging import join_summary, stage
+from parcelworks.llm.staging import join_salted, stage
 from parcelworks.llm.tasks import Columns, map_groups, map_texts
 
 SHARD_BYTES = 2**20
@@ -154,7 +154,8 @@ def _anchored_runs(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame
         .select("minimizer", "anchor", "shards")
     )
     run = F.struct("start", "windows", "anchor", "shards")
-    anchored = join_summary(runs, shared, "minimizer")
+    # There is a shared minimizer for every few dozen repeated bytes, so they are never broadcast.
+    anchored = join_salted(runs, stage(shared), "minimizer")
     return stage(anchored.groupBy(*_ROW).agg(F.sort_array(F.collect_set(run)).alias("runs")))
 
 

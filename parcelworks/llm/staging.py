@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +14,25 @@ from parcelworks.sources.scratch import materialize
 BROADCAST_ROWS = 100_000
 
 _HOT_KEY_ROWS = 2_000
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a stage runs, its shuffle files go as soon as it ends, and long texts reach Python in small batches.
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2000000",
+}
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder, and let Spark drop the shuffle files that led to it.
+    """Write ``df`` to the shared folder, and return the written table.
 
-    Later steps read the written table, so a lost executor never sends a job back beyond it.
+    Later steps read that, so a lost executor never sends a job back beyond it.
     """
     conf = df.sparkSession.conf
-    if conf.get(_FREE_SHUFFLES) == "true":
-        return materialize(df)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _STAGE_SETTINGS.items():
+            if (before := conf.get(name)) != value:
+                restore.callback(conf.set, name, before)
+                conf.set(name, value)
         return materialize(df)
-    finally:
-        conf.set(_FREE_SHUFFLES, "false")
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
@@ -43,4 +48,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     summary = stage(summary)
     if summary.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(summary), key, how)
-    return join_many_to_one(rows, summary, key, how, _HOT_KEY_ROWS)
+    return join_salted(rows, summary, key, how)
+
+
+def join_salted(rows: DataFrame, staged: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like `join_summary`, for a staged table that is known to be too large to broadcast."""
+    return join_many_to_one(rows, staged, key, how, _HOT_KEY_ROWS)
