@@ -6,6 +6,7 @@ import numpy as np
 
 _NEWTON_STEPS = 50
 _GRADIENT_STEPS = 150
+_ROWS_AT_ONCE = 2_048
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -32,11 +33,13 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, costs: np.ndarray) -> tu
 
     solution = np.zeros(len(penalty))
     for _ in range(_NEWTON_STEPS):
-        support = slack_of(solution) > 0
-        roots = np.sqrt(costs[support])
-        rows = np.column_stack([features[support], np.ones(len(roots))])
-        rows *= roots[:, None]
-        step = np.linalg.solve(rows.T @ rows + np.diag(penalty), rows.T @ (roots * signs[support])) - solution
+        support = np.flatnonzero(slack_of(solution))
+        curvature, pull = np.diag(penalty), np.zeros(len(penalty))
+        for some in np.split(support, range(_ROWS_AT_ONCE, len(support), _ROWS_AT_ONCE)):
+            rows = np.column_stack([features[some], np.ones(len(some))])
+            curvature += (rows.T * costs[some]) @ rows
+            pull += (costs[some] * signs[some]) @ rows
+        step = np.linalg.solve(curvature, pull) - solution
         loss = loss_of(solution)
         while loss_of(solution + step) > loss and np.abs(step).max() > 1e-9:
             step /= 2

@@ -43,7 +43,7 @@ WINDOW = 1024
 
 # Pieces are numbered in about this many lanes of equal size, however skewed their lengths are.
 _LANES = 8_192
-_RUNS_AT_ONCE = 64
+_RUNS_AT_ONCE = 16
 
 
 def cut_pieces(
@@ -64,12 +64,13 @@ def cut_pieces(
     """
     if window < 1:
         raise ValueError("window must be 1 or more")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_bytes()
+    shared = docs.sparkSession.sparkContext.broadcast((definition, _token_bytes(json.loads(definition))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tokenize = None
         for rows in text_slices(batches, SLICE_BYTES):
-            tokenize = tokenize or _tokenizer(definition.value)
+            tokenize = tokenize or _tokenizer(*shared.value)
             ids, offsets = tokenize(rows["text"])
             ids, tokens = np.insert(ids.astype("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
             pieces = -(-tokens // window)
@@ -176,11 +177,13 @@ def _numbered_within_length(rows: DataFrame, counts: dict[int, int]) -> DataFram
     return rows.join(F.broadcast(firsts), ["length", "lane"]).withColumn("number", within_lane + F.col("before"))
 
 
-def _tokenizer(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def _tokenizer(
+    definition: bytes, token_bytes: np.ndarray | None
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids, end to end, and the offsets of those."""
     # A task has one core. The library's own threads would only each keep a cache that is never freed.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+    tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
@@ -197,13 +200,19 @@ def _tokenizer(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nda
         lists = list(each(texts.to_pylist()))
         return joined(lists), offsets_of(np.array([len(ids) for ids in lists]))
 
-    if not _splits_at_words(settings):
+    if token_bytes is None:
         return by_texts
-    lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-    token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
     return lambda texts: encode_by_words(texts, lambda runs: joined(each(runs)), token_bytes)
 
 
+def _token_bytes(settings: dict) -> np.ndarray | None:
+    """The length of every token, or None for a tokenizer that must see whole texts."""
+    if not _splits_at_words(settings):
+        return None
+    lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+
 def _splits_at_words(settings: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, so that `encode_by_words` gives the same ids."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]

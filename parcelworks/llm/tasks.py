@@ -38,10 +38,17 @@ def map_batches(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_fields)
+        release_memory()
 
     return df.mapInArrow(run, fields)
 
 
+def release_memory() -> None:
+    """Hand a task's freed memory back. Its worker lives on, and would keep the sum of all allocators' peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int
 ) -> DataFrame:

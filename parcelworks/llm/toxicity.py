@@ -22,10 +22,10 @@ from parcelworks.llm.linear_fits import fit_platt, fit_svm, sigmoid
 from parcelworks.llm.sentences import Sentences, split_sentences
 from parcelworks.llm.staging import stage
 from parcelworks.llm.string_kernel import SubsequenceKernel
-from parcelworks.llm.tasks import Columns, bounded_slices, map_texts, text_of, texts_of
+from parcelworks.llm.tasks import Columns, bounded_slices, map_texts, release_memory, text_of, texts_of
 from parcelworks.sources.literal import literal_table
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _TRAINING_ROUNDS = 2
 _SUSPECT_MARGIN = -0.5
 _SUSPECTS_PER_TEXT = 4
@@ -36,7 +36,7 @@ _LEAST_MERIT = 0.5
 # Chance lifts fewer than one word in a million to this log-likelihood ratio.
 _PROOF = 14.0
 _DISGUISED_COST_SHARE = 0.1
-_WORDS_AT_ONCE = 2**13
+_WORDS_AT_ONCE = 2**11
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ class ToxicityModel:
                 slices = bounded_slices(flat_bytes(texts)[1], _SLICE_BYTES)
                 evidence = [self.judge(split_sentences(texts[rows]))[1] for rows in slices]
                 yield pa.array(sigmoid(np.concatenate([np.zeros((0, 2)), *evidence]) @ slopes + intercept))
+            release_memory()
 
         return F.arrow_udf(score, "double")(text_of(text_col))
 

@@ -13,7 +13,7 @@ from parcelworks.llm.arrays import binary_cells, flat_bytes, offsets_of, ranges
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Larger slices repeat more of their words, and take more memory.
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 _WORDS_PER_RUN = 256
 # The UTF-8 lead bytes that some white space beyond ASCII starts with.
