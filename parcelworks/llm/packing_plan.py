@@ -20,6 +20,7 @@ _SHORT_LENGTH, _SHORT_WEIGHT = 8, 0.09
 # Rounding swamps any gain of less than a fraction of a piece.
 _USEFUL_GAIN = 0.25
 _STEPS_PER_LENGTH = 4
+_PENDING_UPDATES = 64
 
 
 class Pack(NamedTuple):
@@ -82,7 +83,10 @@ def fit_repeats(
 
 
 class _ActiveSet:
-    """Least squares on a changing set of sparse columns, by updating the inverse of their Gram matrix."""
+    """Least squares on a changing set of sparse columns, by updating the inverse of their Gram matrix.
+
+    Each change is of rank one. Changes are held back and applied together, as one matrix product.
+    """
 
     def __init__(self, combinations: np.ndarray, histogram: np.ndarray, weights: np.ndarray):
         self.members: list[int] = []
@@ -90,46 +94,58 @@ class _ActiveSet:
         self._histogram = histogram
         self._importance = np.append(0, weights[1:] ** 2)
         self._demand = (self._importance * histogram)[self._slots].sum(axis=0)
-        self._inverse = np.zeros((np.count_nonzero(histogram) + 1,) * 2)
+        room = np.count_nonzero(histogram) + 1
+        self._inverse, self._solution = np.zeros((room, room)), np.zeros(room)
+        self._pending = np.zeros((_PENDING_UPDATES, room))
+        self._factors: list[float] = []
 
     def gains(self, amounts: np.ndarray) -> np.ndarray:
         """How steeply the error would fall with each combination."""
         lengths = self._slots[:, self.members]
         used = np.bincount(lengths.ravel(), np.tile(amounts, len(lengths)), len(self._histogram))
-        return (self._importance * (self._histogram - used))[self._slots].sum(axis=0)
+        return sum(map((self._importance * (self._histogram - used)).take, self._slots))
 
     def solve(self) -> np.ndarray:
-        size = len(self.members)
-        return self._inverse[:size, :size] @ self._demand[self.members]
+        return self._solution[: len(self.members)].copy()
 
     def add(self, combination: int) -> bool:
         """Take in a combination, unless it depends on the members."""
         size, own = len(self.members), self._slots[:, combination]
         weighted = self._importance * np.bincount(own, minlength=len(self._histogram))
         overlap = weighted[self._slots[:, self.members]].sum(axis=0)
-        direction = np.append(self._inverse[:size, :size] @ overlap, -1)
-        novelty = weighted[own].sum() - overlap @ direction[:-1]
+        places = np.flatnonzero(overlap)
+        direction = self._times_inverse(places, overlap[places])
+        novelty = weighted[own].sum() - overlap @ direction[:size]
         if novelty < 1e-9 or size + 1 == len(self._inverse):
             return False
-        self._inverse[size, : size + 1] = self._inverse[: size + 1, size] = 0
-        self._update(direction, 1 / novelty)
+        direction[size] = -1
         self.members.append(combination)
+        self._update(direction, 1 / novelty)
         return True
 
     def remove(self, place: int) -> None:
         """Drop a member. The last one takes its place."""
-        last, inverse = len(self.members) - 1, self._inverse
-        self._update(inverse[place, : last + 1].copy(), -1 / inverse[place, place])
-        inverse[place] = inverse[last]
-        inverse[:, place] = inverse[:, last]
+        last, direction = len(self.members) - 1, self._times_inverse(np.array([place]), np.ones(1))
+        self._update(direction, -1 / direction[place])
+        for by_member in (self._inverse, self._inverse.T, self._pending.T, self._solution):
+            by_member[place] = by_member[last]
+            by_member[last] = 0
         self.members[place] = self.members[last]
         self.members.pop()
 
+    def _times_inverse(self, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        pending = self._pending[: len(self._factors)]
+        return values @ self._inverse[places] + (pending[:, places] @ values * self._factors) @ pending
+
     def _update(self, direction: np.ndarray, factor: float) -> None:
-        rows = np.flatnonzero(direction)
-        if 4 * len(rows) > len(direction):
-            rows = slice(len(direction))
-        self._inverse[rows, : len(direction)] += np.outer(direction[rows] * factor, direction)
+        demand = self._demand[self.members]
+        self._solution += direction * (factor * (direction[: len(demand)] @ demand))
+        self._pending[len(self._factors)] = direction
+        self._factors.append(factor)
+        if len(self._factors) == _PENDING_UPDATES:
+            self._inverse += (self._pending.T * self._factors) @ self._pending
+            self._solution = demand @ self._inverse[: len(demand)]
+            self._factors.clear()
 
 
 def _pack_greedily(left: list[int]) -> Iterator[Pack]:

@@ -49,6 +49,16 @@ def test_the_fit_meets_its_optimality_conditions(histogram):
     assert (amounts > 0).all() and (slopes < 0.25).all() and (np.abs(slopes[chosen]) < 1e-4).all()
 
 
+def test_a_long_fit_stays_optimal():
+    histogram = np.append(0, np.random.default_rng(16).integers(1, 10**6, 256))
+    combinations = exact_combinations(np.flatnonzero(histogram), 256, 3)
+    chosen, amounts = fit_repeats(combinations, histogram, np.ones(257))
+    unmet = histogram - np.bincount(combinations[chosen].ravel(), np.repeat(amounts, 3), 257)
+    slopes = np.append(0, unmet[1:])[combinations].sum(axis=1)
+    assert len(chosen) > 128 and (amounts > 0).all()
+    assert (slopes < 0.25).all() and (np.abs(slopes[chosen]) < 1e-2).all()
+
+
 @settings(max_examples=200)
 @given(HISTOGRAMS)
 def test_a_plan_holds_every_piece_once(histogram):
