@@ -12,7 +12,7 @@ from parcelworks.llm.jaccard import jaccard_classes
 from parcelworks.llm.licences import scan_licences, train_licence_model
 from parcelworks.llm.main_text import main_text
 from parcelworks.llm.neighbours import nearest_neighbours
-from parcelworks.llm.packing import cut_pieces, pack_pieces
+from parcelworks.llm.packing import pack_documents
 from parcelworks.llm.repeats import remove_repeats
 from parcelworks.llm.sharding import assign_shards
 from parcelworks.llm.toxicity import train_toxicity_model
@@ -97,8 +97,8 @@ def toxicity_of(docs: DataFrame, source_dir: str) -> Column:
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids."""
-    pieces = cut_pieces(docs, _vocabulary_file(tokenizer_dir, "byte_bpe_50k.json"))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    tokenizer_file = _vocabulary_file(tokenizer_dir, "byte_bpe_50k.json")
+    return pack_documents(docs, tokenizer_file, content=F.crc32("ids").alias("ids_crc32"))
 
 
 def _held_out() -> Column:

@@ -2,6 +2,7 @@
 
 `cut_pieces` tokenises, `pack_pieces` places the pieces, and `assemble_sequences` joins their ids.
 Placing needs only lengths, so a caller who wants the layout alone can drop the ids before it.
+`pack_documents` takes the first two steps together, and cuts further where padding would be large.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ import logging
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,7 +32,7 @@ from parcelworks.llm.arrays import (
     owners_of,
     ranges,
 )
-from parcelworks.llm.packing_plan import Pack, plan_packs
+from parcelworks.llm.packing_plan import Pack, plan_cuts, plan_packs, sequences_in
 from parcelworks.llm.staging import stage
 from parcelworks.llm.tasks import Columns, map_batches, text_slices, texts_of
 from parcelworks.llm.words import SLICE_BYTES, encode_by_words
@@ -46,6 +47,40 @@ _LANES = 8_192
 _RUNS_AT_ONCE = 16
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = WINDOW,
+    end_id: int = 0,
+    max_padding: float = 0.01,
+    content: Column | str = "ids",
+) -> DataFrame:
+    """`cut_pieces` and `pack_pieces`, with a share of at most ``max_padding`` of the sequences to spare.
+
+    Documents stay whole wherever that is enough. If too many pieces lack partners, as the copies of
+    a text of 600 tokens do, the texts are read once more and all pieces of those lengths are cut
+    (see `plan_cuts`). ``content`` is what a piece keeps of its ``ids``, for example a checksum.
+    Null, empty, long and repeated rows are treated as in `cut_pieces`, other columns are ignored,
+    and an empty table gives no rows.
+    """
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must lie between 0 and 1")
+
+    def staged(cuts: Mapping[int, int]) -> tuple[DataFrame, np.ndarray]:
+        pieces = cut_pieces(docs, tokenizer_file, id_col, text_col, window, end_id, cuts)
+        pieces = pieces.select(column(id_col), "start", "length", content, "doc_tokens")
+        return _stage_pieces(pieces, (id_col, "start"), "length", window)
+
+    rows, histogram = staged({})
+    cuts, packs = plan_cuts(histogram, max_padding)
+    if cuts:
+        _log.info("Cutting the pieces of %d lengths that lack partners", len(cuts))
+        rows, histogram = staged(cuts)
+    return _place(rows, histogram, packs)
+
+
 def cut_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -53,17 +88,24 @@ def cut_pieces(
     text_col: str = "text",
     window: int = WINDOW,
     end_id: int = 0,
+    cuts: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id``, and cut them at every ``window`` ids.
 
     Returns one row per piece: the id, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens`` and ``ids`` (little-endian 32-bit integers). A document that fits a window is
-    not cut. A null or empty text is ``end_id`` alone. Every row counts, also a repeated one or
+    not cut, unless ``cuts`` maps its length to that of a first part; both parts are then looked up
+    again. A null or empty text is ``end_id`` alone. Every row counts, also a repeated one or
     one with a null id. A special token's name within a text is ordinary text, so no document can
     forge one. ``tokenizer_file`` is read on this machine and broadcast.
     """
     if window < 1:
         raise ValueError("window must be 1 or more")
+    heads = np.arange(window + 1)
+    for whole, head in (cuts or {}).items():
+        if not 0 < head < whole <= window:
+            raise ValueError(f"Cannot cut a piece of {whole} tokens after {head}")
+        heads[whole] = head
     definition = Path(tokenizer_file).read_bytes()
     shared = docs.sparkSession.sparkContext.broadcast((definition, _token_bytes(json.loads(definition))))
 
@@ -76,6 +118,10 @@ def cut_pieces(
             pieces = -(-tokens // window)
             doc, start = owners_of(pieces), ranges(0, pieces) * window
             length = np.minimum(tokens[doc] - start, window)
+            while (at := np.flatnonzero(heads[length] < length)).size:
+                head = heads[length[at]]
+                doc, start = np.insert(doc, at + 1, doc[at]), np.insert(start, at + 1, start[at] + head)
+                length = np.insert(heads[length], at + 1, length[at] - head)
             yield rows["id"].take(doc), start, length, tokens[doc], binary_cells(ids, offsets_of(length))
 
     schema = "id long, start long, length long, doc_tokens long, ids binary"
@@ -97,7 +143,36 @@ def pack_pieces(
     null or repeat. Pieces whose length is null or 0 hold nothing and are left out, and a negative
     or too large length is an error. An empty table gives no rows.
     """
-    spark = pieces.sparkSession
+    rows, histogram = _stage_pieces(pieces, key_cols, length_col, window)
+    return _place(rows, histogram, plan_packs(histogram, depth))
+
+
+def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
+    """Join packed pieces into ``sequence_id, ids, piece_lengths``.
+
+    Sequences are filled up to ``window`` with ``pad_id``, unless their length is a power of two.
+    ``piece_lengths`` tells a model where attention must stop.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            pieces, first_piece = flat_lists(batch["pieces"])
+            data, bounds = flat_bytes(pieces.field("ids"))
+            sizes = np.diff(bounds[first_piece]) // 4
+            offsets = offsets_of(np.where(sizes & (sizes - 1), window, sizes))
+            ids = np.full(offsets[-1], pad_id, np.int32)
+            ids[ranges(offsets[:-1], sizes)] = data.view("<u4")
+            yield batch["sequence_id"], list_cells(ids, offsets), list_cells(np.diff(bounds) // 4, first_piece)
+
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    schema = "sequence_id long, ids array<int>, piece_lengths array<int>"
+    return map_batches(packed.groupBy("sequence_id").agg(pieces), join, schema)
+
+
+def _stage_pieces(
+    pieces: DataFrame, key_cols: Sequence[str], length_col: str, window: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The staged ``length, lot, row`` of the pieces that hold something, and the histogram of their lengths."""
     others = [column(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     rows = stage(
         pieces.select(
@@ -109,12 +184,17 @@ def pack_pieces(
     counts = dict(rows.groupBy(F.expr(f"if(length BETWEEN 1 AND {window}, length, 0)")).count().collect())
     if 0 in counts:
         raise ValueError(f"{counts[0]} pieces have a length outside 1 to {window}")
-    packs = plan_packs(np.array([counts.get(length, 0) for length in range(window + 1)]), depth)
-    tokens, sequences = sum(map(math.prod, counts.items())), sum(pack.repeats for pack in packs)
-    _log.info("Packing %d tokens into %d sequences of %d", tokens, sequences, window)
+    return rows, np.array([counts.get(length, 0) for length in range(window + 1)])
+
+
+def _place(rows: DataFrame, histogram: np.ndarray, packs: Sequence[Pack]) -> DataFrame:
+    """Deal staged pieces out to the places that the packs have for their lengths."""
+    counts = {length: count for length, count in enumerate(histogram.tolist()) if count}
+    tokens, sequences = sum(map(math.prod, counts.items())), sequences_in(packs)
+    _log.info("Packing %d tokens into %d sequences of %d", tokens, sequences, len(histogram) - 1)
 
     schema = "length long, first long, pieces long, per_sequence long, sequence long, offset long"
-    slots = literal_table(spark, _slots(packs), schema)
+    slots = literal_table(rows.sparkSession, _slots(packs), schema)
     return (
         _numbered_within_length(rows, counts)
         .join(F.broadcast(slots), "length")
@@ -127,28 +207,6 @@ def pack_pieces(
     )
 
 
-def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """Join packed pieces into ``sequence_id, ids, piece_lengths``.
-
-    Sequences are filled up to ``window`` with ``pad_id``, unless their length is a power of two.
-    ``piece_lengths`` tells a model where attention must stop.
-    """
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            pieces, first_piece = flat_lists(batch["pieces"])
-            data, bounds = flat_bytes(pieces.field("ids"))
-            sizes = np.diff(bounds[first_piece]) // 4
-            offsets = offsets_of(np.where(sizes & (sizes - 1), window, sizes))
-            ids = np.full(offsets[-1], pad_id, np.int32)
-            ids[ranges(offsets[:-1], sizes)] = data.view("<u4")
-            yield batch["sequence_id"], list_cells(ids, offsets), list_cells(np.diff(bounds) // 4, first_piece)
-
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    schema = "sequence_id long, ids array<int>, piece_lengths array<int>"
-    return map_batches(packed.groupBy("sequence_id").agg(pieces), join, schema)
-
-
 def _slots(packs: Sequence[Pack]) -> Iterator[tuple[int, ...]]:
     """For each length in each pack: which pieces of that length it takes, and where it puts them."""
     taken, sequence = Counter(), 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import bisect
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,34 @@ def plan_packs(histogram: np.ndarray, depth: int = 3) -> list[Pack]:
     return packs + list(_pack_greedily(left))
 
 
+def plan_cuts(histogram: np.ndarray, max_padding: float, depth: int = 3) -> tuple[dict[int, int], list[Pack]]:
+    """Where to cut the lengths that lack partners, and the packs of the pieces that result.
+
+    Nothing is cut while a perfect packing would save at most the share ``max_padding`` of the
+    sequences. Otherwise the lengths that waste most are shortened until one more of them fits a
+    window. The cuts map a length to that of its first part, and apply again to both parts.
+    """
+    window, histogram, cuts = len(histogram) - 1, histogram.copy(), {}
+    fewest = -(-int(histogram @ np.arange(window + 1)) // window)
+    packs = plan_packs(histogram, depth)
+    while (excess := (sequences_in(packs) * (1 - max_padding) - fewest) * window) > 0:
+        for length, waste in _waste_by_length(packs, window).most_common():
+            if excess > 0 and length > 1:
+                cuts[length] = window // (window // length + 1)
+                excess -= waste
+        for length, head in sorted(cuts.items(), reverse=True):
+            np.add.at(histogram, [head, length - head], histogram[length])
+            histogram[length] = 0
+        # The greedy packing is quick, and tells whether more cuts are needed.
+        packs = list(_pack_greedily(histogram.tolist()))
+    return cuts, min(plan_packs(histogram, depth), packs, key=sequences_in) if cuts else packs
+
+
+def sequences_in(packs: Iterable[Pack]) -> int:
+    """How many sequences a plan needs."""
+    return sum(pack.repeats for pack in packs)
+
+
 def exact_combinations(lengths: np.ndarray, window: int, depth: int) -> np.ndarray:
     """All ways to fill a window with at most ``depth`` of these lengths, descending and zero-filled."""
     options = np.append(0, lengths)
@@ -160,6 +188,14 @@ def _pack_greedily(left: list[int]) -> Iterator[Pack]:
         yield _take(left, pieces, min(left[length] // count for length, count in pieces.items()))
 
 
+def _waste_by_length(packs: list[Pack], window: int) -> Counter[int]:
+    """The empty room of all sequences, each charged to its longest piece."""
+    waste: Counter[int] = Counter()
+    for pieces, repeats in packs:
+        waste[max(pieces)] += repeats * (window - sum(length * count for length, count in pieces.items()))
+    return +waste
+
+
 def _take(left: list[int], pieces: dict[int, int], repeats: int) -> Pack:
     for length, count in pieces.items():
         left[length] -= count * repeats

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from parcelworks.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from parcelworks.llm.packing_plan import Pack, exact_combinations, fit_repeats, plan_packs
+from parcelworks.llm.packing import assemble_sequences, cut_pieces, pack_documents, pack_pieces
+from parcelworks.llm.packing_plan import Pack, exact_combinations, fit_repeats, plan_cuts, plan_packs
 from tests.llm.made_up import documents, prose, with_clashes
 from tests.support import assert_same_rows
 
@@ -75,6 +75,51 @@ def test_least_squares_finds_the_perfect_fit_that_greed_misses():
     assert plan_packs(histogram) == [Pack({40: 1, 30: 2}, 10**10)]
 
 
+@settings(max_examples=200)
+@given(HISTOGRAMS, st.sampled_from([0, 0.01, 0.2]))
+def test_cuts_bound_the_padding_and_lose_no_part(histogram, max_padding):
+    cuts, packs = plan_cuts(histogram, max_padding)
+
+    def parts(length):
+        return parts(cuts[length]) + parts(length - cuts[length]) if length in cuts else [length]
+
+    balance, window = np.zeros_like(histogram), len(histogram) - 1
+    for length, count in enumerate(histogram):
+        np.add.at(balance, parts(length), count)
+    for pieces, repeats in packs:
+        balance[list(pieces)] -= repeats * np.array(list(pieces.values()))
+    assert not balance.any()
+    fewest = np.ceil(histogram @ np.arange(window + 1) / window)
+    assert sum(pack.repeats for pack in packs) * (1 - max_padding) <= fewest
+
+
+def test_only_lengths_without_partners_are_cut():
+    histogram = np.zeros(1025, int)
+    histogram[[600, 424]] = 10**9
+    assert plan_cuts(histogram, 0.01) == ({}, [Pack({600: 1, 424: 1}, 10**9)])
+    histogram[[1024, 424]] = 10**9, 0
+    assert plan_cuts(histogram, 0.01)[0] == {600: 512}
+
+
+def test_copies_of_an_awkward_length_are_cut_to_fill_the_windows(spark, tokenizer_dir):
+    rng, file = random.Random(15), tokenizer_dir / "byte_bpe_50k.json"
+    copy = " " + " ".join("abcdefghijklmnopqr" * 2)
+    texts = [None, "", *[copy] * 300, copy + " s" * 64, *(prose(rng, rng.randint(1, 60)) for _ in range(50))]
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack_documents(docs, file, window=64).orderBy("doc_id", "start").collect()
+    # Uncut, each copy of 37 tokens would take a sequence of 64 for itself.
+    assert sum(piece.length for piece in pieces) / (64 * len(sequences_of(pieces, 64))) > 0.985
+
+    tokenizer = Tokenizer.from_file(str(file))
+    for text, (_, own) in zip(texts, itertools.groupby(pieces, lambda piece: piece.doc_id), strict=True):
+        expected, ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], []
+        for piece in own:
+            assert (piece.start, 4 * piece.length, piece.doc_tokens) == (len(ids), len(piece.ids), len(expected))
+            ids += np.frombuffer(piece.ids, "<u4").tolist()
+        assert ids == expected
+    assert pack_documents(documents(spark, []), file).collect() == []
+
+
 def test_a_hot_length_is_packed_with_little_padding(spark):
     pieces = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 17, pmod(hash(id), 128) + 1) AS length")
     packed = pack_pieces(with_clashes(pieces).selectExpr("*", "'old' AS offset"), ["doc_id"], window=128)
