@@ -15,10 +15,10 @@ from parcelworks.functions.sqltext import column
 from parcelworks.llm.arrays import binary_cells, flat_bytes, flat_lists, list_cells, offsets_of
 from parcelworks.llm.prefix_tokens import Vocabulary, encode_pieces, merges_of, read_ranks
 from parcelworks.llm.tasks import bounded_slices, text_of
-from parcelworks.llm.words import SLICE_BYTES, SPLIT_PATTERN, encode_by_words
+from parcelworks.llm.words import SLICE_BYTES, SPLIT_PATTERN, WordEncoder
 
 _DECODED_IDS = 2**21
-_RUNS_AT_ONCE = 128
+_PIECES_AT_ONCE = 2**15
 _OPENS_WORD = regex.compile(rb" [0-9A-Za-z]")
 
 
@@ -39,10 +39,10 @@ class BytePairCodec:
         merges = self._merges
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(*merges.value)
+            encoder = _word_encoder(Vocabulary(*merges.value))
             for texts in batches:
                 for rows in bounded_slices(flat_bytes(texts)[1], SLICE_BYTES):
-                    yield _encode(vocabulary, texts[rows])
+                    yield list_cells(*encoder(texts[rows]))
 
         return F.arrow_udf(encode, "array<int>")(text_of(text_col))
 
@@ -75,30 +75,29 @@ class BytePairCodec:
 
         def edit(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             vocabulary = Vocabulary(*merges.value)
-            tokens = merges.value[0]
+            tokens, encoder = merges.value[0], _word_encoder(vocabulary)
             opens_word = np.array([bool(token and _OPENS_WORD.match(token)) for token in tokens])
             for ids, *changes in batches:
                 flat, offsets = flat_lists(ids)
                 rows = zip(np.split(flat.to_numpy(), offsets[1:-1]), *(part.to_pylist() for part in changes))
                 parts = [_around_edit(vocabulary, opens_word, *row) for row in rows]
-                middles = _encode(vocabulary, pa.array([middle for _, middle, _ in parts], pa.string()))
+                middles = list_cells(*encoder(pa.array([middle for _, middle, _ in parts], pa.string())))
                 edited = [np.concatenate([a, new.values, b]) for (a, _, b), new in zip(parts, middles)]
                 yield pa.array(edited, pa.list_(pa.int32()))
 
         return F.arrow_udf(edit, "array<int>")(*arguments)
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+def _word_encoder(vocabulary: Vocabulary) -> WordEncoder:
     split = regex.compile(SPLIT_PATTERN).findall
 
     def encode_runs(runs: list[str]) -> np.ndarray:
-        ids = [np.zeros(0, np.int32)]
-        for start in range(0, len(runs), _RUNS_AT_ONCE):
-            pieces = itertools.chain.from_iterable(map(split, runs[start : start + _RUNS_AT_ONCE]))
-            ids.append(encode_pieces(vocabulary, pa.array(list(pieces), pa.large_string())))
+        ids, pieces = [np.zeros(0, np.int32)], itertools.chain.from_iterable(map(split, runs))
+        while some := list(itertools.islice(pieces, _PIECES_AT_ONCE)):
+            ids.append(encode_pieces(vocabulary, pa.array(some, pa.large_string())))
         return np.concatenate(ids)
 
-    return list_cells(*encode_by_words(texts, encode_runs, vocabulary.lengths))
+    return WordEncoder(encode_runs, vocabulary.lengths)
 
 
 def _decode(tokens: pa.Array, cells: pa.Array) -> pa.Array:

@@ -35,7 +35,7 @@ from parcelworks.llm.arrays import (
 from parcelworks.llm.packing_plan import Pack, plan_cuts, plan_packs, sequences_in
 from parcelworks.llm.staging import stage
 from parcelworks.llm.tasks import Columns, map_batches, text_slices, texts_of
-from parcelworks.llm.words import SLICE_BYTES, encode_by_words
+from parcelworks.llm.words import SLICE_BYTES, WordEncoder
 from parcelworks.sources.literal import literal_table
 
 _log = logging.getLogger(__name__)
@@ -260,7 +260,9 @@ def _tokenizer(
 
     if token_bytes is None:
         return by_texts
-    return lambda texts: encode_by_words(texts, lambda runs: joined(each(runs)), token_bytes)
+    # Without special tokens, post-processing only trims offsets, which nobody reads here.
+    tokenizer.post_processor = None
+    return WordEncoder(lambda runs: joined(each(runs)), token_bytes)
 
 
 def _token_bytes(settings: dict) -> np.ndarray | None:
@@ -272,7 +274,7 @@ def _token_bytes(settings: dict) -> np.ndarray | None:
 
 
 def _splits_at_words(settings: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, so that `encode_by_words` gives the same ids."""
+    """Whether a tokenizer is plain byte-level BPE, so that a `WordEncoder` gives the same ids."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None

@@ -1,4 +1,4 @@
-"""Byte-level tokenising that encodes each distinct word of a batch only once."""
+"""Byte-level tokenising that encodes a frequent word only once."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from parcelworks.llm.arrays import binary_cells, flat_bytes, offsets_of, ranges
+from parcelworks.llm.arrays import binary_cells, flat_bytes, flat_lists, list_cells, offsets_of
 
 # Byte-level BPE encodes each match of this pattern by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -15,6 +16,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Larger slices repeat more of their words, and take more memory.
 SLICE_BYTES = 2 * 2**20
 
+# The remembered words have at most this many bytes between them.
+_MEMORY_BYTES = 4 * 2**20
 _WORDS_PER_RUN = 256
 # The UTF-8 lead bytes that some white space beyond ASCII starts with.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -23,33 +26,68 @@ _OPENS_WORD = np.array(
 )
 
 
-def encode_by_words(
-    texts: pa.Array, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, end to end, and their offsets.
+class WordEncoder:
+    """Encodes slice after slice of texts, and remembers the ids of the words that it met last.
 
     A match of `SPLIT_PATTERN` starts at every space that a letter or digit follows, whatever comes
     before it. Texts can be cut and joined at such places without changing an id. ``encode`` turns
-    strings into one array of ids, and sees only the distinct words. ``token_bytes`` is the length
-    of every token.
+    strings into one array of ids, and sees only the distinct words that are not remembered.
+    ``token_bytes`` is the length of every token. ``memory_bytes`` doesn't affect the result.
     """
-    data, offsets = flat_bytes(texts)
-    cuts = np.append(_word_starts(data), True)
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    words = binary_cells(data, bounds).dictionary_encode()
-
-    data, starts = flat_bytes(words.dictionary)
-    opens_run = ~np.append(_word_starts(data), False)[starts]
-    # A word that is a single space only seems to open a word, if a text's first word comes next.
-    opens_run[:-1] |= np.diff(starts) == 1
-    opens_run[::_WORDS_PER_RUN] = True
-    ids = encode(binary_cells(data, starts[opens_run]).cast(pa.large_string()).to_pylist())
-    first_id = np.searchsorted(offsets_of(token_bytes[ids]), starts)
-
-    word = words.indices.to_numpy()
-    counts = np.diff(first_id)[word]
-    return ids[ranges(first_id[word], counts)], offsets_of(counts)[np.searchsorted(bounds, offsets)]
+
+    def __init__(
+        self, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray, memory_bytes: int = _MEMORY_BYTES
+    ):
+        self._encode, self._token_bytes, self._memory_bytes = encode, token_bytes, memory_bytes
+        self._words = binary_cells(np.zeros(0, np.uint8), np.zeros(1, np.int64))
+        self._ids = list_cells(np.zeros(0, np.int32), np.zeros(1, np.int64))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and their offsets."""
+        data, offsets = flat_bytes(texts)
+        cuts = np.append(_word_starts(data) | _punctuation_edges(data), True)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        words = binary_cells(data, bounds).dictionary_encode()
+        ids, first_id = flat_lists(self._look_up(words.dictionary).take(words.indices))
+        return ids.to_numpy(), first_id[np.searchsorted(bounds, offsets)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, which move to the front of the memory."""
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        source = np.full(len(words), -1)
+        source[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = np.flatnonzero(source < 0)
+        source[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))]).take(source)
+
+        self._words = pa.concat_arrays([words, self._words.filter(wanted_at < 0)])
+        self._ids = pa.concat_arrays([ids, self._ids.filter(wanted_at < 0)])
+        fitting = np.searchsorted(flat_bytes(self._words)[1], self._memory_bytes, "right") - 1
+        self._words, self._ids = self._words[:fitting], self._ids[:fitting]
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, starts = flat_bytes(words)
+        opens_run = ~np.append(_word_starts(data), False)[starts]
+        # A word that is a single space only seems to open a word, if a text's first word comes next.
+        opens_run[:-1] |= np.diff(starts) == 1
+        opens_run[::_WORDS_PER_RUN] = True
+        ids = self._encode(binary_cells(data, starts[opens_run]).cast(pa.large_string()).to_pylist())
+        return list_cells(ids.astype(np.int32), np.searchsorted(offsets_of(self._token_bytes[ids]), starts))
+
+
+def _punctuation_edges(data: np.ndarray) -> np.ndarray:
+    """Further places where a match starts, so that a word is the same whatever mark follows it.
+
+    They lie behind a word's last ASCII letter or digit, and behind a line break that stands alone.
+    """
+    in_word = (((data | 0x20) - ord("a")) < 26) | ((data - ord("0")) < 10)
+    is_ascii = data < 0x80
+    edges = np.zeros(len(data), bool)
+    edges[1:] = in_word[:-1] & is_ascii[1:] & ~in_word[1:]
+    edges[2:] |= is_ascii[:-2] & (data[:-2] > ord(" ")) & (data[1:-1] == ord("\n")) & in_word[2:]
+    return edges
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

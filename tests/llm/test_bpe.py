@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from parcelworks.llm.bpe import BytePairCodec
 from parcelworks.llm.prefix_tokens import PrefixEncoder, Vocabulary, encode_pieces, merges_of, read_ranks
+from parcelworks.llm.words import WordEncoder
 from parcelworks.sources.literal import literal_table
 from tests.llm.made_up import documents, prose
 from tests.support import assert_same_rows
@@ -44,6 +46,31 @@ def encode_whole(ranks):
     return tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+@settings(max_examples=300)
+@given(st.lists(st.lists(TEXTS, max_size=4), max_size=4), st.sampled_from([0, 12, 10_000]))
+def test_remembered_words_give_the_ids_of_whole_texts(vocabulary, encode, slices, memory_bytes):
+    def encode_runs(runs):
+        return np.array([token for run in runs for token in encode(run)], np.int32)
+
+    encoder = WordEncoder(encode_runs, vocabulary.lengths, memory_bytes)
+    for texts in slices * 2:
+        ids, offsets = encoder(pa.array(texts, pa.string()))
+        assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == list(map(encode, texts))
+
+
+def test_only_new_and_forgotten_words_are_encoded():
+    asked = []
+
+    def by_bytes(runs):
+        asked.append("".join(runs))
+        return np.frombuffer(asked[-1].encode(), np.uint8)
+
+    encoder = WordEncoder(by_bytes, np.ones(256, int), memory_bytes=8)
+    for text in (" one two one", " two, six", " two one"):
+        assert bytes(encoder(pa.array([text]))[0].tolist()).decode() == text
+    assert asked == [" one two", ", six", " one"]
+
+
 @settings(max_examples=150)
 @given(st.lists(TEXTS.filter(bool), max_size=8))
 def test_pieces_are_encoded_as_by_merging(vocabulary, encode_whole, pieces):
