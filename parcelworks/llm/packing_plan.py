@@ -19,6 +19,9 @@ import numpy as np
 _SHORT_LENGTH, _SHORT_WEIGHT = 8, 0.09
 # Rounding swamps any gain of less than a fraction of a piece.
 _USEFUL_GAIN = 0.25
+# Repeats are rounded to the nearest, down, or down with one to spare, whichever needs fewest sequences.
+# Where pieces are few, the first spends short ones that the rest would need to fill its gaps.
+_ROUNDING_SHIFTS = (0.5, 0.0, -1.0)
 _STEPS_PER_LENGTH = 4
 _PENDING_UPDATES = 64
 
@@ -37,14 +40,8 @@ def plan_packs(histogram: np.ndarray, depth: int = 3) -> list[Pack]:
     # A length that is far more common than the others would lure the fit into partners that don't exist.
     weights /= np.maximum(histogram / np.quantile([1, *histogram[histogram > 0]], 0.9), 1)
     chosen, amounts = fit_repeats(combinations, histogram, weights)
-
-    left, packs = histogram.tolist(), []
-    for at in np.argsort(-amounts, kind="stable"):
-        pieces = Counter(length for length in combinations[chosen[at]].tolist() if length)
-        repeats = min(round(amounts[at]), *(left[length] // count for length, count in pieces.items()))
-        if repeats:
-            packs.append(_take(left, dict(pieces), repeats))
-    return packs + list(_pack_greedily(left))
+    roundings = (np.floor(amounts + shift).clip(0) for shift in _ROUNDING_SHIFTS)
+    return min((_repeat_and_finish(combinations[chosen], whole, histogram) for whole in roundings), key=sequences_in)
 
 
 def plan_cuts(histogram: np.ndarray, max_padding: float, depth: int = 3) -> tuple[dict[int, int], list[Pack]]:
@@ -67,7 +64,8 @@ def plan_cuts(histogram: np.ndarray, max_padding: float, depth: int = 3) -> tupl
             histogram[length] = 0
         # The greedy packing is quick, and tells whether more cuts are needed.
         packs = list(_pack_greedily(histogram.tolist()))
-    return cuts, min(plan_packs(histogram, depth), packs, key=sequences_in) if cuts else packs
+    fitted = plan_packs(histogram, depth) if cuts else packs
+    return cuts, fitted if sequences_in(fitted) * (1 - max_padding) <= fewest else packs
 
 
 def sequences_in(packs: Iterable[Pack]) -> int:
@@ -176,6 +174,17 @@ class _ActiveSet:
             self._factors.clear()
 
 
+def _repeat_and_finish(combinations: np.ndarray, amounts: np.ndarray, histogram: np.ndarray) -> list[Pack]:
+    """Repeat each combination as far as its pieces last, and pack those that are left greedily."""
+    left, packs = histogram.tolist(), []
+    for at in np.argsort(-amounts, kind="stable"):
+        pieces = Counter(length for length in combinations[at].tolist() if length)
+        repeats = min(int(amounts[at]), *(left[length] // count for length, count in pieces.items()))
+        if repeats:
+            packs.append(_take(left, dict(pieces), repeats))
+    return packs + list(_pack_greedily(left))
+
+
 def _pack_greedily(left: list[int]) -> Iterator[Pack]:
     """First fit by decreasing length, with each pack repeated for as long as its pieces last."""
     while lengths := [length for length, count in enumerate(left) if count]:
