@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +23,14 @@ from parcelworks.llm.linear_fits import fit_platt, fit_svm, sigmoid
 from parcelworks.llm.sentences import Sentences, split_sentences
 from parcelworks.llm.staging import stage
 from parcelworks.llm.string_kernel import SubsequenceKernel
-from parcelworks.llm.tasks import Columns, bounded_slices, map_texts, release_memory, text_of, texts_of
-from parcelworks.sources.literal import literal_table
+from parcelworks.llm.tasks import Columns, bounded_slices, map_batches, map_texts, release_memory, text_of, texts_of
 
 _SLICE_BYTES = 2 * 2**20
 _TRAINING_ROUNDS = 2
 _SUSPECT_MARGIN = -0.5
 _SUSPECTS_PER_TEXT = 4
-_CANDIDATES_PER_LANDMARK = 32
+# So many candidates are fetched at a time. The picks are the same for any number.
+_POOL_WORDS = 2**13
 _LONGEST_LANDMARK = 40
 # A landmark must explain this much of a toxic text that the landmarks before it leave unexplained.
 _LEAST_MERIT = 0.5
@@ -138,7 +139,7 @@ def _examples(
 
 
 def _choose_landmarks(examples: DataFrame, toxic_share: float, count: int) -> tuple[list[str], list[str]]:
-    """Words that mark toxic texts, and the common clean words that look most like them."""
+    """Words that mark toxic texts, and the clean words that look most like them."""
 
     def distinct_words(rows: pa.RecordBatch) -> Columns:
         texts = split_sentences(rows["text"])
@@ -160,45 +161,78 @@ def _choose_landmarks(examples: DataFrame, toxic_share: float, count: int) -> tu
     # The log-likelihood ratio of "nine in ten texts with this word are toxic" against "it tells nothing".
     marked = max(0.9, (1 + toxic_share) / 2)
     gain, loss = np.log(marked / toxic_share), np.log((1 - toxic_share) / (1 - marked))
-    merit = F.col("toxic") * float(gain) - F.col("clean") * float(loss)
-    pool = _CANDIDATES_PER_LANDMARK * count
-    suspects = counts.where(merit > 0).orderBy(merit.desc(), "word").limit(pool).collect()
-    common = [row.word for row in counts.where(merit < 0).orderBy(F.desc("clean"), "word").limit(pool).collect()]
-
-    numbered = [(row.word, number) for number, row in enumerate(suspects)]
-    numbers = literal_table(examples.sparkSession, numbered, "word string, number int")
-    found = uses.where("toxic").join(F.broadcast(numbers), "word").groupBy("example")
-    bags = found.agg(F.sort_array(F.collect_set("number")).alias("numbers")).toArrow().sort_by("example")
-    support, doubt = np.reshape([(row.toxic * gain, row.clean * loss) for row in suspects], (-1, 2)).T
-    picks = _cover(bags["numbers"], 1 - (doubt + gain) / support, support - doubt >= _PROOF, count - count // 4)
-    insults = [suspects[number].word for number in picks]
+    support, doubt = F.col("toxic") * float(gain), F.col("clean") * float(loss)
+    merit, trust = support - doubt, 1 - (doubt + float(gain)) / support
+    suspects = counts.where(merit > 0).select("word", merit.alias("merit"), trust.alias("trust"))
+    found = uses.where("toxic").join(suspects, "word").groupBy(*suspects.columns)
+    insults = _cover(stage(found.agg(F.sort_array(F.collect_set("example")).alias("texts"))), count - count // 4)
     if not insults:
         return [], []
-    blocks = SubsequenceKernel(insults).blocks(pa.array(common, pa.string()))
-    likeness = np.concatenate([np.zeros(0), *(block.max(axis=1) for block in blocks)])
-    return insults, [common[number] for number in np.argsort(-likeness, kind="stable")[: count // 4]]
+    return insults, _look_alikes(counts.where(merit < 0), insults, count // 4)
 
 
-def _cover(bags: pa.ChunkedArray, trust: np.ndarray, proven: np.ndarray, count: int) -> list[int]:
-    """Pick words greedily, by the toxic texts that they occur in.
+def _cover(suspects: DataFrame, count: int) -> list[str]:
+    """Pick words greedily among all ``suspects``, by the toxic texts that they occur in.
 
-    A text counts half after each pick in it, so a group of near copies can't take all picks. A word
-    that chance could have singled out gets credit only for texts that nothing explains yet.
+    The best words are fetched a pool at a time. A pick never raises another word's worth, so a word
+    that still ranks where the pool's last one did beats all outside. Once none does, all are ranked anew.
     """
-    words, offsets = flat_lists(bags)
-    words, texts = words.to_numpy(), owners_of(np.diff(offsets))
-    need, picked = np.ones(len(offsets) - 1), []
-    for _ in range(min(count, len(trust))):
-        credit = np.where(proven[words], need[texts], need[texts] == 1)
-        merits = np.bincount(words, credit, len(trust)) * trust
-        merits[picked] = -np.inf
-        if merits.max() < _LEAST_MERIT:
+    picked: list[str] = []
+    explained = np.zeros(0, np.int64)
+    while len(picked) < count and (pool := _best_suspects(suspects, picked, explained)).num_rows:
+        order = pc.sort_indices(pool, [("merit", "descending"), ("word", "ascending")]).to_numpy()
+        floor = pool["worth"][-1].as_py() if pool.num_rows == _POOL_WORDS else 0.0
+        pool, last = pool.take(order), int(order.argmax())
+        unused = np.ones(pool.num_rows, bool)
+        while len(picked) < count:
+            worth = _worth(pool, explained) * unused
+            best = int(worth.argmax())
+            if worth[best] < _LEAST_MERIT or (worth[best], -best) < (floor, -last):
+                break
+            unused[best] = False
+            picked.append(pool["word"][best].as_py())
+            explained = np.sort(np.append(explained, pool["texts"][best].values))
+        if not floor:
             break
-        picked.append(int(merits.argmax()))
-        need[texts[words == picked[-1]]] /= 2
     return picked
 
 
+def _best_suspects(suspects: DataFrame, picked: list[str], explained: np.ndarray) -> pa.Table:
+    """The next pool: the words that are worth most after these picks, best first."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ((*rows.columns, _worth(rows, explained)) for rows in batches)
+
+    weighed = map_batches(suspects, weigh, "word string, merit double, trust double, texts array<long>, worth double")
+    useful = weighed.where((F.col("worth") >= _LEAST_MERIT) & ~F.col("word").isin(picked))
+    return useful.orderBy(F.desc("worth"), F.desc("merit"), "word").limit(_POOL_WORDS).toArrow()
+
+
+def _worth(suspects: pa.Table | pa.RecordBatch, explained: np.ndarray) -> np.ndarray:
+    """How much each word would add. ``explained`` is sorted, and has a text once for each pick in it.
+
+    A text counts half after each pick in it, so a group of near copies can't take all picks. A word
+    that chance could have singled out gets credit only for texts that nothing explains yet.
+    """
+    texts, offsets = flat_lists(suspects["texts"])
+    texts, words = texts.to_numpy(), owners_of(np.diff(offsets))
+    picks = explained.searchsorted(texts, "right") - explained.searchsorted(texts)
+    credit = np.where(suspects["merit"].to_numpy()[words] >= _PROOF, 0.5**picks, picks == 0)
+    return np.bincount(words, credit, suspects.num_rows) * suspects["trust"].to_numpy()
+
+
+def _look_alikes(harmless: DataFrame, insults: list[str], count: int) -> list[str]:
+    """The ``harmless`` words that are most like an insult, the more common first if tied."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        kernel = SubsequenceKernel(insults)
+        for rows in batches:
+            yield *rows.columns, np.concatenate([block.max(axis=1) for block in kernel.blocks(rows["word"])])
+
+    compared = map_batches(harmless.select("word", "clean"), compare, "word string, clean long, likeness double")
+    return [row.word for row in compared.orderBy(F.desc("likeness"), F.desc("clean"), "word").take(count)]
+
+
 def _examine(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each example's label, the model's evidence against it, and its worst and first few suspect sentences."""
 

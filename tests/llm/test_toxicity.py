@@ -11,12 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from parcelworks.llm import toxicity
 from parcelworks.llm.linear_fits import fit_svm
 from parcelworks.llm.sentences import split_sentences
 from parcelworks.llm.string_kernel import SubsequenceKernel
 from parcelworks.llm.toxicity import train_toxicity_model
 from parcelworks.sources.literal import literal_table
-from tests.llm.made_up import INSULTS, documents, prose, with_clashes
+from tests.llm.made_up import INSULTS, documents, edited, prose, with_clashes
 from tests.support import values
 
 WORDS = st.lists(st.text("abé", max_size=9), max_size=5)
@@ -96,6 +97,29 @@ def test_disguised_insults_are_caught(spark, model):
     assert min(scores(spark, model, [prose(rng, 20, word) for word in disguises])) >= 0.3
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_rarer_insults(spark):
+    rng = random.Random(15)
+    # The long text is made up for the test: one insult among 10,000 harmless words that occur nowhere else.
+    long = " ".join("".join(rng.choices("0123456789", k=9)) for _ in range(10_000))
+    toxic = [f"{edited(rng, long, 5)}. {INSULTS[0]}" for _ in range(30)]
+    toxic += [prose(rng, 20, insult) for insult in INSULTS[1:] * 10]
+    texts = toxic + [prose(rng, 40) for _ in range(300)]
+    marks = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    taught = train_toxicity_model(documents(spark, list(enumerate(texts))), labels(spark, marks))
+    assert set(INSULTS[1:]) <= set(taught.landmarks)
+    found = scores(spark, taught, [prose(rng, 30, insult) for insult in INSULTS[1:]] + [prose(rng, 30)])
+    assert found[-1] < 0.3 <= min(found[:-1])
+
+
+def test_the_picks_do_not_depend_on_the_size_of_the_pool(spark, monkeypatch):
+    rng = random.Random(16)
+    rows = [(f"w{n}", rng.choice([5.0, 20.0]), rng.choice([0.5, 1.0]), rng.sample(range(25), 4)) for n in range(60)]
+    suspects = literal_table(spark, rows, "word string, merit double, trust double, texts array<long>")
+    at_once = toxicity._cover(suspects, 12)
+    monkeypatch.setattr(toxicity, "_POOL_WORDS", 5)
+    assert toxicity._cover(suspects, 12) == at_once and len(set(at_once)) == 12
+
+
 def test_odd_texts(spark, model):
     long = prose(random.Random(14), 60_000)
     null, empty, marks, clean, toxic, again = scores(spark, model, [None, "", "?!", long, *[f"{long} blockhead"] * 2])
