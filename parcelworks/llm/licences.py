@@ -2,7 +2,8 @@
 
 A logistic regression on word unigrams and bigrams gives every paragraph a licence family or
 "unknown". Its probabilities are calibrated on held-out paragraphs. A prediction is confirmed if the
-paragraph also holds most of the bigrams of one of that family's templates.
+paragraph also holds most of the bigrams of one of that family's templates. Hard wrapping spreads a
+notice over several lines, so each block of lines between blank ones is also read as one paragraph.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.sqltext import column
@@ -23,6 +24,7 @@ from parcelworks.llm.linear_fits import fit_softmax, softmax
 
 # Licence wording is English, so everything else separates words.
 _SEPARATORS = "[^A-Za-z0-9]+"
+_WORD_CHARACTER = "[A-Za-z0-9]"
 _HELD_OUT_EVERY = 4
 _RIDGE = 1e-4
 _TEMPERATURES = np.geomspace(0.25, 4, 41)
@@ -99,6 +101,10 @@ def licence_paragraphs(
     largest share of a template's bigrams that it holds) and ``confirmed`` (whether that reaches
     ``min_overlap``). ``paragraph_break`` is a regular expression. Repeated rows are reported once,
     and of equally likely families the first counts.
+
+    Paragraphs without a word, such as a bare comment mark, divide the others into blocks, which are
+    classified too. A block that finds or confirms a family where none of its paragraphs does is
+    reported for that family in their place, under the number of its first paragraph.
     """
     found = _findings(_keyed(docs, id_col, text_col), model, paragraph_break, min_overlap)
     return found.select(F.col("key.id").alias(id_col), "finding.*")
@@ -164,11 +170,13 @@ def _findings(keyed: DataFrame, model: LicenceModel, paragraph_break: str, min_o
     overlaps = F.transform(
         "templates", lambda template: F.try_divide(F.size(F.array_intersect(template, "ngrams")), F.size(template))
     )
+    single = F.col("line") > 0
+    surest = F.max(F.struct("confirmed", single.alias("single")))
     predictions = (
         _paragraph_ngrams(keyed, place, paragraph_break)
         .withColumn("ngram", F.explode("ngrams"))
         .join(weights, "ngram")
-        .groupBy("id", "checksum", "paragraph", "ngrams")
+        .groupBy("id", "checksum", "block", "line", "ngrams")
         .agg(logits.alias("logits"))
         .where(F.col("logits")[0] < best)
         .withColumns({"family": family, "probability": probability})
@@ -176,6 +184,9 @@ def _findings(keyed: DataFrame, model: LicenceModel, paragraph_break: str, min_o
         .join(templates, "family")
         .withColumn("overlap", F.coalesce(F.array_max(overlaps), F.lit(0.0)))
         .withColumn("confirmed", F.col("overlap") >= min_overlap)
+        .withColumn("surest", surest.over(Window.partitionBy("id", "checksum", "block", "family")))
+        .where(single == F.col("surest.single"))
+        .withColumn("paragraph", F.col("block") + F.greatest(F.col("line") - 1, F.lit(0)))
     )
     finding = F.struct("paragraph", "family", "probability", "overlap", "confirmed")
     return predictions.select(F.struct("id", "checksum").alias("key"), finding.alias("finding"))
@@ -190,19 +201,40 @@ def _paragraph_ngrams(keyed: DataFrame, place: Mapping[str, int], paragraph_brea
     bigram_rows = ((*words, number) for words, number in pairs if len(words) == 2)
     bigrams = _constant_table(spark, bigram_rows, "word string", "next string", "bigram int")
     return (
-        keyed.select("key.*", F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text"))
-        .select("id", "checksum", "paragraph", F.split("text", _SEPARATORS).alias("words"))
+        _lines_and_blocks(keyed, paragraph_break)
+        .select("id", "checksum", "block", "line", F.split("text", _SEPARATORS).alias("words"))
         # The outer form keeps the optimizer from splitting each paragraph a second time, to test for none.
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("word", F.lower("word"))
         .join(unigrams, "word")
         .withColumn("next", F.lower(F.get("words", F.col("position") + 1)))
         .join(bigrams, ["word", "next"], "left")
-        .groupBy("id", "checksum", "paragraph")
+        .groupBy("id", "checksum", "block", "line")
         .agg(F.concat(F.collect_set("unigram"), F.collect_set("bigram")).alias("ngrams"))
     )
 
 
+def _lines_and_blocks(keyed: DataFrame, paragraph_break: str) -> DataFrame:
+    """The ``text`` of each ``line`` (from 1) of each ``block``, which has the number of its first paragraph.
+
+    Line 0 is the whole block, or null if that is a single line.
+    """
+
+    def between(before: Column, after: Column) -> Column:
+        return F.struct((before + 1).alias("block"), F.slice("lines", before + 2, after - before - 1).alias("lines"))
+
+    blanks = F.array_compact(F.transform("lines", lambda line, at: F.when(~line.rlike(_WORD_CHARACTER), at)))
+    blocks = F.zip_with(F.array_prepend("blanks", -1), F.array_append("blanks", F.size("lines")), between)
+    unwrapped = F.when(F.size("lines") > 1, F.array_join("lines", " "))
+    texts = F.concat(F.array(unwrapped), "lines")
+    return (
+        keyed.select("key.*", F.split("text", paragraph_break).alias("lines"))
+        .withColumn("blanks", blanks)
+        .select("id", "checksum", F.inline_outer(blocks))
+        .select("id", "checksum", "block", F.posexplode_outer(texts).alias("line", "text"))
+    )
+
+
 def _constant_table(spark: SparkSession, rows: Iterable[Sequence], *fields: str) -> DataFrame:
     """A part of the model as a broadcast table. It is built inside the plan, so it needs no Python worker."""
     names = [field.split()[0] for field in fields]

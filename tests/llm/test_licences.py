@@ -32,6 +32,27 @@ HELD_OUT = {
     "The new version was released under the old name.": "unknown",
 }
 
+# The openings of two public licences as they are usually wrapped. Their owners are made up for the test.
+WRAPPED_MIT = """Copyright (c) 2020 Jo Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+WRAPPED_BSD = """Copyright (c) 2020, Example Ltd.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -61,6 +82,16 @@ def test_probabilities_and_overlaps_are_those_of_the_model(spark, model):
     assert {row[-1] for row in expected} == {True, False}
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n * "])
+def test_hard_wrapped_licences_are_confirmed(spark, model, line_break):
+    texts = [WRAPPED_MIT, WRAPPED_BSD, f"{WRAPPED_MIT}\n\n\n{WRAPPED_BSD}", WRAPPED_BSD.replace("\n\n", "\n")]
+    rows = [(number, text.replace("\n", line_break)) for number, text in enumerate(texts)]
+    mit, bsd, both, dense = scan_licences(documents(spark, rows), model).orderBy("doc_id").collect()
+    assert (mit.licence, bsd.licence, dense.licence) == ("MIT", "BSD", "BSD")
+    confirmed = [(finding.paragraph, finding.family) for finding in both.findings if finding.confirmed]
+    assert confirmed == [(2, "MIT"), (14, "proprietary"), (16, "BSD")]
+
+
 def test_odd_rows(spark, model):
     mit, reserved = "Released under the MIT License.", "All rights reserved."
     long = prose(random.Random(8), 50_000, "the", "license") + "\n" * 3 + mit
