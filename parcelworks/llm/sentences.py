@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from parcelworks.llm.arrays import binary_cells, flat_bytes, offsets_of, ranges, run_starts
+from parcelworks.llm.arrays import binary_cells, flat_bytes, offsets_of, owners_of, ranges, run_starts
 
 # Longer stretches without a sentence end, or without a space, are read as several sentences or words.
 MAX_SENTENCE_WORDS = 32
 MAX_WORD_BYTES = 128
 
 _SPELLED_OUT_LETTERS = 4
+_STRETCHED_LETTERS = 3
 # The marks that end a sentence.
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
@@ -31,11 +33,13 @@ class Sentences(NamedTuple):
     """The offsets of the texts among the sentences."""
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+def split_sentences(texts: pa.Array, sought: Sequence[str] = ()) -> Sentences:
     """Split at line breaks and after ``.``, ``!`` or ``?``.
 
     Whatever is no letter or digit is dropped from a word, and a word that is spelled out with
-    spaces is joined again. So "f.o.o.l" and "f o o l" both read "fool".
+    spaces is joined again. So "f.o.o.l" and "f o o l" both read "fool". Where adjacent words
+    together spell one that is ``sought``, as in "fo ol", the sentence has that word as well. A letter
+    that stands three or more times in a row counts once, so "foollll" reads "fool" too.
     """
     spaced = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "\n", "")
     data, offsets = flat_bytes(spaced)
@@ -48,14 +52,17 @@ def split_sentences(texts: pa.Array) -> Sentences:
     opens = opens[:-1]
 
     tokens = binary_cells(data[visible], offsets_of(stops - starts)).cast(pa.large_string()).dictionary_encode()
-    plain = pc.replace_substring_regex(tokens.dictionary, r"[^\pL\pM\pN]+", "").dictionary_encode()
+    plain = _unstretched(pc.replace_substring_regex(tokens.dictionary, r"[^\pL\pM\pN]+", "")).dictionary_encode()
     words = plain.indices.to_numpy()[tokens.indices.to_numpy()]
     vocabulary, words, kept = _join_spelled_out(plain.dictionary, words, opens)
 
     natural = np.flatnonzero(opens[kept])
+    firsts, mended = _find_broken(vocabulary, words, opens[kept], sought)
     place = ranges(0, np.diff(natural, append=len(words)))
     opens = place % MAX_SENTENCE_WORDS == 0
-    uses = np.sort(np.cumsum(opens) << 32 | words)
+    sentence = np.cumsum(opens) << 32
+    uses = np.sort(np.append(sentence | words, sentence[firsts] | (len(vocabulary) + mended)))
+    vocabulary = pa.concat_arrays([vocabulary, pa.array(sought, vocabulary.type)])
     uses = uses[run_starts(uses)]
     first_word = np.append(np.flatnonzero(run_starts(uses >> 32)), len(uses))
     return Sentences(vocabulary, uses & (2**32 - 1), first_word, np.searchsorted(starts[kept][opens], offsets))
@@ -71,6 +78,18 @@ def _word_bounds(data: np.ndarray, visible: np.ndarray) -> tuple[np.ndarray, np.
     return starts, np.minimum(np.repeat(stops, pieces), np.append(starts, len(data))[1:])
 
 
+def _unstretched(words: pa.Array) -> pa.Array:
+    """The words with each run of three or more equal lower-case letters as one. Digits and ideographs all stay."""
+    data, offsets = flat_bytes(words)
+    letters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    word = owners_of(pc.utf8_length(words).to_numpy())
+    first = run_starts(word, letters)
+    lengths = np.diff(np.flatnonzero(first), append=len(letters))
+    kept = first | np.repeat(lengths < _STRETCHED_LETTERS, lengths) | ~np.char.islower(letters.view("<U1"))
+    kept = kept[np.cumsum(data & 0xC0 != 0x80) - 1]
+    return binary_cells(data[kept], offsets_of(kept)[offsets]).cast(words.type)
+
+
 def _join_spelled_out(
     vocabulary: pa.Array, words: np.ndarray, opens: np.ndarray
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -87,3 +106,22 @@ def _join_spelled_out(
     kept[letters], kept[firsts] = False, True
     words[firsts] = len(vocabulary) + np.arange(len(firsts))
     return pa.concat_arrays([vocabulary, joined]), words[kept], kept
+
+
+def _find_broken(
+    vocabulary: pa.Array, words: np.ndarray, opens: np.ndarray, sought: Sequence[str]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of two or more words of a sentence start that spell a ``sought`` word, and its number."""
+    whole, nothing = pa.array(sought, vocabulary.type), pa.scalar("", vocabulary.type)
+    beginnings = pa.array([word[:stop] for word in sought for stop in range(1, len(word))], vocabulary.type)
+    firsts = np.flatnonzero(np.asarray(pc.is_in(vocabulary, beginnings))[words])
+    joined, pieces, follows = vocabulary.take(words[firsts]), 1, np.append(~opens, False)
+    found = [np.zeros((2, 0), np.int64)]
+    while (going := follows[firsts + pieces]).any():
+        firsts = firsts[going]
+        joined = pc.binary_join_element_wise(joined.filter(going), vocabulary.take(words[firsts + pieces]), nothing)
+        numbers = pc.index_in(joined, whole).fill_null(-1).to_numpy()
+        found.append(np.stack([firsts, numbers])[:, numbers >= 0])
+        unfinished = np.asarray(pc.is_in(joined, beginnings))
+        firsts, joined, pieces = firsts[unfinished], joined.filter(unfinished), pieces + 1
+    return tuple(np.concatenate(found, axis=1))

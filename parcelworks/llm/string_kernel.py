@@ -2,6 +2,9 @@
 
 Two words are alike if they share three-letter subsequences, and a subsequence counts less the more
 letters it skips. An insult with a letter added, doubled or left out thus stays close to the original.
+
+Subsequences are never listed. Those around one middle letter are all pairs of a letter before it and a
+letter after it, so two equal middle letters add the likeness of what precedes times that of what follows.
 """
 
 from __future__ import annotations
@@ -12,18 +15,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from parcelworks.llm.arrays import flat_bytes, mix, offsets_of, owners_of, ranges, run_starts
+from parcelworks.llm.arrays import flat_bytes, offsets_of, owners_of
 from parcelworks.llm.tasks import bounded_slices
 
-# A subsequence's weight falls by this factor for each skipped letter, and is pruned beyond two.
+# A subsequence's weight falls by this factor for each skipped letter.
 DECAY = 0.7
-MAX_SKIPPED = 2
 
-_GAPS = [(first, second) for first in range(MAX_SKIPPED + 1) for second in range(MAX_SKIPPED + 1 - first)]
-_GAP_WEIGHTS = np.array([DECAY ** sum(gaps) for gaps in _GAPS])
-_GAP_BITS, _FEATURE_BITS = 3, 40
-_SLOTS = 2**17
-_LETTERS_AT_ONCE = 2**12
+_CELLS_AT_ONCE = 2**18
+# Longer words are measured by a method whose cost doesn't grow with the square of their length.
+_LONG_WORD = 256
+_DECAYS = np.tril(DECAY ** (np.subtract.outer(np.arange(_LONG_WORD), np.arange(_LONG_WORD)) - 1.0), -1)
 
 
 class SubsequenceKernel:
@@ -31,12 +32,16 @@ class SubsequenceKernel:
 
     def __init__(self, landmarks: Sequence[str]):
         self.size = len(landmarks)
-        landmark, features, weights = _subsequences(pa.array(landmarks, pa.string()))
-        slots = features & (_SLOTS - 1)
-        order = np.argsort(slots, kind="stable")
-        self._landmark, self._features, self._weights = landmark[order], features[order], weights[order]
-        self._counts = np.bincount(slots, minlength=_SLOTS).astype(np.int32)
-        self._starts = offsets_of(self._counts)
+        letters, offsets = _letters(pa.array(landmarks, pa.string()))
+        alphabet, codes = np.unique(letters, return_inverse=True)
+        # All letters that no landmark has share the last code.
+        self._width = len(alphabet) + 1
+        self._codes = np.full(alphabet.max(initial=0) + 2, len(alphabet))
+        self._codes[alphabet] = np.arange(len(alphabet))
+        before, after = _contexts(codes, offsets, self._width)
+        landmark = owners_of(np.diff(offsets))
+        before /= _norms(letters, offsets)[landmark, None]
+        self._by_letter = {code: (landmark[at], before[at].T, after[at].T) for code, at in _middles(codes, offsets)}
 
     def similarities(self, words: pa.Array) -> np.ndarray:
         """A row per word and a column per landmark, from 0 to 1."""
@@ -48,43 +53,70 @@ class SubsequenceKernel:
 
     def blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
         """The rows of `similarities`, some at a time."""
-        for some in bounded_slices(flat_bytes(words)[1], _LETTERS_AT_ONCE):
-            word, features, weights = _subsequences(words[some])
-            slots = features & (_SLOTS - 1)
-            known = np.flatnonzero(self._counts[slots] > 0)
-            counts = self._counts[slots[known]]
-            ours, theirs = np.repeat(known, counts), ranges(self._starts[slots[known]], counts)
-            cells = word[ours] * self.size + self._landmark[theirs]
-            products = weights[ours] * self._weights[theirs] * (features[ours] == self._features[theirs])
-            rows = some.stop - some.start
-            cosines = np.bincount(cells, products, rows * self.size).reshape(rows, self.size)
+        for some in bounded_slices(flat_bytes(words)[1], _CELLS_AT_ONCE // self._width):
+            letters, offsets = _letters(words[some])
+            codes, word = self._codes.take(letters, mode="clip"), owners_of(np.diff(offsets))
+            before, after = _contexts(codes, offsets, self._width)
+            cosines = np.zeros((some.stop - some.start, self.size))
+            for code, at in _middles(codes, offsets):
+                if code in self._by_letter:
+                    landmark, their_before, their_after = self._by_letter[code]
+                    products = before.take(at, axis=0) @ their_before
+                    products *= after.take(at, axis=0) @ their_after
+                    np.add.at(cosines.ravel(), (word[at, None] * self.size + landmark).ravel(), products.ravel())
+            cosines /= _norms(letters, offsets)[:, None]
             # Cubing keeps it a kernel, and silences chance overlaps between unrelated words.
             cosines *= cosines * cosines
             yield cosines
 
 
-def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's unit vector of subsequences, as word numbers, feature hashes and weights.
+def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the words, end to end, and their offsets.
 
     Words stand between two spaces, so that their beginnings and ends count.
     """
     framed = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
     letters = np.frombuffer(flat_bytes(framed)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-    owners = owners_of(pc.utf8_length(framed).to_numpy())
-    first, second, third = (
-        (mix(letters.astype(np.int64) * 3 + place) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
-        for place in range(3)
-    )
-    first |= owners << _FEATURE_BITS
-    found = []
-    for number, (gap, later_gap) in enumerate(_GAPS):
-        span = gap + later_gap + 2
-        at = np.flatnonzero(owners[:-span] == owners[span:])
-        found.append((first[at] ^ second[at + gap + 1] ^ third[at + span]) << _GAP_BITS | number)
-    packed = np.sort(np.concatenate(found))
-    keys = packed >> _GAP_BITS
-    distinct = run_starts(keys)
-    weights = np.bincount(np.cumsum(distinct) - 1, _GAP_WEIGHTS[packed & (2**_GAP_BITS - 1)])
-    keys = keys[distinct]
-    word, features = keys >> _FEATURE_BITS, keys & (2**_FEATURE_BITS - 1)
-    return word, features, weights / np.sqrt(np.bincount(word, weights**2))[word]
+    return letters, offsets_of(pc.utf8_length(framed).to_numpy())
+
+
+def _middles(codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each code with the places where it stands between two others of its word."""
+    places = np.delete(np.arange(len(codes)), np.append(offsets[:-1], offsets[1:] - 1))
+    places = places[np.argsort(codes[places], kind="stable")]
+    found, starts = np.unique(codes[places], return_index=True)
+    return zip(found.tolist(), np.split(places, starts[1:]))
+
+
+def _contexts(codes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row per place and a column per code: its decayed count earlier in the word, and later in the word."""
+    before, after = np.zeros((2, len(codes), width))
+    order = np.argsort(-np.diff(offsets))
+    unfinished = len(order) - np.cumsum(np.bincount(np.diff(offsets)))[1:-1]
+    for context, at, step in (before, offsets[order], 1), (after, offsets[order + 1] - 1, -1):
+        counts = np.zeros((len(order), width))
+        for words in unfinished:
+            counts, at = counts[:words], at[:words]
+            counts *= DECAY
+            counts[np.arange(words), codes[at]] += 1
+            at += step
+            context[at] = counts
+    return before, after
+
+
+def _norms(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The length of each word's vector of subsequences, or 1 for the empty word, which has none."""
+    sizes = np.diff(offsets)
+    squares = np.ones(len(sizes))
+    for size in np.unique(sizes[(sizes > 2) & (sizes <= _LONG_WORD)]):
+        words, decays = np.flatnonzero(sizes == size), _DECAYS[:size, :size]
+        rows = letters[offsets[words] + np.arange(size)[:, None]]
+        same = (rows[:, :, None] == rows.T).astype(float).reshape(size, -1)
+        before, after = ((side @ same).reshape(-1, size) @ side.T for side in (decays, decays.T))
+        squares[words] = (same.reshape(-1, size) * before * after).reshape(size, -1, size).sum(axis=0).sum(axis=1)
+    for word in np.flatnonzero(sizes > _LONG_WORD):
+        alphabet, codes = np.unique(letters[offsets[word] : offsets[word + 1]], return_inverse=True)
+        bounds = np.array([0, len(codes)])
+        before, after = _contexts(codes, bounds, len(alphabet))
+        squares[word] = sum(np.square(before[at].T @ after[at]).sum() for _, at in _middles(codes, bounds))
+    return np.sqrt(squares)

@@ -38,6 +38,7 @@ _LEAST_MERIT = 0.5
 _PROOF = 14.0
 _DISGUISED_COST_SHARE = 0.1
 _WORDS_AT_ONCE = 2**11
+_REMEMBERED_WORDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -58,17 +59,24 @@ class ToxicityModel:
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             *slopes, intercept = self.calibration
+            values = _WordValues(self)
             for texts in batches:
                 slices = bounded_slices(flat_bytes(texts)[1], _SLICE_BYTES)
-                evidence = [self.judge(split_sentences(texts[rows]))[1] for rows in slices]
+                evidence = [self.judge(self.read(texts[rows]), values)[1] for rows in slices]
                 yield pa.array(sigmoid(np.concatenate([np.zeros((0, 2)), *evidence]) @ slopes + intercept))
             release_memory()
 
         return F.arrow_udf(score, "double")(text_of(text_col))
 
-    def judge(self, texts: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    def read(self, texts: pa.Array) -> Sentences:
+        """The sentences of the texts, in which suspect landmarks are found even if spaces break them up."""
+        words = pa.array(self.landmarks, pa.string())
+        margins = self.bias + SubsequenceKernel(self.landmarks).weighted_sums(words, np.array(self.weights))
+        return split_sentences(texts, words.filter(margins > _SUSPECT_MARGIN).to_pylist())
+
+    def judge(self, texts: Sentences, known: _WordValues | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Every sentence's margin, and two figures per text: how bad its worst sentence is, and all are."""
-        values = SubsequenceKernel(self.landmarks).weighted_sums(texts.vocabulary, np.array(self.weights))
+        values = (known or _WordValues(self)).of(texts.vocabulary)
         margins = self.bias + np.add.reduceat(values[texts.words], texts.first_word[:-1])
         counts = np.diff(texts.first_sentence)
         evidence, filled = np.tile([np.tanh(-0.5), 0.0], (len(counts), 1)), np.flatnonzero(counts)
@@ -78,6 +86,23 @@ class ToxicityModel:
         return margins, evidence
 
 
+class _WordValues:
+    """What words add to a margin. The first ones that a task meets are remembered, later ones computed each time."""
+
+    def __init__(self, model: ToxicityModel):
+        self._kernel, self._weights = SubsequenceKernel(model.landmarks), np.array(model.weights)
+        self._words, self._values = pa.array([], pa.large_string()), np.zeros(0)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        values = np.append(self._values, self._kernel.weighted_sums(new, self._weights))
+        if len(values) <= _REMEMBERED_WORDS:
+            self._words, self._values = pa.concat_arrays([self._words, new]), values
+        return values[places]
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -237,7 +262,7 @@ def _examine(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each example's label, the model's evidence against it, and its worst and first few suspect sentences."""
 
     def examine(rows: pa.RecordBatch) -> Columns:
-        texts = split_sentences(rows["text"])
+        texts = model.read(rows["text"])
         margins, evidence = model.judge(texts)
         counts = np.diff(texts.first_sentence)
         text, chosen = owners_of(counts), margins > _SUSPECT_MARGIN

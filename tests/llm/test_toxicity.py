@@ -27,8 +27,7 @@ def plain_kernel(first, second):
     def subsequences(word):
         found = Counter()
         for places in itertools.combinations(range(len(word) + 2), 3):
-            if (skipped := places[2] - places[0] - 2) <= 2:
-                found["".join(f" {word} "[place] for place in places)] += 0.7**skipped
+            found["".join(f" {word} "[place] for place in places)] += 0.7 ** (places[2] - places[0] - 2)
         return found
 
     ours, theirs = subsequences(first), subsequences(second)
@@ -61,6 +60,20 @@ def test_the_kernel_counts_gapped_subsequences(words, landmarks):
     assert found.ravel().tolist() == pytest.approx([plain_kernel(a, b) for a in words for b in landmarks])
 
 
+def test_gaps_of_any_length_count_in_words_of_any_length():
+    # These disguises are made up for the test.
+    words = ["stuuuupid", "sxtxuxpxixd", "stupid" + "".join(random.Random(17).choices("stupidxy", k=250))]
+    found = SubsequenceKernel(["stupid"]).similarities(pa.array(words))
+    assert found.ravel().tolist() == pytest.approx([plain_kernel(word, "stupid") for word in words])
+
+
+def test_broken_words_are_mended_within_a_sentence_only():
+    texts = split_sentences(pa.array(["you fo ol", "f - oo l", "fo. ol", "fo", "ol", "fo x ol", "", "fo"]), ["fool"])
+    words = texts.vocabulary.take(texts.words).to_pylist()
+    bounds = itertools.pairwise(texts.first_word[texts.first_sentence])
+    assert ["fool" in words[start:stop] for start, stop in bounds] == [True] * 2 + [False] * 6
+
+
 def test_sentences_and_disguised_words():
     texts = split_sentences(pa.array(["You f.o.o.l, a b c! F O O L\nÉ, ja", "", "on " * 40]))
     words = texts.vocabulary.take(texts.words).to_pylist()
@@ -97,6 +110,20 @@ def test_disguised_insults_are_caught(spark, model):
     assert min(scores(spark, model, [prose(rng, 20, word) for word in disguises])) >= 0.3
 
 
+def test_broken_and_stretched_insults_are_caught(spark, model):
+    rng = random.Random(18)
+    # These disguises are made up for the test.
+    disguises = ["scou ndrel", "nin com poop", "bl ock he ad", "dim wit ted", "numbskuuuull", "scouuuundrel"]
+    assert min(scores(spark, model, [prose(rng, 20, word) for word in disguises])) >= 0.3
+
+
+def test_remembered_words_keep_their_values(model):
+    known, kernel = toxicity._WordValues(model), SubsequenceKernel(model.landmarks)
+    for some in INSULTS[:2], (), ("bace", *INSULTS, "bace"), INSULTS[::-1]:
+        words = pa.array(some, pa.large_string())
+        assert known.of(words) == pytest.approx(kernel.weighted_sums(words, np.array(model.weights)))
+
+
 def test_near_copies_of_a_long_text_do_not_crowd_out_rarer_insults(spark):
     rng = random.Random(15)
     # The long text is made up for the test: one insult among 10,000 harmless words that occur nowhere else.
