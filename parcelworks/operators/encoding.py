@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,10 @@ from parcelworks.operators.columns import text_columns
 from parcelworks.operators.joins import join_lookups
 from parcelworks.operators.ordering import number_rows, sort_key
 
+# How many indicator cells are worth a task of their own, and how many one task is given at most.
+_MIN_TASK_CELLS = 2**22
+_MAX_TASK_CELLS = 2**27
+
 
 @dataclass(frozen=True)
 class Levels:
@@ -52,13 +57,18 @@ class Levels:
     def with_indicators(self, df: DataFrame) -> DataFrame:
         """Add a 0/1 column ``<column>_<level>`` for every indicator, however many there are.
 
+        Writing the result costs rows times indicators, of which the size of the input's files says
+        nothing. So the rows of a large result are dealt evenly over tasks while they are still narrow.
         Beyond some thousands, `with_hot_lists` says the same in far less space and time.
         """
         positions = self._position_columns()
         levels = sorted(self.table.select("position", "column_number", "level").collect())
         flags = [f"CAST(_position{number} <=> {position} AS INT)" for position, number, _ in levels]
         names = [f"{self.columns[number]}_{level}" for _, number, level in levels]
-        wide = self.with_positions(df, positions).selectExpr(*map(quoted, df.columns), *flags)
+        narrow = self.with_positions(df, positions)
+        if not df.isStreaming:
+            narrow = _spread(narrow, cells=df.count() * self.size)
+        wide = narrow.selectExpr(*map(quoted, df.columns), *flags)
         return wide.toDF(*df.columns, *names)
 
     def _position_columns(self) -> dict[str, str]:
@@ -87,3 +97,10 @@ def fit_levels(
         )
         size -= len(firsts)
     return Levels(names, table, size)
+
+
+def _spread(df: DataFrame, cells: int) -> DataFrame:
+    """Deal rows that will become ``cells`` cells into equal tasks, in full waves if they outnumber the cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores * math.ceil(cells / _MAX_TASK_CELLS / cores), cells // _MIN_TASK_CELLS)
+    return df.repartition(tasks) if tasks > 1 else df

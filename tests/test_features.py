@@ -101,6 +101,14 @@ def test_any_number_of_indicator_columns_is_delivered(spark):
     assert len(row) == 5_101 and [name for name, value in row.asDict().items() if value == 1] == ["code_5050"]
 
 
+def test_a_large_indicator_table_is_shared_evenly_among_tasks(spark):
+    df = spark.range(2_000_000, numPartitions=1).selectExpr("string(id % 200) AS code")
+    wide = fit_levels(df).with_indicators(df).selectExpr("spark_partition_id() AS task", "1 AS row", "code_7")
+    _, rows, sevens = zip(*wide.groupBy("task").sum("row", "code_7").collect())
+    assert (sum(rows), sum(sevens)) == (2_000_000, 10_000)
+    assert max(rows) < 700_000 and max(rows) - min(rows) <= 1
+
+
 def test_polynomial_terms(spark):
     df = table(spark, id=range(3), a=[2, 0, 1], b=[3.0, 5.0, None])
     expected = [[1, 2, 3, 4, 6, 9], [1, 0, 5, 0, 0, 25], None]
