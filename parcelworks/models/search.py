@@ -11,9 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.models.design import factor_designs
 from parcelworks.models.spec import ModelSpec
-from parcelworks.models.training import Fit, fit_models, fit_on_designs, labelled_samples
+from parcelworks.models.training import Fit, SharedPass, designs_for, fit_models, fit_on_designs, labelled_samples
 from parcelworks.operators.splits import TRAIN, VALIDATE
 from parcelworks.session import run_together
 from parcelworks.sources.literal import literal_table
@@ -43,6 +42,11 @@ class SearchGrid:
         """The number of subsets. The empty one stands for the mean baseline."""
         return 2 ** len(self.features)
 
+    @property
+    def widest(self) -> list[ModelSpec]:
+        """The models on all features, which between them have the terms of every candidate."""
+        return self.candidates(self.num_subsets - 1)
+
     def candidates(self, subset: int) -> list[ModelSpec]:
         """The models of the subset whose members are the set bits of ``subset``."""
         features = [name for bit, name in enumerate(self.features) if subset >> bit & 1]
@@ -57,18 +61,17 @@ class SearchGrid:
         ]
 
 
-def search_models(df: DataFrame, grid: SearchGrid, label: str) -> DataFrame:
+def search_models(df: DataFrame, grid: SearchGrid, label: str, shared: SharedPass | None = None) -> DataFrame:
     """Fit every candidate on the train rows, and give its exact scores on train and validate.
 
-    One pass reduces the two sets to their designs. The subsets, whose number doubles with each
-    feature, are then spread over tasks that solve them from the designs alone. Models with a log
-    link need more passes, which they all share, and which run meanwhile.
+    One pass, which may be a ``shared`` one, reduces the two sets to their designs. The subsets, whose
+    number doubles with each feature, are then spread over tasks that solve them from the designs alone.
+    Models with a log link need more passes, which they all share, and which run meanwhile.
     """
     spark = df.sparkSession
-    widest = grid.candidates(grid.num_subsets - 1)
     samples = labelled_samples(df, grid.features, label, _SETS)
-    passes = [partial(factor_designs, samples, [term for spec in widest for term in spec.terms])]
-    if any(spec.log_link for spec in widest):
+    passes = [partial(designs_for, samples, grid.widest, _SETS, shared)]
+    if any(spec.log_link for spec in grid.widest):
         every_spec = (spec for subset in range(grid.num_subsets) for spec in grid.candidates(subset))
         passes.append(partial(fit_models, df, [spec for spec in every_spec if spec.log_link], label, _SETS))
     designs, *iterative = run_together(spark, passes)

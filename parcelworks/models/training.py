@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from parcelworks.models.model import Model
 from parcelworks.models.spec import ModelSpec
 from parcelworks.models.tweedie import fit_log_link
 from parcelworks.operators.missing import is_complete
+from parcelworks.operators.polynomial import Monomial
 from parcelworks.operators.splits import SPLIT, TRAIN
 from parcelworks.sources.literal import literal_table
 
@@ -29,22 +31,58 @@ class Fit:
     scores: Mapping[str, Score]
 
 
+class SharedPass:
+    """One pass over a split table for several fits and searches on it, made when the first one needs it.
+
+    It serves every model without a log link whose terms are among those of ``specs``. Several threads
+    may use it at once.
+    """
+
+    def __init__(self, df: DataFrame, specs: Sequence[ModelSpec], label: str, sets: Sequence[str]):
+        self._df, self._sets = df, sets
+        self._features = _features_of(specs)
+        self._terms = {term for spec in specs for term in spec.terms}
+        self._label = label
+        self._lock = Lock()
+        self._designs: dict[str, Design] | None = None
+
+    def designs(self, features: Sequence[str], terms: Sequence[Monomial], sets: Sequence[str]) -> dict[int, Design]:
+        """The designs of the numbered ``sets``, or none if a fit with these terms needs a pass of its own."""
+        if not (set(features) <= set(self._features) and set(terms) <= self._terms):
+            return {}
+        with self._lock:
+            if self._designs is None:
+                self._designs = self._factor()
+        return {number: self._designs[name] for number, name in enumerate(sets) if name in self._designs}
+
+    def _factor(self) -> dict[str, Design]:
+        designs = factor_designs(labelled_samples(self._df, self._features, self._label, self._sets), self._terms)
+        # A row that was left out for lack of one feature still counts for the fits without that feature.
+        if sum(design.rows for design in designs.values()) < self._df.count():
+            return {}
+        return {self._sets[number]: design for number, design in designs.items()}
+
+
 def fit_models(
-    df: DataFrame, specs: Sequence[ModelSpec], label: str, sets: Sequence[str] | None = None
+    df: DataFrame,
+    specs: Sequence[ModelSpec],
+    label: str,
+    sets: Sequence[str] | None = None,
+    shared: SharedPass | None = None,
 ) -> list[Fit]:
     """Fit every spec on the first of ``sets``, and score it on each of them.
 
     ``sets`` are values of the ``split`` column; without them all rows are the ``train`` set. So
     that scores can be compared, all models use the same rows: those with a label and with every
-    feature of every spec. Models without a log link share a single pass over ``df``.
+    feature of every spec. Models without a log link share a single pass over ``df``, which may
+    be a ``shared`` one over the same rows and label.
     """
-    features = list(dict.fromkeys(feature for spec in specs for feature in spec.features))
-    samples = labelled_samples(df, features, label, sets)
+    samples = labelled_samples(df, _features_of(specs), label, sets)
     names = sets or (TRAIN,)
     fits = {}
 
     if direct := [spec for spec in specs if not spec.log_link]:
-        designs = factor_designs(samples, (term for spec in direct for term in spec.terms))
+        designs = designs_for(samples, direct, names, shared)
         fits |= {spec: fit_on_designs(designs, spec, names) for spec in direct}
     if iterative := [spec for spec in specs if spec.log_link]:
         for spec, (model, scores) in zip(iterative, fit_log_link(samples, iterative)):
@@ -52,6 +90,14 @@ def fit_models(
     return [fits[spec] for spec in specs]
 
 
+def designs_for(
+    samples: DataFrame, specs: Sequence[ModelSpec], sets: Sequence[str], shared: SharedPass | None = None
+) -> dict[int, Design]:
+    """The designs of `labelled_samples` with all terms of ``specs``, from the ``shared`` pass if it has them."""
+    terms = [term for spec in specs for term in spec.terms]
+    return (shared and shared.designs(samples.columns[2:], terms, sets)) or factor_designs(samples, terms)
+
+
 def fit_on_designs(designs: Mapping[int, Design], spec: ModelSpec, sets: Sequence[str]) -> Fit:
     """Fit and score one model from the designs of the numbered ``sets``, with no further pass."""
     model = designs[0].fit(spec) if 0 in designs else None
@@ -87,5 +133,9 @@ def weight_table(df: DataFrame, specs: Sequence[ModelSpec], label: str) -> DataF
     return literal_table(df.sparkSession, rows, schema)
 
 
+def _features_of(specs: Sequence[ModelSpec]) -> list[str]:
+    return list(dict.fromkeys(feature for spec in specs for feature in spec.features))
+
+
 def _by_name(scores: Mapping[int, Score], sets: Sequence[str]) -> dict[str, Score]:
     return {name: scores.get(number, Score()) for number, name in enumerate(sets)}

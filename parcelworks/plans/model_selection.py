@@ -12,7 +12,7 @@ from parcelworks.functions.scalars import recode
 from parcelworks.models.metrics import R2_DIGITS, RMSE_DIGITS
 from parcelworks.models.search import SearchGrid, best_per_family, search_models
 from parcelworks.models.spec import ModelSpec
-from parcelworks.models.training import fit_models
+from parcelworks.models.training import SharedPass, fit_models
 from parcelworks.operators.charts import DEFAULT_BINS, bin_numbers
 from parcelworks.operators.scaling import fit_standard
 from parcelworks.operators.splits import TEST, TRAIN, VALIDATE, separate_sets
@@ -180,9 +180,15 @@ def baseline_scores(sets: DataFrame) -> DataFrame:
     return literal_table(sets.sparkSession, rows, schema)
 
 
-def search_report(table: DataFrame, grid: SearchGrid) -> DataFrame:
+def study_pass(table: DataFrame) -> SharedPass:
+    """The one pass over a model table that serves both searches and all presets, on all three sets."""
+    specs = [*FULL_GRID.widest, *SIZE_GRID.widest, *SMALL_MODELS.values(), *FINAL_MODELS.values()]
+    return SharedPass(table, specs, LABEL, (TRAIN, VALIDATE, TEST))
+
+
+def search_report(table: DataFrame, grid: SearchGrid, shared: SharedPass | None = None) -> DataFrame:
     """Search a grid on a model table, and report the scores. Only the baseline's are not rounded."""
-    results = search_models(table, grid, LABEL)
+    results = search_models(table, grid, LABEL, shared)
     digits = {"rmse_tr": RMSE_DIGITS, "rmse_v": RMSE_DIGITS, "r2_tr": R2_DIGITS, "r2_v": R2_DIGITS}
     return results.withColumn("model", recode("family", FAMILY_LABELS)).selectExpr(
         "model",
@@ -195,20 +201,20 @@ def search_report(table: DataFrame, grid: SearchGrid) -> DataFrame:
     )
 
 
-def compare_models(table: DataFrame, specs: Mapping[str, ModelSpec]) -> DataFrame:
+def compare_models(table: DataFrame, specs: Mapping[str, ModelSpec], shared: SharedPass | None = None) -> DataFrame:
     """Fit named models on the train rows of a model table, and score them on train and validate."""
     rows = []
-    for name, fit in zip(specs, fit_models(table, list(specs.values()), LABEL, (TRAIN, VALIDATE))):
+    for name, fit in zip(specs, fit_models(table, list(specs.values()), LABEL, (TRAIN, VALIDATE), shared)):
         train, validate = fit.scores[TRAIN].rounded(), fit.scores[VALIDATE].rounded()
         rows.append((name, train.rmse, validate.rmse, train.r2, validate.r2))
     schema = "model string, rmse_tr double, rmse_v double, r2_tr double, r2_v double"
     return literal_table(table.sparkSession, rows, schema)
 
 
-def holdout_scores(table: DataFrame) -> DataFrame:
+def holdout_scores(table: DataFrame, shared: SharedPass | None = None) -> DataFrame:
     """Fit the chosen models on the train rows of a model table, and score them on its test rows."""
     rows = []
-    for name, fit in zip(CHOSEN_MODELS, fit_models(table, list(CHOSEN_MODELS.values()), LABEL, (TRAIN, TEST))):
+    for name, fit in zip(CHOSEN_MODELS, fit_models(table, list(CHOSEN_MODELS.values()), LABEL, (TRAIN, TEST), shared)):
         score = fit.scores[TEST].rounded()
         size = score.n if fit.model else separate_sets(table).test.count()
         rows.append((name, size, score.rmse, score.r2))
@@ -216,13 +222,13 @@ def holdout_scores(table: DataFrame) -> DataFrame:
 
 
 def holdout_predictions(
-    table: DataFrame, specs: Mapping[str, ModelSpec] = CHOSEN_MODELS
+    table: DataFrame, specs: Mapping[str, ModelSpec] = CHOSEN_MODELS, shared: SharedPass | None = None
 ) -> DataFrame:
     """Fit named models on the train rows of a model table, and predict its test rows."""
     train, _, test = separate_sets(table)
     predictions = {
         name: fit.model.prediction() if fit.model else F.lit(None).cast("double")
-        for name, fit in zip(specs, fit_models(train, list(specs.values()), LABEL))
+        for name, fit in zip(specs, fit_models(train, list(specs.values()), LABEL, shared=shared))
     }
     return (
         test.withColumns({**predictions, "baseline": test.agg(F.avg(LABEL)).scalar()})

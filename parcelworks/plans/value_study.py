@@ -21,7 +21,7 @@ from parcelworks.plans.error_study import CELL_SIZE
 from parcelworks.plans.preparation import wrangle_extract
 from parcelworks.plans.rules import STUDY_YEAR, TAIL_STAGES
 from parcelworks.plans.tables import AREA, PARCEL, VALUE
-from parcelworks.plans.valuation import FINAL_MODELS, SMALL_MODELS, model_table
+from parcelworks.plans.valuation import CHOSEN_MODELS, FINAL_MODELS, SMALL_MODELS, model_table
 from parcelworks.session import run_together
 from parcelworks.sources.literal import literal_table
 from parcelworks.sources.scratch import given_or_scratch, scratch_scope
@@ -79,13 +79,14 @@ def run_value_study(
 
     sets = keep("split_analysis_sets", split_homes)
     train, table = separate_sets(sets).train, keep("build_model_table", model_table, sets)
+    shared = model_selection.study_pass(table)
     steps = {
-        "model_search_glm": (model_selection.search_report, table, model_selection.SIZE_GRID),
-        "model_search": (model_selection.search_report, table, model_selection.FULL_GRID),
-        "evaluate_small_models": (model_selection.compare_models, table, SMALL_MODELS),
-        "evaluate_final_models": (model_selection.compare_models, table, FINAL_MODELS),
-        "evaluate_holdout": (model_selection.holdout_scores, table),
-        "predicted_vs_actual": (model_selection.holdout_predictions, table),
+        "model_search_glm": (model_selection.search_report, table, model_selection.SIZE_GRID, shared),
+        "model_search": (model_selection.search_report, table, model_selection.FULL_GRID, shared),
+        "evaluate_small_models": (model_selection.compare_models, table, SMALL_MODELS, shared),
+        "evaluate_final_models": (model_selection.compare_models, table, FINAL_MODELS, shared),
+        "evaluate_holdout": (model_selection.holdout_scores, table, shared),
+        "predicted_vs_actual": (model_selection.holdout_predictions, table, CHOSEN_MODELS, shared),
         "value_trend_report": (trend_report, train, VALUE, TREND_VARIABLES),
         "value_location_report": (values_by_location, train),
         "value_distribution": (value_histogram, train),
