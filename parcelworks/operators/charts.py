@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData
@@ -15,6 +15,9 @@ from parcelworks.sources.literal import literal_table
 
 DEFAULT_BINS = 20
 
+# The minimum and the maximum of some columns, both None for a column without values.
+Ends = Mapping[str, Sequence[float | None]]
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -34,20 +37,29 @@ class Bins:
         return _bin_number(as_double(name), low, width, self.count)
 
 
-def fit_bins(df: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS) -> dict[str, Bins]:
-    """Bins from minimum to maximum for each column that has values; 1 wide in all if it is constant."""
+def fit_bins(
+    df: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS, ends: Ends | None = None
+) -> dict[str, Bins]:
+    """Bins from minimum to maximum for each column that has values; 1 wide in all if it is constant.
+
+    Columns whose ``ends`` in ``df`` are given are not read.
+    """
     if count < 1:
         raise ValueError(f"There must be at least one bin, got {count}")
+    known = {name: pair for name, pair in (ends or {}).items() if name in columns}
+    known |= column_statistics(df, [name for name in columns if name not in known], ["min", "max"])
     return {
         name: Bins(low, high, count) if low < high else Bins(low - 0.5, high + 0.5, count)
-        for name, (low, high) in column_statistics(df, columns, ["min", "max"]).items()
+        for name, (low, high) in known.items()
         if low is not None
     }
 
 
-def bin_numbers(df: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS) -> list[str]:
+def bin_numbers(
+    df: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS, ends: Ends | None = None
+) -> list[str]:
     """SQL for each column's bin among ``count`` bins fitted on ``df``."""
-    fitted = fit_bins(df, columns, count)
+    fitted = fit_bins(df, columns, count, ends)
     return [fitted[name].number_of(name) if name in fitted else "int(NULL)" for name in columns]
 
 
@@ -75,10 +87,10 @@ def histograms(df: DataFrame, columns: Sequence[str], count: int = DEFAULT_BINS)
 
 
 def pair_density(
-    df: DataFrame, target: str, variables: Sequence[str], count: int = DEFAULT_BINS
+    df: DataFrame, target: str, variables: Sequence[str], count: int = DEFAULT_BINS, ends: Ends | None = None
 ) -> DataFrame:
     """Scatter charts of ``target`` against each variable, as counts in the cells that hold a row."""
-    target_bin, *variable_bins = bin_numbers(df, [target, *variables], count)
+    target_bin, *variable_bins = bin_numbers(df, [target, *variables], count, ends)
     names = [quoted(name) for name in variables]
     return (
         df.selectExpr(f"{target_bin} AS target_bin", *map("{} AS {}".format, variable_bins, names))
@@ -90,10 +102,10 @@ def pair_density(
 
 
 def category_distribution(
-    df: DataFrame, category: str, value: str, count: int = DEFAULT_BINS
+    df: DataFrame, category: str, value: str, count: int = DEFAULT_BINS, ends: Ends | None = None
 ) -> DataFrame:
     """How ``value`` is distributed within each category, over bins that all categories share."""
-    (number,) = bin_numbers(df, [value], count)
+    (number,) = bin_numbers(df, [value], count, ends)
     return (
         df.selectExpr(quoted(category), f"{number} AS bin")
         .where("bin IS NOT NULL")

@@ -8,14 +8,15 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.functions.sqltext import as_double
 from parcelworks.functions.tails import ALTERNATIVES
 from parcelworks.models.clusters import fit_clusters
-from parcelworks.operators.charts import category_distribution, map_cells, pair_density
+from parcelworks.operators.charts import Ends, category_distribution, map_cells, pair_density
 from parcelworks.operators.correlation import rank_by_correlation
 from parcelworks.operators.outliers import trim_tails
 from parcelworks.operators.rank_tests import COMPARISONS, RankedTarget, mann_whitney
 from parcelworks.operators.scaling import fit_standard
-from parcelworks.operators.splits import SPLIT, exact_split, separate_sets
+from parcelworks.operators.splits import SPLIT, TRAIN, exact_split, separate_sets
 from parcelworks.operators.t_tests import group_t_tests
 from parcelworks.plans.acquisition import Origin
 from parcelworks.plans.analysis_sets import measure_columns, read_sets, scale_sets, split_analysis_sets
@@ -25,7 +26,7 @@ from parcelworks.plans.tables import AREA, LOG_ERROR, PARCEL, VALUE, ZIP
 from parcelworks.session import run_together
 from parcelworks.sources.literal import literal_table
 from parcelworks.sources.scratch import given_or_scratch, scratch_scope
-from parcelworks.sources.stored import keep_result
+from parcelworks.sources.stored import keep_measured
 
 # The measures that log error is suspected to move with, and the cooling types that are compared.
 SUSPECTED_MEASURES = (VALUE, "yearbuilt", AREA)
@@ -107,22 +108,26 @@ def run_logerror_study(
     A run into a folder that was used before keeps the complete tables and builds the others.
     """
     folder = given_or_scratch(spark, output_dir)
-    keep = partial(keep_result, spark, folder)
+    keep = partial(keep_measured, spark, folder)
     homes = keep("wrangle_properties", wrangle_properties, spark, source_dir, extract_dir or f"{folder}/extract", year)
-    sets = keep("split_analysis_sets", lambda: exact_split(trim_tails(homes, TAIL_STAGES), PARCEL))
-    train = separate_sets(sets).train
+    sets = keep(
+        "split_analysis_sets",
+        lambda: exact_split(trim_tails(homes.table, TAIL_STAGES), PARCEL),
+        totals={name: _ends_in_train(name) for name in (LOG_ERROR, *SUSPECTED_MEASURES)},
+    )
+    train = separate_sets(sets.table).train
     steps = {
-        "standardize_analysis_sets": (scale_sets, sets, fit_standard),
+        "standardize_analysis_sets": (scale_sets, sets.table, fit_standard),
         "logerror_hypothesis_tests": (hypothesis_tests, train),
         "logerror_location_map": (location_map, train),
-        "logerror_pair_density": (error_densities, train),
-        "logerror_by_air_conditioning": (errors_by_cooling, train),
+        "logerror_pair_density": (error_densities, train, sets.totals),
+        "logerror_by_air_conditioning": (errors_by_cooling, train, sets.totals),
         "zip_logerror_t_tests": (zip_t_tests, train),
         "correlation_ranking": (ranked_correlations, train),
     }
     tables = dict(zip(steps, run_together(spark, [partial(keep, name, *step) for name, step in steps.items()])))
     tables |= {"wrangle_properties": homes, "split_analysis_sets": sets}
-    sizes = [(name, table.count(), len(table.columns)) for name, table in tables.items()]
+    sizes = [(name, kept.rows, len(kept.table.columns)) for name, kept in tables.items()]
     return literal_table(spark, sorted(sizes), "table_name string, num_rows bigint, num_columns int")
 
 
@@ -168,13 +173,19 @@ def location_map(train: DataFrame) -> DataFrame:
     )
 
 
-def error_densities(train: DataFrame) -> DataFrame:
+def error_densities(train: DataFrame, ends: Ends | None = None) -> DataFrame:
     """Homes per bin of log error and bin of each suspected measure."""
     names = {"target_bin": "logerror_bin", "num_rows": "num_homes"}
-    return pair_density(train, LOG_ERROR, SUSPECTED_MEASURES).withColumnsRenamed(names)
+    return pair_density(train, LOG_ERROR, SUSPECTED_MEASURES, ends=ends).withColumnsRenamed(names)
 
 
-def errors_by_cooling(train: DataFrame) -> DataFrame:
+def errors_by_cooling(train: DataFrame, ends: Ends | None = None) -> DataFrame:
     """Homes per cooling type and bin of log error."""
     names = {"bin": "logerror_bin", "num_rows": "num_homes"}
-    return category_distribution(train, _COOLING, LOG_ERROR).withColumnsRenamed(names)
+    return category_distribution(train, _COOLING, LOG_ERROR, ends=ends).withColumnsRenamed(names)
+
+
+def _ends_in_train(name: str) -> str:
+    """SQL for a column's minimum and maximum in the train rows of a split table."""
+    value = f"IF({SPLIT} = '{TRAIN}', {as_double(name)}, NULL)"
+    return f"struct(min({value}), max({value}))"

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelworks.sources.csv import CSV_OPTIONS
@@ -115,3 +117,32 @@ def keep_result(
 ) -> DataFrame:
     """The table of this name in a folder of results, built from ``arguments`` unless it is complete."""
     return StoredTable(spark, f"{folder}/{name}").read_or_build(lambda: build(*arguments))
+
+
+class MeasuredResult(NamedTuple):
+    """A stored table, its number of rows, and the aggregates that were taken while it was written."""
+
+    table: DataFrame
+    rows: int
+    totals: Mapping[str, Any]
+
+
+def keep_measured(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    build: Callable[..., DataFrame],
+    *arguments: object,
+    totals: Mapping[str, str] | None = None,
+) -> MeasuredResult:
+    """`keep_result`, where the write also counts the rows and takes the named SQL aggregates ``totals``.
+
+    That happens in the write's last stage, in which Spark counts a repeated task only once. A table
+    that was complete already is counted from its files, and comes without totals.
+    """
+    reused = StoredTable(spark, f"{folder}/{name}").exists()
+    written = Observation()
+    aggregates = [F.expr(sql).alias(total) for total, sql in {"_rows": "count(*)", **(totals or {})}.items()]
+    table = keep_result(spark, folder, name, lambda: build(*arguments).observe(written, *aggregates))
+    found = {"_rows": table.count()} if reused else written.get
+    return MeasuredResult(table, found.pop("_rows"), found)
