infer_csv_types: count the fields in the pass that infers their types

Symptom: Profiling a CSV export parsed every file twice, once for the column types and once for the counts.
Evidence: On 1,600,000 records, the second parse read 370 MB again and took 9 of the query's 37.8 CPU seconds.
Fix: The inference pass also counts records and filled fields, and the report reuses them. Only a column forced to a type other than string is counted again, since a cast can lose values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 550 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 4.75 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3617 -> 2840 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 51.42 -> 28.70 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 698 -> 632 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 4.75 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -115,11 +115,20 @@ class GapMask:
         return words
 
 
-def count_filled(df: DataFrame, columns: Sequence[str] | None = None) -> FillCounts:
-    """Count the rows, and the values in each of ``columns`` (by default all), in one pass."""
-    values = _known_values(df, df.columns if columns is None else columns)
-    rows, *filled = df.selectExpr("count(*)", *(f"count({value})" for value in values.values())).first()
-    return FillCounts(rows, dict(zip(values, filled)))
+def count_filled(
+    df: DataFrame, columns: Sequence[str] | None = None, counted: FillCounts | None = None
+) -> FillCounts:
+    """Count the rows, and the values in each of ``columns`` (by default all), in one pass.
+
+    What an earlier pass over the same rows has ``counted`` is not read again.
+    """
+    names = df.columns if columns is None else columns
+    rows, filled = (counted.rows, dict(counted.filled)) if counted else (None, {})
+    values = _known_values(df, [name for name in names if name not in filled])
+    if values or rows is None:
+        rows, *counts = df.selectExpr("count(*)", *(f"count({value})" for value in values.values())).first()
+        filled.update(zip(values, counts))
+    return FillCounts(rows, {name: filled[name] for name in names})
 
 
 def missing_by_column(df: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:

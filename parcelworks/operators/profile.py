@@ -21,9 +21,9 @@ from parcelworks.sources.scratch import materialize
 _STATISTICS = ("mean_value", "std_value", "min_value", "q1", "median_value", "q3", "max_value")
 
 
-def column_kinds(df: DataFrame) -> DataFrame:
+def column_kinds(df: DataFrame, counted: FillCounts | None = None) -> DataFrame:
     """One row per column: whether it is ``integer``, ``float`` or ``text``, and how full it is."""
-    counts = count_filled(df)
+    counts = count_filled(df, counted=counted)
     rows = [
         (field.name, _kind(field.dataType), counts.rows, counts.filled[field.name])
         for field in df.schema

@@ -75,7 +75,8 @@ def profile_csv_export(
     spark: SparkSession, path: str, overrides: Mapping[str, str] = EXPORT_TYPE_OVERRIDES, multiline: bool = True
 ) -> DataFrame:
     """Read a CSV export of the roll that has no schema, and report each column's inferred kind."""
-    return column_kinds(read_csv(spark, path, overrides=overrides, multiline=multiline))
+    typed, counted = read_csv(spark, path, overrides=overrides, multiline=multiline, return_counts=True)
+    return column_kinds(typed, counted)
 
 
 def nulls_by_column(

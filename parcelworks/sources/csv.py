@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from parcelworks.functions.sqltext import quoted
 from parcelworks.operators.columns import require_columns
+from parcelworks.operators.missing import FillCounts
 
 # RFC 4180 quoting with a header. Only an empty field is missing, and white space is data.
 # Files with quoted line breaks cannot be split, so each one is kept to the work of one task.
@@ -49,41 +50,57 @@ def read_csv(
     schema: StructType | str | None = None,
     overrides: Mapping[str, str] | None = None,
     multiline: bool = True,
-) -> DataFrame:
+    return_counts: bool = False,
+) -> DataFrame | tuple[DataFrame, FillCounts | None]:
     """Read CSV files with a header.
 
     Without a ``schema``, one pass over all fields infers each column's type, except for the
     columns that ``overrides`` maps to a type of the caller's choice.
 
+    With ``return_counts``, the table comes with what that pass counted, or None if there was no
+    pass. Columns forced to a type other than ``string`` are left out, as a cast can lose values.
+
     Turn ``multiline`` off if no field holds a line break. Many tasks can then share one large file.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multiline)
     if schema is not None:
         if overrides:
             raise ValueError("Give either a schema or type overrides, not both")
-        return reader.schema(schema).csv(str(path))
+        typed = reader.schema(schema).csv(str(path))
+        return (typed, None) if return_counts else typed
     fields = reader.csv(str(path))
     overrides = overrides or {}
     require_columns(fields, overrides)
-    types = {**infer_types(fields.drop(*overrides)), **overrides}
-    return fields.selectExpr(
+    types, counts = infer_types(fields if return_counts else fields.drop(*overrides))
+    types |= overrides
+    typed = fields.selectExpr(
         *(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in fields.columns)
     )
+    if counts:
+        kept = [name for name in counts.filled if overrides.get(name, "string") == "string"]
+        counts = FillCounts(counts.rows, {name: counts.filled[name] for name in kept})
+    return (typed, counts) if return_counts else typed
 
 
-def infer_types(fields: DataFrame) -> dict[str, str]:
-    """The narrowest type for each column of raw text fields.
+def infer_types(fields: DataFrame) -> tuple[dict[str, str], FillCounts | None]:
+    """The narrowest type for each column of raw text fields, and from the same pass how full each is.
 
     Spark's own inference follows Java's number syntax, which takes a code such as ``010D`` for
     the number 10. Here only plain decimal notation is a number. A column without values is text.
     """
     if not fields.columns:
-        return {}
-    widest = dict(
+        return {}, None
+    # The first column keeps its empty fields, so that it has one for every record.
+    places = (
         fields.selectExpr("posexplode(array(*)) AS (place, field)")
-        .where("field IS NOT NULL")
+        .where("field IS NOT NULL OR place = 0")
         .groupBy("place")
-        .agg(F.expr(f"max({_TYPE_NEEDED})"))
+        .agg(F.count("*"), F.count("field"), F.expr(f"max({_TYPE_NEEDED})"))
         .collect()
     )
-    return {name: _TYPES[widest.get(place, -1)] for place, name in enumerate(fields.columns)}
+    rows, filled, types = 0, dict.fromkeys(fields.columns, 0), dict.fromkeys(fields.columns, "string")
+    for place, num_fields, num_filled, widest in places:
+        name, rows = fields.columns[place], max(rows, num_fields)
+        if num_filled:
+            filled[name], types[name] = num_filled, _TYPES[widest]
+    return types, FillCounts(rows, filled)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -63,6 +65,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def fetched_plans(spark: SparkSession, action: str = "collect") -> Iterator[list[str]]:
+    """Record the physical plan of every DataFrame that a block fetches with ``action``."""
+    frame, plans = type(spark.range(0)), []
+    fetch = getattr(frame, action)
+
+    def record(df: DataFrame) -> object:
+        plans.append(physical_plan(df))
+        return fetch(df)
+
+    with patch.object(frame, action, record):
+        yield plans
+
+
 def largest_share(df: DataFrame) -> float:
     """The share of the rows that lies in the fullest partition."""
     sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]

@@ -21,7 +21,7 @@ from parcelworks.sources.parquet import fingerprint, read_table
 from parcelworks.sources.scratch import cached, materialize, scratch_scope, work_dir
 from parcelworks.sources.stored import StoredTable
 from tests.made_up import AWKWARD_TEXTS, deliver_sales, home, sale, write_sources
-from tests.support import assert_same_table, defined, physical_plan, table, values
+from tests.support import assert_same_table, defined, fetched_plans, physical_plan, table, values
 
 
 def test_csv_keeps_any_text_but_the_empty_one(spark, tmp_path):
@@ -76,6 +76,39 @@ def test_an_export_is_profiled_with_its_codes_as_text(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    "records, expected",
+    [
+        ([], [("text", 0), ("text", 0), ("text", 0)]),
+        ([",,", ",,"], [("text", 0), ("text", 0), ("text", 0)]),
+        ([",1e999,NA", ",1e999,NA", '7,""," "', ",,"], [("integer", 1), ("float", 2), ("text", 3)]),
+        ([",NaN,6037", ",NULL,"], [("text", 0), ("text", 2), ("text", 1)]),
+    ],
+)
+def test_empty_and_repeated_records_are_profiled_in_one_scan(spark, tmp_path, records, expected, multiline):
+    (tmp_path / "roll.csv").write_text("\n".join(["id,x,code", *records, ""]))
+    with fetched_plans(spark) as plans:
+        found = profile_csv_export(spark, str(tmp_path), {"code": "string"}, multiline).collect()
+    assert found == [(name, kind, len(records), n) for name, (kind, n) in zip(["id", "x", "code"], expected)]
+    assert sum("FileScan csv" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("overrides", [{"x": "double"}, {"x": "double", "id": "int"}])
+def test_a_column_forced_to_numbers_is_counted_after_its_cast(spark, tmp_path, overrides):
+    (tmp_path / "roll.csv").write_text("id,x\n1,NaN\n,2\n1,\n")
+    found = profile_csv_export(spark, str(tmp_path), overrides).collect()
+    assert found == [("id", "integer", 3, 2), ("x", "float", 3, 1)]
+
+
+@pytest.mark.parametrize("kind", ["string", "double"])
+def test_a_short_record_stops_the_profile_whatever_is_forced(spark, tmp_path, kind):
+    # Made up for the test: the last record lacks a field.
+    (tmp_path / "roll.csv").write_text("id,x\n1,2\n3\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        profile_csv_export(spark, str(tmp_path), {"x": kind}, multiline=False)
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir):
     """The made-up tables in an embedded, in-memory database."""
