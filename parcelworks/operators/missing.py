@@ -7,14 +7,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelworks.functions.sqltext import as_double, column, quoted, text_literal
 from parcelworks.operators.columns import floating_columns, remove_columns, require_columns
 from parcelworks.operators.ordering import number_rows, sort_key
 from parcelworks.sources.literal import literal_table
-from parcelworks.sources.scratch import cached
+from parcelworks.sources.scratch import cached, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -131,6 +131,15 @@ def count_filled(
     return FillCounts(rows, {name: filled[name] for name in names})
 
 
+def materialize_counted(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, FillCounts]:
+    """`materialize` a table, and take what `count_filled` would give for ``columns`` from that write."""
+    values, written = _known_values(df, columns), Observation()
+    counts = F.struct(F.count("*"), *(F.expr(f"count({value})") for value in values.values()))
+    stored = materialize(df.observe(written, counts.alias("counts")))
+    rows, *filled = written.get["counts"]
+    return stored, FillCounts(rows, dict(zip(values, filled)))
+
+
 def missing_by_column(df: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
     """How many values each column lacks, for the positions ``first`` to ``last``, counted from 1."""
     if first < 1:

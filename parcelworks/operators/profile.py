@@ -13,7 +13,7 @@ from parcelworks.operators.columns import numeric_columns, text_columns
 from parcelworks.operators.joins import join_lookups
 from parcelworks.operators.missing import FillCounts, count_filled
 from parcelworks.operators.quantiles import indexed_quantiles
-from parcelworks.operators.shape import MOMENT_TOTALS, Shape
+from parcelworks.operators.shape import SPREAD_TOTALS, Shape
 from parcelworks.operators.value_index import ValueIndex
 from parcelworks.sources.literal import literal_table
 from parcelworks.sources.scratch import materialize
@@ -32,13 +32,14 @@ def column_kinds(df: DataFrame, counted: FillCounts | None = None) -> DataFrame:
     return literal_table(df.sparkSession, rows, schema)
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
+def profile_columns(df: DataFrame, counted: FillCounts | None = None) -> DataFrame:
     """One row per column: its kind, the table's shape, missing values and, for numbers, statistics.
 
-    The kind is ``text``, ``number``, or the name of any other type. Quartiles are exact.
+    The kind is ``text``, ``number``, or the name of any other type. Quartiles are exact. Columns
+    other than numbers take a pass of their own, unless they are ``counted`` already.
     """
     sizes, statistics = _describe(df, numeric_columns(df))
-    others = count_filled(df, [name for name in df.columns if name not in sizes])
+    others = count_filled(df, [name for name in df.columns if name not in sizes], counted)
     counts = FillCounts(others.rows, {**others.filled, **sizes})
     kinds = dict(df.dtypes) | dict.fromkeys(text_columns(df), "text")
     kinds |= dict.fromkeys(statistics, "number")
@@ -99,10 +100,11 @@ def _describe(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], di
     """Each column's number of values and its statistics. One index gives them all."""
     sizes, statistics = {}, {}
     if columns:
-        index = ValueIndex.of_columns(df, columns, MOMENT_TOTALS)
+        index = ValueIndex.of_columns(df, columns, SPREAD_TOTALS)
+        shapes = [Shape.pooled(index.buckets(series)) for series in range(len(columns))]
+        index.drop_totals()
         quartiles = indexed_quantiles(index, len(columns), (0.25, 0.5, 0.75))
-        for series, name in enumerate(columns):
-            shape = Shape.pooled(index.buckets(series))
+        for name, shape, found in zip(columns, shapes, quartiles):
             sizes[name] = shape.n
-            statistics[name] = shape.mean, shape.sample_std, shape.low, *quartiles[series].values, shape.high
+            statistics[name] = shape.mean, shape.sample_std, shape.low, *found.values, shape.high
     return sizes, statistics

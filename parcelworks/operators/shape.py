@@ -22,9 +22,9 @@ MAX_SKEW = 2.0
 MAX_EXCESS_KURTOSIS = 7.0
 
 # What a group of values must record for `Shape.pooled`, besides its size and its two ends.
+SPREAD_TOTALS = {"mean": "avg(_value)", "m2": "var_pop(_value)"}
 MOMENT_TOTALS = {
-    "mean": "avg(_value)",
-    "m2": "var_pop(_value)",
+    **SPREAD_TOTALS,
     "m3": "coalesce(skewness(_value), 0) * pow(var_pop(_value), 1.5)",
     "m4": "coalesce(kurtosis(_value) + 3, 0) * pow(var_pop(_value), 2)",
 }
@@ -47,7 +47,10 @@ class Shape:
 
     @classmethod
     def pooled(cls, groups: pd.DataFrame) -> Shape:
-        """The shape of all values, from groups with ``rows``, ``low``, ``high`` and moment totals."""
+        """The shape of all values, from groups with ``rows``, ``low``, ``high`` and moment totals.
+
+        Groups with only the `SPREAD_TOTALS` give no skewness or kurtosis.
+        """
         if groups.empty:
             return cls()
         rows, lows, highs = (groups[name].to_numpy() for name in ("rows", "low", "high"))
@@ -55,10 +58,14 @@ class Shape:
         if low == high:
             return cls(n, low, high, mean=low, variance=0.0)
 
-        means, m2, m3, m4 = (groups[name].to_numpy() for name in MOMENT_TOTALS)
+        means, m2 = (groups[name].to_numpy() for name in SPREAD_TOTALS)
         mean = np.average(means, weights=rows)
         gap = means - mean
         variance = np.average(m2 + gap * gap, weights=rows)
+        if "m3" not in groups:
+            return cls(n, low, high, float(mean), float(variance))
+
+        m3, m4 = groups["m3"].to_numpy(), groups["m4"].to_numpy()
         third = np.average(m3 + gap * (3 * m2 + gap * gap), weights=rows)
         fourth = np.average(m4 + gap * (4 * m3 + gap * (6 * m2 + gap * gap)), weights=rows)
         moments = mean, variance, third / variance**1.5, fourth / variance**2 - 3

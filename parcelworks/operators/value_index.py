@@ -128,6 +128,12 @@ class ValueIndex:
         """The place, among a series' buckets, of the one with the value of a zero-based rank."""
         return int(self.buckets(series)["start"].searchsorted(rank, side="right")) - 1
 
+    def drop_totals(self) -> None:
+        """Forget the ``totals``, so that later passes only count."""
+        totals = [name for name in self._aggregates if name not in ("low", "high", "rows")]
+        self._aggregates = {name: sql for name, sql in self._aggregates.items() if name not in totals}
+        self._keep(self._all.drop(columns=totals))
+
     def split(self, places: Iterable[tuple[int, int]]) -> None:
         """Split buckets, given as (series, place), into finer ones in a single pass."""
         labels = {self._by_series[series].index[place] for series, place in places}

@@ -8,10 +8,10 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.operators.charts import DEFAULT_BINS, histograms
-from parcelworks.operators.columns import floating_columns, numeric_columns
+from parcelworks.operators.columns import floating_columns, numeric_columns, text_columns
 from parcelworks.operators.correlation import approx_spearman_pairs, pearson_matrix
 from parcelworks.operators.joins import describe_codes
-from parcelworks.operators.missing import missing_by_column, missing_by_row
+from parcelworks.operators.missing import materialize_counted, missing_by_column, missing_by_row
 from parcelworks.operators.outliers import fence_report, fit_fences, with_outlier_flags
 from parcelworks.operators.profile import column_kinds, profile_columns, value_counts
 from parcelworks.operators.quantiles import quantile_table
@@ -54,7 +54,9 @@ SCREENED_MEASURES = (
 @scratch_scope()
 def profile_acquired_properties(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
     """Summarise every column of the sold parcels: kind, missing values, mean, spread, quartiles."""
-    return profile_columns(materialize(read_acquired(spark, source_dir, **origin)))
+    acquired = read_acquired(spark, source_dir, **origin)
+    stored, counted = materialize_counted(acquired, text_columns(acquired))
+    return profile_columns(stored, counted)
 
 
 def acquired_value_counts(spark: SparkSession, source_dir: str, **origin: Unpack[Origin]) -> DataFrame:
